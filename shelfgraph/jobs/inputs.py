@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgraph.operators.evaluation import later_ratings
 from shelfgraph.operators.support import kept_ratings, shelve
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
@@ -15,3 +16,9 @@ def read_kept(spark: SparkSession, data_dir: str, min_ratings: int) -> DataFrame
 def read_shelves(spark: SparkSession, data_dir: str, min_ratings: int) -> DataFrame:
     """The kept ratings, stored as one row per user and book."""
     return materialize(shelve(read_kept(spark, data_dir, min_ratings)))
+
+
+def read_later_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's ratings of pairs that the stored ratings lack, on which results are judged."""
+    events = read_table(spark, data_dir, "rating_events")
+    return later_ratings(events, read_table(spark, data_dir, "ratings"))

@@ -310,5 +310,5 @@ def pagerank_personalised(
     with RatingGraph(recommender.kept) as graph:
         reached = two_way.personalised_ranks(graph, starts, RankSettings(reset, iterations))
     unread = recommender.unread(reached.withColumnRenamed("user_id", TARGET))
-    offers = only_listed(unread, read_table(spark, data_dir, "books")).select(*unread.columns)
+    offers = only_listed(unread, read_table(spark, data_dir, "books"))
     return top_per_group(offers, [TARGET], [relative_tie_key("score").desc(), "isbn"], length)

@@ -40,6 +40,19 @@ SELECT target_user_id AS user_id, similar_user_id, common_books, place,
 FROM neighbours link
 """
 
+APPROX_SIMILAR_USER_PAIRS = f"""
+WITH {KEPT},
+links AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS size
+    FROM (SELECT DISTINCT user_id, isbn FROM kept) QUALIFY size >= 5
+)
+SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS common_books,
+    count(*)::DOUBLE / (a.size + b.size - count(*)) AS jaccard
+FROM links a JOIN links b ON a.isbn = b.isbn AND a.user_id < b.user_id
+GROUP BY a.user_id, b.user_id, a.size, b.size
+HAVING 5 * count(*) >= 3 * (a.size + b.size - count(*))
+"""
+
 SIMILAR_BOOKS = f"WITH {KEPT}, {_ALIKE} SELECT * FROM alike"
 
 RECOMMEND_ALL_USERS = f"""

@@ -17,9 +17,9 @@ def listed_isbns(books: DataFrame) -> DataFrame:
     return books.where(present("isbn")).select("isbn").distinct()
 
 
-def only_listed(rows: DataFrame, books: DataFrame) -> DataFrame:
-    """The ``rows`` whose isbn the catalogue has."""
-    return join_lookup(rows, listed_isbns(books), "isbn", "left_semi")
+def only_listed(rows: DataFrame, books: DataFrame, column: str = "isbn") -> DataFrame:
+    """The ``rows`` whose ``column`` holds an isbn that the catalogue has."""
+    return join_lookup(rows, listed_isbns(books).toDF(column), column, "left_semi").select(*rows.columns)
 
 
 def mark_catalogued(rows: DataFrame, books: DataFrame) -> DataFrame:

@@ -35,7 +35,12 @@ def _describe(entities: DataFrame, side: str, extras: list[str]) -> DataFrame:
 
 
 def _strongest_overlaps(
-    links: DataFrame, count: int, *, owners: DataFrame | None, min_shared: int, cosine: bool
+    links: DataFrame,
+    count: int,
+    *,
+    owners: DataFrame | None = None,
+    min_shared: int = 1,
+    cosine: bool = False,
 ) -> DataFrame:
     """The best partners of ``owners`` from stored, unique ``entity, feature, weight`` links."""
     holders = links.groupBy("feature").count().where(F.col("count") > CROWD)
@@ -96,12 +101,49 @@ def user_neighbours(
     """
     links = shelves.selectExpr("user_id as entity", "isbn as feature", "copies as weight")
     owners = None if users is None else users.selectExpr("user_id as entity")
-    best = _strongest_overlaps(links, count, owners=owners, min_shared=1, cosine=False)
+    best = _strongest_overlaps(links, count, owners=owners)
     return best.selectExpr(
         "row as user_id", "col as similar_user_id", "total as common_books", "place"
     )
 
 
+def approximate_user_neighbours(
+    shelves: DataFrame, count: int = NEIGHBOURS, *, circle: int = 400, whole_books: int = 4
+) -> DataFrame:
+    """Nearly best neighbours with exact ``common_books``, at a cost linear in the shelves.
+
+    The exact search slows down when very many books are widely read. Here only the ``whole_books``
+    most read ones keep all their readers together; the readers of any other book are split into
+    circles of at most about ``circle``, the same way for every book, and neighbours are chosen by
+    what they share within circles. What they share across circles is added afterwards.
+    """
+    readers = materialize(shelves.groupBy("isbn").count())
+    whole = top_overall(readers, [F.desc("count"), "isbn"], whole_books)
+    circles = F.pow(2, F.ceil(F.log2(F.col("count") / max(circle, 8 * count)))).cast("long")
+    split = readers.join(F.broadcast(whole), "isbn", "left_anti").select("isbn", circles.alias("circles"))
+    placed = materialize(
+        join_lookup(shelves, split.where("circles > 1"), "isbn", "left").select(
+            "user_id", "isbn", "copies", F.pmod(F.xxhash64("user_id"), "circles").alias("circle")
+        )
+    )
+    links = placed.selectExpr(
+        "user_id as entity", "concat(coalesce(circle, 0), ':', isbn) as feature", "copies as weight"
+    )
+    pair = ["user_id", "similar_user_id"]
+    chosen = materialize(_strongest_overlaps(links, count).select("row", "col", "total").toDF(*pair, "within"))
+
+    in_circles = placed.where(F.col("circle").isNotNull())
+    theirs = in_circles.toDF("similar_user_id", "isbn", "their_copies", "their_circle")
+    across = (
+        join_lookup(in_circles, chosen.select(*pair), "user_id")
+        .join(theirs, ["similar_user_id", "isbn"])
+        .where("circle != their_circle")
+        .groupBy(*pair)
+        .agg(F.expr("sum(copies * their_copies) as across"))
+    )
+    return chosen.join(across, pair, "left").selectExpr(*pair, "within + coalesce(across, 0) as common_books")
+
+
 def mark_mutual(neighbours: DataFrame) -> DataFrame:
     """Add ``mutual``: whether the link also holds the other way."""
     ends = ("user_id", "similar_user_id")
@@ -112,7 +154,7 @@ def mark_mutual(neighbours: DataFrame) -> DataFrame:
 def similar_books(shelves: DataFrame, count: int = NEIGHBOURS, *, min_readers: int = 2) -> DataFrame:
     """For every book of the stored ``shelves``, the others nearest by cosine of their reader sets."""
     links = shelves.selectExpr("isbn as entity", "user_id as feature", "1 as weight")
-    best = _strongest_overlaps(links, count, owners=None, min_shared=min_readers, cosine=True)
+    best = _strongest_overlaps(links, count, min_shared=min_readers, cosine=True)
     return best.selectExpr(
         "row as isbn",
         "col as similar_isbn",

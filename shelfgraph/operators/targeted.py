@@ -114,7 +114,7 @@ class TargetedRecommender:
 
     def lists(self, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """Each target's best catalogued candidates, one ``place`` per book."""
-        listed = only_listed(self.candidates, books).select(*self.candidates.columns)
+        listed = only_listed(self.candidates, books)
         return top_per_group(listed, [TARGET], [F.desc("avg_rating"), "isbn"], length)
 
     def titled_lists(self, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:

@@ -68,7 +68,7 @@ def weighted_lists(
         .agg((F.max("own_mean") + deviation).alias("prediction"), F.count("*").alias("raters"))
         .where(F.col("raters") >= recommender.min_support)
     )
-    candidates = only_listed(recommender.unread(predicted), books).select(*predicted.columns)
+    candidates = only_listed(recommender.unread(predicted), books)
     return top_per_group(candidates, [TARGET], [tie_key("prediction").desc(), "isbn"], length)
 
 

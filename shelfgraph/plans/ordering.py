@@ -83,16 +83,17 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def position_band(position: Column) -> Column:
-    """Groups positions into bands that double in size: 1, 2 to 3, 4 to 7 and so on.
+    """Groups positions into bands: 1, 2 to 3, 4 to 7 and so on, doubling up to 1,024 per band.
 
     Asking for whole bands turns "the first n entries" into an equi-join that meets fewer than 2n.
     """
-    return F.length(F.bin(position))
+    doubling = F.length(F.bin(position))
+    return F.when(position < 1024, doubling).otherwise(10 + F.shiftright(position, 10)).cast("int")
 
 
 def leading_entries(requests: DataFrame, ranking: DataFrame) -> DataFrame:
     """Pair each request with the entries of a ranking whose ``position`` is within its ``depth``."""
     bands = F.explode(F.sequence(F.lit(1), position_band(F.col("depth"))))
     banded = ranking.withColumn("_band", position_band(F.col("position")))
-    met = join_lookup(banded, materialize(requests.withColumn("_band", bands)), "_band")
+    met = join_lookup(requests.withColumn("_band", bands), banded, "_band")
     return met.where(F.col("position") <= F.col("depth")).drop("_band", "depth")

@@ -26,6 +26,12 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let MLlib's iterative learners cut their lineage in the shared folder too."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_shared_root(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared checkpoint folder that nothing has used before."""
     return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex}"
