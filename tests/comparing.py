@@ -1,6 +1,9 @@
 """Comparing Spark results with DuckDB statements and with plain lists of rows."""
 
+import importlib
+import importlib.util
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -27,6 +30,14 @@ _SPARK_TYPES = {
 }
 
 
+def statement_of(job: Callable) -> str | None:
+    """The statement named after ``job`` in the ``_sql`` module beside it, if there is one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def connect(data_dir: str):
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
