@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shelfgraph.jobs.registry import Job, all_jobs
+from shelfgraph.plans.scratch import discard_intermediates
 from shelfgraph.reporting import logger
 from shelfgraph.session import build_session
 
@@ -75,3 +76,4 @@ def main() -> None:
     logger.setLevel(logging.INFO)
     with build_session() as spark:
         run(spark, given)
+        discard_intermediates(spark)

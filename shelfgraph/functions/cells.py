@@ -3,114 +3,129 @@
 :mod:`shelfgraph.plans.products` partitions the work and hands every task a bounded Arrow table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-
-class Cells(NamedTuple):
-    """Sums per (row, column), with the ``size`` of each of the two if sizes were given."""
-
-    total: np.ndarray
-    support: np.ndarray
-    row_size: np.ndarray | None = None
-    col_size: np.ndarray | None = None
-
-
-Score = Callable[[Cells], np.ndarray]
-
-
-class _Side:
-    """The entries of one factor; their ids are numbered in sort order."""
-
-    def __init__(self, lists: pa.ChunkedArray) -> None:
-        self.lists = lists.combine_chunks()
-        self._entries = self.lists.flatten()
-        encoded = self._entries.field("id").dictionary_encode()
-        in_order = pc.sort_indices(encoded.dictionary).to_numpy()
-        self.ids = encoded.dictionary.take(in_order)
-        self.number = np.argsort(in_order)[encoded.indices.to_numpy()]
-        self._entry_of_id = np.empty(len(self.ids), np.int64)
-        self._entry_of_id[self.number] = np.arange(len(self.number))
-
-    def has(self, name: str) -> bool:
-        return self._entries.type.get_field_index(name) >= 0
-
-    def per_entry(self, name: str) -> np.ndarray:
-        return self._entries.field(name).to_numpy()
-
-    def per_id(self, name: str) -> pa.Array:
-        return self._entries.field(name).take(self._entry_of_id)
-
-
-def _expand(lists: pa.ListArray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every element of every picked list: the number of the pick and of the element."""
-    all_lengths = lists.value_lengths().to_numpy().astype(np.int64)
-    lengths = all_lengths[picks]
-    shift = np.cumsum(all_lengths)[picks] - np.cumsum(lengths)
-    pick = np.repeat(np.arange(len(picks)), lengths)
-    return pick, np.arange(len(pick)) + shift[pick]
-
-
-def _sum_terms(left: _Side, right: _Side) -> tuple[np.ndarray, ...]:
-    """Row, column, total and support of every cell, sorted by row and column."""
-    by_row = np.argsort(left.number, kind="stable")
-    pick, right_entry = _expand(right.lists, pc.list_parent_indices(left.lists).to_numpy()[by_row])
-    cell = (left.number[by_row] * len(right.ids))[pick] + right.number[right_entry]
-    by_cell = np.argsort(cell, kind="stable")
-    cell, pick, right_entry = cell[by_cell], pick[by_cell], right_entry[by_cell]
-
-    starts = np.flatnonzero(np.diff(cell, prepend=-1))
-    products = left.per_entry("weight")[by_row][pick] * right.per_entry("value")[right_entry]
-    support = right.per_entry("support")[right_entry]
-    row, col = np.divmod(cell[starts], len(right.ids))
-    return row, col, np.add.reduceat(products, starts), np.add.reduceat(support, starts)
-
-
-def _profile_terms(
-    left: _Side, right: _Side, row: np.ndarray, col: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """Cell, product and support of every term that the two sides' profiles give."""
-    row_profiles, col_profiles = left.per_id("profile"), right.per_id("profile")
-    row_slot, weight, *_ = (field.to_numpy() for field in row_profiles.flatten().flatten())
-    col_slot, value, support = (field.to_numpy() for field in col_profiles.flatten().flatten())
-    slots = max(row_slot.max(initial=0), col_slot.max(initial=0)) + 1
-    weights = np.zeros((len(left.ids), slots), weight.dtype)
-    weights[pc.list_parent_indices(row_profiles).to_numpy(), row_slot] = weight
-    cell, element = _expand(col_profiles, col)
-    met = weights[row[cell], col_slot[element]]
-    return cell, met * value[element], np.where(met != 0, support[element], 0).astype(np.int64)
-
-
-def best_cells(
-    terms: pa.Table, score: Score, count: int, min_support: int, tie_digits: int
-) -> pa.Table:
-    """Sum the outer products of the ``left`` and ``right`` lists and keep the best per row."""
-    left, right = _Side(terms["left"]), _Side(terms["right"])
-    row, col, total, support = _sum_terms(left, right)
-    if left.has("profile"):
-        cell, products, supports = _profile_terms(left, right, row, col)
-        np.add.at(total, cell, products)
-        np.add.at(support, cell, supports)
-
-    supported = support >= min_support
-    row, col, total, support = (values[supported] for values in (row, col, total, support))
-    sizes = ()
-    if left.has("size"):
-        sizes = left.per_id("size").to_numpy()[row], right.per_id("size").to_numpy()[col]
-    scores = score(Cells(total, support, *sizes)).astype(np.float64)
-
-    place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(left.ids)))[row]
-    best = np.lexsort((-np.rint(scores * 10.0**tie_digits), row))[place < count]
-    return pa.table(
-        {
-            "row": left.ids.take(row[best]),
-            "col": right.ids.take(col[best]),
-            "total": total[best],
-            "support": support[best],
-            "score": scores[best],
-        }
-    )
+# Terms that are worked on at a time, few enough to stay in the processor's cache.
+_TERMS_PER_STEP = 2**16
+
+_NUMBERED_CELLS = pa.schema(
+    {"row": pa.int64(), "col": pa.int64(), "score": pa.float64(), "support": pa.int64(), "place": pa.int32()}
+)
+
+Columns = dict[str, np.ndarray]
+Judge = Callable[[Columns], tuple[np.ndarray, np.ndarray]]
+
+
+class Selection(NamedTuple):
+    """Which cells of a row to keep; ``judge`` gives the score and the support of each."""
+
+    judge: Judge
+    count: int | None
+    min_support: int
+    skip_diagonal: bool
+    tie_digits: int
+
+
+def profile_overlap(ours: np.ndarray, theirs: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """Dot products of vectors that are packed into bit fields of these ``widths``, lowest first."""
+    overlap, pair = np.zeros(len(ours)), np.arange(len(ours))
+    for bits in widths:
+        field = (1 << bits) - 1
+        overlap[pair] += np.multiply(ours & field, theirs & field, dtype=float)
+        both_go_on = np.flatnonzero(np.minimum(ours, theirs) > field)
+        pair, ours, theirs = pair[both_go_on], ours[both_go_on] >> bits, theirs[both_go_on] >> bits
+    return overlap
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort; sorting the keys with their positions attached is several times faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ``ids`` in sort order, and the number of each given id among them."""
+    encoded = ids.combine_chunks().dictionary_encode()
+    number = pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1
+    return encoded.dictionary.take(_stable_order(number)), number[encoded.indices.to_numpy()]
+
+
+def _steps(left: Columns) -> Iterator[Columns]:
+    """The entries of ``left`` in runs of whole rows with about ``_TERMS_PER_STEP`` terms each."""
+    step_of_row = np.cumsum(np.bincount(left["row"], left["width"])) // _TERMS_PER_STEP
+    by_row = _stable_order(left["row"])
+    for entries in np.split(by_row, np.flatnonzero(np.diff(step_of_row[left["row"][by_row]])) + 1):
+        yield {name: values[entries] for name, values in left.items()}
+
+
+def _sum_terms(left: Columns, right: Columns, columns: int) -> Columns:
+    """The cells of some rows, by row and column, with the carried values of both sides."""
+    of_left = np.repeat(np.arange(len(left["row"])), left["width"])
+    of_right = np.arange(len(of_left)) + (left["list_end"] - np.cumsum(left["width"]))[of_left]
+    address = ((left["row"] - left["row"][0]) * columns)[of_left] + right["col"][of_right]
+    in_order = _stable_order(address)
+    of_left, of_right = of_left[in_order], of_right[in_order]
+
+    opens_cell = np.diff(address[in_order], prepend=-1) > 0
+    cell = np.cumsum(opens_cell) - 1
+    cells = {
+        "total": np.bincount(cell, left["weight"][of_left] * right["value"][of_right]),
+        "support": np.bincount(cell, right["support"][of_right] if "support" in right else None),
+    }
+    for side, entries, first in (("row", left, of_left[opens_cell]), ("col", right, of_right[opens_cell])):
+        cells |= {name: values[first] for name, values in entries.items() if name.startswith(side)}
+    return cells
+
+
+def _select(cells: Columns, barred_column: np.ndarray, selection: Selection) -> Columns:
+    """The best qualifying cells of each row; equal scores stay in column order."""
+    score, support = selection.judge(cells)
+    qualifies = ~np.isnan(score) & (support >= selection.min_support)
+    running = np.flatnonzero(qualifies & (cells["col"] != barred_column[cells["row"]]))
+
+    row = cells["row"][running] - cells["row"][:1]
+    falling = -np.rint(score[running] * 10.0**selection.tie_digits)
+    levels = np.unique(falling)
+    ranked = running[_stable_order(row * len(levels) + np.searchsorted(levels, falling))]
+    per_row = np.bincount(row)
+    place = np.arange(1, len(row) + 1) - (np.cumsum(per_row) - per_row)[row]
+
+    kept = slice(None) if selection.count is None else place <= selection.count
+    found = {"row": cells["row"], "col": cells["col"], "score": score, "support": support}
+    return {name: values[ranked[kept]] for name, values in found.items()} | {"place": place[kept]}
+
+
+def best_cells(task: pa.Table, selection: Selection) -> pa.Table:
+    """Multiply a task's left entries by the lists of right entries that came with them."""
+    in_lists = [field.name for field in task.schema if pa.types.is_list(field.type)]
+    keys, key = _numbered(task["key"])
+    is_left = task["row"].is_valid().to_numpy()
+
+    by_key = np.flatnonzero(~is_left)[_stable_order(key[~is_left])]
+    lists = task.select(in_lists).take(by_key)
+    col_ids, col = _numbered(pc.list_flatten(lists["col"]))
+    right = {name: col if name == "col" else pc.list_flatten(lists[name]).to_numpy() for name in in_lists}
+    lengths = pc.list_value_length(lists["col"]).to_numpy()
+    width = np.bincount(key[by_key], lengths, len(keys)).astype(np.int64)
+
+    entries = task.drop_columns(["task", "key", *in_lists]).filter(is_left)
+    row_ids, row = _numbered(entries["row"])
+    left = {name: row if name == "row" else entries[name].to_numpy() for name in entries.column_names}
+    left |= {"width": width[key[is_left]], "list_end": np.cumsum(width)[key[is_left]]}
+
+    barred_column = np.full(len(row_ids), -1)
+    if selection.skip_diagonal:
+        barred_column = pc.index_in(row_ids, col_ids).fill_null(-1).to_numpy()
+    steps = (_sum_terms(step, right, len(col_ids)) for step in _steps(left))
+    best = pa.concat_tables(
+        pa.table(_select(cells, barred_column, selection)).cast(_NUMBERED_CELLS) for cells in steps
+    ).combine_chunks()
+    named = {"row": row_ids.take(best["row"]), "col": col_ids.take(best["col"])}
+    return pa.table({name: named.get(name, best[name]) for name in best.column_names})

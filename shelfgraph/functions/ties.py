@@ -12,5 +12,8 @@ def tie_key(score: str, decimals: int = TIE_DIGITS) -> Column:
 
 
 def relative_tie_key(score: str, digits: int = TIE_DIGITS) -> Column:
-    """``score`` rounded to significant digits, for scores that span many orders of magnitude."""
-    return F.format_string(f"%.{digits - 1}e", score).cast("double")
+    """A key that orders like a positive ``score`` rounded to significant ``digits``."""
+    decade = F.floor(F.log10(score))
+    leading_digits = F.rint(F.col(score) * F.pow(10, digits - 1 - decade))
+    # A decade has this many values, so one that rounds up to the next decade joins its first.
+    return decade * (9 * 10 ** (digits - 1)) + leading_digits

@@ -6,6 +6,7 @@ which it was in force, and every sum is taken once per bit.
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.functions.ties import tie_key
 from shelfgraph.graph.pagerank import OneWayScale, RankSettings
 from shelfgraph.operators.changes import RATING_FEED
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.branches import side_by_side
+from shelfgraph.plans.joins import join_for_reuse, join_lookup
 from shelfgraph.plans.ordering import first_per_group, top_per_group
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources import files
@@ -47,11 +49,12 @@ def _rows_with_weeks(ratings: DataFrame, events: DataFrame, weeks: Sequence[date
     later = Window.partitionBy(*pair).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
     fed = contenders.withColumn("weeks", _except("known", F.bit_or("known").over(later)))
     replaced = contenders.groupBy(*pair).agg(F.bit_or("known").alias("replaced"))
-    stored = join_lookup(ratings, replaced, pair, "left").withColumn(
+    stored = join_for_reuse(ratings, materialize(replaced), pair, "left").withColumn(
         "weeks", _except(F.lit((1 << len(weeks)) - 1), "replaced")
     )
     columns = [*pair, "rating", "weeks"]
-    return stored.select(*columns).union(fed.where(F.col("op") == RATING_FEED.put).select(*columns))
+    fed = materialize(fed.where(F.col("op") == RATING_FEED.put).select(*columns))
+    return stored.select(*columns).union(fed)
 
 
 def weekly_top_books(
@@ -65,10 +68,10 @@ def weekly_top_books(
 ) -> DataFrame:
     """``week_start, isbn, pagerank, place`` for up to ``WEEKS_PER_PASS`` weeks."""
     bits = range(len(weeks))
-    rows = materialize(_rows_with_weeks(ratings, events, weeks))
+    rows = _rows_with_weeks(ratings, events, weeks)
     popular_in = " + ".join(f"if(sum(getbit(weeks, {i})) >= {min_ratings}, {1 << i}, 0)" for i in bits)
     popular = rows.where(present("rating")).groupBy("isbn").agg(F.expr(popular_in).alias("popular"))
-    kept = join_lookup(rows.where(present("user_id")), materialize(popular), "isbn").selectExpr(
+    kept = join_for_reuse(rows.where(present("user_id")), materialize(popular), "isbn").selectExpr(
         "user_id", "isbn", "weeks & popular as weeks"
     )
     users = materialize(
@@ -113,10 +116,12 @@ class RankHistory:
         for start in range(0, len(weeks), WEEKS_PER_PASS):
             together = weeks[start : start + WEEKS_PER_PASS]
             top = materialize(weekly_top_books(ratings, events, together, **options))
-            for week in together:
-                of_week = top.where(F.col("week_start") == week).drop("week_start")
-                of_week.write.mode("overwrite").parquet(self._path(week))
-                files.touch(self._spark, f"{self._path(week)}/_COMPLETE")
+            side_by_side(self._spark, *(partial(self._write_week, top, week) for week in together))
+
+    def _write_week(self, top: DataFrame, week: date) -> None:
+        of_week = top.where(F.col("week_start") == week).drop("week_start")
+        of_week.write.mode("overwrite").parquet(self._path(week))
+        files.touch(self._spark, f"{self._path(week)}/_COMPLETE")
 
     def read(self) -> DataFrame:
         folders = [self._path(week) for week in self.weeks()]

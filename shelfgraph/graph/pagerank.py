@@ -124,3 +124,11 @@ class OneWayRanks:
         """``isbn, pagerank`` and the book's number of edges, ``row_count``."""
         rank = self._scale.rank(F.col("inflow"))
         return self.inflows.select("isbn", rank.alias("pagerank"), "row_count")
+
+
+def one_way_user_ranks(kept: DataFrame, settings: RankSettings = RankSettings()) -> DataFrame:
+    """:meth:`OneWayRanks.users` alone, which depends on nothing but the number of vertices."""
+    users = materialize(kept.select("user_id").distinct())
+    user_count, book_count = users.count(), kept.select("isbn").distinct().count()
+    scale = OneWayScale(settings, user_count, user_count, book_count)
+    return users.withColumn("pagerank", scale.rank(F.lit(0.0)))

@@ -53,10 +53,14 @@ class RatingGraph:
     out once per direction and stay on the executors until the block ends.
     """
 
-    def __init__(self, kept: DataFrame) -> None:
-        self.links = materialize(shelve(kept).select("user_id", "isbn", "copies"))
+    def __init__(self, links: DataFrame) -> None:
+        self.links = links.select("user_id", "isbn", "copies")
         self._by = {side: SkewedRows(self.links, side, reuse=True) for side in ("user_id", "isbn")}
 
+    @classmethod
+    def of(cls, kept: DataFrame) -> "RatingGraph":
+        return cls(materialize(shelve(kept).select("user_id", "isbn", "copies")))
+
     def __enter__(self) -> "RatingGraph":
         return self
 
@@ -69,6 +73,10 @@ class RatingGraph:
         for rows in self._by.values():
             rows.release()
 
+    def degrees(self, side: str) -> DataFrame:
+        """The ``degree`` of every ``user_id`` or of every ``isbn``."""
+        return self.links.groupBy(side).agg(F.sum("copies").alias("degree"))
+
     def send(self, values: DataFrame) -> DataFrame:
         """Carry stored ``values`` of one side over every link: one row per link and value row.
 

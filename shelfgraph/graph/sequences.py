@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.functions.nulls import present
-from shelfgraph.plans.ordering import with_previous
+from shelfgraph.plans.ordering import number_rows
 
 
 def read_next_edges(events: DataFrame) -> DataFrame:
-    """``src, dst``: one edge for every two consecutive ratings of a user, however many they have."""
+    """``src, dst``: one edge for every two consecutive ratings of a user.
+
+    Events are numbered across partitions and joined to their successors. A window per user would
+    put all events of a very active one into a single task.
+    """
     order = ["user_id", "rated_at", "event_id"]
     rated = events.where((F.col("op") == "rate") & present("user_id", "isbn", "rated_at"))
-    return (
-        with_previous(rated.select(*order, "isbn").distinct(), order)
-        .where(F.col("previous.user_id") == F.col("user_id"))
-        .selectExpr("previous.isbn as src", "isbn as dst")
-    )
+    numbered = number_rows(rated.select(*order, "isbn").distinct(), order, "number")
+    earlier = numbered.selectExpr("user_id", "number + 1 as number", "isbn as src")
+    later = numbered.selectExpr("user_id", "number", "isbn as dst")
+    return earlier.join(later, ["user_id", "number"]).select("src", "dst")

@@ -5,6 +5,7 @@ therefore depends on a single alternating chain of ``n`` passes, and only that c
 """
 
 import math
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,18 +14,16 @@ from pyspark.sql import functions as F
 from shelfgraph.defaults import ITERATIONS, RESET
 from shelfgraph.graph.pagerank import RankSettings
 from shelfgraph.graph.rating_graph import RatingGraph, as_vertices, side_of
-from shelfgraph.plans.joins import join_lookup
-from shelfgraph.plans.ordering import number_rows
-from shelfgraph.plans.scratch import Generations, materialize
+from shelfgraph.plans.scratch import Generations
 from shelfgraph.reporting import report
 from shelfgraph.sources.keyed_table import KeyedTable
 
-# Personalised walks travel side by side, this many as columns of one row.
-_LANES = 32
+# Scaling is a common factor, so it may wait this many iterations without a double overflowing.
+_UNSCALED_ITERATIONS = 8
 
 
 def _unit_ranks(graph: RatingGraph, side: str) -> DataFrame:
-    return graph.links.groupBy(side).agg(F.sum("copies").alias("degree"), F.lit(1.0).alias("rank"))
+    return graph.degrees(side).withColumn("rank", F.lit(1.0))
 
 
 def _flows(graph: RatingGraph, ranks: DataFrame) -> DataFrame:
@@ -32,7 +31,13 @@ def _flows(graph: RatingGraph, ranks: DataFrame) -> DataFrame:
 
 
 def _next_rank(settings: RankSettings) -> Column:
-    return settings.step(F.sum(F.col("copies") * F.col("unit")))
+    return settings.step(F.sum(F.col("copies") * F.col("unit"))).alias("rank")
+
+
+def _across(graph: RatingGraph, ranks: DataFrame, settings: RankSettings) -> DataFrame:
+    """The ``degree`` and next ``rank`` of the other side's vertices."""
+    flows = _flows(graph, ranks)
+    return flows.groupBy(side_of(flows)).agg(F.sum("copies").alias("degree"), _next_rank(settings))
 
 
 def user_ranks(graph: RatingGraph, settings: RankSettings = RankSettings()) -> DataFrame:
@@ -40,107 +45,76 @@ def user_ranks(graph: RatingGraph, settings: RankSettings = RankSettings()) -> D
     generations = Generations()
     ranks = generations.save(_unit_ranks(graph, "isbn" if settings.iterations % 2 else "user_id"))
     for _ in range(settings.iterations):
-        flows = _flows(graph, ranks)
-        ranks = generations.save(
-            flows.groupBy(side_of(flows)).agg(
-                F.sum("copies").alias("degree"), _next_rank(settings).alias("rank")
-            )
-        )
+        ranks = generations.save(_across(graph, ranks, settings))
     return ranks.select("user_id", "rank")
 
 
+@dataclass(frozen=True)
+class _Chebyshev:
+    """Speeds up an iteration whose errors shrink by factors from 0 to ``contraction``."""
+
+    contraction: float
+
+    @property
+    def _spread(self) -> float:
+        return self.contraction / (2 - self.contraction)
+
+    def iterations_for(self, reduction: float) -> float:
+        """About how many accelerated iterations shrink the error to ``reduction`` of itself."""
+        rate = self._spread / (1 + math.sqrt(1 - self._spread**2))
+        return math.log(reduction, rate) if rate else 0
+
+    def next_value(self, iteration: int, earlier: Column, current: Column, change: Column) -> Column:
+        """The value after ``iteration``, given the ``change`` that the plain step would make."""
+        momentum = 1.0
+        for step in range(2, iteration + 1):
+            momentum = 1 / (1 - self._spread**2 * momentum / (2 if step == 2 else 4))
+        return earlier + momentum * (current + (1 + self._spread) * change - earlier)
+
+
 def converged_ranks(
     graph: RatingGraph, state_dir: str, *, reset: float = RESET, tolerance: float = 1e-3
 ) -> DataFrame:
     """Every vertex's two-way ``pagerank``, within ``tolerance`` of its true rank.
 
-    Books and users are updated in turn with successive over-relaxation (Young, 1954), which at the
-    usual reset needs a seventh of the plain iterations. The error of a vertex is at most its degree
-    times the largest residual per edge, divided by ``reset``; the run ends when that bound meets
-    the tolerance. Every pass is saved in ``state_dir``, and a stopped run goes on from there.
+    An iteration carries the users' ranks to the books and back, with Chebyshev acceleration (Golub
+    and Varga, 1961). The largest change per edge bounds the error per edge of every vertex, and the
+    run ends when that bound meets the tolerance. Every iteration is saved in ``state_dir``, and a
+    stopped run goes on from there.
     """
-    settings, spark = RankSettings(reset), graph.links.sparkSession
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
-    overshoot = 2 / (1 + math.sqrt(1 - (1 - reset) ** 2))
-    values = "degree bigint, rank double, change double"
-    users = KeyedTable(spark, f"{state_dir}/users", f"user_id bigint, {values}", ["user_id"])
-    books = KeyedTable(spark, f"{state_dir}/books", f"isbn string, {values}", ["isbn"])
-
-    def relax(old: DataFrame, source: DataFrame) -> DataFrame:
-        side = side_of(old)
-        change = F.col("plain") - F.col("old")
-        return (
-            _flows(graph, source)
-            .unionByName(old.select(side, F.col("rank").alias("old")), allowMissingColumns=True)
-            .groupBy(side)
+    settings, acceleration, generations = RankSettings(reset), _Chebyshev((1 - reset) ** 2), Generations()
+    schema = "user_id bigint, degree bigint, rank double, previous double, change double"
+    state = KeyedTable(graph.links.sparkSession, state_dir, schema, ["user_id"])
+    state.replace(0, _unit_ranks(graph, "user_id").withColumns({"previous": F.lit(1), "change": F.lit(0)}))
+
+    for iteration in count(state.version + 1):
+        users = state.read()
+        books = generations.save(_across(graph, users, settings))
+        own = users.selectExpr("user_id", "previous as earlier", "rank as previous")
+        heard = (
+            _flows(graph, books)
+            .unionByName(own, allowMissingColumns=True)
+            .groupBy("user_id")
             .agg(
                 F.sum("copies").alias("degree"),
-                _next_rank(settings).alias("plain"),
-                F.max("old").alias("old"),
+                F.max("earlier").alias("earlier"),
+                F.max("previous").alias("previous"),
+                (_next_rank(settings) - F.max("previous")).alias("change"),
             )
-            .withColumn("rank", F.coalesce(F.col("old") + overshoot * change, "plain"))
-            .withColumn("change", F.coalesce(F.abs(change), F.lit(0.0)))
-        )
-
-    users.replace(0, _unit_ranks(graph, "user_id").withColumn("change", F.lit(0.0)))
-    for iteration in count(max(users.version, 1)):
-        before = iteration - 1
-        books.replace(iteration, relax(books.read(as_of=before), users.read(as_of=before)))
-        users.replace(iteration, relax(users.read(as_of=before), books.read(as_of=iteration)))
-        ranks = as_vertices(users.read(as_of=iteration), books.read(as_of=iteration))
-        change, change_per_edge, rank_per_edge = (
-            ranks.selectExpr("max(change)", "max(change / degree)", "min(rank / degree)")
-            .fillna(0.0)
-            .first()
         )
-        residual_per_edge = change_per_edge * (overshoot - 1 + overshoot * (1 - reset))
-        error_per_edge = residual_per_edge / reset
+        rank = acceleration.next_value(iteration, F.col("earlier"), F.col("previous"), F.col("change"))
+        state.replace(iteration, heard.withColumn("rank", rank))
+        if iteration < acceleration.iterations_for(tolerance):
+            continue
+        extremes = ("max(abs(change))", "max(abs(change) / degree)", "min(previous / degree)")
+        change, change_per_edge, rank_per_edge = state.read().selectExpr(*extremes).fillna(0.0).first()
+        error_per_edge = change_per_edge / (1 - acceleration.contraction)
         if error_per_edge <= tolerance * (rank_per_edge - error_per_edge):
             report("two-way PageRank", iterations=iteration, last_change=change)
-            return ranks.selectExpr("vertex_type", "raw_id", "rank as pagerank")
-
-
-def personalised_ranks(
-    graph: RatingGraph, starts: DataFrame, settings: RankSettings = RankSettings()
-) -> DataFrame:
-    """``user_id, isbn, score``: the books reached by a walk that restarts at each of ``starts``.
-
-    The walks share their passes: a row carries the scores of ``_LANES`` of them.
-    """
-    seats = materialize(
-        number_rows(starts, ["user_id"], "seat").selectExpr(
-            "user_id", f"(seat - 1) div {_LANES} as convoy", f"int((seat - 1) % {_LANES}) as lane"
-        )
-    )
-    lanes = [f"lane_{lane}" for lane in range(_LANES)]
-    degrees = {side: materialize(_unit_ranks(graph, side).drop("rank")) for side in ("user_id", "isbn")}
-    generations = Generations()
-
-    def at_start(score: float) -> DataFrame:
-        own_lane = (f"if(lane = {lane}, {score}D, 0D) as {name}" for lane, name in enumerate(lanes))
-        return seats.selectExpr("user_id", "convoy", *own_lane)
-
-    def summed(arrivals: DataFrame) -> DataFrame:
-        sums = (F.expr(f"sum({name}) as {name}") for name in lanes)
-        return arrivals.groupBy(side_of(arrivals), "convoy").agg(*sums)
-
-    def step(arrivals: DataFrame) -> DataFrame:
-        side = side_of(arrivals)
-        shares = (f"{1 - settings.reset}D * {name} / degree as {name}" for name in lanes)
-        units = join_lookup(summed(arrivals), degrees[side], side).selectExpr(side, "convoy", *shares)
-        sent = graph.send(generations.save(units))
-        return sent.selectExpr(side_of(sent), "convoy", *(f"copies * {n} as {n}" for n in lanes))
-
-    # With an even count the chain begins after the first iteration, when a start holds the reset.
-    at_books = step(at_start(1.0 if settings.iterations % 2 else settings.reset))
-    for _ in range((settings.iterations - 1) // 2):
-        at_books = step(step(at_books).union(at_start(settings.reset)))
-    scores = materialize(summed(at_books)).select(
-        "isbn", "convoy", F.posexplode(F.array(*lanes)).alias("lane", "score")
-    )
-    reached = join_lookup(scores.where("score > 0"), seats, ["convoy", "lane"])
-    return reached.select("user_id", "isbn", "score")
+            users = state.read().selectExpr("user_id", "previous + change as pagerank")
+            return as_vertices(users, books.withColumnRenamed("rank", "pagerank"))
 
 
 def hubs_and_authorities(graph: RatingGraph, iterations: int = ITERATIONS) -> DataFrame:
@@ -156,10 +130,9 @@ def hubs_and_authorities(graph: RatingGraph, iterations: int = ITERATIONS) -> Da
     def scaled(scores: DataFrame) -> DataFrame:
         return scores.withColumn("score", F.col("score") / scores.agg(F.max("score")).scalar())
 
-    books = scaled(gather(graph.links.select("isbn", "copies", F.lit(1.0).alias("score"))))
+    books = gather(graph.links.select("isbn", "copies", F.lit(1.0).alias("score")))
     users = gather(graph.send(books))
-    for _ in range(iterations - 1):
-        # Scaling is a common factor, so once per iteration is enough to keep the numbers small.
-        books = scaled(gather(graph.send(users)))
+    for done in range(1, iterations):
+        books = gather(graph.send(users if done % _UNSCALED_ITERATIONS else scaled(users)))
         users = gather(graph.send(books))
-    return as_vertices(scaled(users), books)
+    return as_vertices(scaled(users), scaled(books))

@@ -5,13 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfgraph import defaults
 from shelfgraph.graph.pagerank import OneWayRanks, RankSettings
+from shelfgraph.jobs.inputs import read_targets
 from shelfgraph.jobs.ranking import save_top_books, save_top_users
-from shelfgraph.jobs.recommending import first_recommendations, read_targets, save_recommendations
+from shelfgraph.jobs.recommending import first_recommendations, save_recommendations
 from shelfgraph.operators import support
-from shelfgraph.operators.targeted import TARGET, TargetedRecommender
+from shelfgraph.operators.targeted import ALREADY_FILTERED, TARGET, TargetedRecommender, service_figures
+from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.reporting import Stopwatch, report
 from shelfgraph.sources import schemas
@@ -73,34 +76,45 @@ def rank_and_recommend(
     orders are total, so running again, also after a stop, leaves the same rows.
     """
     watch = Stopwatch()
+
+    def load(folder: str, schema: StructType, columns: Sequence[str]) -> tuple[DataFrame, int]:
+        lines = read_lines(spark, folder, settings.encoding)
+        table = materialize(parse_lines(lines, schema).select(*columns))
+        return table, table.count()
+
     with watch.stage("loading"):
-        rating_lines = parse_lines(read_lines(spark, ratings_dir, settings.encoding), schemas.RATINGS)
-        book_lines = parse_lines(read_lines(spark, books_dir, settings.encoding), schemas.BOOKS)
-        ratings = materialize(rating_lines.select(*schemas.RATINGS.names))
-        books = materialize(book_lines.select("isbn", "title", "author"))
+        (ratings, total_ratings), (books, total_books) = side_by_side(
+            spark,
+            lambda: load(ratings_dir, schemas.RATINGS, schemas.RATINGS.names),
+            lambda: load(books_dir, schemas.BOOKS, ["isbn", "title", "author"]),
+        )
 
     with watch.stage("filtering"):
         popular = materialize(support.popular_books(ratings, settings.min_ratings))
         kept = support.keep_attributed(ratings, popular)
-        figures = {
-            "total_books": books.count(),
-            "total_ratings": ratings.count(),
-            **support.filter_totals(popular).first().asDict(),
-        }
+        remaining = support.filter_totals(popular).first().asDict()
 
-    with watch.stage("ranking"):
+    @watch.stage("ranking")
+    def rank() -> tuple[DataFrame, DataFrame]:
         ranks = OneWayRanks(kept, RankSettings(settings.reset, settings.iterations))
-        top_books = save_top_books(ranks, books, settings.top, output_dir)
-        top_users = save_top_users(ranks, settings.top, output_dir)
+        top_books = save_top_books(ranks.books(), books, settings.top, output_dir)
+        return top_books, save_top_users(ranks.users(), settings.top, output_dir)
 
-    with watch.stage("recommending"):
+    @watch.stage("recommending")
+    def recommend() -> tuple[DataFrame, dict[str, int]]:
         recommender = TargetedRecommender(
-            kept, targets, neighbours=settings.neighbours, min_support=settings.min_support
+            kept,
+            targets,
+            min_ratings=ALREADY_FILTERED,
+            neighbours=settings.neighbours,
+            min_support=settings.min_support,
         )
-        recommendations = save_recommendations(recommender, books, settings.length, output_dir)
-        figures |= recommender.service_figures(recommendations)
+        lists = save_recommendations(recommender, books, settings.length, output_dir)
+        return lists, service_figures(recommender.list_lengths(lists))
 
-    result = RunResult(top_books, top_users, recommendations, figures, watch.seconds)
+    (top_books, top_users), (recommendations, service) = side_by_side(spark, rank, recommend)
+    figures = {"total_books": total_books, "total_ratings": total_ratings} | remaining | service
+    result = RunResult(top_books, top_users, recommendations, figures, watch.with_total())
     _publish(spark, result, output_dir)
     return result
 
@@ -109,8 +123,7 @@ def _publish(spark: SparkSession, result: RunResult, output_dir: str) -> None:
     """Log a sample and the run's numbers, and save the numbers beside the results."""
     for row in first_recommendations(result.recommendations).collect():
         report("recommendation", **row.asDict())
-    seconds = result.seconds | {"total": round(sum(result.seconds.values()), 3)}
-    numbers = result.figures | {f"{stage}_seconds": taken for stage, taken in seconds.items()}
+    numbers = result.figures | {f"{stage}_seconds": taken for stage, taken in result.seconds.items()}
     report("run", **numbers)
     columns = (F.lit(number).alias(name) for name, number in numbers.items())
     write_csv(spark.range(1, numPartitions=1).select(*columns), f"{output_dir}/run_report")
@@ -131,14 +144,13 @@ def rank_and_recommend_run(
     Folders and targets that are not given come from the data folder's archived lines and target list.
     """
 
-    def archived(table: str, schema) -> str:
+    def archived(table: str, schema: StructType) -> str:
         return restore_delivery(read_table(spark, data_dir, table), schema)
 
-    return rank_and_recommend(
+    folders = side_by_side(
         spark,
-        ratings_dir or archived("rating_lines", schemas.RATINGS),
-        books_dir or archived("book_lines", schemas.BOOKS),
-        output_folder(spark, output_dir),
-        read_targets(spark, data_dir, targets),
-        settings,
-    ).combined()
+        lambda: ratings_dir or archived("rating_lines", schemas.RATINGS),
+        lambda: books_dir or archived("book_lines", schemas.BOOKS),
+    )
+    chosen = read_targets(spark, data_dir, targets)
+    return rank_and_recommend(spark, *folders, output_folder(spark, output_dir), chosen, settings).combined()

@@ -1,9 +1,13 @@
 """Inputs that several jobs derive from a data folder in the same way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgraph.graph.rating_graph import RatingGraph
 from shelfgraph.operators.evaluation import later_ratings
 from shelfgraph.operators.support import kept_ratings, shelve
+from shelfgraph.operators.targeted import targets_from_text
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
 
@@ -18,6 +22,18 @@ def read_shelves(spark: SparkSession, data_dir: str, min_ratings: int) -> DataFr
     return materialize(shelve(read_kept(spark, data_dir, min_ratings)))
 
 
+def read_graph(spark: SparkSession, data_dir: str, min_ratings: int) -> RatingGraph:
+    """The graph of the kept ratings, for use in a ``with`` block."""
+    return RatingGraph.of(read_kept(spark, data_dir, min_ratings))
+
+
+def read_targets(spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None) -> DataFrame:
+    """The given ``user_ids``, or else the data folder's target list."""
+    if user_ids is None:
+        return read_table(spark, data_dir, "target_list")
+    return targets_from_text(spark, user_ids)
+
+
 def read_later_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ratings of pairs that the stored ratings lack, on which results are judged."""
     events = read_table(spark, data_dir, "rating_events")

@@ -9,25 +9,25 @@ from pyspark.sql import functions as F
 from shelfgraph.defaults import ITERATIONS, MIN_RATINGS, RESET, TOP
 from shelfgraph.graph import reports, two_way
 from shelfgraph.graph.history import RankHistory, feed_weeks
-from shelfgraph.graph.pagerank import OneWayRanks, RankSettings, pagerank
-from shelfgraph.graph.rating_graph import RatingGraph, as_vertices
+from shelfgraph.graph.pagerank import OneWayRanks, RankSettings, one_way_user_ranks, pagerank
+from shelfgraph.graph.rating_graph import as_vertices, edge_table
 from shelfgraph.graph.sequences import read_next_edges
-from shelfgraph.jobs.inputs import read_kept
+from shelfgraph.jobs.inputs import read_graph, read_kept
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
 from shelfgraph.sources.sinks import output_folder, write_csv
 
 
-def save_top_books(ranks: OneWayRanks, books: DataFrame, top: int, output_dir: str) -> DataFrame:
+def save_top_books(book_ranks: DataFrame, books: DataFrame, top: int, output_dir: str) -> DataFrame:
     """Replace ``top_books`` in ``output_dir`` by one CSV file and return its rows."""
-    best = materialize(reports.top_books(ranks.books(), books, top))
+    best = materialize(reports.top_books(book_ranks, books, top))
     write_csv(best, f"{output_dir}/top_books", files=1, order=reports.book_order())
     return best
 
 
-def save_top_users(ranks: OneWayRanks, top: int, output_dir: str) -> DataFrame:
+def save_top_users(user_ranks: DataFrame, top: int, output_dir: str) -> DataFrame:
     """Replace ``top_users`` in ``output_dir`` by one CSV file and return its rows."""
-    best = materialize(reports.top_users(ranks.users(), top))
+    best = materialize(reports.top_users(user_ranks, top))
     write_csv(best, f"{output_dir}/top_users", files=1, order=reports.user_order())
     return best
 
@@ -45,7 +45,7 @@ def top_books_pagerank(
     """Save the most influential books of the user-to-book graph, with title and author."""
     ranks = OneWayRanks(read_kept(spark, data_dir, min_ratings), RankSettings(reset, iterations))
     books = read_table(spark, data_dir, "books")
-    return save_top_books(ranks, books, top, output_folder(spark, output_dir))
+    return save_top_books(ranks.books(), books, top, output_folder(spark, output_dir))
 
 
 def top_users_pagerank(
@@ -63,7 +63,7 @@ def top_users_pagerank(
     No edge enters a user, so all of them tie and the smallest ids are listed;
     :func:`pagerank_two_way` gives ranks that differ.
     """
-    ranks = OneWayRanks(read_kept(spark, data_dir, min_ratings), RankSettings(reset, iterations))
+    ranks = one_way_user_ranks(read_kept(spark, data_dir, min_ratings), RankSettings(reset, iterations))
     return save_top_users(ranks, top, output_folder(spark, output_dir))
 
 
@@ -94,6 +94,26 @@ def pagerank_weighted(
     return ranks.books().select("isbn", "pagerank")
 
 
+def pagerank_edge_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    edges_dir: str | None = None,
+    reset: float = RESET,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Iterate PageRank over a ``src, dst`` edge table, by default that of the rating graph.
+
+    The Parquet table in ``edges_dir`` may hold any directed graph, such as the saved edges of the
+    rating graph with links between books added.
+    """
+    if edges_dir:
+        edges = spark.read.parquet(edges_dir)
+    else:
+        edges = edge_table(read_kept(spark, data_dir, MIN_RATINGS))
+    return pagerank(edges, RankSettings(reset, iterations))
+
+
 def pagerank_read_next(
     spark: SparkSession, data_dir: str, *, reset: float = RESET, iterations: int = ITERATIONS
 ) -> DataFrame:
@@ -116,7 +136,7 @@ def pagerank_two_way(
     Given the ``output_dir`` of a stopped run on the same ratings, it goes on from there.
     """
     state_dir = f"{output_folder(spark, output_dir)}/two_way_ranks"
-    with RatingGraph(read_kept(spark, data_dir, min_ratings)) as graph:
+    with read_graph(spark, data_dir, min_ratings) as graph:
         return two_way.converged_ranks(graph, state_dir, reset=reset, tolerance=tolerance)
 
 
@@ -124,7 +144,7 @@ def hubs_and_authorities(
     spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Score users as hubs and books as authorities, where one-way PageRank leaves users tied."""
-    with RatingGraph(read_kept(spark, data_dir, min_ratings)) as graph:
+    with read_graph(spark, data_dir, min_ratings) as graph:
         return two_way.hubs_and_authorities(graph, iterations)
 
 

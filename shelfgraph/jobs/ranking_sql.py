@@ -21,6 +21,13 @@ edges AS (
 SELECT substr(id, 2) AS isbn, pagerank FROM ranks WHERE id LIKE 'b%'
 """
 
+PAGERANK_EDGE_TABLE = f"""
+WITH {KEPT},
+edges AS (SELECT 0 AS graph, 'user:' || user_id AS src, 'book:' || isbn AS dst, 1 AS weight FROM kept),
+{RANKS}
+SELECT id, pagerank FROM ranks
+"""
+
 PAGERANK_READ_NEXT = f"""
 WITH edges AS (
     SELECT 0 AS graph, isbn AS src,

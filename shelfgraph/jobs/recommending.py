@@ -17,13 +17,21 @@ from shelfgraph.defaults import (
 from shelfgraph.functions.ties import relative_tie_key, tie_key
 from shelfgraph.graph import two_way
 from shelfgraph.graph.pagerank import OneWayRanks, RankSettings
+from shelfgraph.graph.personalised import personalised_ranks
 from shelfgraph.graph.rating_graph import RatingGraph
-from shelfgraph.jobs.inputs import read_kept
+from shelfgraph.graph.reports import influence_ranking
+from shelfgraph.jobs.inputs import read_graph, read_kept, read_targets
 from shelfgraph.operators import variants
 from shelfgraph.operators.catalogue import mark_catalogued, only_listed, ratings_by_work
 from shelfgraph.operators.profiles import most_active_users
-from shelfgraph.operators.support import kept_ratings
-from shelfgraph.operators.targeted import TARGET, TargetedRecommender, targets_from_text
+from shelfgraph.operators.targeted import (
+    ALREADY_FILTERED,
+    TARGET,
+    TargetedRecommender,
+    service_figures,
+    targets_from_text,
+)
+from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.ordering import top_overall, top_per_group
 from shelfgraph.plans.scratch import materialize
@@ -43,20 +51,14 @@ def _recommender(
     min_support: int = MIN_SUPPORT,
 ) -> TargetedRecommender:
     return TargetedRecommender(
-        read_kept(spark, data_dir, min_ratings),
+        read_table(spark, data_dir, "ratings"),
         read_targets(spark, data_dir, targets),
+        min_ratings=min_ratings,
         neighbours=neighbours,
         min_support=min_support,
     )
 
 
-def read_targets(spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None) -> DataFrame:
-    """The given ``user_ids``, or else the data folder's target list."""
-    if user_ids is None:
-        return read_table(spark, data_dir, "target_list")
-    return targets_from_text(spark, user_ids)
-
-
 def _reading_order() -> list[Column | str]:
     return [TARGET, F.desc("avg_rating"), "isbn", "title", "author"]
 
@@ -90,7 +92,7 @@ def recommend_batch(
     recommender = _recommender(spark, data_dir, targets, neighbours, min_ratings, min_support)
     books = read_table(spark, data_dir, "books")
     lists = save_recommendations(recommender, books, length, output_folder(spark, output_dir))
-    report("recommendations", **recommender.service_figures(lists))
+    report("recommendations", **service_figures(recommender.list_lengths(lists)))
     return lists
 
 
@@ -106,18 +108,32 @@ def recommend_single(
     """Recommend to one user, by default the most active; an unknown id gives an empty list."""
     ratings = read_table(spark, data_dir, "ratings")
     if user_id is None:
-        target = materialize(most_active_users(ratings, 1))
+        target = most_active_users(ratings, 1)
     else:
         target = targets_from_text(spark, [user_id])
-    recommender = TargetedRecommender(kept_ratings(ratings, min_ratings), target, neighbours=neighbours)
+    recommender = TargetedRecommender(ratings, target, min_ratings=min_ratings, neighbours=neighbours)
     return recommender.titled_lists(read_table(spark, data_dir, "books"), length).drop(TARGET)
 
 
+def recommend_for_most_active(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    users: int = TARGETS,
+    neighbours: int = NEIGHBOURS,
+    length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Recommend to the most active users, for data folders that have no target list."""
+    ratings = read_table(spark, data_dir, "ratings")
+    recommender = TargetedRecommender(ratings, most_active_users(ratings, users), neighbours=neighbours)
+    return recommender.titled_lists(read_table(spark, data_dir, "books"), length)
+
+
 def target_history(
     spark: SparkSession, data_dir: str, *, targets: Sequence[str] | None = None
 ) -> DataFrame:
     """Show the ratings on which each target's recommendations rest."""
-    return _recommender(spark, data_dir, targets).history
+    return _recommender(spark, data_dir, targets).history()
 
 
 def similar_users(
@@ -202,12 +218,7 @@ def batch_coverage(
     """Show how many books each target gets, and at which stage an empty list ran dry."""
     recommender = _recommender(spark, data_dir, targets, neighbours)
     coverage = materialize(recommender.coverage(read_table(spark, data_dir, "books"), length))
-    totals = coverage.selectExpr(
-        "count(*) as targets_asked",
-        "count_if(served) as targets_served",
-        "coalesce(sum(recommendations), 0) as recommendations",
-    )
-    report("recommendations", **totals.first().asDict())
+    report("recommendations", **service_figures(coverage))
     return coverage
 
 
@@ -244,9 +255,14 @@ def recommend_with_fallback(
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Give every target, newcomers too, a full list by topping up with influential books."""
-    recommender = _recommender(spark, data_dir, targets, neighbours)
-    influence = OneWayRanks(recommender.kept).inflows
-    return variants.filled_lists(recommender, read_table(spark, data_dir, "books"), influence, length)
+    kept, books = read_kept(spark, data_dir, MIN_RATINGS), read_table(spark, data_dir, "books")
+    recommender = TargetedRecommender(
+        kept, read_targets(spark, data_dir, targets), min_ratings=ALREADY_FILTERED, neighbours=neighbours
+    )
+    ranking, _ = side_by_side(
+        spark, lambda: influence_ranking(OneWayRanks(kept).inflows, books), lambda: recommender.candidates
+    )
+    return variants.filled_lists(recommender, books, ranking, length)
 
 
 def explain_recommendations(
@@ -272,8 +288,8 @@ def recommend_distinct_works(
 ) -> DataFrame:
     """Recommend works, not editions: ratings are pooled and no other edition of a read book comes."""
     books = read_table(spark, data_dir, "books")
-    kept = kept_ratings(ratings_by_work(read_table(spark, data_dir, "ratings"), books))
-    recommender = TargetedRecommender(kept, read_targets(spark, data_dir, targets), neighbours=neighbours)
+    pooled = ratings_by_work(read_table(spark, data_dir, "ratings"), books)
+    recommender = TargetedRecommender(pooled, read_targets(spark, data_dir, targets), neighbours=neighbours)
     return recommender.lists(books, length).withColumnRenamed("isbn", "work_isbn")
 
 
@@ -287,10 +303,10 @@ def recommend_for_influencers(
 ) -> DataFrame:
     """Find the most influential users by two-way PageRank and recommend books to them."""
     kept = read_kept(spark, data_dir, MIN_RATINGS)
-    with RatingGraph(kept) as graph:
+    with RatingGraph.of(kept) as graph:
         ranks = two_way.user_ranks(graph)
     chosen = materialize(top_overall(ranks, [tie_key("rank").desc(), "user_id"], influencers))
-    recommender = TargetedRecommender(kept, chosen, neighbours=neighbours)
+    recommender = TargetedRecommender(kept, chosen, min_ratings=ALREADY_FILTERED, neighbours=neighbours)
     lists = recommender.lists(read_table(spark, data_dir, "books"), length)
     return chosen.selectExpr(f"user_id as {TARGET}", "rank as user_rank").join(lists, TARGET)
 
@@ -306,9 +322,9 @@ def pagerank_personalised(
 ) -> DataFrame:
     """Recommend by a PageRank that restarts at the target and so reaches past direct neighbours."""
     recommender = _recommender(spark, data_dir, targets)
-    starts = recommender.history.selectExpr(f"{TARGET} as user_id").distinct()
-    with RatingGraph(recommender.kept) as graph:
-        reached = two_way.personalised_ranks(graph, starts, RankSettings(reset, iterations))
+    starts = recommender.targets.withColumnRenamed(TARGET, "user_id")
+    with read_graph(spark, data_dir, MIN_RATINGS) as graph:
+        reached = personalised_ranks(graph, starts, RankSettings(reset, iterations))
     unread = recommender.unread(reached.withColumnRenamed("user_id", TARGET))
     offers = only_listed(unread, read_table(spark, data_dir, "books"))
     return top_per_group(offers, [TARGET], [relative_tie_key("score").desc(), "isbn"], length)

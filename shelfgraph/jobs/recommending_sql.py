@@ -13,6 +13,12 @@ from shelfgraph.jobs.shared_sql import (
 
 _STAGES = f"WITH {KEPT}, {LISTED_TARGETS}, {lists()}, {TITLED_LISTS}"
 
+_MOST_ACTIVE = """
+targets AS (
+    SELECT user_id AS target_user_id FROM ratings WHERE user_id IS NOT NULL
+    GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT {count}
+)"""
+
 _SCORES = """
 scores AS (
     SELECT user_id, isbn, max(rating) AS score FROM kept WHERE rating BETWEEN 1 AND 10 GROUP BY ALL
@@ -31,14 +37,14 @@ _UNREAD_AND_LISTED = """
 RECOMMEND_BATCH = f"{_STAGES} SELECT * FROM titled"
 
 RECOMMEND_SINGLE = f"""
-WITH {KEPT},
-targets AS (
-    SELECT user_id AS target_user_id FROM ratings WHERE user_id IS NOT NULL
-    GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
-), {lists()}, {TITLED_LISTS}
+WITH {KEPT}, {_MOST_ACTIVE.format(count=1)}, {lists()}, {TITLED_LISTS}
 SELECT isbn, title, author, avg_rating, rating_count FROM titled
 """
 
+RECOMMEND_FOR_MOST_ACTIVE = f"""
+WITH {KEPT}, {_MOST_ACTIVE.format(count=10)}, {lists()}, {TITLED_LISTS} SELECT * FROM titled
+"""
+
 TARGET_HISTORY = f"""
 {_STAGES} SELECT target_user_id, isbn, rating FROM targets JOIN kept ON user_id = target_user_id
 """

@@ -117,3 +117,27 @@ FROM (SELECT isbn, count(DISTINCT user_id) AS readers FROM kept GROUP BY isbn)
 LEFT JOIN lists USING (isbn)
 WHERE isbn IN (SELECT isbn FROM books) GROUP BY isbn, readers
 """
+
+BOOK_ASSOCIATION_RULES = """
+WITH items AS (SELECT DISTINCT user_id, isbn FROM ratings WHERE user_id IS NOT NULL AND isbn IS NOT NULL),
+premises AS (
+    SELECT *, count(*) OVER (PARTITION BY first_isbn, second_isbn) AS holders FROM (
+        SELECT a.user_id, a.isbn AS first_isbn, b.isbn AS second_isbn
+        FROM items a JOIN items b ON a.user_id = b.user_id AND a.isbn < b.isbn
+        UNION ALL SELECT user_id, isbn, NULL FROM items
+    )
+    QUALIFY holders >= 20
+),
+rules AS (
+    SELECT first_isbn, second_isbn, isbn AS then_isbn, count(*) AS support,
+        count(*)::DOUBLE / max(holders) AS confidence
+    FROM premises JOIN items USING (user_id)
+    WHERE isbn <> first_isbn AND isbn IS DISTINCT FROM second_isbn
+    GROUP BY ALL HAVING support >= 20 AND confidence >= 0.5
+),
+shares AS (
+    SELECT isbn AS then_isbn, count(*)::DOUBLE / (SELECT count(DISTINCT user_id) FROM items) AS part
+    FROM items GROUP BY isbn
+)
+SELECT rules.*, confidence / part AS lift FROM rules JOIN shares USING (then_isbn)
+"""

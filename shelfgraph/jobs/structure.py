@@ -6,9 +6,10 @@ from shelfgraph.defaults import ITERATIONS, MIN_RATINGS
 from shelfgraph.graph.communities import communities
 from shelfgraph.graph.components import rating_islands
 from shelfgraph.graph.core import dense_core
-from shelfgraph.graph.rating_graph import RatingGraph, degrees, edge_table, vertex_table
+from shelfgraph.graph.rating_graph import degrees, edge_table, vertex_table
 from shelfgraph.graph.reports import degree_histogram
-from shelfgraph.jobs.inputs import read_kept
+from shelfgraph.jobs.inputs import read_graph, read_kept
+from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
 from shelfgraph.sources.sinks import output_folder, write_table
@@ -19,10 +20,13 @@ def rating_graph_tables(
 ) -> DataFrame:
     """Save the vertex and edge tables of the rating graph and return every vertex's degree."""
     kept, folder = read_kept(spark, data_dir, min_ratings), output_folder(spark, output_dir)
-    vertices = materialize(degrees(kept))
-    write_table(vertex_table(vertices), f"{folder}/vertices")
-    write_table(edge_table(kept), f"{folder}/edges")
-    return vertices
+
+    def save_vertices() -> DataFrame:
+        vertices = materialize(degrees(kept))
+        write_table(vertex_table(vertices), f"{folder}/vertices")
+        return vertices
+
+    return side_by_side(spark, save_vertices, lambda: write_table(edge_table(kept), f"{folder}/edges"))[0]
 
 
 def graph_vertices(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS) -> DataFrame:
@@ -58,5 +62,5 @@ def reading_communities(
     spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Group users and books into communities by spreading labels through the rating graph."""
-    with RatingGraph(read_kept(spark, data_dir, min_ratings)) as graph:
+    with read_graph(spark, data_dir, min_ratings) as graph:
         return communities(graph, iterations)

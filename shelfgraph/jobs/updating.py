@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgraph.defaults import LIST_LENGTH, MIN_RATINGS, NEIGHBOURS
-from shelfgraph.jobs.recommending import read_targets
+from shelfgraph.jobs.inputs import read_targets
 from shelfgraph.operators.changes import BOOK_FEED, RATING_FEED, Feed, MergedTable
 from shelfgraph.operators.incremental import CurrentLists, FilteredRatings
-from shelfgraph.operators.support import kept_ratings
 from shelfgraph.operators.targeted import TargetedRecommender
 from shelfgraph.sources.dataset import read_table
 from shelfgraph.sources.sinks import output_folder, write_table
@@ -70,8 +69,7 @@ def open_current_lists(
     books, chosen = read_table(spark, data_dir, "books"), read_targets(spark, data_dir, targets)
 
     def recommend(ratings: DataFrame) -> DataFrame:
-        recommender = TargetedRecommender(kept_ratings(ratings), chosen, neighbours=neighbours)
-        return recommender.lists(books, length)
+        return TargetedRecommender(ratings, chosen, neighbours=neighbours).lists(books, length)
 
     current = CurrentLists(spark, folder, recommend)
     current.load(read_table(spark, data_dir, "ratings"))
@@ -90,6 +88,6 @@ def refresh_recommendations(
     """Update the stored lists after new ratings and show what entered, left or moved."""
     folder = f"{output_folder(spark, output_dir)}/refreshed_lists"
     current = open_current_lists(spark, data_dir, folder, targets, neighbours, length)
-    version = current.lists.version + 1
+    version = current.version + 1
     current.update(version, read_table(spark, data_dir, "rating_events"))
     return current.moves(version)

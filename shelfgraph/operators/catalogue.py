@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.functions.text import comparable
 from shelfgraph.operators.support import rating_counts
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_for_reuse, join_lookup
 from shelfgraph.plans.ordering import top_per_group
 from shelfgraph.plans.scratch import materialize
 
@@ -29,12 +29,13 @@ def mark_catalogued(rows: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def with_listings(rows: DataFrame, books: DataFrame, list_length: int) -> DataFrame:
-    """Pair ``rows`` with the title and author of each listing, ahead of a cut to ``list_length``.
+    """Pair stored ``rows`` with the title and author of each listing, ahead of a cut to ``list_length``.
 
     Listings of one isbn are ordered by title and author, so those past ``list_length`` cannot
     make the cut and are never joined.
     """
-    listings = books.where(present("isbn")).select("isbn", "title", "author")
+    wanted = rows.select("isbn").distinct()
+    listings = join_lookup(books.select("isbn", "title", "author"), wanted, "isbn", "left_semi")
     reachable = top_per_group(listings, ["isbn"], ["title", "author"], list_length)
     return join_lookup(rows, reachable.drop("place"), "isbn")
 
@@ -110,6 +111,6 @@ def edition_groups(books: DataFrame, ratings: DataFrame) -> DataFrame:
 def ratings_by_work(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """The ratings with the isbn of every later edition replaced by that of its work."""
     later_editions = materialize(works(books).where(F.col("isbn") != F.col("work_isbn")))
-    return join_lookup(ratings, later_editions, "isbn", "left").select(
+    return join_for_reuse(ratings, later_editions, "isbn", "left").select(
         "user_id", F.coalesce("work_isbn", "isbn").alias("isbn"), "rating"
     )

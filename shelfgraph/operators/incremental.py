@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgraph.defaults import MIN_RATINGS
 from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.operators.changes import RATING_FEED, MergedTable
+from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources import schemas
@@ -125,23 +126,35 @@ class CurrentLists:
     def __init__(
         self, spark: SparkSession, folder: str, recommend: Callable[[DataFrame], DataFrame]
     ) -> None:
+        self._spark = spark
         self._recommend = recommend
         self._ratings = MergedTable(spark, f"{folder}/ratings", RATING_FEED)
         schema = "target_user_id bigint, isbn string, avg_rating double, rating_count bigint, place int"
         self.lists = KeyedTable(spark, f"{folder}/lists", schema, self._ENTRY)
 
+    @property
+    def version(self) -> int:
+        return max(self.lists.version, 0)
+
     def load(self, ratings: DataFrame) -> None:
-        """Store the state from before the feed as version 0, unless that has been done."""
+        """Store the ratings from before the feed; their lists are stored when first needed."""
         self._ratings.load(ratings)
+
+    def _store_first_lists(self) -> None:
         if self.lists.version < 0:
-            self.lists.replace(0, self._recommend(self._ratings.read(as_of=0).drop("updated_at")))
+            self.lists.replace(0, self._recommend(self._ratings.read(as_of=0)))
 
     def update(self, version: int, events: DataFrame) -> None:
-        self._ratings.merge(version, events)
-        merged = materialize(self._ratings.read(as_of=version).drop("updated_at"))
-        self.lists.synchronise(version, materialize(self._recommend(merged)))
+        def new_lists() -> DataFrame:
+            self._ratings.merge(version, events)
+            merged = materialize(self._ratings.read(as_of=version).drop("updated_at"))
+            return materialize(self._recommend(merged))
+
+        wanted, _ = side_by_side(self._spark, new_lists, self._store_first_lists)
+        self.lists.synchronise(version, wanted)
 
     def read(self) -> DataFrame:
+        self._store_first_lists()
         return self.lists.read()
 
     def moves(self, version: int) -> DataFrame:

@@ -80,11 +80,13 @@ def near_copies(shelves: DataFrame, min_books: int, min_jaccard: float) -> DataF
     sets = members.where("user_id = set_id")
     entries = materialize(join_lookup(shelves, sets, "user_id").select("set_id", "size", "isbn"))
     equal = members.where("user_id != set_id").selectExpr("set_id", "set_id", "size", "1D").distinct()
-    matches = materialize(_similar_sets(entries, Fraction(min_jaccard).limit_denominator(10_000)).union(equal))
+    threshold = Fraction(min_jaccard).limit_denominator(10_000)
+    matches = materialize(_similar_sets(entries, threshold).union(equal))
 
     one_side = join_lookup(members.selectExpr("user_id as one", "set_id as small"), matches, "small")
     return (
         join_lookup(one_side, members.selectExpr("user_id as other", "set_id as large"), "large")
         .where("small != large or one < other")
-        .selectExpr("least(one, other) as user_a", "greatest(one, other) as user_b", "common_books", "jaccard")
+        .withColumns({"user_a": F.least("one", "other"), "user_b": F.greatest("one", "other")})
+        .select("user_a", "user_b", "common_books", "jaccard")
     )

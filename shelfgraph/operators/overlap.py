@@ -1,14 +1,7 @@
-"""Exact nearest neighbours by shared features: users by their books, books by their readers.
+"""Nearest neighbours by shared features: users by their books, books by their readers.
 
-Comparing all holders of a feature with each other is quadratic, which one bestseller or one
-account that has every book makes hopeless. Such *crowded* features are put in order, most held
-first, and handled as follows, without any loss.
-
-Take two entities whose least held common feature is a crowded one. All they share lies at or
-before it in that order. Holders of the feature that agree on this leading part of their profile
-are therefore interchangeable as neighbours, and only the first few of them in tie order can make
-any list. So a crowded feature offers only these few of each kind as neighbours, while profiles
-still add it to the overlap of every pair that meets through any feature.
+Overlaps are the cells of a sparse product of the links with themselves, in which
+:mod:`shelfgraph.operators.crowds` stands in for the features that nearly everyone has.
 """
 
 import numpy as np
@@ -16,22 +9,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph.defaults import NEIGHBOURS
-from shelfgraph.functions.cells import Cells
-from shelfgraph.plans.joins import join_lookup
-from shelfgraph.plans.ordering import top_overall, top_per_group
+from shelfgraph.functions.cells import Columns, Judge, profile_overlap
+from shelfgraph.functions.nulls import or_zero
+from shelfgraph.operators.crowds import Crowds
+from shelfgraph.plans.joins import join_for_reuse, join_lookup
+from shelfgraph.plans.ordering import top_per_group
 from shelfgraph.plans.products import top_products
 from shelfgraph.plans.scratch import materialize
 
-# A feature is crowded if it has more holders than this and is among the most held. The second
-# bound keeps profiles short; features beyond it go through the tiled product like all others.
-CROWD = 500
-MAX_CROWDED = 255
+_LINK = ["user_id", "similar_user_id"]
+
+# Readers of a book among whom the approximate search compares, and books that it never splits.
+CIRCLE = 400
+WHOLE_BOOKS = 4
+
+
+def _links_of_users(shelves: DataFrame) -> DataFrame:
+    return shelves.selectExpr("user_id as entity", "isbn as feature", "copies as weight")
+
+
+def _links_of_books(shelves: DataFrame) -> DataFrame:
+    return shelves.selectExpr("isbn as entity", "user_id as feature", "1 as weight")
+
+
+def _profiled(links: DataFrame, crowds: Crowds, *, sized: bool = False) -> DataFrame:
+    """The links with their entity's ``profile`` and, if asked for, its number of links (``size``)."""
+    if sized:
+        entities = links.groupBy("entity").agg(crowds.profile(), F.count("*").alias("size"))
+        return join_for_reuse(links, materialize(entities), "entity")
+    if not crowds.features:
+        return links.withColumn("profile", F.lit(0))
+    profiles = links.where(crowds.is_crowded()).groupBy("entity").agg(crowds.profile())
+    return join_for_reuse(links, materialize(profiles), "entity", "left").fillna(0, "profile")
+
+
+def _as_factor(profiled: DataFrame, side: str) -> DataFrame:
+    """Name profiled links as the ``row`` or the ``col`` side of a product."""
+    names = {"entity": side, "feature": "key", "profile": f"{side}_profile", "size": f"{side}_size"}
+    return profiled.withColumnsRenamed(names | ({"weight": "value"} if side == "col" else {}))
+
 
+def _overlap_judge(crowds: Crowds, *, cosine: bool = False) -> Judge:
+    widths = crowds.widths
 
-def _describe(entities: DataFrame, side: str, extras: list[str]) -> DataFrame:
-    """Name an entity and its extras as the ``row`` or ``col`` side of a product."""
-    named = {side: F.col("entity"), **{f"{side}_{name}": F.col(name) for name in extras}}
-    return entities.withColumns(named)
+    def judge(cells: Columns) -> tuple[np.ndarray, np.ndarray]:
+        overlap = cells["total"] + profile_overlap(cells["row_profile"], cells["col_profile"], widths)
+        if cosine:
+            return overlap / np.sqrt(1.0 * cells["row_size"] * cells["col_size"]), overlap
+        return overlap, overlap
+
+    return judge
 
 
 def _strongest_overlaps(
@@ -39,76 +66,89 @@ def _strongest_overlaps(
     count: int,
     *,
     owners: DataFrame | None = None,
-    min_shared: int = 1,
+    min_overlap: int = 1,
     cosine: bool = False,
 ) -> DataFrame:
-    """The best partners of ``owners`` from stored, unique ``entity, feature, weight`` links."""
-    holders = links.groupBy("feature").count().where(F.col("count") > CROWD)
-    crowded = materialize(
-        top_overall(holders, [F.desc("count"), "feature"], MAX_CROWDED).select(
-            "feature", F.col("place").alias("slot")
-        )
-    )
-    slotted = links.join(F.broadcast(crowded), "feature", "left")
-    is_crowded = F.col("slot").isNotNull()
-    profile_entry = F.when(is_crowded, F.struct("slot", "weight", F.lit(1).alias("support")))
-    entities = materialize(
-        slotted.groupBy("entity").agg(
-            F.count("*").alias("size"), F.sort_array(F.collect_list(profile_entry)).alias("profile")
-        )
-    )
-    postings = materialize(join_lookup(slotted, entities, "entity").withColumnRenamed("feature", "key"))
-
-    kind = F.filter("profile", lambda entry: entry["slot"] <= F.col("slot"))
-    tie_order = ["size", "entity"] if cosine else ["entity"]
-    # One more than the list holds, as an entity may be among the first of its own kind.
-    first_of_kind = top_per_group(
-        postings.where(is_crowded).withColumn("kind", kind), ["kind"], tie_order, count + 1
-    )
-    offered = (
-        postings.where(~is_crowded)
-        .unionByName(first_of_kind.select(*postings.columns))
-        .withColumn("support", (~is_crowded).cast("long"))
-        .withColumn("value", F.col("weight") * F.col("support"))
-    )
+    """The best partners of all entities of the stored ``links``, or only of the ``owners``."""
+    crowds = Crowds.find(links)
+    asking = offered = _profiled(links, crowds, sized=cosine)
+    if crowds.features:
+        firsts = crowds.representatives(asking, count, ["size", "entity"] if cosine else ["entity"])
+        offered = asking.where(~crowds.is_crowded()).unionByName(materialize(firsts))
     if owners is not None:
-        postings = join_lookup(postings, owners, "entity", "left_semi")
-        entities = entities.join(owners, "entity", "left_semi")
-
-    def strength(cells: Cells) -> np.ndarray:
-        if not cosine:
-            return cells.total
-        return cells.total / np.sqrt(1.0 * cells.row_size * cells.col_size)
-
-    extras = ["size", "profile"] if cosine else ["profile"]
+        asking = join_for_reuse(asking, materialize(owners), "entity", "left_semi")
     return top_products(
-        _describe(postings, "row", extras),
-        _describe(offered, "col", extras),
+        _as_factor(asking, "row"),
+        _as_factor(offered, "col"),
         count,
-        strength,
-        excluded=_describe(_describe(entities, "row", extras), "col", extras),
-        min_support=min_shared,
+        _overlap_judge(crowds, cosine=cosine),
+        min_support=min_overlap,
+        skip_diagonal=True,
     )
 
 
 def user_neighbours(
     shelves: DataFrame, count: int = NEIGHBOURS, *, users: DataFrame | None = None
 ) -> DataFrame:
-    """For all users, or the stored ``users``, the others with most books in common.
+    """For all users, or only the ``users`` given, the others with most books in common.
 
     ``shelves`` must be stored. Repeated rows multiply: two rows against three of one book make
     six ``common_books``. Ties go to the smaller id.
     """
-    links = shelves.selectExpr("user_id as entity", "isbn as feature", "copies as weight")
-    owners = None if users is None else users.selectExpr("user_id as entity")
-    best = _strongest_overlaps(links, count, owners=owners)
-    return best.selectExpr(
-        "row as user_id", "col as similar_user_id", "total as common_books", "place"
+    owners = None if users is None else users.selectExpr("user_id as entity").distinct()
+    best = _strongest_overlaps(_links_of_users(shelves), count, owners=owners)
+    return best.select("row", "col", "support", "place").toDF(*_LINK, "common_books", "place")
+
+
+def neighbours_of_few(own: DataFrame, others: DataFrame, crowds: Crowds, count: int) -> DataFrame:
+    """What :func:`user_neighbours` gives for the users of the ``own`` shelves, by plain joins.
+
+    ``others`` must be stored and hold everyone's shelves of those users' books. For a few users
+    this is the cheaper way, as it touches no other book and starts no Python worker.
+    """
+    own, others = _links_of_users(own), _links_of_users(others)
+
+    def met_through(offered: DataFrame) -> DataFrame:
+        return (
+            join_lookup(offered, own.toDF("user_id", "feature", "own_weight"), "feature")
+            .where("entity != user_id")
+            .groupBy("user_id", F.col("entity").alias("similar_user_id"))
+            .agg(F.expr("sum(weight * own_weight) as common_books"))
+        )
+
+    def met_with_profiles() -> DataFrame:
+        crowded = others.where(crowds.is_crowded())
+        profiles = materialize(crowded.groupBy("entity").agg(crowds.profile()))
+        own_profiles = own.groupBy("entity").agg(crowds.profile()).toDF("user_id", "own_profile")
+        firsts = crowds.representatives(crowded.join(profiles, "entity"), count, ["entity"])
+        pairs = met_through(others.where(~crowds.is_crowded()).unionByName(firsts.drop("profile")))
+        in_crowds = or_zero(crowds.overlap("own_profile", "profile"))
+        return (
+            join_lookup(pairs, own_profiles, "user_id")
+            .join(profiles.withColumnRenamed("entity", "similar_user_id"), "similar_user_id", "left")
+            .select(*_LINK, (F.col("common_books") + in_crowds).alias("common_books"))
+        )
+
+    pairs = met_with_profiles() if crowds.features else met_through(others)
+    return top_per_group(pairs, ["user_id"], [F.desc("common_books"), "similar_user_id"], count)
+
+
+def _common_across_circles(chosen: DataFrame, split_shelves: DataFrame) -> DataFrame:
+    """What each ``chosen`` pair has in common through books that put them in different circles."""
+    theirs = split_shelves.selectExpr(
+        "user_id as similar_user_id", "isbn", "copies as their_copies", "circle as their_circle"
+    )
+    ours = join_lookup(split_shelves, chosen.select(*_LINK), "user_id")
+    return (
+        join_lookup(ours, theirs, ["similar_user_id", "isbn"])
+        .where("circle != their_circle")
+        .groupBy(*_LINK)
+        .agg(F.expr("sum(copies * their_copies) as across"))
     )
 
 
 def approximate_user_neighbours(
-    shelves: DataFrame, count: int = NEIGHBOURS, *, circle: int = 400, whole_books: int = 4
+    shelves: DataFrame, count: int = NEIGHBOURS, *, circle: int = CIRCLE, whole_books: int = WHOLE_BOOKS
 ) -> DataFrame:
     """Nearly best neighbours with exact ``common_books``, at a cost linear in the shelves.
 
@@ -117,48 +157,53 @@ def approximate_user_neighbours(
     circles of at most about ``circle``, the same way for every book, and neighbours are chosen by
     what they share within circles. What they share across circles is added afterwards.
     """
-    readers = materialize(shelves.groupBy("isbn").count())
-    whole = top_overall(readers, [F.desc("count"), "isbn"], whole_books)
-    circles = F.pow(2, F.ceil(F.log2(F.col("count") / max(circle, 8 * count)))).cast("long")
-    split = readers.join(F.broadcast(whole), "isbn", "left_anti").select("isbn", circles.alias("circles"))
-    placed = materialize(
-        join_lookup(shelves, split.where("circles > 1"), "isbn", "left").select(
-            "user_id", "isbn", "copies", F.pmod(F.xxhash64("user_id"), "circles").alias("circle")
-        )
+    # Even a circle half this size fills a list several times over.
+    circle = max(circle, 8 * count)
+    widely_read = materialize(shelves.groupBy("isbn").count().where(F.col("count") > circle))
+    whole = widely_read.orderBy(F.desc("count"), "isbn").limit(whole_books)
+    circles = F.pow(2, F.ceil(F.log2(F.col("count") / circle))).cast("long").alias("circles")
+    split = widely_read.join(F.broadcast(whole), "isbn", "left_anti").select("isbn", circles)
+    placed = join_for_reuse(shelves, materialize(split), "isbn", "left").select(
+        "user_id", "isbn", "copies", F.pmod(F.hash("user_id"), "circles").alias("circle")
     )
-    links = placed.selectExpr(
-        "user_id as entity", "concat(coalesce(circle, 0), ':', isbn) as feature", "copies as weight"
-    )
-    pair = ["user_id", "similar_user_id"]
-    chosen = materialize(_strongest_overlaps(links, count).select("row", "col", "total").toDF(*pair, "within"))
-
-    in_circles = placed.where(F.col("circle").isNotNull())
-    theirs = in_circles.toDF("similar_user_id", "isbn", "their_copies", "their_circle")
-    across = (
-        join_lookup(in_circles, chosen.select(*pair), "user_id")
-        .join(theirs, ["similar_user_id", "isbn"])
-        .where("circle != their_circle")
-        .groupBy(*pair)
-        .agg(F.expr("sum(copies * their_copies) as across"))
+    book_in_circle = F.concat_ws(":", F.coalesce("circle", F.lit(0)), "isbn")
+    best = _strongest_overlaps(_links_of_users(placed.withColumn("isbn", book_in_circle)), count)
+    chosen = materialize(best.select("row", "col", "support").toDF(*_LINK, "within"))
+    across = _common_across_circles(chosen, materialize(placed.where("circle is not null")))
+    return join_lookup(chosen, across, _LINK, "left").selectExpr(
+        *_LINK, "within + coalesce(across, 0) as common_books"
     )
-    return chosen.join(across, pair, "left").selectExpr(*pair, "within + coalesce(across, 0) as common_books")
 
 
 def mark_mutual(neighbours: DataFrame) -> DataFrame:
     """Add ``mutual``: whether the link also holds the other way."""
-    ends = ("user_id", "similar_user_id")
-    both_ways = F.count("*").over(Window.partitionBy(F.least(*ends), F.greatest(*ends))) == 2
+    both_ways = F.count("*").over(Window.partitionBy(F.least(*_LINK), F.greatest(*_LINK))) == 2
     return neighbours.withColumn("mutual", both_ways)
 
 
 def similar_books(shelves: DataFrame, count: int = NEIGHBOURS, *, min_readers: int = 2) -> DataFrame:
     """For every book of the stored ``shelves``, the others nearest by cosine of their reader sets."""
-    links = shelves.selectExpr("isbn as entity", "user_id as feature", "1 as weight")
-    best = _strongest_overlaps(links, count, min_shared=min_readers, cosine=True)
+    best = _strongest_overlaps(_links_of_books(shelves), count, min_overlap=min_readers, cosine=True)
     return best.selectExpr(
-        "row as isbn",
-        "col as similar_isbn",
-        "total as common_readers",
-        "score as similarity",
-        "place",
+        "row as isbn", "col as similar_isbn", "support as common_readers", "score as similarity", "place"
+    )
+
+
+def books_read_together(shelves: DataFrame, min_readers: int) -> DataFrame:
+    """``isbn, other_isbn, common_readers`` for all pairs with ``min_readers``, in both orders.
+
+    With fewer crowded users than that, every such pair also meets through an ordinary one. So the
+    largest shelves only add to counts and never produce pairs.
+    """
+    links = _links_of_books(shelves)
+    crowds = Crowds.find(links, at_most=min_readers - 1)
+    ordinary = _profiled(links, crowds).where(~crowds.is_crowded())
+    pairs = top_products(
+        _as_factor(ordinary, "row"),
+        _as_factor(ordinary, "col"),
+        None,
+        _overlap_judge(crowds),
+        min_support=min_readers,
+        skip_diagonal=True,
     )
+    return pairs.selectExpr("row as isbn", "col as other_isbn", "support as common_readers")

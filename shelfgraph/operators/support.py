@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfgraph.defaults import MIN_RATINGS
 from shelfgraph.functions.nulls import or_zero, present
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_for_reuse, join_lookup
 from shelfgraph.plans.scratch import materialize
-from shelfgraph.plans.sizing import fits_broadcast
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -39,12 +38,8 @@ def ratings_of(ratings: DataFrame, popular: DataFrame) -> DataFrame:
 
 
 def keep_attributed(ratings: DataFrame, popular: DataFrame) -> DataFrame:
-    """The rows of the stored ``popular`` books that name a user, cheap to read many times.
-
-    A broadcast filter is simply repeated with every scan; a shuffled one is run once and stored.
-    """
-    kept = join_lookup(ratings.where(present("user_id")), popular.select("isbn"), "isbn", "left_semi")
-    return kept if fits_broadcast(popular.select("isbn")) else materialize(kept)
+    """The rows of the stored ``popular`` books that name a user, cheap to read many times."""
+    return join_for_reuse(ratings.where(present("user_id")), popular.select("isbn"), "isbn", "left_semi")
 
 
 def kept_ratings(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
@@ -52,12 +47,13 @@ def kept_ratings(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFram
     return keep_attributed(ratings, materialize(popular_books(ratings, min_ratings).select("isbn")))
 
 
-def shelve(rows: DataFrame) -> DataFrame:
-    """One row per user and book: its ``copies``, ``rating_count`` and ``rating_sum``."""
+def shelve(rows: DataFrame, *more: Column) -> DataFrame:
+    """One row per user and book: its ``copies``, ``rating_count``, ``rating_sum`` and any ``more``."""
     return rows.groupBy("user_id", "isbn").agg(
         F.count("*").alias("copies"),
         F.count("rating").alias("rating_count"),
         or_zero(F.sum("rating")).alias("rating_sum"),
+        *more,
     )
 
 

@@ -2,6 +2,9 @@
 
 The stages: a target's history, the users who share most of it, what those neighbours rated, and
 the best of that which the target hasn't read. A target's rows never depend on the other targets.
+
+The ratings are never shuffled as a whole. Every stage scans them for the rows of a few users or
+books, and only the books that turn up are put through the popularity filter.
 """
 
 from collections.abc import Iterable
@@ -11,23 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from shelfgraph.defaults import LIST_LENGTH, MIN_SUPPORT, NEIGHBOURS
-from shelfgraph.functions.nulls import present
+from shelfgraph.defaults import LIST_LENGTH, MIN_RATINGS, MIN_SUPPORT, NEIGHBOURS
+from shelfgraph.functions.nulls import or_zero, present
+from shelfgraph.functions.ratings import score
 from shelfgraph.functions.text import whole_number
 from shelfgraph.operators.catalogue import only_listed, with_listings
-from shelfgraph.operators.overlap import user_neighbours
-from shelfgraph.operators.support import shelve
+from shelfgraph.operators.crowds import Crowds
+from shelfgraph.operators.overlap import neighbours_of_few
+from shelfgraph.operators.support import popular_books, shelve
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.ordering import top_per_group
 from shelfgraph.plans.scratch import materialize
-from shelfgraph.plans.sizing import fits_broadcast, tasks_for
 
 TARGET = "target_user_id"
 NEIGHBOUR = "similar_user_id"
 
-# Comparing targets with every reader of their books costs one pass over a bestseller per target.
-# Beyond this many targets the all-user search, which has no such term, is the cheaper one.
-FEW_TARGETS = 100
+# The ``min_ratings`` for rows that have been through the popularity filter before.
+ALREADY_FILTERED = 0
 
 
 def targets_from_text(spark: SparkSession, user_ids: Iterable[str]) -> DataFrame:
@@ -38,79 +41,101 @@ def targets_from_text(spark: SparkSession, user_ids: Iterable[str]) -> DataFrame
 
 
 class TargetedRecommender:
-    """The stages of recommending for ``targets`` (``user_id``) from the ``kept`` ratings.
+    """The stages of recommending for ``targets`` (``user_id``) from the ``ratings``.
 
     The small early stages are computed once and shared by everything asked of this object.
     """
 
     def __init__(
         self,
-        kept: DataFrame,
+        ratings: DataFrame,
         targets: DataFrame,
         *,
+        min_ratings: int = MIN_RATINGS,
         neighbours: int = NEIGHBOURS,
         min_support: int = MIN_SUPPORT,
     ) -> None:
-        self.kept = kept
+        self._ratings = ratings.where(present("isbn")).select("user_id", "isbn", "rating")
+        self._min_ratings = min_ratings
         self.targets = targets.where(present("user_id")).selectExpr(f"user_id as {TARGET}").distinct()
         self.neighbour_count = neighbours
         self.min_support = min_support
 
+    def _rows_of(self, column: str, ids: DataFrame) -> DataFrame:
+        return join_lookup(self._ratings, ids.toDF(column).distinct(), column, "left_semi")
+
+    def _shelves_of(self, column: str, ids: DataFrame) -> DataFrame:
+        return materialize(shelve(self._rows_of(column, ids), F.max(score()).alias("score")))
+
+    def kept_rows_of(self, users: DataFrame) -> DataFrame:
+        """The rows that pass the popularity filter, of the users in a one-column table."""
+        rows = materialize(self._rows_of("user_id", users))
+        if self._min_ratings == ALREADY_FILTERED:
+            return rows
+        popular = popular_books(self._rows_of("isbn", rows.select("isbn")), self._min_ratings)
+        return join_lookup(rows, popular.select("isbn"), "isbn", "left_semi").select(*rows.columns)
+
+    @cached_property
+    def _unfiltered_shelves(self) -> DataFrame:
+        return self._shelves_of("user_id", self.targets)
+
+    @cached_property
+    def _all_readers(self) -> DataFrame:
+        return self._shelves_of("isbn", self._unfiltered_shelves.select("isbn"))
+
+    @cached_property
+    def known_books(self) -> DataFrame:
+        """The popular books of any target: their ``holders``, kept rows and ``heaviest`` holding."""
+        copies = F.when(present("user_id"), F.col("copies"))
+        sizes = self._all_readers.groupBy("isbn").agg(
+            F.sum("rating_count").alias("rating_count"),
+            F.count(copies).alias("holders"),
+            F.sum(copies).alias("row_count"),
+            F.max(copies).alias("heaviest"),
+        )
+        return materialize(sizes.where(F.col("rating_count") >= self._min_ratings))
+
     @cached_property
+    def own_shelves(self) -> DataFrame:
+        """The targets' kept rows by user and book, with the best ``score`` of each."""
+        return join_lookup(self._unfiltered_shelves, self.known_books.select("isbn"), "isbn", "left_semi")
+
+    @property
+    def fellow_shelves(self) -> DataFrame:
+        """The same for every user, as far as books go that a target has."""
+        return self._all_readers.where(present("user_id"))
+
     def history(self) -> DataFrame:
         """The targets' own kept rows."""
-        rows = self.kept.withColumnRenamed("user_id", TARGET)
-        return materialize(join_lookup(rows, self.targets, TARGET, "left_semi"))
+        return self.kept_rows_of(self.targets).withColumnRenamed("user_id", TARGET)
 
     @cached_property
     def neighbours(self) -> DataFrame:
         """Each target's nearest users by ``common_books``; ties go to the smaller id."""
-        if self.targets.count() > FEW_TARGETS:
-            users = materialize(self.targets.withColumnRenamed(TARGET, "user_id"))
-            found = user_neighbours(materialize(shelve(self.kept)), self.neighbour_count, users=users)
-            return materialize(found.withColumnRenamed("user_id", TARGET))
-        own = self.history.groupBy(TARGET, "isbn").agg(F.count("*").alias("own_copies"))
-        common = (
-            self.meetings(shelve(self.rows_of_known_books()), own)
-            .groupBy(TARGET, NEIGHBOUR)
-            .agg(F.sum(F.col("copies") * F.col("own_copies")).alias("common_books"))
-        )
-        order = [F.desc("common_books"), NEIGHBOUR]
-        return materialize(top_per_group(common, [TARGET], order, self.neighbour_count))
-
-    def rows_of_known_books(self) -> DataFrame:
-        """Everyone's kept rows of the books that any target has."""
-        return join_lookup(self.kept, self.history.select("isbn").distinct(), "isbn", "left_semi")
-
-    def meetings(self, theirs: DataFrame, own: DataFrame) -> DataFrame:
-        """Pair each target's row of a book (``own``) with every other user's row of it."""
-        theirs = theirs.withColumnRenamed("user_id", NEIGHBOUR)
-        if fits_broadcast(own):
-            # No user has more rows here than fit a broadcast, so partitioning by user is even.
-            # It lets pairs be summed and cut to the best before anything else is shuffled.
-            theirs = theirs.repartition(tasks_for(self.kept), NEIGHBOUR)
-        return join_lookup(theirs, own, "isbn").where(F.col(NEIGHBOUR) != F.col(TARGET))
+        crowds = Crowds.among(self.known_books.withColumnRenamed("isbn", "feature"))
+        nearest = neighbours_of_few(self.own_shelves, self.fellow_shelves, crowds, self.neighbour_count)
+        return materialize(nearest.withColumnRenamed("user_id", TARGET))
 
     def neighbour_ratings(self) -> DataFrame:
         """Every kept row of every target's neighbours."""
-        rows = self.kept.withColumnRenamed("user_id", NEIGHBOUR)
+        rows = self.kept_rows_of(self.neighbours.select(NEIGHBOUR)).withColumnRenamed("user_id", NEIGHBOUR)
         joined = join_lookup(rows, self.neighbours.select(TARGET, NEIGHBOUR), NEIGHBOUR)
         return joined.select(TARGET, NEIGHBOUR, "isbn", "rating")
 
     def unread(self, rows: DataFrame) -> DataFrame:
-        """The ``rows`` whose book is not in their target's history."""
-        read = self.history.select(TARGET, "isbn").distinct()
+        """The ``rows`` whose book their target doesn't have."""
+        read = self._unfiltered_shelves.select(F.col("user_id").alias(TARGET), "isbn")
         return join_lookup(rows, read, [TARGET, "isbn"], "left_anti").select(*rows.columns)
 
     @cached_property
     def candidates(self) -> DataFrame:
         """Unread books with enough neighbour ratings, and the mean of those, zeros included."""
         scored = (
-            self.neighbour_ratings()
+            self.unread(self.neighbour_ratings())
             .groupBy(TARGET, "isbn")
             .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("rating_count"))
         )
-        return materialize(self.unread(scored.where(F.col("rating_count") >= self.min_support)))
+        return materialize(scored.where(F.col("rating_count") >= self.min_support))
 
     def lists(self, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """Each target's best catalogued candidates, one ``place`` per book."""
@@ -125,24 +150,34 @@ class TargetedRecommender:
             TARGET, "isbn", "title", "author", "avg_rating", "rating_count"
         )
 
-    def coverage(self, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-        """Per target, unknown ones too, the size of every stage and whether a list came of it."""
-        stages = {
-            "history_rows": self.history,
-            "neighbours": self.neighbours,
-            "candidates": self.candidates,
-            "recommendations": self.titled_lists(books, length),
-        }
-        rows = self.targets.withColumn("stage", F.lit("asked"))
+    def _sizes_per_target(self, **stages: DataFrame) -> DataFrame:
+        """Per target, unknown ones too, the sum of the second column of each stage."""
+        rows = self.targets.select(TARGET, F.lit(0).alias("size"), F.lit("asked").alias("stage"))
         for name, stage in stages.items():
-            rows = rows.union(stage.select(TARGET, F.lit(name)))
-        sizes = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
-        return rows.groupBy(TARGET).agg(*sizes).withColumn("served", F.col("recommendations") > 0)
-
-    def service_figures(self, recommendations: DataFrame) -> dict[str, int]:
-        """Targets asked, targets served and total ``recommendations``."""
-        served = recommendations.agg(
-            F.count_distinct(TARGET).alias("targets_served"), F.count("*").alias("recommendations")
-        )
-        asked = self.targets.agg(F.count("*")).scalar()
-        return served.select(asked.alias("targets_asked"), "*").first().asDict()
+            rows = rows.union(stage.select("*", F.lit(name)))
+        sizes = (F.sum(F.when(F.col("stage") == name, F.col("size")).otherwise(0)) for name in stages)
+        return rows.groupBy(TARGET).agg(*sizes).toDF(TARGET, *stages)
+
+    def coverage(self, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+        """Per target the size of every stage and whether a list came of it."""
+        one = F.lit(1)
+        return self._sizes_per_target(
+            history_rows=self.own_shelves.select("user_id", "copies"),
+            neighbours=self.neighbours.select(TARGET, one),
+            candidates=self.candidates.select(TARGET, one),
+            recommendations=self.titled_lists(books, length).select(TARGET, one),
+        ).withColumn("served", F.col("recommendations") > 0)
+
+    def list_lengths(self, recommendations: DataFrame) -> DataFrame:
+        """Per target the number of its ``recommendations``."""
+        return self._sizes_per_target(recommendations=recommendations.select(TARGET, F.lit(1)))
+
+
+def service_figures(list_lengths: DataFrame) -> dict[str, int]:
+    """Targets asked, targets served and total recommendations, from the number for each target."""
+    totals = list_lengths.agg(
+        F.count("*").alias("targets_asked"),
+        F.count_if(F.col("recommendations") > 0).alias("targets_served"),
+        or_zero(F.sum("recommendations")).alias("recommendations"),
+    )
+    return totals.first().asDict()

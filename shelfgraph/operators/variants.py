@@ -10,38 +10,41 @@ from shelfgraph.functions.ties import tie_key
 from shelfgraph.operators.catalogue import only_listed
 from shelfgraph.operators.targeted import NEIGHBOUR, TARGET, TargetedRecommender
 from shelfgraph.plans.joins import join_lookup
-from shelfgraph.plans.ordering import first_per_group, leading_entries, number_rows, top_per_group
+from shelfgraph.plans.ordering import first_per_group, leading_entries, top_per_group
 from shelfgraph.plans.scratch import materialize
 
 
-def _best_scores(rows: DataFrame, user: str = "user_id") -> DataFrame:
-    """Each user's ``score`` for a book: their highest rating of it from 1 to 10."""
-    scored = rows.where(is_score())
-    return scored.groupBy(user, "isbn").agg(F.max("rating").alias("score"))
+def _scores_of_both(recommender: TargetedRecommender, pairs: DataFrame) -> DataFrame:
+    """For the targets and neighbours in ``pairs``, their highest kept ``score`` of each book."""
+    rows = recommender.kept_rows_of(pairs.select(F.explode(F.array(TARGET, NEIGHBOUR))))
+    return rows.where(is_score()).groupBy("user_id", "isbn").agg(F.max("rating").alias("score"))
+
+
+def _with_figure_of_both(pairs: DataFrame, figures: DataFrame, name: str) -> DataFrame:
+    """Add a figure per user to ``pairs``, as ``own_<name>`` and ``their_<name>``."""
+    pairs = join_lookup(pairs, figures.toDF(TARGET, f"own_{name}"), TARGET)
+    return join_lookup(pairs, figures.toDF(NEIGHBOUR, f"their_{name}"), NEIGHBOUR)
 
 
 def cosine_neighbours(recommender: TargetedRecommender, min_common: int = 2) -> DataFrame:
     """Each target's nearest users by cosine of their scores, which volume alone cannot win."""
-    own = _best_scores(recommender.history, TARGET).withColumnRenamed("score", "own_score")
+    own = recommender.own_shelves.where(present("score")).select("user_id", "isbn", "score")
+    theirs = recommender.fellow_shelves.where(present("score")).withColumnRenamed("user_id", NEIGHBOUR)
+    # Most readers of a bestseller have no other book of any target and drop out before pairing.
+    eligible = theirs.groupBy(NEIGHBOUR).count().where(F.col("count") >= min_common)
+    theirs = join_lookup(theirs, eligible, NEIGHBOUR, "left_semi")
     products = materialize(
-        recommender.meetings(_best_scores(recommender.rows_of_known_books()), own)
+        join_lookup(theirs, own.toDF(TARGET, "isbn", "own_score"), "isbn")
+        .where(F.col(NEIGHBOUR) != F.col(TARGET))
         .groupBy(TARGET, NEIGHBOUR)
-        .agg(
-            F.count("*").alias("common_books"),
-            F.sum(F.col("score") * F.col("own_score")).alias("product"),
-        )
+        .agg(F.count("*").alias("common_books"), F.expr("sum(score * own_score) as product"))
         .where(F.col("common_books") >= min_common)
     )
-
-    def norms(rows: DataFrame, user: str, name: str) -> DataFrame:
-        norm = F.sqrt(F.sum(F.col("score") * F.col("score")))
-        return _best_scores(rows, user).groupBy(user).agg(norm.alias(name))
-
-    theirs = recommender.kept.withColumnRenamed("user_id", NEIGHBOUR)
-    theirs = join_lookup(theirs, products.select(NEIGHBOUR).distinct(), NEIGHBOUR, "left_semi")
-    normed = join_lookup(products, norms(recommender.history, TARGET, "own_norm"), TARGET)
-    similar = join_lookup(normed, norms(theirs, NEIGHBOUR, "norm"), NEIGHBOUR).selectExpr(
-        TARGET, NEIGHBOUR, "common_books", "product / (own_norm * norm) as similarity"
+    norms = _scores_of_both(recommender, products).groupBy("user_id").agg(
+        F.expr("sqrt(sum(score * score)) as norm")
+    )
+    similar = _with_figure_of_both(products, materialize(norms), "norm").selectExpr(
+        TARGET, NEIGHBOUR, "common_books", "product / (own_norm * their_norm) as similarity"
     )
     order = [tie_key("similarity").desc(), NEIGHBOUR]
     return top_per_group(similar, [TARGET], order, recommender.neighbour_count)
@@ -54,13 +57,8 @@ def weighted_lists(
 
     Neighbours weigh in by their books in common.
     """
-    neighbours = recommender.neighbours
-    involved = neighbours.select(F.explode(F.array(TARGET, NEIGHBOUR)).alias("user_id")).distinct()
-    scores = materialize(_best_scores(join_lookup(recommender.kept, involved, "user_id", "left_semi")))
-    means = scores.groupBy("user_id").agg(F.avg("score").alias("mean"))
-    weights = join_lookup(neighbours, means.toDF(NEIGHBOUR, "their_mean"), NEIGHBOUR).join(
-        means.toDF(TARGET, "own_mean"), TARGET
-    )
+    scores = materialize(_scores_of_both(recommender, recommender.neighbours))
+    weights = _with_figure_of_both(recommender.neighbours, scores.groupBy("user_id").avg("score"), "mean")
     deviation = F.expr("sum(common_books * (score - their_mean)) / sum(common_books)")
     predicted = (
         join_lookup(scores.withColumnRenamed("user_id", NEIGHBOUR), weights, NEIGHBOUR)
@@ -68,30 +66,25 @@ def weighted_lists(
         .agg((F.max("own_mean") + deviation).alias("prediction"), F.count("*").alias("raters"))
         .where(F.col("raters") >= recommender.min_support)
     )
-    candidates = only_listed(recommender.unread(predicted), books)
+    candidates = only_listed(materialize(recommender.unread(predicted)), books)
     return top_per_group(candidates, [TARGET], [tie_key("prediction").desc(), "isbn"], length)
 
 
 def filled_lists(
-    recommender: TargetedRecommender,
-    books: DataFrame,
-    influence: DataFrame,
-    length: int = LIST_LENGTH,
+    recommender: TargetedRecommender, books: DataFrame, ranking: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """A full list for every target: neighbours' books first, then unread books by ``inflow``.
+    """A full list for every target: neighbours' books first, then unread books of the ``ranking``.
 
-    A target looks only as deep into the ranking as their history and list can block.
+    A target looks only as deep into the ranking (``isbn, position``) as their own books and their
+    list can block.
     """
-    ranking = number_rows(
-        only_listed(influence, books), [tie_key("inflow").desc(), "isbn"], "position"
-    )
     requests = (
         recommender.targets.withColumn("depth", F.lit(length))
-        .union(recommender.history.select(TARGET, F.lit(1)))
+        .union(recommender.own_shelves.select("user_id", F.lit(1)))
         .groupBy(TARGET)
         .agg(F.sum("depth").alias("depth"))
     )
-    fill = recommender.unread(leading_entries(requests, ranking.select("isbn", "position")))
+    fill = recommender.unread(leading_entries(materialize(requests), ranking))
     offers = (
         fill.select(TARGET, "isbn", (F.col("position") + length).alias("position"))
         .union(recommender.lists(books, length).select(TARGET, "isbn", "place"))
@@ -104,9 +97,7 @@ def filled_lists(
     )
 
 
-def explanations(
-    recommender: TargetedRecommender, books: DataFrame, length: int = LIST_LENGTH
-) -> DataFrame:
+def explanations(recommender: TargetedRecommender, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Per recommendation its raters, and the rarest book that each shares with the target."""
     entry = [TARGET, "isbn"]
     theirs = materialize(
@@ -114,17 +105,15 @@ def explanations(
         .groupBy(*entry, NEIGHBOUR)
         .agg(F.avg("rating").alias("neighbour_rating"))
     )
-    book_sizes = recommender.rows_of_known_books().groupBy("isbn").count()
-    shared = theirs.join(recommender.history.select(*entry).distinct(), entry, "left_semi")
-    rarest = first_per_group(
-        join_lookup(shared, book_sizes, "isbn"), [TARGET, NEIGHBOUR], ["count", "isbn"]
-    )
+    shared = theirs.join(recommender.own_shelves.withColumnRenamed("user_id", TARGET), entry, "left_semi")
+    sized = join_lookup(shared, recommender.known_books.select("isbn", "row_count"), "isbn")
+    rarest = first_per_group(sized, [TARGET, NEIGHBOUR], ["row_count", "isbn"])
     ties = recommender.neighbours.join(
         rarest.select(TARGET, NEIGHBOUR, F.col("isbn").alias("shared_isbn")), [TARGET, NEIGHBOUR]
     )
     raters = theirs.where(present("neighbour_rating")).join(
         recommender.lists(books, length), entry, "left_semi"
     )
-    return raters.join(ties, [TARGET, NEIGHBOUR]).select(
+    return join_lookup(raters, ties, [TARGET, NEIGHBOUR]).select(
         *entry, NEIGHBOUR, "neighbour_rating", "common_books", "shared_isbn"
     )

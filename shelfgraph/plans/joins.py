@@ -1,22 +1,31 @@
 """Joins of many rows to a lookup table that hold up when one key dominates the rows.
 
-The lookup is broadcast if its checked size allows. Otherwise the keys that would overfill a
-shuffle partition are counted, their rows are salted over as many slices as they need, and only
-the lookup rows of those keys are replicated.
+The lookup is broadcast if its checked size allows. Otherwise the rows of the keys that would
+overfill a shuffle partition are salted over as many slices as they need, and only the lookup rows
+of those keys are replicated.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.plans.sizing import fits_broadcast, shuffle_partitions
 
-# A key is cut into slices of at most a quarter of an even shuffle partition.
+# A hot key is cut into slices of at most a quarter of an even shuffle partition.
 _SLICES_PER_PARTITION = 4
 
+# Keys are counted in hash buckets, so many that only one with a hot key outgrows a slice.
+_BUCKETS_PER_SLICE = 16
+
+Keys = str | Sequence[str]
+
+
+def _as_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
 
 class SkewedRows:
     """The large side of one or more lookup joins on the same keys.
@@ -25,9 +34,9 @@ class SkewedRows:
     each further join moves only its lookup; call :meth:`release` after the last one has run.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], *, reuse: bool = False) -> None:
+    def __init__(self, rows: DataFrame, on: Keys, *, reuse: bool = False) -> None:
         self._rows = rows
-        self._keys = [on] if isinstance(on, str) else list(on)
+        self._keys = _as_list(on)
         self._reuse = reuse
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -43,21 +52,29 @@ class SkewedRows:
             self._salted.unpersist()
 
     @cached_property
-    def _hot_keys(self) -> DataFrame:
-        """Keys that need several slices; each fills one, so they are fewer than ``slots``."""
-        slots = _SLICES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        counts = self._rows.groupBy(*self._keys).agg(F.count("*").alias("_rows"))
-        slice_rows = F.ceil(counts.agg(F.sum("_rows")).scalar() / slots)
-        sliced = counts.select(
-            *(F.col(key).alias(f"_hot_{key}") for key in self._keys),
-            F.ceil(F.col("_rows") / slice_rows).cast("int").alias("_slices"),
-        )
-        return materialize(sliced.where(F.col("_slices") > 1))
+    def _partitions(self) -> int:
+        return shuffle_partitions(self._rows.sparkSession)
+
+    def _bucket(self) -> Column:
+        # Equal numbers of different types hash differently, so both sides use the rows' types.
+        keys = (F.col(key).cast(self._rows.schema[key].dataType) for key in self._keys)
+        buckets = self._partitions * _SLICES_PER_PARTITION * _BUCKETS_PER_SLICE
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
+
+    @cached_property
+    def _hot_buckets(self) -> DataFrame:
+        """Buckets that need several slices; each fills one, so they are fewer than all slices."""
+        counts = materialize(self._rows.groupBy(self._bucket()).count())
+        all_slices = self._partitions * _SLICES_PER_PARTITION
+        rows_per_slice = F.ceil(counts.agg(F.sum("count")).scalar() / all_slices)
+        slices = F.ceil(F.col("count") / rows_per_slice).cast("int")
+        return materialize(counts.select("_bucket", slices.alias("_slices")).where("_slices > 1"))
 
     def _with_slices(self, frame: DataFrame) -> DataFrame:
-        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
-        return frame.join(F.broadcast(self._hot_keys), is_hot, "left").select(
-            *frame.columns, F.coalesce("_slices", F.lit(1)).alias("_slices")
+        return (
+            frame.select("*", self._bucket())
+            .join(F.broadcast(self._hot_buckets), "_bucket", "left")
+            .select(*frame.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
         )
 
     @cached_property
@@ -69,17 +86,31 @@ class SkewedRows:
         if not self._reuse:
             return salted
         layout = [*self._keys, "_salt"]
-        partitions = shuffle_partitions(salted.sparkSession)
-        return salted.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
+        return salted.repartition(self._partitions, *layout).sortWithinPartitions(*layout).persist()
+
+
+def _sized(lookup: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``lookup`` in a form whose size is known: as it is if surely small, else stored.
+
+    Few ``rows`` first cut it down to their own keys, which spares shuffling the rest of it.
+    """
+    if fits_broadcast(lookup):
+        return lookup
+    wanted = rows.select(*keys).distinct()
+    if fits_broadcast(rows) and fits_broadcast(wanted):
+        lookup = lookup.join(F.broadcast(wanted), keys, "left_semi")
+    return materialize(lookup)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has few rows per key."""
+    return SkewedRows(rows, on).join(_sized(lookup, rows, _as_list(on)), how)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key.
+def join_for_reuse(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join two stored tables for a result that will be read several times.
 
-    A lookup that is not known to be small is stored first, so that its true size decides.
+    A broadcast join is simply repeated with every scan; a shuffled one is run once and stored.
     """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
-    return SkewedRows(rows, on).join(lookup, how)
+    joined = SkewedRows(rows, on).join(lookup, how)
+    return joined if fits_broadcast(lookup) else materialize(joined)

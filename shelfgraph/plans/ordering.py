@@ -1,6 +1,7 @@
-"""Top lists, running totals and predecessors that never put a whole group into one task."""
+"""Top lists and row numbers that never put a whole group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from shelfgraph.plans.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Spark's increasing id is the partition's number times this, plus the row's number within it.
+IDS_PER_PARTITION = 2**33
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of every group, numbered from 1 in ``place``.
@@ -27,59 +31,21 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 
 def top_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """The first ``count`` rows of the table, numbered from 1 in ``place``."""
-    # A sorted limit is one ordered partition, in which the increasing id counts from 0.
-    place = (F.monotonically_increasing_id() + 1).cast("int")
-    return rows.orderBy(*order).limit(count).withColumn("place", place)
-
-
-def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
-    """``rows`` cut into even, consecutive ranges of ``order``, one ``_block`` per partition."""
-    ranged = rows.repartitionByRange(*order)
-    return materialize(ranged.withColumn("_block", F.spark_partition_id()))
-
-
-def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row; ``order`` must be total.
-
-    Sums run inside blocks; only one subtotal per shuffle partition is brought together.
-    """
-    blocks = _sorted_blocks(rows, order)
-    earlier = F.sum("_subtotal").over(Window.orderBy("_block")) - F.col("_subtotal")
-    offsets = (
-        blocks.groupBy("_block")
-        .agg(F.sum(amount).alias("_subtotal"))
-        .select("_block", earlier.alias("_offset"))
-    )
-    in_block = Window.partitionBy("_block").orderBy(*order)
-    so_far = F.sum(amount).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    return blocks.join(F.broadcast(offsets), "_block").select(
-        *rows.columns, (F.col("_offset") + so_far).alias(name)
-    )
+    """The first ``count`` rows of the table, numbered from 1 in ``place`` after the cut."""
+    return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number the rows from 1 in a total ``order``."""
-    return running_total(rows, order, F.lit(1), name)
-
+    """Store the rows and number them from 1 in a total ``order``.
 
-def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``previous``, a struct of the row before in ascending total ``order``.
-
-    Rows look back inside their block; the last row of each shuffle partition is handed on to the
-    next one.
+    Rows are numbered inside the partitions of a range sort; only the size of each is collected.
     """
-    blocks = _sorted_blocks(rows, order)
-    whole_row = F.struct(*order, *(name for name in rows.columns if name not in order))
-    handed_on = (
-        blocks.groupBy("_block")
-        .agg(F.max(whole_row).alias("_last"))
-        .select("_block", F.lag("_last").over(Window.orderBy("_block")).alias("_handed_on"))
-    )
-    in_block = F.lag(whole_row).over(Window.partitionBy("_block").orderBy(*order))
-    return blocks.join(F.broadcast(handed_on), "_block").select(
-        *rows.columns, F.coalesce(in_block, "_handed_on").alias("previous")
-    )
+    stored = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    block = f"int(_id div {IDS_PER_PARTITION})"
+    sizes = dict(stored.groupBy(F.expr(block)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start_of_block = f"array({', '.join(f'{start}L' for start in starts)})[{block}]"
+    return stored.select(*rows.columns, F.expr(f"{start_of_block} + _id % {IDS_PER_PARTITION}").alias(name))
 
 
 def position_band(position: Column) -> Column:
@@ -91,9 +57,18 @@ def position_band(position: Column) -> Column:
     return F.when(position < 1024, doubling).otherwise(10 + F.shiftright(position, 10)).cast("int")
 
 
+def bands_down_to(depth: Column) -> Column:
+    """One row for each band that holds a position from 1 to ``depth``."""
+    return F.explode(F.sequence(F.lit(1), position_band(depth)))
+
+
 def leading_entries(requests: DataFrame, ranking: DataFrame) -> DataFrame:
     """Pair each request with the entries of a ranking whose ``position`` is within its ``depth``."""
-    bands = F.explode(F.sequence(F.lit(1), position_band(F.col("depth"))))
-    banded = ranking.withColumn("_band", position_band(F.col("position")))
-    met = join_lookup(requests.withColumn("_band", bands), banded, "_band")
+    deepest = requests.agg(F.max("depth")).scalar()
+    reachable = ranking.where(F.col("position") <= deepest)
+    met = join_lookup(
+        requests.withColumn("_band", bands_down_to(F.col("depth"))),
+        reachable.withColumn("_band", position_band(F.col("position"))),
+        "_band",
+    )
     return met.where(F.col("position") <= F.col("depth")).drop("_band", "depth")

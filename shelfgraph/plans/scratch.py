@@ -5,6 +5,7 @@ the broadcast decisions in :mod:`shelfgraph.plans.joins` depend on.
 """
 
 import tempfile
+import threading
 import uuid
 from collections import deque
 
@@ -13,17 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgraph.sources.files import locate
 
 _PROCESS_FOLDER = f"shelfgraph-{uuid.uuid4().hex}"
+_INTERMEDIATE = "intermediate"
+
+_choosing_root = threading.Lock()
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; only a local session that has none gets a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfgraph-"))
-    return context.getCheckpointDir()
+    with _choosing_root:
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if root:
+            return root.rstrip("/")
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfgraph-"))
+        return context.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -34,7 +40,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared checkpoint folder that nothing has used before."""
-    return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}/{uuid.uuid4().hex}"
 
 
 def _store(frame: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +48,19 @@ def _store(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a scan of the stored rows."""
-    return _store(frame, scratch_folder(frame.sparkSession, "table"))
+    return _store(frame, scratch_folder(frame.sparkSession, _INTERMEDIATE))
+
+
+def discard_intermediates(spark: SparkSession) -> None:
+    """Remove the intermediate tables of this process, once all results have been used."""
+    _remove(spark, f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{_INTERMEDIATE}")
 
 
 class Generations:
@@ -56,10 +72,8 @@ class Generations:
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`; frames saved more than ``keep`` calls ago become invalid."""
-        spark = frame.sparkSession
-        self._written.append(scratch_folder(spark, "generation"))
+        self._written.append(scratch_folder(frame.sparkSession, _INTERMEDIATE))
         stored = _store(frame, self._written[-1])
         if len(self._written) > self._keep:
-            system, superseded = locate(spark, self._written.popleft())
-            system.delete(superseded, True)
+            _remove(frame.sparkSession, self._written.popleft())
         return stored

@@ -1,4 +1,4 @@
-"""Size checks that decide between broadcasting and shuffling."""
+"""Size checks that decide between broadcasting and shuffling, and on the number of tasks."""
 
 import math
 
@@ -21,8 +21,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(stored: DataFrame) -> int:
-    """Tasks that keep every core busy on a stored table without overfilling any of them."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    ceiling = max(cores, shuffle_partitions(stored.sparkSession))
-    return min(ceiling, max(cores, math.ceil(estimated_bytes(stored) / _BYTES_PER_TASK)))
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def tasks_for(stored: DataFrame, sharing: int = 1) -> int:
+    """Tasks that keep the cores busy on a stored table without overfilling any of them.
+
+    ``sharing`` is the number of such computations that run at the same time.
+    """
+    own_cores = math.ceil(cores(stored.sparkSession) / sharing)
+    return max(own_cores, math.ceil(estimated_bytes(stored) / _BYTES_PER_TASK))

@@ -15,13 +15,19 @@ def report(subject: str, **figures) -> None:
 
 
 class Stopwatch:
-    """Wall-clock seconds per named stage."""
+    """Wall-clock seconds per named stage; stages may overlap."""
 
     def __init__(self) -> None:
-        self.seconds: dict[str, float] = {}
+        self._started = time.perf_counter()
+        self._seconds: dict[str, float] = {}
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
+        """Time a ``with`` block or, as a decorator, a function."""
         started = time.perf_counter()
         yield
-        self.seconds[name] = round(time.perf_counter() - started, 3)
+        self._seconds[name] = round(time.perf_counter() - started, 3)
+
+    def with_total(self) -> dict[str, float]:
+        """The finished stages, and the ``total`` since the watch was made."""
+        return self._seconds | {"total": round(time.perf_counter() - self._started, 3)}

@@ -7,6 +7,9 @@ _SETTINGS = {
     "spark.app.name": "shelfgraph",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A rating takes about eight stored bytes, so Spark's smallest splits would hold too many rows.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs repeat the same stages, whose compiled code should not be evicted in between.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows the building of wide plans.

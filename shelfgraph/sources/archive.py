@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfgraph.plans.ordering import IDS_PER_PARTITION
 from shelfgraph.plans.scratch import scratch_folder
 from shelfgraph.sources import files
-from shelfgraph.sources.schemas import PLAIN_NAMES
-
-# The increasing id counts the rows of a partition in its lower 33 bits.
-_IDS_PER_PARTITION = 2**33
+from shelfgraph.sources.schemas import HEADINGS
 
 
 def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None = None) -> str:
@@ -21,9 +19,8 @@ def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None =
     spark = lines.sparkSession
     folder = folder or scratch_folder(spark, "delivery")
     if not files.exists(spark, f"{folder}/_RESTORED"):
-        headings = {name: heading for heading, name in PLAIN_NAMES.items()}
-        header = ";".join(f'"{headings[name]}"' for name in schema.names)
-        opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+        header = ";".join(f'"{HEADINGS[name]}"' for name in schema.names)
+        opens_file = F.monotonically_increasing_id() % IDS_PER_PARTITION == 0
         text = F.concat_ws("\n", F.when(opens_file, header), "line_text")
         writer = lines.where(F.col("line_no") != 1).select(text).write
         writer.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)

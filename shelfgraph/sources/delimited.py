@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfgraph.functions.text import whole_number
 from shelfgraph.sources.dataset import FILES_PER_BATCH
-from shelfgraph.sources.schemas import PLAIN_NAMES
+from shelfgraph.sources.schemas import HEADINGS, PLAIN_NAMES
 
 # The CSV reader drops each file's header and its blank lines. With quoting off and a control
 # character as separator it hands over every other line uncut, in ``whole`` should the line hold
@@ -56,16 +56,18 @@ def _typed(text: Column, field: StructField) -> Column:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Split ``line_text`` into the columns of ``schema``, plus ``malformed`` and the text itself.
 
-    Empty, missing and unreadable fields become null. A line is malformed if it has the wrong
-    number of fields or a number that cannot be read.
+    Fields are read as text under the delivery's headings and then get their plain names and types.
+    Empty, missing and unreadable ones become null. A line is malformed if it has the wrong number
+    of fields or a number that cannot be read.
     """
-    as_text = ", ".join(f"{name} string" for name in [*schema.names, "wrong_field_count"])
-    split = lines.withColumn("fields", F.from_csv("line_text", as_text, _DELIVERY_FORMAT))
-    fields = F.col("fields")
-    values = {field.name: _typed(fields[field.name], field) for field in schema}
-    malformed = fields["wrong_field_count"].isNotNull()
+    headings = [HEADINGS[name] for name in schema.names]
+    declared = ", ".join(f"`{heading}` string" for heading in [*headings, "wrong_field_count"])
+    split = lines.withColumn("fields", F.from_csv("line_text", declared, _DELIVERY_FORMAT))
+    texts = {name: F.col("fields")[HEADINGS[name]] for name in schema.names}
+    values = {field.name: _typed(texts[field.name], field) for field in schema}
+    malformed = F.col("fields.wrong_field_count").isNotNull()
     for name, value in values.items():
-        malformed |= fields[name].isNotNull() & value.isNull()
+        malformed |= texts[name].isNotNull() & value.isNull()
     return split.select(
         *(value.alias(name) for name, value in values.items()),
         malformed.alias("malformed"),

@@ -53,3 +53,4 @@ PLAIN_NAMES = {
     "Pub-Year": "pub_year",
     "Publisher": "publisher",
 }
+HEADINGS = {name: heading for heading, name in PLAIN_NAMES.items()}
