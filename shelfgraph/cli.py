@@ -47,7 +47,7 @@ def _value_of(option: inspect.Parameter, given: argparse.Namespace) -> object:
     return getattr(given, option.name)
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfgraph", description="Book-rating analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
@@ -58,12 +58,16 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         command.add_argument("--save-to", help="new folder for the result as Parquet; shown if not given")
         for option in _options(job):
             _add_option(command, option.name, option.annotation, option.default)
-    return parser.parse_args(arguments)
+    return parser
+
+
+def options_of(given: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments for the chosen job."""
+    return {option.name: _value_of(option, given) for option in _options(given.job)}
 
 
 def run(spark: SparkSession, given: argparse.Namespace) -> None:
-    options = {option.name: _value_of(option, given) for option in _options(given.job)}
-    result = given.job(spark, given.data_dir, **options)
+    result = given.job(spark, given.data_dir, **options_of(given))
     if given.save_to:
         result.write.parquet(given.save_to)
     else:
@@ -71,7 +75,7 @@ def run(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def main() -> None:
-    given = parse_arguments()
+    given = build_parser().parse_args()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logger.setLevel(logging.INFO)
     with build_session() as spark:

@@ -70,7 +70,12 @@ def stream_rating_files(
     ratings = parse_lines(stream_lines(spark, watched, files_per_batch), schemas.RATINGS)
     counts = rating_counts(ratings)
     table = KeyedTable(spark, f"{folder}/counts", counts.schema, ["isbn"])
-    consume(counts, table.upsert, folder, every=every, output_mode="update")
+
+    def store(version: int, changed: DataFrame) -> None:
+        # Spark's own state moves on only if the batch is computed, even one the table already has.
+        table.upsert(version, materialize(changed))
+
+    consume(counts, store, folder, every=every, output_mode="update")
     return table.read().where(present("isbn")).withColumn("popular", F.col("rating_count") >= min_ratings)
 
 

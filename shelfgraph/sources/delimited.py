@@ -83,5 +83,5 @@ def with_plain_names(table: DataFrame, schema: StructType) -> DataFrame:
     renamed = table.withColumnsRenamed(PLAIN_NAMES)
     missing = {name: F.lit(None) for name in schema.names if name not in renamed.columns}
     return renamed.withColumns(missing).select(
-        _typed(F.col(field.name).cast("string"), field).alias(field.name) for field in schema
+        *(_typed(F.col(field.name).cast("string"), field).alias(field.name) for field in schema)
     )

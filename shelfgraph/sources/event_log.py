@@ -22,7 +22,7 @@ class EventLog:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, day_column: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._day = day_column
@@ -37,7 +37,7 @@ class EventLog:
         Repeating a batch returns the same events and overwrites only that batch's own folders.
         """
         events = events.select(*self._columns)
-        if files.exists(self._spark, self._folder):
+        if files.exists(self._spark, self.folder):
             days, lowest, highest = events.agg(
                 F.collect_set(self._day), F.min("event_id"), F.max("event_id")
             ).first()
@@ -52,16 +52,16 @@ class EventLog:
             .write.partitionBy(self._day, "batch")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._folder)
+            .parquet(self.folder)
         )
         return fresh
 
     def _scan(self, wanted: Callable[[date], bool]) -> DataFrame:
         prefix = f"{self._day}="
         folders = [
-            f"{self._folder}/{name}"
-            for name in files.list_names(self._spark, self._folder)
+            f"{self.folder}/{name}"
+            for name in files.list_names(self._spark, self.folder)
             if name.startswith(prefix) and wanted(date.fromisoformat(name.removeprefix(prefix)))
         ]
         schema = f"{self._schema}, batch bigint"
-        return files.read_partitions(self._spark, self._folder, folders, schema)
+        return files.read_partitions(self._spark, self.folder, folders, schema)

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB statements and with plain lists of rows."""
 
+import csv
 import importlib
 import importlib.util
 import math
@@ -7,7 +8,10 @@ from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 TABLES = (
     "ratings",
@@ -48,8 +52,24 @@ def connect(data_dir: str):
     return connection
 
 
-def fetch(data_dir: str, statement: str) -> list[tuple]:
-    return connect(data_dir).sql(statement).fetchall()
+def fetch(data_dir: str, statement: str, **more_tables: pa.Table) -> list[tuple]:
+    connection = connect(data_dir)
+    for name, table in more_tables.items():
+        connection.from_arrow(table).create(name)
+    return connection.sql(statement).fetchall()
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A table of ``rows``; columns that a row leaves out are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def read_csv_files(folder: Path | str) -> list[list[list[str]]]:
+    """The lines of each CSV file in ``folder``, as Python's own reader splits them."""
+    texts = (path.read_text("utf-8") for path in Path(folder).glob("*.csv"))
+    return [list(csv.reader(text.splitlines(keepends=True))) for text in texts]
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -84,3 +104,10 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     types = [_SPARK_TYPES[str(sql_type)] for sql_type in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, expected.columns)
     assert_same_rows(actual, expected.fetchall())
+
+
+def assert_job_matches_sql(job: Callable, spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Run ``job``, compare it with its own statement and return its result."""
+    result = job(spark, data_dir, **options)
+    assert_matches_sql(result, data_dir, statement_of(job))
+    return result

@@ -1,5 +1,8 @@
+import inspect
 import logging
 import os
+import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,6 +11,42 @@ from tests import made_up
 
 pytest.register_assert_rewrite("tests.comparing")
 
+_TESTS_AT_ONCE = 7
+
+# The inputs are so small that compiling for peak speed would never pay off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+_STARTED = pytest.StashKey()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's tests marked ``together`` in threads, as one small job leaves most cores idle.
+
+    Such tests may use only parameters and fixtures of module or session scope.
+    """
+    if not pyfuncitem.get_closest_marker("together"):
+        return None
+    if _STARTED not in pyfuncitem.stash:
+        request = pyfuncitem.funcargs["request"]
+        with ThreadPoolExecutor(_TESTS_AT_ONCE) as pool:
+            for test in pyfuncitem.session.items:
+                if test.module is pyfuncitem.module and test.get_closest_marker("together"):
+                    test.stash[_STARTED] = pool.submit(test.function, **_arguments(test, request))
+    pyfuncitem.stash[_STARTED].result()
+    return True
+
+
+def _arguments(test: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    given = test.callspec.params if hasattr(test, "callspec") else {}
+    names = inspect.signature(test.function).parameters
+    return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
+
+@pytest.fixture(autouse=True)
+def _fixture_access(request):
+    """Puts ``request`` among every test's arguments, for :func:`pytest_pyfunc_call`."""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +54,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -54,6 +94,19 @@ def empty_data(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data(small_data, medium_data, odd_data):
+    """The data folders by name, for tests that run on several."""
+    return {"small": small_data, "medium": medium_data, "odd": odd_data}
+
+
+@pytest.fixture(scope="session")
+def new_folder(tmp_path_factory):
+    """Returns a new, empty folder with every call."""
+    root = tmp_path_factory.mktemp("folders")
+    return lambda: tempfile.mkdtemp(prefix="run", dir=root)
+
+
 @pytest.fixture
 def reported(caplog):
     """Returns the figures that the jobs have reported so far, the latest value of each."""

@@ -1,42 +1,45 @@
 """Every job that has a SQL statement returns exactly that statement's rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shelfgraph.jobs.registry import all_jobs
-from tests.comparing import assert_matches_sql, rows_of, statement_of
+from tests.comparing import assert_job_matches_sql, rows_of, statement_of
 
-JOBS = all_jobs()
+pytestmark = pytest.mark.together
 
-# Each input is paired with a session; the odd rows take the plans meant for very large tables.
-SESSIONS = {"small_data": "spark", "odd_data": "shuffling_spark", "empty_data": "spark"}
-CASES = [
-    (name, data) for data in SESSIONS for name in JOBS if statement_of(JOBS[name]) or data == "empty_data"
+JOBS = all_jobs()
+STATED = [name for name, job in JOBS.items() if statement_of(job)]
+
+# One job for each way of joining, to be run with the plans meant for very large tables.
+SHUFFLED = [
+    "edition_groups",
+    "filter_ratings",
+    "hubs_and_authorities",
+    "merge_rating_events",
+    "pagerank_read_next",
+    "recommend_all_users",
+    "recommend_batch",
+    "stream_rating_sessions",
+    "top_books_pagerank",
+    "validate_ratings",
+    "weekly_rank_history",
 ]
 
 
-def compare(job, spark, data_dir: str) -> None:
-    result, statement = job(spark, data_dir), statement_of(job)
-    if statement:
-        assert_matches_sql(result, data_dir, statement)
-    else:
-        assert rows_of(result) == []
+@pytest.mark.parametrize("name", SHUFFLED)
+def test_job_is_right_without_broadcasts_and_in_another_time_zone(shuffling_spark, odd_data, name):
+    assert_job_matches_sql(JOBS[name], shuffling_spark, odd_data)
 
 
-@pytest.fixture(scope="module")
-def comparisons(request):
-    """The selected cases, run side by side because one small job leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool, started = ThreadPoolExecutor(5), {}
-    for case in selected:
-        name, data = case["name"], case["data"]
-        spark, data_dir = request.getfixturevalue(SESSIONS[data]), request.getfixturevalue(data)
-        started[name, data] = pool.submit(compare, JOBS[name], spark, data_dir)
-    yield started
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_job_returns_the_rows_of_its_statement(spark, data, tables, name):
+    assert_job_matches_sql(JOBS[name], spark, data[tables])
 
 
-@pytest.mark.parametrize(("name", "data"), CASES)
-def test_job_returns_the_expected_rows(comparisons, name, data):
-    comparisons[name, data].result()
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(spark, empty_data, name):
+    if name in STATED:
+        assert_job_matches_sql(JOBS[name], spark, empty_data)
+    else:
+        assert rows_of(JOBS[name](spark, empty_data)) == []
