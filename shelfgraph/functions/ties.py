@@ -11,6 +11,11 @@ def tie_key(score: str, decimals: int = TIE_DIGITS) -> Column:
     return F.rint(F.col(score) * 10.0**decimals)
 
 
+def as_compared(score: str) -> Column:
+    """``score`` rounded the way :func:`tie_key` compares it, so that tied scores are equal."""
+    return tie_key(score) / 10.0**TIE_DIGITS
+
+
 def relative_tie_key(score: str, digits: int = TIE_DIGITS) -> Column:
     """A key that orders like a positive ``score`` rounded to significant ``digits``."""
     decade = F.floor(F.log10(score))

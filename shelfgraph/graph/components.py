@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.graph.rating_graph import VERTEX, as_vertices
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.scratch import Generations, materialize
 
 
@@ -36,10 +36,11 @@ def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace ``column`` by its component in ``groups``, where it has one."""
-    joined = join_lookup(rows, groups.toDF(column, "_group"), column, "left")
-    return joined.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, columns: list[str], groups: DataFrame) -> DataFrame:
+    """Replace each of the ``columns`` by its component in ``groups``, where it has one."""
+    joined = join_each(rows, {name: groups.toDF(name, f"_new_{name}") for name in columns}, "left")
+    renewed = joined.withColumns({name: F.coalesce(f"_new_{name}", name) for name in columns})
+    return renewed.select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,11 +52,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = generations.save(_undirected(edges))
     while not levels or not edges.isEmpty():
         groups = materialize(_choose_groups(edges, seed=len(levels)))
-        edges = generations.save(_undirected(_relabel(_relabel(edges, "src", groups), "dst", groups)))
+        edges = generations.save(_undirected(_relabel(edges, ["src", "dst"], groups)))
         levels.append(groups)
     components = levels.pop()
     for groups in reversed(levels):
-        components = generations.save(_relabel(groups, "component", components))
+        components = generations.save(_relabel(groups, ["component"], components))
     return components
 
 
@@ -66,7 +67,7 @@ def rating_islands(kept: DataFrame) -> DataFrame:
     ties = join_lookup(kept, anchors, "isbn").selectExpr("user_id as src", "component as dst")
     users = kept.select("user_id").distinct().withColumn("component", F.col("user_id"))
     vertices = materialize(
-        _relabel(as_vertices(users, anchors), "component", connected_components(ties))
+        _relabel(as_vertices(users, anchors), ["component"], connected_components(ties))
     )
     is_user = F.col("vertex_type") == "user"
     sizes = vertices.groupBy("component").agg(

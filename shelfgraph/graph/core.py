@@ -1,8 +1,12 @@
 """The dense core: the part of the ratings in which all users and all books have enough links.
 
-Removing a user can leave a book short, and so on. Each pass over the links takes every such chain
-one step further. Should chains prove long, the barely sufficient vertices through which they run
-are grouped by connected component and each group is followed to its end in one pass.
+Removing a user can leave a book short, and so on. The links are stored once, and each pass only
+looks up those of the vertices that have just fallen and lowers the degrees at their other ends.
+That takes every chain of removals one step further. Should chains prove long, the barely
+sufficient vertices through which they run are grouped by connected component, and each group is
+followed to its end in one pass.
+
+Tables of vertices have a ``user_id`` and an ``isbn``, of which the other side's is null.
 """
 
 from itertools import count
@@ -14,80 +18,91 @@ from pyspark.sql import functions as F
 
 from shelfgraph.functions.nulls import present
 from shelfgraph.graph.components import connected_components
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.scratch import Generations, materialize
 
 PLAIN_PASSES = 10
 LINKS_PER_GROUP = 200_000
 
 _PAIR = ["user_id", "isbn"]
+_DEGREE_OF = {"user_id": "user_books", "isbn": "book_users"}
 
 
-def _degrees(pairs: DataFrame) -> DataFrame:
-    """``degree`` per user and per book in one table; the other side's id is null."""
-    return pairs.groupingSets([["user_id"], ["isbn"]], *_PAIR).agg(F.count("*").alias("degree"))
-
+def _with_degrees(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The pairs both of whose ends are among the ``vertices``, with the degrees of both."""
+    sides = {
+        side: vertices.where(present(side)).select(side, F.col("degree").alias(name))
+        for side, name in _DEGREE_OF.items()
+    }
+    return join_each(pairs, sides).select(*_PAIR, *_DEGREE_OF.values())
 
-def _with_degrees(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
-    """The pairs both of whose ends are in ``degrees``, with ``user_books`` and ``book_users``."""
-    for side, name in (("isbn", "book_users"), ("user_id", "user_books")):
-        of_side = degrees.where(present(side)).select(side, F.col("degree").alias(name))
-        pairs = join_lookup(pairs, of_side, side)
-    return pairs.select(*_PAIR, "user_books", "book_users")
 
+def _after_fall(standing: DataFrame, fallen: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The vertices that still have links once the ``fallen`` are gone, with their new ``degree``.
 
-def _without(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    A vertex that fell now or earlier ends up at zero or below.
+    """
+    changes = standing.unionByName(fallen.withColumn("degree", -F.col("degree")))
     for side in _PAIR:
-        gone = vertices.where(present(side)).select(side)
-        pairs = join_lookup(pairs, gone, side, "left_anti")
-    return pairs
+        cut = join_lookup(pairs, fallen.where(present(side)).select(side), side, "left_semi")
+        losses = cut.withColumns({side: F.lit(None), "degree": F.lit(-1)})
+        changes = changes.unionByName(losses)
+    return changes.groupBy(*_PAIR).agg(F.sum("degree").alias("degree")).where("degree > 0")
+
+
+def _crumbling_groups(fragile: DataFrame, minimum: int) -> DataFrame:
+    """The links of each ``component`` with a vertex that is short, each in a ``part`` of bounded size."""
+    ends = {"src": F.concat_ws(":", F.lit("user"), "user_id"), "dst": F.concat_ws(":", F.lit("book"), "isbn")}
+    fragile = materialize(fragile.withColumns(ends))
+    placed = materialize(join_lookup(fragile, connected_components(fragile).toDF("src", "component"), "src"))
+    crumbling = (
+        placed.groupBy("component")
+        .agg(
+            F.ceil(F.count("*") / LINKS_PER_GROUP).alias("parts"),
+            F.min(F.least(*_DEGREE_OF.values())).alias("weakest"),
+        )
+        .where(F.col("weakest") < minimum)
+    )
+    return join_lookup(placed, crumbling, "component").withColumn("part", F.pmod(F.hash("user_id"), "parts"))
 
 
 def _follow_chains(fragile: DataFrame, minimum: int) -> DataFrame:
-    """Vertices that fall short once removals have run their course along the ``fragile`` links.
+    """The vertices that fall once removals have run their course along the ``fragile`` links.
 
     Links outside a group are taken to hold, so whatever falls here falls in the whole graph too.
     """
-    user, book = F.concat(F.lit("u"), F.col("user_id").cast("string")), F.concat(F.lit("b"), "isbn")
-    fragile = materialize(fragile.withColumns({"src": user, "dst": book}))
-    placed = materialize(
-        join_lookup(fragile, connected_components(fragile).withColumnRenamed("id", "src"), "src")
-    )
-    parts = placed.groupBy("component").agg(F.ceil(F.count("*") / LINKS_PER_GROUP).alias("parts"))
-    weakest = F.min(F.least("user_books", "book_users"))
-    crumbling = placed.groupBy("component").agg(weakest.alias("weakest")).where(f"weakest < {minimum}")
 
     def peel(links: pd.DataFrame) -> pd.DataFrame:
-        users, books = (pd.factorize(links[side])[0] for side in ("user_id", "isbn"))
-        user_spare, book_spare = (links[n].to_numpy() - minimum for n in ("user_books", "book_users"))
+        users, books = (pd.factorize(links[side])[0] for side in _PAIR)
+        user_spare, book_spare = (links[name].to_numpy() - minimum for name in _DEGREE_OF.values())
         cut = np.zeros(len(links), bool)
         while True:
             user_falls = np.bincount(users, cut)[users] > user_spare
             book_falls = np.bincount(books, cut)[books] > book_spare
             if (cut == (user_falls | book_falls)).all():
-                fallen = links[["user_id", "isbn"]].assign(user_falls=user_falls, book_falls=book_falls)
-                return fallen[cut]
+                return links[fragile_columns].assign(user_falls=user_falls, book_falls=book_falls)[cut]
             cut = user_falls | book_falls
 
-    return (
-        join_lookup(placed, parts.join(crumbling, "component", "left_semi"), "component")
-        .withColumn("part", F.pmod(F.xxhash64("user_id"), "parts"))
+    fragile_columns = fragile.columns
+    cut_links = materialize(
+        _crumbling_groups(fragile, minimum)
         .groupBy("component", "part")
-        .applyInPandas(peel, "user_id bigint, isbn string, user_falls boolean, book_falls boolean")
-        .selectExpr("if(user_falls, user_id, null) as user_id", "if(book_falls, isbn, null) as isbn")
+        .applyInPandas(peel, f"{fragile.schema.toDDL()}, user_falls boolean, book_falls boolean")
     )
+    users = cut_links.where("user_falls").selectExpr("user_id", "null as isbn", "user_books as degree")
+    return users.union(cut_links.where("book_falls").selectExpr("null", "isbn", "book_users"))
 
 
 def dense_core(ratings: DataFrame, minimum: int) -> DataFrame:
     """The largest set of distinct pairs in which every user and book occurs ``minimum`` times."""
-    generations = Generations(keep=2)
-    pairs = generations.save(ratings.where(present(*_PAIR)).select(*_PAIR).distinct())
+    pairs, generations = materialize(ratings.where(present(*_PAIR)).select(*_PAIR).distinct()), Generations()
+    degrees = pairs.groupingSets([[side] for side in _PAIR], *_PAIR).agg(F.count("*").alias("degree"))
+    standing = generations.save(degrees)
     for passes in count():
-        degrees = generations.save(_degrees(pairs))
-        short = degrees.where(F.col("degree") < minimum)
-        if short.isEmpty():
-            return _with_degrees(pairs, degrees)
+        fallen = standing.where(F.col("degree") < minimum)
+        if fallen.isEmpty():
+            return _with_degrees(pairs, standing)
         if passes >= PLAIN_PASSES:
-            fragile = _with_degrees(pairs, degrees.where(F.col("degree") < 2 * minimum))
-            short = materialize(short.select(*_PAIR).union(_follow_chains(fragile, minimum)))
-        pairs = generations.save(_without(pairs, short))
+            fragile = _with_degrees(pairs, standing.where(F.col("degree") < 2 * minimum))
+            fallen = materialize(fallen.unionByName(_follow_chains(fragile, minimum)).distinct())
+        standing = generations.save(_after_fall(standing, fallen, pairs))

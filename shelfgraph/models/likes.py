@@ -9,7 +9,7 @@ from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.functions.ratings import is_like, on_scale, score
 from shelfgraph.models.linear import LinearModel
 from shelfgraph.operators.evaluation import PAIR
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.sinks import write_table
 
@@ -38,8 +38,7 @@ def _describe(pairs: DataFrame, everyone: DataFrame, users: DataFrame, books: Da
         for habit, (amount, unit) in _HABITS.items():
             usual = overall[amount] / max(overall[unit], 1)
             features[f"{side}_{habit}"] = (others[amount] - usual * others[unit]) / (others[unit] + _DAMPING)
-    joined = join_lookup(join_lookup(pairs, books, "isbn", "left"), users, "user_id", "left")
-    return joined.withColumns(features)
+    return join_each(pairs, {"isbn": books, "user_id": users}, "left").withColumns(features)
 
 
 @dataclass(frozen=True)

@@ -38,10 +38,12 @@ class BookScores:
         self.totals.replace(0, _rating_totals(self.ratings.read(as_of=0), 1))
 
     def update(self, version: int, events: DataFrame) -> None:
-        """Merge ``events``, add the ratings they bring and subtract those they displace."""
         self.ratings.merge(version, events)
-        gained = _rating_totals(self.ratings.added_by(version), 1)
-        lost = _rating_totals(self.ratings.displaced_by(version), -1)
+        self.recount(version, self.ratings.displaced_by(version))
+
+    def recount(self, version: int, displaced: DataFrame) -> None:
+        """Add the ratings that a merge brought and subtract the ``displaced`` ones."""
+        gained, lost = _rating_totals(self.ratings.added_by(version), 1), _rating_totals(displaced, -1)
         self.totals.add_up(
             version, materialize(gained.union(lost)), delete_where=F.col("rating_count") == 0
         )
@@ -75,8 +77,10 @@ class FilteredRatings:
 
     def update(self, version: int, events: DataFrame) -> None:
         """Follow ``events``: a book that rises brings all its rows, one that falls loses them."""
-        self._scores.update(version, events)
         ratings = self._scores.ratings
+        ratings.merge(version, events)
+        displaced = materialize(ratings.displaced_by(version).drop("updated_at"))
+        self._scores.recount(version, displaced)
         standing = materialize(self._standing(version - 1, version))
         steady, risen, fallen = (
             standing.where(condition).select("isbn")
@@ -85,9 +89,7 @@ class FilteredRatings:
         entering = join_lookup(ratings.added_by(version), steady, "isbn", "left_semi").unionByName(
             ratings.read(as_of=version, matching=risen)
         )
-        leaving = self._rows.read(as_of=version - 1, matching=fallen).unionByName(
-            ratings.displaced_by(version).drop("updated_at")
-        )
+        leaving = self._rows.read(as_of=version - 1, matching=fallen).unionByName(displaced)
         self._rows.delete_and_insert(version, leaving, entering)
 
     def read(self, since: int = 0) -> DataFrame:

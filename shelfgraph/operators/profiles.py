@@ -14,8 +14,8 @@ from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.ordering import first_per_group, top_overall
 from shelfgraph.plans.scratch import materialize
 
-# 2**14 registers give a standard error of 0.8% in at most 16 KiB.
-_SKETCH_BITS = 14
+# A sketch keeps the 2**13 smallest hashes: at most 64 KiB, for a standard error of 1.1%.
+_SKETCH_BITS = 13
 
 # The rank of an estimated percentile is off by at most one part in this many.
 _PERCENTILE_ACCURACY = 10_000
@@ -105,17 +105,17 @@ def activity_percentiles(ratings: DataFrame, percentiles: Sequence[int]) -> Data
 
 
 def reader_sketches(rows: DataFrame, authors: DataFrame) -> DataFrame:
-    """Per author a HyperLogLog ``sketch`` of the users in ``rows``; its size is bounded."""
+    """Per author a theta ``sketch`` of the users in ``rows``, whatever their order and repeats."""
     reads = rows.where(present("user_id", "isbn")).select("user_id", "isbn")
     return (
         join_lookup(reads, authors, "isbn")
         .groupBy("author")
-        .agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
     )
 
 
 def estimated_readers(sketches: DataFrame) -> DataFrame:
     """Distinct ``readers`` per author, from any number of sketches of each."""
     return sketches.groupBy("author").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("readers")
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("readers")
     )

@@ -7,9 +7,9 @@ from shelfgraph.defaults import MIN_RATINGS
 from shelfgraph.functions.isbn import has_isbn_form, standard_isbn, without_separators
 from shelfgraph.functions.nulls import present
 from shelfgraph.functions.ratings import on_scale
-from shelfgraph.operators.catalogue import listed_isbns, mark_catalogued
+from shelfgraph.operators.catalogue import listed_isbns
 from shelfgraph.operators.support import book_summaries
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_each
 
 
 def _checks() -> dict[str, Column]:
@@ -20,14 +20,14 @@ def _checks() -> dict[str, Column]:
         "null_rating": F.col("rating").isNull(),
         "rating_range": ~on_scale(),
         "isbn_form": ~has_isbn_form(F.col("isbn")),
-        "not_in_catalogue": present("isbn") & ~F.col("catalogued"),
+        "not_in_catalogue": present("isbn") & ~present("listed"),
         "repeated_pair": present("copies"),
     }
 
 
 def failing_rows(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """The ratings that fail any check, with the names of those checks in ``failed_checks``."""
-    pair = ["user_id", "isbn"]
+    pair, listed = ("user_id", "isbn"), listed_isbns(books).withColumn("listed", F.lit(True))
     repeated = (
         ratings.where(present(*pair))
         .groupBy(*pair)
@@ -36,7 +36,7 @@ def failing_rows(ratings: DataFrame, books: DataFrame) -> DataFrame:
     )
     names = F.array(*(F.when(fails, name) for name, fails in _checks().items()))
     return (
-        join_lookup(mark_catalogued(ratings, books), repeated, pair, "left")
+        join_each(ratings, {"isbn": listed, pair: repeated}, "left")
         .where(F.greatest(*_checks().values()))
         .select(*ratings.columns, F.array_compact(names).alias("failed_checks"))
     )

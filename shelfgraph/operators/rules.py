@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfgraph.functions.nulls import present
 from shelfgraph.operators.overlap import books_read_together
-from shelfgraph.plans.joins import join_for_reuse, join_lookup
+from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.scratch import materialize
 
 
 def _frequent_pairs(items: DataFrame, readers: DataFrame, min_support: int) -> DataFrame:
     """The pairs ``a, b`` with ``a`` the less read, the readers of each, and of both (``ab``)."""
     pairs = materialize(books_read_together(items, min_support).toDF("a", "b", "ab"))
-    for book in ("a", "b"):
-        pairs = join_lookup(pairs, readers.toDF(book, f"{book}_readers"), book)
+    pairs = join_each(pairs, {book: readers.toDF(book, f"{book}_readers") for book in ("a", "b")})
     ordered = pairs.where("a_readers < b_readers or (a_readers = b_readers and a < b)")
     return materialize(ordered.select("a", "b", "ab", "a_readers", "b_readers"))
 
@@ -64,7 +63,7 @@ def association_rules(ratings: DataFrame, min_support: int, min_confidence: floa
         raise ValueError(f"min_support must be at least 1, got {min_support}")
     baskets = materialize(ratings.where(present("user_id", "isbn")).select("user_id", "isbn").distinct())
     readers = materialize(baskets.groupBy("isbn").count().where(F.col("count") >= min_support))
-    items = join_for_reuse(baskets, readers, "isbn", "left_semi")
+    items = materialize(join_lookup(baskets, readers, "isbn", "left_semi"))
 
     pairs = _frequent_pairs(items, readers, min_support)
     rules = _rules_of(pairs, "ab").union(_rules_of(_frequent_triples(items, pairs, min_support), "abc"))

@@ -67,13 +67,18 @@ class TargetedRecommender:
     def _shelves_of(self, column: str, ids: DataFrame) -> DataFrame:
         return materialize(shelve(self._rows_of(column, ids), F.max(score()).alias("score")))
 
-    def kept_rows_of(self, users: DataFrame) -> DataFrame:
-        """The rows that pass the popularity filter, of the users in a one-column table."""
-        rows = materialize(self._rows_of("user_id", users))
+    def _popular_only(self, stored: DataFrame) -> DataFrame:
         if self._min_ratings == ALREADY_FILTERED:
-            return rows
-        popular = popular_books(self._rows_of("isbn", rows.select("isbn")), self._min_ratings)
-        return join_lookup(rows, popular.select("isbn"), "isbn", "left_semi").select(*rows.columns)
+            return stored
+        popular = popular_books(self._rows_of("isbn", stored.select("isbn")), self._min_ratings)
+        return join_lookup(stored, popular.select("isbn"), "isbn", "left_semi").select(*stored.columns)
+
+    def _kept_rows_of(self, users: DataFrame) -> DataFrame:
+        return self._popular_only(materialize(self._rows_of("user_id", users)))
+
+    def kept_shelves_of(self, users: DataFrame) -> DataFrame:
+        """The kept rows of the users in a one-column table, by book and with the best ``score``."""
+        return self._popular_only(self._shelves_of("user_id", users))
 
     @cached_property
     def _unfiltered_shelves(self) -> DataFrame:
@@ -107,7 +112,7 @@ class TargetedRecommender:
 
     def history(self) -> DataFrame:
         """The targets' own kept rows."""
-        return self.kept_rows_of(self.targets).withColumnRenamed("user_id", TARGET)
+        return self._kept_rows_of(self.targets).withColumnRenamed("user_id", TARGET)
 
     @cached_property
     def neighbours(self) -> DataFrame:
@@ -116,11 +121,20 @@ class TargetedRecommender:
         nearest = neighbours_of_few(self.own_shelves, self.fellow_shelves, crowds, self.neighbour_count)
         return materialize(nearest.withColumnRenamed("user_id", TARGET))
 
+    def _per_target(self, of_neighbours: DataFrame) -> DataFrame:
+        """Repeat the neighbours' rows for each target that has them as a neighbour."""
+        theirs = of_neighbours.withColumnRenamed("user_id", NEIGHBOUR)
+        return join_lookup(theirs, self.neighbours, NEIGHBOUR)
+
     def neighbour_ratings(self) -> DataFrame:
         """Every kept row of every target's neighbours."""
-        rows = self.kept_rows_of(self.neighbours.select(NEIGHBOUR)).withColumnRenamed("user_id", NEIGHBOUR)
-        joined = join_lookup(rows, self.neighbours.select(TARGET, NEIGHBOUR), NEIGHBOUR)
-        return joined.select(TARGET, NEIGHBOUR, "isbn", "rating")
+        rows = self._kept_rows_of(self.neighbours.select(NEIGHBOUR))
+        return self._per_target(rows).select(TARGET, NEIGHBOUR, "isbn", "rating")
+
+    @cached_property
+    def neighbour_shelves(self) -> DataFrame:
+        """The same with one row per target, neighbour and book."""
+        return self._per_target(self.kept_shelves_of(self.neighbours.select(NEIGHBOUR)))
 
     def unread(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose book their target doesn't have."""
@@ -130,12 +144,13 @@ class TargetedRecommender:
     @cached_property
     def candidates(self) -> DataFrame:
         """Unread books with enough neighbour ratings, and the mean of those, zeros included."""
+        mean = F.try_divide(F.sum("rating_sum"), F.sum("rating_count"))
         scored = (
-            self.unread(self.neighbour_ratings())
-            .groupBy(TARGET, "isbn")
-            .agg(F.avg("rating").alias("avg_rating"), F.count("rating").alias("rating_count"))
+            self.neighbour_shelves.groupBy(TARGET, "isbn")
+            .agg(mean.alias("avg_rating"), F.sum("rating_count").alias("rating_count"))
+            .where(F.col("rating_count") >= self.min_support)
         )
-        return materialize(scored.where(F.col("rating_count") >= self.min_support))
+        return materialize(self.unread(scored))
 
     def lists(self, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
         """Each target's best catalogued candidates, one ``place`` per book."""

@@ -5,25 +5,24 @@ from pyspark.sql import functions as F
 
 from shelfgraph.defaults import LIST_LENGTH
 from shelfgraph.functions.nulls import present
-from shelfgraph.functions.ratings import is_score
 from shelfgraph.functions.ties import tie_key
 from shelfgraph.operators.catalogue import only_listed
 from shelfgraph.operators.targeted import NEIGHBOUR, TARGET, TargetedRecommender
-from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.ordering import first_per_group, leading_entries, top_per_group
 from shelfgraph.plans.scratch import materialize
 
 
 def _scores_of_both(recommender: TargetedRecommender, pairs: DataFrame) -> DataFrame:
     """For the targets and neighbours in ``pairs``, their highest kept ``score`` of each book."""
-    rows = recommender.kept_rows_of(pairs.select(F.explode(F.array(TARGET, NEIGHBOUR))))
-    return rows.where(is_score()).groupBy("user_id", "isbn").agg(F.max("rating").alias("score"))
+    shelves = recommender.kept_shelves_of(pairs.select(F.explode(F.array(TARGET, NEIGHBOUR))))
+    return shelves.where(present("score")).select("user_id", "isbn", "score")
 
 
 def _with_figure_of_both(pairs: DataFrame, figures: DataFrame, name: str) -> DataFrame:
     """Add a figure per user to ``pairs``, as ``own_<name>`` and ``their_<name>``."""
-    pairs = join_lookup(pairs, figures.toDF(TARGET, f"own_{name}"), TARGET)
-    return join_lookup(pairs, figures.toDF(NEIGHBOUR, f"their_{name}"), NEIGHBOUR)
+    own, theirs = figures.toDF(TARGET, f"own_{name}"), figures.toDF(NEIGHBOUR, f"their_{name}")
+    return join_each(pairs, {TARGET: own, NEIGHBOUR: theirs})
 
 
 def cosine_neighbours(recommender: TargetedRecommender, min_common: int = 2) -> DataFrame:
@@ -99,21 +98,11 @@ def filled_lists(
 
 def explanations(recommender: TargetedRecommender, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Per recommendation its raters, and the rarest book that each shares with the target."""
-    entry = [TARGET, "isbn"]
-    theirs = materialize(
-        recommender.neighbour_ratings()
-        .groupBy(*entry, NEIGHBOUR)
-        .agg(F.avg("rating").alias("neighbour_rating"))
-    )
-    shared = theirs.join(recommender.own_shelves.withColumnRenamed("user_id", TARGET), entry, "left_semi")
-    sized = join_lookup(shared, recommender.known_books.select("isbn", "row_count"), "isbn")
-    rarest = first_per_group(sized, [TARGET, NEIGHBOUR], ["row_count", "isbn"])
-    ties = recommender.neighbours.join(
-        rarest.select(TARGET, NEIGHBOUR, F.col("isbn").alias("shared_isbn")), [TARGET, NEIGHBOUR]
-    )
-    raters = theirs.where(present("neighbour_rating")).join(
-        recommender.lists(books, length), entry, "left_semi"
-    )
-    return join_lookup(raters, ties, [TARGET, NEIGHBOUR]).select(
-        *entry, NEIGHBOUR, "neighbour_rating", "common_books", "shared_isbn"
+    entry, pair, theirs = [TARGET, "isbn"], [TARGET, NEIGHBOUR], recommender.neighbour_shelves
+    own = recommender.own_shelves.select(F.col("user_id").alias(TARGET), "isbn")
+    sized = materialize(join_lookup(own, recommender.known_books.select("isbn", "row_count"), "isbn"))
+    rarest = first_per_group(theirs.join(sized, entry), pair, ["row_count", "isbn"])
+    raters = theirs.where("rating_count > 0").join(recommender.lists(books, length), entry, "left_semi")
+    return raters.join(rarest.selectExpr(*pair, "isbn as shared_isbn"), pair).selectExpr(
+        *entry, NEIGHBOUR, "rating_sum / rating_count as neighbour_rating", "common_books", "shared_isbn"
     )

@@ -5,7 +5,7 @@ overfill a shuffle partition are salted over as many slices as they need, and on
 of those keys are replicated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.plans.sizing import fits_broadcast, shuffle_partitions
 
-# A hot key is cut into slices of at most a quarter of an even shuffle partition.
-_SLICES_PER_PARTITION = 4
+# A hot key is cut into slices so small that a shuffle partition takes this many of them.
+_SLICES_PER_PARTITION = 16
 
 # Keys are counted in hash buckets, so many that only one with a hot key outgrows a slice.
-_BUCKETS_PER_SLICE = 16
+_BUCKETS_PER_SLICE = 8
 
 Keys = str | Sequence[str]
 
@@ -32,10 +32,14 @@ class SkewedRows:
 
     With ``reuse`` the salted rows are shuffled and sorted once and kept on the executors, so that
     each further join moves only its lookup; call :meth:`release` after the last one has run.
+    If the rows stem from an ``origin`` that is cheaper to read, keys are counted there.
     """
 
-    def __init__(self, rows: DataFrame, on: Keys, *, reuse: bool = False) -> None:
+    def __init__(
+        self, rows: DataFrame, on: Keys, *, reuse: bool = False, origin: DataFrame | None = None
+    ) -> None:
         self._rows = rows
+        self._origin = rows if origin is None else origin
         self._keys = _as_list(on)
         self._reuse = reuse
 
@@ -64,7 +68,7 @@ class SkewedRows:
     @cached_property
     def _hot_buckets(self) -> DataFrame:
         """Buckets that need several slices; each fills one, so they are fewer than all slices."""
-        counts = materialize(self._rows.groupBy(self._bucket()).count())
+        counts = materialize(self._origin.groupBy(self._bucket()).count())
         all_slices = self._partitions * _SLICES_PER_PARTITION
         rows_per_slice = F.ceil(counts.agg(F.sum("count")).scalar() / all_slices)
         slices = F.ceil(F.col("count") / rows_per_slice).cast("int")
@@ -107,6 +111,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner"
     return SkewedRows(rows, on).join(_sized(lookup, rows, _as_list(on)), how)
 
 
+def join_each(rows: DataFrame, lookups: Mapping[Keys, DataFrame], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to several lookups, each on its own keys, without running any join twice."""
+    joined = rows
+    for on, lookup in lookups.items():
+        joined = SkewedRows(joined, on, origin=rows).join(_sized(lookup, rows, _as_list(on)), how)
+    return joined
+
+
 def join_for_reuse(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join two stored tables for a result that will be read several times.
 

@@ -30,5 +30,6 @@ def tasks_for(stored: DataFrame, sharing: int = 1) -> int:
 
     ``sharing`` is the number of such computations that run at the same time.
     """
-    own_cores = math.ceil(cores(stored.sparkSession) / sharing)
-    return max(own_cores, math.ceil(estimated_bytes(stored) / _BYTES_PER_TASK))
+    spark = stored.sparkSession
+    by_size = min(estimated_bytes(stored) / _BYTES_PER_TASK, shuffle_partitions(spark))
+    return math.ceil(max(cores(spark) / sharing, by_size))

@@ -20,6 +20,9 @@ _WHOLE_LINES = {
 }
 _WHOLE_LINE_SCHEMA = "line string, whole string"
 
+# Lines of tabs or other control characters are damaged, but the CSV reader takes them for blank.
+_SEEMINGLY_BLANK = r"\A *[\x00-\x1f][\x00-\x20]*\z"
+
 _DELIVERY_FORMAT = {
     "sep": ";",
     "quote": '"',
@@ -36,17 +39,18 @@ def _line_text(lines: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """The data lines (``line_text``) of the headed files in ``folder``."""
     reader = spark.read.schema(_WHOLE_LINE_SCHEMA).options(encoding=encoding, **_WHOLE_LINES)
-    return _line_text(reader.option("recursiveFileLookup", True).csv(folder))
+    unseen = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value").rlike(_SEEMINGLY_BLANK))
+    return _line_text(reader.csv(folder, recursiveFileLookup=True)).union(unseen)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The data lines of the headed files in ``folder``, as the files land."""
+    """The data lines with any visible text of the headed files in ``folder``, as the files land."""
     reader = spark.readStream.schema(_WHOLE_LINE_SCHEMA).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_WHOLE_LINES
     )
-    return _line_text(reader.option("recursiveFileLookup", True).csv(folder))
+    return _line_text(reader.csv(folder, recursiveFileLookup=True))
 
 
 def _typed(text: Column, field: StructField) -> Column:
