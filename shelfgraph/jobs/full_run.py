@@ -20,7 +20,7 @@ from shelfgraph.reporting import Stopwatch, report
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import read_table
-from shelfgraph.sources.delimited import parse_lines, read_lines
+from shelfgraph.sources.delimited import read_delivery
 from shelfgraph.sources.sinks import output_folder, write_csv
 
 
@@ -78,8 +78,7 @@ def rank_and_recommend(
     watch = Stopwatch()
 
     def load(folder: str, schema: StructType, columns: Sequence[str]) -> tuple[DataFrame, int]:
-        lines = read_lines(spark, folder, settings.encoding)
-        table = materialize(parse_lines(lines, schema).select(*columns))
+        table = materialize(read_delivery(spark, folder, schema, settings.encoding).select(*columns))
         return table, table.count()
 
     with watch.stage("loading"):

@@ -8,7 +8,7 @@ from shelfgraph.operators.catalogue import with_rating_count
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import read_table
-from shelfgraph.sources.delimited import parse_lines, read_lines
+from shelfgraph.sources.delimited import read_delivery
 from shelfgraph.sources.sinks import output_folder, read_csv, write_csv, write_table
 
 
@@ -19,7 +19,7 @@ def load_delivery(
 
     Damaged lines stay, flagged ``malformed``; their text is saved in ``<table_dir>_malformed``.
     """
-    parsed = parse_lines(read_lines(spark, folder, encoding), schema)
+    parsed = read_delivery(spark, folder, schema, encoding)
     # Keeping the text of damaged lines only lets one pass over the files feed both outputs.
     damaged_text = F.when(F.col("malformed"), F.col("line_text"))
     stored = write_table(parsed.withColumn("line_text", damaged_text), table_dir)

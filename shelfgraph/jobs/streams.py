@@ -20,7 +20,7 @@ from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import FILES_PER_BATCH, read_table, stream_table
-from shelfgraph.sources.delimited import parse_lines, stream_lines
+from shelfgraph.sources.delimited import stream_delivery
 from shelfgraph.sources.keyed_table import KeyedTable
 from shelfgraph.sources.sinks import output_folder
 from shelfgraph.streaming import popularity
@@ -67,8 +67,7 @@ def stream_rating_files(
     watched = delivery_dir or restore_delivery(
         read_table(spark, data_dir, "rating_lines"), schemas.RATINGS, f"{folder}/delivery"
     )
-    ratings = parse_lines(stream_lines(spark, watched, files_per_batch), schemas.RATINGS)
-    counts = rating_counts(ratings)
+    counts = rating_counts(stream_delivery(spark, watched, schemas.RATINGS, files_per_batch))
     table = KeyedTable(spark, f"{folder}/counts", counts.schema, ["isbn"])
 
     def store(version: int, changed: DataFrame) -> None:

@@ -1,0 +1,61 @@
+"""Nearly best neighbours for all users, at a cost that is linear in the ratings on any data.
+
+The exact search slows down when very many books are widely read. Here only the few most read books
+keep all their readers together. The readers of any other widely read book are split into *circles*,
+the same way for every book, and neighbours are chosen by what they share within circles. What they
+share across circles is added afterwards, so the counts are exact even where the choice isn't.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgraph.defaults import NEIGHBOURS
+from shelfgraph.operators.overlap import LINK, user_neighbours
+from shelfgraph.plans.joins import join_for_reuse, join_lookup
+from shelfgraph.plans.scratch import materialize
+
+CIRCLE = 500
+WHOLE_BOOKS = 6
+
+# A circle may come out half its size, and must then still fill a list several times over.
+_LISTS_PER_CIRCLE = 8
+
+
+def _circles_per_book(shelves: DataFrame, circle: int, whole_books: int) -> DataFrame:
+    """The books to split. Their ``circles`` are powers of two, so fine ones nest in coarse ones."""
+    widely_read = shelves.groupBy("isbn").count().where(F.col("count") > circle)
+    whole = widely_read.orderBy(F.desc("count"), "isbn").limit(whole_books)
+    circles = F.pow(2, F.ceil(F.log2(F.col("count") / circle))).cast("long")
+    return widely_read.join(F.broadcast(whole), "isbn", "left_anti").select("isbn", circles.alias("circles"))
+
+
+def _common_across_circles(chosen: DataFrame, split_shelves: DataFrame) -> DataFrame:
+    """What each ``chosen`` pair has in common through books that put them in different circles."""
+    theirs = split_shelves.selectExpr(
+        "user_id as similar_user_id", "isbn", "copies as their_copies", "circle as their_circle"
+    )
+    ours = join_lookup(split_shelves, chosen.select(*LINK), "user_id")
+    return (
+        join_lookup(ours, theirs, ["similar_user_id", "isbn"])
+        .where("circle != their_circle")
+        .groupBy(*LINK)
+        .agg(F.expr("sum(copies * their_copies) as across"))
+    )
+
+
+def approximate_user_neighbours(
+    shelves: DataFrame, count: int = NEIGHBOURS, *, circle: int = CIRCLE, whole_books: int = WHOLE_BOOKS
+) -> DataFrame:
+    """``user_id, similar_user_id, common_books`` from stored shelves and circles of up to ``circle``."""
+    split = materialize(_circles_per_book(shelves, max(circle, _LISTS_PER_CIRCLE * count), whole_books))
+    if split.isEmpty():
+        return user_neighbours(shelves, count).drop("place")
+    placed = join_for_reuse(shelves, split, "isbn", "left").select(
+        "user_id", "isbn", "copies", F.pmod(F.hash("user_id"), "circles").alias("circle")
+    )
+    book_in_circle = F.concat_ws(":", F.coalesce("circle", F.lit(0)), "isbn")
+    chosen = materialize(user_neighbours(placed.withColumn("isbn", book_in_circle), count).drop("place"))
+    across = _common_across_circles(chosen, materialize(placed.where("circle is not null")))
+    return join_lookup(chosen, across, LINK, "left").selectExpr(
+        *LINK, "common_books + coalesce(across, 0) as common_books"
+    )

@@ -40,14 +40,18 @@ def _with_rest(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, levels, ["set_id", "readers"]).select("isbn", "set_id", "size", "rest")
 
 
-def _similar_sets(entries: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_sets(entries: DataFrame, min_books: int, threshold: Fraction) -> DataFrame:
     """``small, large, common_books, jaccard`` for different sets that reach ``threshold``."""
     # Two sets qualify if their common books make up this share of their sizes added together.
     needed = threshold / (1 + threshold)
     sizes = F.col("small_size") + F.col("large_size")
 
-    early = materialize(_with_rest(entries).where(_at_least(F.col("rest") + 1, threshold, F.col("size"))))
-    smaller = early.where(_at_least(F.col("rest") + 1, 2 * needed, F.col("size")))
+    # A book can be one of the first two in common only if enough books follow it: enough for the
+    # smallest possible partner, and on the smaller side of a pair enough for one of equal size.
+    reach, size = F.col("rest") + 1, F.col("size")
+    is_early = _at_least(reach, threshold, size) & _at_least(reach, needed, size + min_books)
+    early = materialize(_with_rest(entries).where(is_early))
+    smaller = early.where(_at_least(reach, needed, 2 * size))
     candidates = materialize(
         join_lookup(
             early.toDF("isbn", "large", "large_size", "large_rest"),
@@ -81,7 +85,7 @@ def near_copies(shelves: DataFrame, min_books: int, min_jaccard: float) -> DataF
     entries = materialize(join_lookup(shelves, sets, "user_id").select("set_id", "size", "isbn"))
     equal = members.where("user_id != set_id").selectExpr("set_id", "set_id", "size", "1D").distinct()
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
-    matches = materialize(_similar_sets(entries, threshold).union(equal))
+    matches = materialize(_similar_sets(entries, min_books, threshold).union(equal))
 
     one_side = join_lookup(members.selectExpr("user_id as one", "set_id as small"), matches, "small")
     return (

@@ -14,14 +14,10 @@ from shelfgraph.functions.nulls import or_zero
 from shelfgraph.operators.crowds import Crowds
 from shelfgraph.plans.joins import join_for_reuse, join_lookup
 from shelfgraph.plans.ordering import top_per_group
-from shelfgraph.plans.products import top_products
+from shelfgraph.plans.products import SparseProduct
 from shelfgraph.plans.scratch import materialize
 
-_LINK = ["user_id", "similar_user_id"]
-
-# Readers of a book among whom the approximate search compares, and books that it never splits.
-CIRCLE = 400
-WHOLE_BOOKS = 4
+LINK = ["user_id", "similar_user_id"]
 
 
 def _links_of_users(shelves: DataFrame) -> DataFrame:
@@ -43,10 +39,14 @@ def _profiled(links: DataFrame, crowds: Crowds, *, sized: bool = False) -> DataF
     return join_for_reuse(links, materialize(profiles), "entity", "left").fillna(0, "profile")
 
 
-def _as_factor(profiled: DataFrame, side: str) -> DataFrame:
-    """Name profiled links as the ``row`` or the ``col`` side of a product."""
-    names = {"entity": side, "feature": "key", "profile": f"{side}_profile", "size": f"{side}_size"}
-    return profiled.withColumnsRenamed(names | ({"weight": "value"} if side == "col" else {}))
+def _product(asking: DataFrame, offered: DataFrame) -> SparseProduct:
+    """The product whose rows are the entities of some profiled links, and its columns those of others."""
+
+    def named(side: str) -> dict[str, str]:
+        return {"entity": side, "feature": "key", "profile": f"{side}_profile", "size": f"{side}_size"}
+
+    rows, columns = asking.withColumnsRenamed(named("row")), offered.withColumnsRenamed(named("col"))
+    return SparseProduct(rows, columns.withColumnRenamed("weight", "value"))
 
 
 def _overlap_judge(crowds: Crowds, *, cosine: bool = False) -> Judge:
@@ -77,14 +77,8 @@ def _strongest_overlaps(
         offered = asking.where(~crowds.is_crowded()).unionByName(materialize(firsts))
     if owners is not None:
         asking = join_for_reuse(asking, materialize(owners), "entity", "left_semi")
-    return top_products(
-        _as_factor(asking, "row"),
-        _as_factor(offered, "col"),
-        count,
-        _overlap_judge(crowds, cosine=cosine),
-        min_support=min_overlap,
-        skip_diagonal=True,
-    )
+    judge = _overlap_judge(crowds, cosine=cosine)
+    return _product(asking, offered).best_cells(count, judge, min_support=min_overlap, skip_diagonal=True)
 
 
 def user_neighbours(
@@ -97,7 +91,7 @@ def user_neighbours(
     """
     owners = None if users is None else users.selectExpr("user_id as entity").distinct()
     best = _strongest_overlaps(_links_of_users(shelves), count, owners=owners)
-    return best.select("row", "col", "support", "place").toDF(*_LINK, "common_books", "place")
+    return best.select("row", "col", "support", "place").toDF(*LINK, "common_books", "place")
 
 
 def neighbours_of_few(own: DataFrame, others: DataFrame, crowds: Crowds, count: int) -> DataFrame:
@@ -126,58 +120,16 @@ def neighbours_of_few(own: DataFrame, others: DataFrame, crowds: Crowds, count:
         return (
             join_lookup(pairs, own_profiles, "user_id")
             .join(profiles.withColumnRenamed("entity", "similar_user_id"), "similar_user_id", "left")
-            .select(*_LINK, (F.col("common_books") + in_crowds).alias("common_books"))
+            .select(*LINK, (F.col("common_books") + in_crowds).alias("common_books"))
         )
 
     pairs = met_with_profiles() if crowds.features else met_through(others)
     return top_per_group(pairs, ["user_id"], [F.desc("common_books"), "similar_user_id"], count)
 
 
-def _common_across_circles(chosen: DataFrame, split_shelves: DataFrame) -> DataFrame:
-    """What each ``chosen`` pair has in common through books that put them in different circles."""
-    theirs = split_shelves.selectExpr(
-        "user_id as similar_user_id", "isbn", "copies as their_copies", "circle as their_circle"
-    )
-    ours = join_lookup(split_shelves, chosen.select(*_LINK), "user_id")
-    return (
-        join_lookup(ours, theirs, ["similar_user_id", "isbn"])
-        .where("circle != their_circle")
-        .groupBy(*_LINK)
-        .agg(F.expr("sum(copies * their_copies) as across"))
-    )
-
-
-def approximate_user_neighbours(
-    shelves: DataFrame, count: int = NEIGHBOURS, *, circle: int = CIRCLE, whole_books: int = WHOLE_BOOKS
-) -> DataFrame:
-    """Nearly best neighbours with exact ``common_books``, at a cost linear in the shelves.
-
-    The exact search slows down when very many books are widely read. Here only the ``whole_books``
-    most read ones keep all their readers together; the readers of any other book are split into
-    circles of at most about ``circle``, the same way for every book, and neighbours are chosen by
-    what they share within circles. What they share across circles is added afterwards.
-    """
-    # Even a circle half this size fills a list several times over.
-    circle = max(circle, 8 * count)
-    widely_read = materialize(shelves.groupBy("isbn").count().where(F.col("count") > circle))
-    whole = widely_read.orderBy(F.desc("count"), "isbn").limit(whole_books)
-    circles = F.pow(2, F.ceil(F.log2(F.col("count") / circle))).cast("long").alias("circles")
-    split = widely_read.join(F.broadcast(whole), "isbn", "left_anti").select("isbn", circles)
-    placed = join_for_reuse(shelves, materialize(split), "isbn", "left").select(
-        "user_id", "isbn", "copies", F.pmod(F.hash("user_id"), "circles").alias("circle")
-    )
-    book_in_circle = F.concat_ws(":", F.coalesce("circle", F.lit(0)), "isbn")
-    best = _strongest_overlaps(_links_of_users(placed.withColumn("isbn", book_in_circle)), count)
-    chosen = materialize(best.select("row", "col", "support").toDF(*_LINK, "within"))
-    across = _common_across_circles(chosen, materialize(placed.where("circle is not null")))
-    return join_lookup(chosen, across, _LINK, "left").selectExpr(
-        *_LINK, "within + coalesce(across, 0) as common_books"
-    )
-
-
 def mark_mutual(neighbours: DataFrame) -> DataFrame:
     """Add ``mutual``: whether the link also holds the other way."""
-    both_ways = F.count("*").over(Window.partitionBy(F.least(*_LINK), F.greatest(*_LINK))) == 2
+    both_ways = F.count("*").over(Window.partitionBy(F.least(*LINK), F.greatest(*LINK))) == 2
     return neighbours.withColumn("mutual", both_ways)
 
 
@@ -198,12 +150,6 @@ def books_read_together(shelves: DataFrame, min_readers: int) -> DataFrame:
     links = _links_of_books(shelves)
     crowds = Crowds.find(links, at_most=min_readers - 1)
     ordinary = _profiled(links, crowds).where(~crowds.is_crowded())
-    pairs = top_products(
-        _as_factor(ordinary, "row"),
-        _as_factor(ordinary, "col"),
-        None,
-        _overlap_judge(crowds),
-        min_support=min_readers,
-        skip_diagonal=True,
-    )
+    judge = _overlap_judge(crowds)
+    pairs = _product(ordinary, ordinary).best_cells(None, judge, min_support=min_readers, skip_diagonal=True)
     return pairs.selectExpr("row as isbn", "col as other_isbn", "support as common_readers")

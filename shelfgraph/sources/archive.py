@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shelfgraph.plans.ordering import IDS_PER_PARTITION
 from shelfgraph.plans.scratch import scratch_folder
 from shelfgraph.sources import files
-from shelfgraph.sources.schemas import HEADINGS
+from shelfgraph.sources.delimited import header_line
 
 
 def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None = None) -> str:
@@ -19,9 +19,8 @@ def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None =
     spark = lines.sparkSession
     folder = folder or scratch_folder(spark, "delivery")
     if not files.exists(spark, f"{folder}/_RESTORED"):
-        header = ";".join(f'"{HEADINGS[name]}"' for name in schema.names)
         opens_file = F.monotonically_increasing_id() % IDS_PER_PARTITION == 0
-        text = F.concat_ws("\n", F.when(opens_file, header), "line_text")
+        text = F.concat_ws("\n", F.when(opens_file, header_line(schema)), "line_text")
         writer = lines.where(F.col("line_no") != 1).select(text).write
         writer.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
         files.touch(spark, f"{folder}/_RESTORED")

@@ -22,14 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def watching(files_per_batch: int) -> dict:
+    """Options for a file stream that takes every file, however old it is when it lands."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One input table as a stream of its files, oldest first."""
+    reader = spark.readStream.schema(_SCHEMAS[name]).options(**watching(files_per_batch))
     # The braces make the path a glob, which matches a single file as well as a folder.
-    return (
-        spark.readStream.schema(_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "36500d")
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,24 +1,28 @@
-"""Delivered semicolon files, read into typed rows that flag and keep their damaged lines."""
+"""Delivered semicolon files, read into typed rows that flag and keep their damaged lines.
+
+Reading takes two steps, because a damaged line must be saved as it was written: the files are
+first read line by line, and the lines are then split into the declared fields.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfgraph.functions.text import whole_number
-from shelfgraph.sources.dataset import FILES_PER_BATCH
+from shelfgraph.sources.dataset import FILES_PER_BATCH, watching
 from shelfgraph.sources.schemas import HEADINGS, PLAIN_NAMES
 
 # The CSV reader drops each file's header and its blank lines. With quoting off and a control
-# character as separator it hands over every other line uncut, in ``whole`` should the line hold
+# character as separator it hands over every other line uncut, in ``uncut`` should the line hold
 # that character.
 _WHOLE_LINES = {
     "header": True,
     "sep": "\x1f",
     "quote": "",
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "whole",
+    "columnNameOfCorruptRecord": "uncut",
+    "recursiveFileLookup": True,
 }
-_WHOLE_LINE_SCHEMA = "line string, whole string"
 
 # Lines of tabs or other control characters are damaged, but the CSV reader takes them for blank.
 _SEEMINGLY_BLANK = r"\A *[\x00-\x1f][\x00-\x20]*\z"
@@ -32,25 +36,18 @@ _DELIVERY_FORMAT = {
 }
 
 
-def _line_text(lines: DataFrame) -> DataFrame:
-    return lines.select(F.coalesce("whole", "line").alias("line_text"))
+def header_line(schema: StructType) -> str:
+    """The first line of a delivered file with the columns of ``schema``."""
+    return ";".join(f'"{HEADINGS[name]}"' for name in schema.names)
 
 
-def read_lines(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """The data lines (``line_text``) of the headed files in ``folder``."""
-    reader = spark.read.schema(_WHOLE_LINE_SCHEMA).options(encoding=encoding, **_WHOLE_LINES)
-    unseen = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value").rlike(_SEEMINGLY_BLANK))
-    return _line_text(reader.csv(folder, recursiveFileLookup=True)).union(unseen)
+def _line_schema(schema: StructType) -> StructType:
+    """Naming the line after the expected header makes Spark warn of files that have another."""
+    return StructType().add(header_line(schema), StringType()).add("uncut", StringType())
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The data lines with any visible text of the headed files in ``folder``, as the files land."""
-    reader = spark.readStream.schema(_WHOLE_LINE_SCHEMA).options(
-        maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_WHOLE_LINES
-    )
-    return _line_text(reader.csv(folder, recursiveFileLookup=True))
+def _line_text(lines: DataFrame) -> DataFrame:
+    return lines.toDF("line", "uncut").select(F.coalesce("uncut", "line").alias("line_text"))
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -79,6 +76,21 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def read_delivery(spark: SparkSession, folder: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+    """:func:`parse_lines` on the data lines of the headed files in ``folder``."""
+    reader = spark.read.schema(_line_schema(schema)).options(encoding=encoding, **_WHOLE_LINES)
+    skipped = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value").rlike(_SEEMINGLY_BLANK))
+    return parse_lines(_line_text(reader.csv(folder)).union(skipped), schema)
+
+
+def stream_delivery(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The same for files as they land, apart from lines without any visible character."""
+    reader = spark.readStream.options(**watching(files_per_batch), **_WHOLE_LINES)
+    return parse_lines(_line_text(reader.csv(folder, _line_schema(schema))), schema)
+
+
 def with_plain_names(table: DataFrame, schema: StructType) -> DataFrame:
     """Bring a table that still has the delivery's headings to the names and types of ``schema``.
 

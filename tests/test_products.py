@@ -67,12 +67,9 @@ def test_long_lists_and_huge_rows_are_split_without_loss(spark, monkeypatch, cou
     full = [(0, other) for other in range(30)]
     left = {pair: draw.choice([1.0, 2.0]) for pair in scattered[:100] + full}
     right = {pair: draw.choice([1.0, 3.0] * 15 + [products.RULED_OUT]) for pair in scattered[100:] + full}
-    best = products.top_products(
+    product = products.SparseProduct(
         frame(spark, [(*pair, weight) for pair, weight in left.items()], "row int, key int, weight double"),
         frame(spark, [(*pair, value) for pair, value in right.items()], "key int, col int, value double"),
-        count,
-        AS_SUMMED,
-        min_support=2,
-        skip_diagonal=True,
     )
+    best = product.best_cells(count, AS_SUMMED, min_support=2, skip_diagonal=True)
     assert_same_rows(best, [cell[: len(best.columns)] for cell in by_loops(left, right, count, 2, True)])

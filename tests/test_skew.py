@@ -4,14 +4,17 @@ The limits at which they set in are lowered, so that a few thousand made-up rows
 """
 
 import random
+from collections import Counter
 
 import pytest
 
 from shelfgraph.jobs import recommending, serving
 from shelfgraph.operators import crowds, panels
+from shelfgraph.operators.circles import approximate_user_neighbours
 from shelfgraph.operators.crowds import Crowds
+from shelfgraph.plans.products import SparseProduct
 from tests import made_up
-from tests.comparing import assert_job_matches_sql, assert_same_rows, frame
+from tests.comparing import assert_job_matches_sql, assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.together
 
@@ -85,10 +88,21 @@ def test_nobody_but_its_owner_walks_through_a_huge_shelf(spark):
     users, huge = 100, 2000
     visits = [(user, key, 1.0) for user in range(users) for key in {0, user}]
     shelves = [(0, f"{book}", book % 11, 2) for book in range(huge)]
-    left, right = panels.pool_prolific_neighbours(
+    walks = SparseProduct(
         frame(spark, visits, "row bigint, key bigint, weight double"),
         frame(spark, shelves, "key bigint, col string, value bigint, support bigint"),
-        length=15,
-        min_support=2,
     )
-    assert left.join(right, "key").count() == huge + (users - 1) * 15
+    pooled = panels.pool_prolific_neighbours(walks, length=15, min_support=2)
+    assert pooled.left.join(pooled.right, "key").count() == huge + (users - 1) * 15
+
+
+def test_circles_give_full_lists_with_exact_counts_when_most_books_are_split(spark):
+    draw = random.Random(1)
+    shelves = {user: Counter(draw.choices("abcdefghij", k=draw.randint(1, 6))) for user in range(USERS)}
+    rows = [(user, isbn, copies) for user, shelf in shelves.items() for isbn, copies in shelf.items()]
+    stored = frame(spark, rows, "user_id bigint, isbn string, copies bigint")
+    found = rows_of(approximate_user_neighbours(stored, 4, circle=32, whole_books=1))
+    assert Counter(user for user, _, _ in set(found)) == dict.fromkeys(shelves, 4)
+    for user, other, common_books in found:
+        exact = sum(copies * shelves[other][isbn] for isbn, copies in shelves[user].items())
+        assert user != other and 0 < common_books == exact
