@@ -23,6 +23,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
+    """Add the option for a parameter, or one for each field if it is a group of settings."""
     if dataclasses.is_dataclass(annotation):
         for field in dataclasses.fields(annotation):
             _add_option(parser, field.name, field.type, getattr(default, field.name))
@@ -40,11 +41,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
     )
 
 
-def _value_of(option: inspect.Parameter, given: argparse.Namespace) -> object:
-    if dataclasses.is_dataclass(option.annotation):
-        fields = dataclasses.fields(option.annotation)
-        return option.annotation(**{field.name: getattr(given, field.name) for field in fields})
-    return getattr(given, option.name)
+def _value_of(name: str, annotation: type, given: argparse.Namespace) -> object:
+    if dataclasses.is_dataclass(annotation):
+        fields = dataclasses.fields(annotation)
+        return annotation(**{field.name: _value_of(field.name, field.type, given) for field in fields})
+    return getattr(given, name)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -63,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def options_of(given: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments for the chosen job."""
-    return {option.name: _value_of(option, given) for option in _options(given.job)}
+    return {option.name: _value_of(option.name, option.annotation, given) for option in _options(given.job)}
 
 
 def run(spark: SparkSession, given: argparse.Namespace) -> None:

@@ -34,29 +34,69 @@ def feed_weeks(events: DataFrame) -> list[date]:
     return sorted(events.agg(F.collect_set(_week_received())).first()[0])
 
 
-def _except(mask: Column | str, other: Column | str) -> Column:
-    return F.bitwise_not(or_zero(other)).bitwiseAND(F.col(mask) if isinstance(mask, str) else mask)
+def _without(mask: Column, other: Column) -> Column:
+    return mask.bitwiseAND(F.bitwise_not(or_zero(other)))
+
+
+def _in_week(bit: int) -> Column:
+    return F.col("weeks").bitwiseAND(1 << bit) != 0
+
+
+def _mask_of(conditions: Iterable[Column]) -> Column:
+    """The mask with a bit set for each of the conditions that holds."""
+    return sum(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
 
 
 def _rows_with_weeks(ratings: DataFrame, events: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """Stored and fed ratings; bit ``i`` of ``weeks`` says the row stood when ``weeks[i]`` ended."""
+    """Stored and fed ratings; bit ``i`` of ``weeks`` says the row stood when ``weeks[i]`` ended.
+
+    An event stands in the weeks by whose end it is ``known`` and no later event of its pair is. A
+    stored row stands until any event of its pair is known.
+    """
     pair, latest_first = RATING_FEED.keys, RATING_FEED.latest_first()
-    known = sum(F.when(F.col("week") <= week, 1 << bit).otherwise(0) for bit, week in enumerate(weeks))
-    usable = events.where(RATING_FEED.usable()).withColumn("week", _week_received())
-    contenders = materialize(
-        first_per_group(usable.withColumn("known", known), [*pair, "known"], latest_first)
-    )
-    later = Window.partitionBy(*pair).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
-    fed = contenders.withColumn("weeks", _except("known", F.bit_or("known").over(later)))
-    replaced = contenders.groupBy(*pair).agg(F.bit_or("known").alias("replaced"))
-    stored = join_for_reuse(ratings, materialize(replaced), pair, "left").withColumn(
-        "weeks", _except(F.lit((1 << len(weeks)) - 1), "replaced")
-    )
     columns = [*pair, "rating", "weeks"]
+    known = _mask_of(_week_received() <= week for week in weeks)
+    usable = events.where(RATING_FEED.usable()).withColumn("known", known)
+    # With one event per pair and week left, the window below stays small.
+    contenders = materialize(first_per_group(usable, [*pair, "known"], latest_first))
+
+    later = Window.partitionBy(*pair).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
+    fed = contenders.withColumn("weeks", _without(F.col("known"), F.bit_or("known").over(later)))
     fed = materialize(fed.where(F.col("op") == RATING_FEED.put).select(*columns))
+
+    replaced = materialize(contenders.groupBy(*pair).agg(F.bit_or("known").alias("replaced")))
+    standing = _without(F.lit((1 << len(weeks)) - 1), F.col("replaced"))
+    stored = join_for_reuse(ratings, replaced, pair, "left").withColumn("weeks", standing)
     return stored.select(*columns).union(fed)
 
 
+def _kept_by_week(rows: DataFrame, bits: range, min_ratings: int) -> DataFrame:
+    """The rows that name a user, each left with the weeks in which its book was popular."""
+    popular_in = _mask_of(F.count_if(_in_week(bit)) >= min_ratings for bit in bits)
+    popular = rows.where(present("rating")).groupBy("isbn").agg(popular_in.alias("popular"))
+    kept = join_for_reuse(rows.where(present("user_id")), materialize(popular.where("popular > 0")), "isbn")
+    return kept.selectExpr("user_id", "isbn", "weeks & popular as weeks")
+
+
+def _ranks_by_week(kept: DataFrame, weeks: Sequence[date], settings: RankSettings) -> DataFrame:
+    """``week_start, isbn, pagerank``: one-way PageRank, with a degree and an inflow per week."""
+    bits = range(len(weeks))
+    degrees = (F.count_if(_in_week(bit)).alias(f"degree_{bit}") for bit in bits)
+    users = materialize(kept.groupBy("user_id").agg(*degrees))
+    shares = (F.when(_in_week(bit), F.try_divide(F.lit(1), f"degree_{bit}")) for bit in bits)
+    inflows = (F.sum(share).alias(f"inflow_{bit}") for bit, share in enumerate(shares))
+    books = materialize(join_lookup(kept, users, "user_id").groupBy("isbn").agg(*inflows))
+    user_counts = users.selectExpr(*(f"count_if(degree_{bit} > 0)" for bit in bits)).first()
+    book_counts = books.selectExpr(*(f"count(inflow_{bit})" for bit in bits)).first()
+
+    def ranked(bit: int) -> Column:
+        scale = OneWayScale(settings, user_counts[bit], user_counts[bit], book_counts[bit])
+        rank = scale.rank(F.col(f"inflow_{bit}"))
+        return F.struct(F.lit(weeks[bit]).alias("week_start"), "isbn", rank.alias("pagerank"))
+
+    return books.select(F.inline(F.array(*map(ranked, bits)))).where(present("pagerank"))
+
+
 def weekly_top_books(
     ratings: DataFrame,
     events: DataFrame,
@@ -67,29 +107,9 @@ def weekly_top_books(
     count: int = TOP,
 ) -> DataFrame:
     """``week_start, isbn, pagerank, place`` for up to ``WEEKS_PER_PASS`` weeks."""
-    bits = range(len(weeks))
-    rows = _rows_with_weeks(ratings, events, weeks)
-    popular_in = " + ".join(f"if(sum(getbit(weeks, {i})) >= {min_ratings}, {1 << i}, 0)" for i in bits)
-    popular = rows.where(present("rating")).groupBy("isbn").agg(F.expr(popular_in).alias("popular"))
-    kept = join_for_reuse(rows.where(present("user_id")), materialize(popular), "isbn").selectExpr(
-        "user_id", "isbn", "weeks & popular as weeks"
-    )
-    users = materialize(
-        kept.groupBy("user_id").agg(*(F.expr(f"sum(getbit(weeks, {i})) as degree_{i}") for i in bits))
-    )
-    inflows = (f"sum(if(getbit(weeks, {i}) = 1, 1 / degree_{i}, 0)) as inflow_{i}" for i in bits)
-    books = materialize(join_lookup(kept, users, "user_id").groupBy("isbn").agg(*map(F.expr, inflows)))
-    user_counts = users.selectExpr(*(f"count_if(degree_{i} > 0)" for i in bits)).first()
-    book_counts = books.selectExpr(*(f"count_if(inflow_{i} > 0)" for i in bits)).first()
-
-    def in_week(i: int) -> Column:
-        scale = OneWayScale(settings, user_counts[i], user_counts[i], book_counts[i])
-        inflow = F.col(f"inflow_{i}")
-        rank = F.when(inflow > 0, scale.rank(inflow))
-        return F.struct(F.lit(weeks[i]).alias("week_start"), "isbn", rank.alias("pagerank"))
-
-    ranked = books.select(F.inline(F.array(*map(in_week, bits)))).where(present("pagerank"))
-    return top_per_group(ranked, ["week_start"], [tie_key("pagerank").desc(), "isbn"], count)
+    kept = _kept_by_week(_rows_with_weeks(ratings, events, weeks), range(len(weeks)), min_ratings)
+    order = [tie_key("pagerank").desc(), "isbn"]
+    return top_per_group(_ranks_by_week(kept, weeks, settings), ["week_start"], order, count)
 
 
 class RankHistory:

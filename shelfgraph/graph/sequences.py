@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.functions.nulls import present
-from shelfgraph.plans.ordering import number_rows
+from shelfgraph.plans.ordering import number_rows, top_per_group
+from shelfgraph.plans.scratch import materialize
 
 
 def read_next_edges(events: DataFrame) -> DataFrame:
@@ -19,3 +20,13 @@ def read_next_edges(events: DataFrame) -> DataFrame:
     earlier = numbered.selectExpr("user_id", "number + 1 as number", "isbn as src")
     later = numbered.selectExpr("user_id", "number", "isbn as dst")
     return earlier.join(later, ["user_id", "number"]).select("src", "dst")
+
+
+def likeliest_successors(edges: DataFrame, count: int, min_steps: int) -> DataFrame:
+    """Per book the other books that most often came next, and the ``share`` of its steps to each."""
+    steps = materialize(edges.where("src != dst").groupBy("src", "dst").agg(F.count("*").alias("steps")))
+    leaving = steps.groupBy("src").agg(F.sum("steps").alias("all_steps"))
+    best = top_per_group(steps.where(F.col("steps") >= min_steps), ["src"], [F.desc("steps"), "dst"], count)
+    return best.join(leaving, "src").selectExpr(
+        "src as isbn", "dst as next_isbn", "steps", "steps / all_steps as share", "place"
+    )

@@ -22,6 +22,12 @@ def repair_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.isbn_repairs(ratings, books)
 
 
+def clean_ratings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Save a ``ratings`` table with repaired book ids, valid values and one row per user and book."""
+    cleaned = quality.cleaned_ratings(read_table(spark, data_dir, "ratings"))
+    return write_table(cleaned, f"{output_folder(spark, output_dir)}/cleaned/ratings.parquet")
+
+
 def uncatalogued_popular_books(
     spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:

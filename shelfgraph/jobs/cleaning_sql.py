@@ -21,7 +21,7 @@ SELECT *, (SELECT count(*) FROM ratings) AS total_rows FROM (
 )
 """
 
-REPAIR_ISBNS = """
+_REPAIRS = """
 WITH spellings AS (
     SELECT isbn, replace(replace(replace(isbn, ' ', ''), '-', ''), 'x', 'X') AS bare
     FROM (SELECT isbn FROM ratings UNION SELECT isbn FROM books) WHERE isbn IS NOT NULL
@@ -40,13 +40,21 @@ valid AS (
     SELECT isbn, code FROM attempts
     WHERE regexp_full_match(code, '[0-9]{9}[0-9X]')
       AND list_sum([(strpos('0123456789X', code[i]) - 1) * (11 - i) FOR i IN range(1, 11)]) % 11 = 0
-)
+)"""
+
+REPAIR_ISBNS = f"""{_REPAIRS}
 SELECT isbn, code AS standard_isbn,
     CASE WHEN code IS NULL THEN 'invalid' WHEN code = isbn THEN 'valid' ELSE 'repaired' END AS status,
     (SELECT count(*) FROM ratings WHERE ratings.isbn = spellings.isbn) AS rating_rows
 FROM spellings LEFT JOIN valid USING (isbn)
 """
 
+CLEAN_RATINGS = f"""{_REPAIRS}
+SELECT user_id, code AS isbn, max(rating) AS rating, count(*) AS source_rows
+FROM ratings JOIN valid USING (isbn)
+WHERE user_id IS NOT NULL AND rating BETWEEN 0 AND 10 GROUP BY user_id, code
+"""
+
 UNCATALOGUED_POPULAR_BOOKS = """
 SELECT isbn, count(rating) AS rating_count, avg(rating) AS avg_rating,
     count(DISTINCT user_id) AS readers

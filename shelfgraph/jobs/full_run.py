@@ -20,7 +20,7 @@ from shelfgraph.reporting import Stopwatch, report
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import read_table
-from shelfgraph.sources.delimited import read_delivery
+from shelfgraph.sources.delimited import Dialect, read_delivery
 from shelfgraph.sources.sinks import output_folder, write_csv
 
 
@@ -33,7 +33,7 @@ class RunSettings:
     neighbours: int = defaults.NEIGHBOURS
     min_support: int = defaults.MIN_SUPPORT
     length: int = defaults.LIST_LENGTH
-    encoding: str = "UTF-8"
+    dialect: Dialect = Dialect()
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def rank_and_recommend(
     watch = Stopwatch()
 
     def load(folder: str, schema: StructType, columns: Sequence[str]) -> tuple[DataFrame, int]:
-        table = materialize(read_delivery(spark, folder, schema, settings.encoding).select(*columns))
+        table = materialize(read_delivery(spark, folder, schema, settings.dialect).select(*columns))
         return table, table.count()
 
     with watch.stage("loading"):

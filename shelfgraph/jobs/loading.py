@@ -8,18 +8,26 @@ from shelfgraph.operators.catalogue import with_rating_count
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import read_table
-from shelfgraph.sources.delimited import read_delivery
+from shelfgraph.sources.delimited import Dialect, read_delivery
 from shelfgraph.sources.sinks import output_folder, read_csv, write_csv, write_table
 
 
 def load_delivery(
-    spark: SparkSession, folder: str, schema: StructType, table_dir: str, encoding: str = "UTF-8"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    table_dir: str,
+    dialect: Dialect = Dialect(),
+    max_malformed: int | None = None,
 ) -> DataFrame:
-    """Replace the table in ``table_dir`` by the typed rows of the semicolon files in ``folder``.
+    """Replace the table in ``table_dir`` by the typed rows of the delivered files in ``folder``.
 
-    Damaged lines stay, flagged ``malformed``; their text is saved in ``<table_dir>_malformed``.
+    Damaged lines stay, flagged ``malformed``; their text is saved in ``<table_dir>_malformed``. A
+    delivery with more than ``max_malformed`` of them is refused, and the earlier table stays.
     """
-    parsed = read_delivery(spark, folder, schema, encoding)
+    parsed = read_delivery(spark, folder, schema, dialect)
+    if max_malformed is not None and (found := parsed.where("malformed").count()) > max_malformed:
+        raise ValueError(f"{folder} has {found} malformed lines, but only {max_malformed} are allowed")
     # Keeping the text of damaged lines only lets one pass over the files feed both outputs.
     damaged_text = F.when(F.col("malformed"), F.col("line_text"))
     stored = write_table(parsed.withColumn("line_text", damaged_text), table_dir)
@@ -33,7 +41,8 @@ def load_rating_files(
     data_dir: str,
     *,
     delivery_dir: str | None = None,
-    encoding: str = "UTF-8",
+    dialect: Dialect = Dialect(),
+    max_malformed: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load delivered rating files into a typed table, keeping book ids as text.
@@ -43,7 +52,7 @@ def load_rating_files(
     schema = schemas.RATINGS
     folder = delivery_dir or restore_delivery(read_table(spark, data_dir, "rating_lines"), schema)
     table_dir = f"{output_folder(spark, output_dir)}/ratings.parquet"
-    return load_delivery(spark, folder, schema, table_dir, encoding)
+    return load_delivery(spark, folder, schema, table_dir, dialect, max_malformed)
 
 
 def load_catalogue_files(
@@ -51,7 +60,8 @@ def load_catalogue_files(
     data_dir: str,
     *,
     delivery_dir: str | None = None,
-    encoding: str = "UTF-8",
+    dialect: Dialect = Dialect(),
+    max_malformed: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load delivered catalogue files into a typed table, with all text as it was written.
@@ -61,7 +71,7 @@ def load_catalogue_files(
     schema = schemas.BOOKS
     folder = delivery_dir or restore_delivery(read_table(spark, data_dir, "book_lines"), schema)
     table_dir = f"{output_folder(spark, output_dir)}/books.parquet"
-    return load_delivery(spark, folder, schema, table_dir, encoding)
+    return load_delivery(spark, folder, schema, table_dir, dialect, max_malformed)
 
 
 def export_catalogue_csv(

@@ -1,6 +1,14 @@
 """What the exact jobs of :mod:`shelfgraph.jobs.ranking` return, as DuckDB statements."""
 
-from shelfgraph.jobs.shared_sql import AUTHORS, KEPT, ONE_WAY_RANKS, RANKS, USABLE_EVENTS, iterations
+from shelfgraph.jobs.shared_sql import (
+    AUTHORS,
+    KEPT,
+    ONE_WAY_RANKS,
+    RANKS,
+    READ_NEXT_EDGES,
+    USABLE_EVENTS,
+    iterations,
+)
 
 TOP_BOOKS_PAGERANK = f"WITH {KEPT}, {ONE_WAY_RANKS} SELECT * FROM top_books"
 
@@ -28,16 +36,7 @@ edges AS (SELECT 0 AS graph, 'user:' || user_id AS src, 'book:' || isbn AS dst,
 SELECT id, pagerank FROM ranks
 """
 
-PAGERANK_READ_NEXT = f"""
-WITH edges AS (
-    SELECT 0 AS graph, isbn AS src,
-        lead(isbn) OVER (PARTITION BY user_id ORDER BY rated_at, event_id) AS dst, 1 AS weight
-    FROM (SELECT DISTINCT * FROM rating_events)
-    WHERE op = 'rate' AND user_id IS NOT NULL AND isbn IS NOT NULL AND rated_at IS NOT NULL
-    QUALIFY dst IS NOT NULL
-), {RANKS}
-SELECT id AS isbn, pagerank FROM ranks
-"""
+PAGERANK_READ_NEXT = f"WITH {READ_NEXT_EDGES}, {RANKS} SELECT id AS isbn, pagerank FROM ranks"
 
 _HUB_STEP = """
 books_{this} AS (

@@ -265,6 +265,20 @@ def recommend_with_fallback(
     return variants.filled_lists(recommender, books, ranking, length)
 
 
+def recommend_varied_authors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    targets: Sequence[str] | None = None,
+    neighbours: int = NEIGHBOURS,
+    per_author: int = 1,
+    length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Recommend only the best books of each author, so that one series cannot fill a list."""
+    recommender = _recommender(spark, data_dir, targets, neighbours)
+    return variants.varied_lists(recommender, read_table(spark, data_dir, "books"), per_author, length)
+
+
 def explain_recommendations(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """What the jobs of :mod:`shelfgraph.jobs.recommending` return, as DuckDB statements."""
 
 from shelfgraph.jobs.shared_sql import (
+    AUTHORS,
     KEPT,
     LISTED_TARGETS,
     RANKS,
@@ -146,6 +147,18 @@ SELECT * FROM (
 WHERE place <= 15
 """
 
+RECOMMEND_VARIED_AUTHORS = f"""
+{_STAGES}, {AUTHORS}
+SELECT *, row_number() OVER (PARTITION BY target_user_id ORDER BY avg_rating DESC, isbn)::INTEGER AS place
+FROM (
+    SELECT target_user_id, isbn, author, avg_rating, rating_count
+    FROM candidates LEFT JOIN authors USING (isbn) WHERE isbn IN (SELECT isbn FROM books)
+    QUALIFY author IS NULL
+        OR row_number() OVER (PARTITION BY target_user_id, author ORDER BY avg_rating DESC, isbn) = 1
+)
+QUALIFY place <= 15
+"""
+
 EXPLAIN_RECOMMENDATIONS = f"""
 {_STAGES},
 sized AS (SELECT user_id, isbn, count(*) OVER (PARTITION BY isbn) AS book_rows FROM kept),

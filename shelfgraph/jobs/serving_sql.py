@@ -1,6 +1,6 @@
 """What the jobs of :mod:`shelfgraph.jobs.serving` return, as DuckDB statements."""
 
-from shelfgraph.jobs.shared_sql import KEPT, lists, neighbours
+from shelfgraph.jobs.shared_sql import AUTHORS, KEPT, READ_NEXT_EDGES, lists, neighbours
 
 _ALL_USERS = "targets AS (SELECT DISTINCT user_id AS target_user_id FROM kept)"
 
@@ -55,6 +55,33 @@ HAVING 5 * count(*) >= 3 * (a.size + b.size - count(*))
 
 SIMILAR_BOOKS = f"WITH {KEPT}, {_ALIKE} SELECT * FROM alike"
 
+SIMILAR_AUTHORS = f"""
+WITH {KEPT}, {AUTHORS},
+links AS (
+    SELECT *, count(*) OVER (PARTITION BY author) AS readers
+    FROM (SELECT DISTINCT user_id, author FROM kept JOIN authors USING (isbn))
+)
+SELECT *, row_number() OVER (
+    PARTITION BY author ORDER BY round(similarity, 9) DESC, similar_author
+)::INTEGER AS place
+FROM (
+    SELECT a.author, b.author AS similar_author, count(*) AS common_readers,
+        count(*) / sqrt(max(a.readers * b.readers)) AS similarity
+    FROM links a JOIN links b ON a.user_id = b.user_id AND a.author <> b.author
+    GROUP BY ALL HAVING count(*) >= 2
+)
+QUALIFY place <= 20
+"""
+
+READ_NEXT_BOOKS = f"""
+WITH {READ_NEXT_EDGES}
+SELECT src AS isbn, dst AS next_isbn, count(*) AS steps,
+    count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY src) AS share,
+    row_number() OVER (PARTITION BY src ORDER BY count(*) DESC, dst)::INTEGER AS place
+FROM edges WHERE src <> dst GROUP BY src, dst
+QUALIFY place <= 5 AND steps >= 2
+"""
+
 RECOMMEND_ALL_USERS = f"""
 WITH {KEPT}, {_ALL_USERS}, {lists()}
 SELECT target_user_id AS user_id, isbn, avg_rating, rating_count, place FROM lists

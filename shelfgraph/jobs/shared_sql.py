@@ -111,6 +111,15 @@ merged AS (
     SELECT user_id, isbn, rating, NULL FROM ratings ANTI JOIN winners USING (user_id, isbn)
 )"""
 
+READ_NEXT_EDGES = """
+edges AS (
+    SELECT 0 AS graph, isbn AS src,
+        lead(isbn) OVER (PARTITION BY user_id ORDER BY rated_at, event_id) AS dst, 1 AS weight
+    FROM (SELECT DISTINCT * FROM rating_events)
+    WHERE op = 'rate' AND user_id IS NOT NULL AND isbn IS NOT NULL AND rated_at IS NOT NULL
+    QUALIFY dst IS NOT NULL
+)"""
+
 _RANK_STEP = """
 rank_{this} AS (
     SELECT graph, id, 0.15::DOUBLE + 0.85::DOUBLE * coalesce(inflow, 0) AS rank

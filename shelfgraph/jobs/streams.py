@@ -20,7 +20,7 @@ from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import FILES_PER_BATCH, read_table, stream_table
-from shelfgraph.sources.delimited import stream_delivery
+from shelfgraph.sources.delimited import Dialect, stream_delivery
 from shelfgraph.sources.keyed_table import KeyedTable
 from shelfgraph.sources.sinks import output_folder
 from shelfgraph.streaming import popularity
@@ -54,6 +54,7 @@ def stream_rating_files(
     data_dir: str,
     *,
     delivery_dir: str | None = None,
+    dialect: Dialect = Dialect(),
     min_ratings: int = MIN_RATINGS,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
@@ -67,7 +68,7 @@ def stream_rating_files(
     watched = delivery_dir or restore_delivery(
         read_table(spark, data_dir, "rating_lines"), schemas.RATINGS, f"{folder}/delivery"
     )
-    counts = rating_counts(stream_delivery(spark, watched, schemas.RATINGS, files_per_batch))
+    counts = rating_counts(stream_delivery(spark, watched, schemas.RATINGS, dialect, files_per_batch))
     table = KeyedTable(spark, f"{folder}/counts", counts.schema, ["isbn"])
 
     def store(version: int, changed: DataFrame) -> None:

@@ -141,6 +141,18 @@ def similar_books(shelves: DataFrame, count: int = NEIGHBOURS, *, min_readers: i
     )
 
 
+def similar_authors(
+    kept: DataFrame, authors: DataFrame, count: int = NEIGHBOURS, *, min_readers: int = 2
+) -> DataFrame:
+    """The same for authors, whose readers are those of any of their books."""
+    reads = join_lookup(kept, authors, "isbn").selectExpr("author as entity", "user_id as feature")
+    links = materialize(reads.distinct()).withColumn("weight", F.lit(1))
+    best = _strongest_overlaps(links, count, min_overlap=min_readers, cosine=True)
+    return best.selectExpr(
+        "row as author", "col as similar_author", "support as common_readers", "score as similarity", "place"
+    )
+
+
 def books_read_together(shelves: DataFrame, min_readers: int) -> DataFrame:
     """``isbn, other_isbn, common_readers`` for all pairs with ``min_readers``, in both orders.
 

@@ -9,7 +9,8 @@ from shelfgraph.functions.nulls import present
 from shelfgraph.functions.ratings import on_scale
 from shelfgraph.operators.catalogue import listed_isbns
 from shelfgraph.operators.support import book_summaries
-from shelfgraph.plans.joins import join_each
+from shelfgraph.plans.joins import join_each, join_lookup
+from shelfgraph.plans.scratch import materialize
 
 
 def _checks() -> dict[str, Column]:
@@ -86,3 +87,18 @@ def unlisted_popular_books(
         .join(listed_isbns(books), "isbn", "left_anti")
         .select("isbn", "rating_count", "avg_rating", "readers")
     )
+
+
+def cleaned_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and standard isbn, with the highest rating and the ``source_rows`` behind it.
+
+    Rows without a user, a repairable isbn or a rating on the scale are left out.
+    """
+    spellings = ratings.select("isbn").distinct().withColumn("bare", without_separators(F.col("isbn")))
+    repairs = materialize(spellings.select("isbn", standard_isbn(F.col("bare")).alias("standard")))
+    usable = ratings.where(present("user_id") & on_scale())
+    return (
+        join_lookup(usable, repairs.where(present("standard")), "isbn")
+        .groupBy("user_id", F.col("standard").alias("isbn"))
+        .agg(F.max("rating").alias("rating"), F.count("*").alias("source_rows"))
+    )

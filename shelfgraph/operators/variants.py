@@ -1,4 +1,4 @@
-"""Refinements of the targeted recommender: other weights, a fallback and explanations."""
+"""Refinements of the targeted recommender: other weights, a fallback, variety and explanations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgraph.defaults import LIST_LENGTH
 from shelfgraph.functions.nulls import present
 from shelfgraph.functions.ties import tie_key
-from shelfgraph.operators.catalogue import only_listed
+from shelfgraph.operators.catalogue import book_authors, only_listed
 from shelfgraph.operators.targeted import NEIGHBOUR, TARGET, TargetedRecommender
 from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.ordering import first_per_group, leading_entries, top_per_group
@@ -96,6 +96,20 @@ def filled_lists(
     )
 
 
+def varied_lists(
+    recommender: TargetedRecommender, books: DataFrame, per_author: int, length: int = LIST_LENGTH
+) -> DataFrame:
+    """Lists with at most ``per_author`` books by one author; a book without an author stands alone."""
+    listed = materialize(only_listed(recommender.candidates, books))
+    alone = F.when(~present("author"), F.col("isbn"))
+    authored = join_lookup(listed, book_authors(books), "isbn", "left").withColumn("alone", alone)
+    order = [F.desc("avg_rating"), "isbn"]
+    allowed = top_per_group(authored, [TARGET, "author", "alone"], order, per_author)
+    return top_per_group(allowed.drop("place"), [TARGET], order, length).select(
+        TARGET, "isbn", "author", "avg_rating", "rating_count", "place"
+    )
+
+
 def explanations(recommender: TargetedRecommender, books: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Per recommendation its raters, and the rarest book that each shares with the target."""
     entry, pair, theirs = [TARGET, "isbn"], [TARGET, NEIGHBOUR], recommender.neighbour_shelves

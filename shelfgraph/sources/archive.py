@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shelfgraph.plans.ordering import IDS_PER_PARTITION
 from shelfgraph.plans.scratch import scratch_folder
 from shelfgraph.sources import files
-from shelfgraph.sources.delimited import header_line
+from shelfgraph.sources.delimited import Dialect
 
 
 def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None = None) -> str:
@@ -20,7 +20,7 @@ def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None =
     folder = folder or scratch_folder(spark, "delivery")
     if not files.exists(spark, f"{folder}/_RESTORED"):
         opens_file = F.monotonically_increasing_id() % IDS_PER_PARTITION == 0
-        text = F.concat_ws("\n", F.when(opens_file, header_line(schema)), "line_text")
+        text = F.concat_ws("\n", F.when(opens_file, Dialect().header(schema)), "line_text")
         writer = lines.where(F.col("line_no") != 1).select(text).write
         writer.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
         files.touch(spark, f"{folder}/_RESTORED")

@@ -4,6 +4,8 @@ Reading takes two steps, because a damaged line must be saved as it was written:
 first read line by line, and the lines are then split into the declared fields.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,7 +15,7 @@ from shelfgraph.sources.dataset import FILES_PER_BATCH, watching
 from shelfgraph.sources.schemas import HEADINGS, PLAIN_NAMES
 
 # The CSV reader drops each file's header and its blank lines. With quoting off and a control
-# character as separator it hands over every other line uncut, in ``uncut`` should the line hold
+# character as separator it hands over every other line whole, in ``uncut`` should the line hold
 # that character.
 _WHOLE_LINES = {
     "header": True,
@@ -27,68 +29,75 @@ _WHOLE_LINES = {
 # Lines of tabs or other control characters are damaged, but the CSV reader takes them for blank.
 _SEEMINGLY_BLANK = r"\A *[\x00-\x1f][\x00-\x20]*\z"
 
-_DELIVERY_FORMAT = {
-    "sep": ";",
-    "quote": '"',
-    "escape": "\\",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "wrong_field_count",
-}
 
+@dataclass(frozen=True)
+class Dialect:
+    """How delivered files are written; ``escape`` works inside quotes."""
 
-def header_line(schema: StructType) -> str:
-    """The first line of a delivered file with the columns of ``schema``."""
-    return ";".join(f'"{HEADINGS[name]}"' for name in schema.names)
+    separator: str = ";"
+    quote: str = '"'
+    escape: str = "\\"
+    encoding: str = "UTF-8"
 
+    def header(self, schema: StructType) -> str:
+        """The first line of a file with the columns of ``schema``."""
+        return self.separator.join(f"{self.quote}{HEADINGS[name]}{self.quote}" for name in schema.names)
 
-def _line_schema(schema: StructType) -> StructType:
-    """Naming the line after the expected header makes Spark warn of files that have another."""
-    return StructType().add(header_line(schema), StringType()).add("uncut", StringType())
 
-
-def _line_text(lines: DataFrame) -> DataFrame:
+def _read_lines(reader, folder: str, schema: StructType, dialect: Dialect) -> DataFrame:
+    """The ``line_text`` of the data lines, through a batch or a stream ``reader``."""
+    # Naming the line after the expected header makes Spark warn of files that have another.
+    line_schema = StructType().add(dialect.header(schema), StringType()).add("uncut", StringType())
+    lines = reader.options(encoding=dialect.encoding, **_WHOLE_LINES).csv(folder, line_schema)
     return lines.toDF("line", "uncut").select(F.coalesce("uncut", "line").alias("line_text"))
 
 
+def _fields(schema: StructType, dialect: Dialect) -> Column:
+    """The fields of a line as text under their headings; ``misfit`` is set if their number is wrong."""
+    headings = [HEADINGS[name] for name in schema.names]
+    declared = ", ".join(f"`{heading}` string" for heading in [*headings, "misfit"])
+    syntax = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.escape}
+    return F.from_csv("line_text", declared, syntax | {"columnNameOfCorruptRecord": "misfit"})
+
+
 def _typed(text: Column, field: StructField) -> Column:
     return text if field.dataType == StringType() else whole_number(text, field.dataType)
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Split ``line_text`` into the columns of ``schema``, plus ``malformed`` and the text itself.
+def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect = Dialect()) -> DataFrame:
+    """Split ``line_text`` into the plainly named columns of ``schema``, and add ``malformed``.
 
-    Fields are read as text under the delivery's headings and then get their plain names and types.
-    Empty, missing and unreadable ones become null. A line is malformed if it has the wrong number
+    Empty, missing and unreadable fields become null. A line is malformed if it has the wrong number
     of fields or a number that cannot be read.
     """
-    headings = [HEADINGS[name] for name in schema.names]
-    declared = ", ".join(f"`{heading}` string" for heading in [*headings, "wrong_field_count"])
-    split = lines.withColumn("fields", F.from_csv("line_text", declared, _DELIVERY_FORMAT))
     texts = {name: F.col("fields")[HEADINGS[name]] for name in schema.names}
     values = {field.name: _typed(texts[field.name], field) for field in schema}
-    malformed = F.col("fields.wrong_field_count").isNotNull()
+    malformed = F.col("fields.misfit").isNotNull()
     for name, value in values.items():
         malformed |= texts[name].isNotNull() & value.isNull()
-    return split.select(
-        *(value.alias(name) for name, value in values.items()),
-        malformed.alias("malformed"),
-        "line_text",
+    return lines.withColumn("fields", _fields(schema, dialect)).select(
+        *(value.alias(name) for name, value in values.items()), malformed.alias("malformed"), "line_text"
     )
 
 
-def read_delivery(spark: SparkSession, folder: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+def read_delivery(
+    spark: SparkSession, folder: str, schema: StructType, dialect: Dialect = Dialect()
+) -> DataFrame:
     """:func:`parse_lines` on the data lines of the headed files in ``folder``."""
-    reader = spark.read.schema(_line_schema(schema)).options(encoding=encoding, **_WHOLE_LINES)
     skipped = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value").rlike(_SEEMINGLY_BLANK))
-    return parse_lines(_line_text(reader.csv(folder)).union(skipped), schema)
+    return parse_lines(_read_lines(spark.read, folder, schema, dialect).union(skipped), schema, dialect)
 
 
 def stream_delivery(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    dialect: Dialect = Dialect(),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The same for files as they land, apart from lines without any visible character."""
-    reader = spark.readStream.options(**watching(files_per_batch), **_WHOLE_LINES)
-    return parse_lines(_line_text(reader.csv(folder, _line_schema(schema))), schema)
+    reader = spark.readStream.options(**watching(files_per_batch))
+    return parse_lines(_read_lines(reader, folder, schema, dialect), schema, dialect)
 
 
 def with_plain_names(table: DataFrame, schema: StructType) -> DataFrame:

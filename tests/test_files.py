@@ -6,7 +6,7 @@ import pytest
 
 from shelfgraph.jobs import cleaning, loading, structure
 from shelfgraph.sources import schemas
-from shelfgraph.sources.delimited import with_plain_names
+from shelfgraph.sources.delimited import Dialect, with_plain_names
 from tests import made_up
 from tests.comparing import assert_same_rows, fetch, read_csv_files, rows_of, statement_of
 
@@ -49,12 +49,19 @@ def test_damaged_lines_are_loaded_flagged_and_saved_apart(spark, new_folder, lin
     assert_same_rows(spark.read.text(f"{table}_malformed"), [(line,) for line in DAMAGED_LINES])
 
 
-def test_a_second_load_replaces_the_first(spark, new_folder):
+def test_a_load_replaces_the_earlier_one_unless_it_is_too_damaged(spark, new_folder):
     table = f"{new_folder()}/ratings"
-    for line in ("1;007;abc", "2;008;5"):
+
+    def load(line: str, **options) -> None:
         delivery = deliver(new_folder(), [RATING_HEADER, line])
-        loaded = loading.load_delivery(spark, delivery, schemas.RATINGS, table)
-    assert rows_of(loaded) == [(2, "008", 5, False)]
+        loading.load_delivery(spark, delivery, schemas.RATINGS, table, **options)
+
+    load("1;007;abc")
+    load("2,'00,8',5", dialect=Dialect(separator=",", quote="'"), max_malformed=0)
+    for damaged in ("3;009;abc", "3;009", "3;009;5;5"):
+        with pytest.raises(ValueError, match="1 malformed"):
+            load(damaged, max_malformed=0)
+    assert rows_of(spark.read.schema(schemas.RATINGS).parquet(table)) == [(2, "00,8", 5)]
     assert rows_of(spark.read.text(f"{table}_malformed")) == []
 
 
@@ -62,9 +69,9 @@ def test_a_second_load_replaces_the_first(spark, new_folder):
 def test_awkward_titles_survive(spark, new_folder, encoding):
     long_title = "and on " * 5000
     lines = [BOOK_HEADER, r'"007";" A;\"B\" \\ &amp; ";"Zoë";"0";""', f'"008";"{long_title}";"a\x1fb";1999;P']
-    delivery = deliver(new_folder(), lines, encoding=encoding)
+    delivery, dialect = deliver(new_folder(), lines, encoding=encoding), Dialect(encoding=encoding)
     assert_same_rows(
-        loading.load_delivery(spark, delivery, schemas.BOOKS, f"{new_folder()}/books", encoding),
+        loading.load_delivery(spark, delivery, schemas.BOOKS, f"{new_folder()}/books", dialect),
         [("007", ' A;"B" \\ &amp; ', "Zoë", 0, None, False), ("008", long_title, "a\x1fb", 1999, "P", False)],
     )
 
