@@ -72,6 +72,15 @@ class _Chebyshev:
         return earlier + momentum * (current + (1 + self._spread) * change - earlier)
 
 
+def _first_guess(graph: RatingGraph, settings: RankSettings) -> DataFrame:
+    """The users' ranks if the books' total rank, which is known, were spread evenly over the edges."""
+    sizes = F.approx_count_distinct("user_id"), F.approx_count_distinct("isbn"), F.sum("copies")
+    users, books, edges = graph.links.agg(*sizes).first()
+    book_total = (books + (1 - settings.reset) * users) / (2 - settings.reset)
+    rank = settings.step(F.col("degree") * (book_total / (edges or 1)))
+    return graph.degrees("user_id").withColumns({"rank": rank, "previous": rank, "change": F.lit(0)})
+
+
 def converged_ranks(
     graph: RatingGraph, state_dir: str, *, reset: float = RESET, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -87,7 +96,8 @@ def converged_ranks(
     settings, acceleration, generations = RankSettings(reset), _Chebyshev((1 - reset) ** 2), Generations()
     schema = "user_id bigint, degree bigint, rank double, previous double, change double"
     state = KeyedTable(graph.links.sparkSession, state_dir, schema, ["user_id"])
-    state.replace(0, _unit_ranks(graph, "user_id").withColumns({"previous": F.lit(1), "change": F.lit(0)}))
+    if state.version < 0:
+        state.replace(0, _first_guess(graph, settings))
 
     for iteration in count(state.version + 1):
         users = state.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgraph.defaults import MIN_RATINGS
 from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.operators.changes import RATING_FEED, MergedTable
+from shelfgraph.operators.targeted import RatingFinder
 from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.scratch import materialize
@@ -120,13 +121,14 @@ class CurrentLists:
     """The stored recommendation lists of the target users.
 
     One rating can reorder neighbours and move a book across the popularity filter, so lists are
-    made anew by ``recommend`` from the merged ratings; only the rows that differ are written.
+    made anew by ``recommend``, which looks up the merged ratings that it needs. Only the rows that
+    differ are written.
     """
 
     _ENTRY = ("target_user_id", "isbn")
 
     def __init__(
-        self, spark: SparkSession, folder: str, recommend: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, folder: str, recommend: Callable[[RatingFinder], DataFrame]
     ) -> None:
         self._spark = spark
         self._recommend = recommend
@@ -142,15 +144,17 @@ class CurrentLists:
         """Store the ratings from before the feed; their lists are stored when first needed."""
         self._ratings.load(ratings)
 
+    def _lists_at(self, version: int) -> DataFrame:
+        return self._recommend(lambda ids: self._ratings.read(as_of=version, matching=ids))
+
     def _store_first_lists(self) -> None:
         if self.lists.version < 0:
-            self.lists.replace(0, self._recommend(self._ratings.read(as_of=0)))
+            self.lists.replace(0, self._lists_at(0))
 
     def update(self, version: int, events: DataFrame) -> None:
         def new_lists() -> DataFrame:
             self._ratings.merge(version, events)
-            merged = materialize(self._ratings.read(as_of=version).drop("updated_at"))
-            return materialize(self._recommend(merged))
+            return materialize(self._lists_at(version))
 
         wanted, _ = side_by_side(self._spark, new_lists, self._store_first_lists)
         self.lists.synchronise(version, wanted)

@@ -7,8 +7,8 @@ The ratings are never shuffled as a whole. Every stage scans them for the rows o
 books, and only the books that turn up are put through the popularity filter.
 """
 
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Callable, Iterable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,13 @@ NEIGHBOUR = "similar_user_id"
 # The ``min_ratings`` for rows that have been through the popularity filter before.
 ALREADY_FILTERED = 0
 
+# Given a table of user ids or of isbns, returns their ratings.
+RatingFinder = Callable[[DataFrame], DataFrame]
+
+
+def _find_in(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+    return join_lookup(ratings, ids.distinct(), ids.columns, "left_semi")
+
 
 def targets_from_text(spark: SparkSession, user_ids: Iterable[str]) -> DataFrame:
     """A target list from ids given as text; ids that are not numbers match nobody."""
@@ -43,26 +50,27 @@ def targets_from_text(spark: SparkSession, user_ids: Iterable[str]) -> DataFrame
 class TargetedRecommender:
     """The stages of recommending for ``targets`` (``user_id``) from the ``ratings``.
 
-    The small early stages are computed once and shared by everything asked of this object.
+    Instead of a table, ``ratings`` may be a function that looks rows up in one. The small early
+    stages are computed once and shared by everything asked of this object.
     """
 
     def __init__(
         self,
-        ratings: DataFrame,
+        ratings: DataFrame | RatingFinder,
         targets: DataFrame,
         *,
         min_ratings: int = MIN_RATINGS,
         neighbours: int = NEIGHBOURS,
         min_support: int = MIN_SUPPORT,
     ) -> None:
-        self._ratings = ratings.where(present("isbn")).select("user_id", "isbn", "rating")
+        self._find = partial(_find_in, ratings) if isinstance(ratings, DataFrame) else ratings
         self._min_ratings = min_ratings
         self.targets = targets.where(present("user_id")).selectExpr(f"user_id as {TARGET}").distinct()
         self.neighbour_count = neighbours
         self.min_support = min_support
 
     def _rows_of(self, column: str, ids: DataFrame) -> DataFrame:
-        return join_lookup(self._ratings, ids.toDF(column).distinct(), column, "left_semi")
+        return self._find(ids.toDF(column)).where(present("isbn")).select("user_id", "isbn", "rating")
 
     def _shelves_of(self, column: str, ids: DataFrame) -> DataFrame:
         return materialize(shelve(self._rows_of(column, ids), F.max(score()).alias("score")))

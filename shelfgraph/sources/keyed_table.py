@@ -51,15 +51,13 @@ class KeyedTable:
         return max((commit.version for commit in self._commits()), default=-1)
 
     def read(self, *, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows at version ``as_of``, optionally only those that agree with a ``matching`` row."""
+        """The rows at version ``as_of``, or just those whose keys agree with a row of ``matching``."""
         commits = self._commits_in_force(as_of)
-        rows = self._scan(commits).where(~F.col("_deleted"))
-        if commits and matching is not None:
-            rows = join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        rows = self._scan(commits, matching).where(~F.col("_deleted"))
         if len(commits) > 1:
             # Inside a struct null equals null, so keys may be partly null.
             key = F.struct(*self._keys).alias("_key")
-            newest = self._scan(commits[1:]).groupBy(key).agg(F.max("_version").alias("_newest"))
+            newest = self._scan(commits[1:], matching).groupBy(key).agg(F.max("_version").alias("_newest"))
             rows = join_lookup(rows.select("*", key), newest, "_key", "left")
             rows = rows.where(F.col("_newest").isNull() | (F.col("_newest") == F.col("_version")))
         return rows.select(*self._schema.names)
@@ -110,11 +108,17 @@ class KeyedTable:
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
         return commits[max(snapshots, default=0) :]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
         schema = StructType(list(self._schema))
         schema.add("_version", LongType()).add("_deleted", BooleanType())
         folders = (f"{self._folder}/{commit.name}" for commit in commits)
-        return self._spark.read.schema(schema).parquet(*folders)
+        rows = self._spark.read.schema(schema).parquet(*folders)
+        if matching is None or not commits:
+            return rows
+        # Changes arrive roughly by date, so a lower bound lets the scan skip most older files.
+        for day in (name for name, data_type in matching.dtypes if data_type == "date"):
+            rows = rows.where(F.col(day) >= matching.agg(F.min(day)).scalar())
+        return join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
     def _commit(self, version: int, kind: str, rows: DataFrame, deleted: Column) -> None:
         commit = _Commit(version, kind, uuid.uuid4().hex)

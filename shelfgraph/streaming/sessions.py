@@ -45,9 +45,10 @@ class RatingSessions:
         new_spans = fresh.groupBy("user_id", self._slot("rated_at")).agg(
             F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at")
         )
+        reach = fresh.agg(F.min("rated_at") - F.make_dt_interval(secs=F.lit(self._gap))).scalar()
         stored = self._sessions.read(as_of=version - 1, matching=fresh.select("user_id"))
         spans = new_spans.select(*_SESSION, "last_at", F.lit(True).alias("is_new")).union(
-            stored.select(*_SESSION, "last_at", F.lit(False))
+            stored.where(F.col("last_at") >= reach).select(*_SESSION, "last_at", F.lit(False))
         )
         changed = materialize(self._unite(spans))
         absorbed = changed.select("user_id", F.explode("absorbed").alias("first_at"))

@@ -48,9 +48,11 @@ def add_file(data_dir: Path | str, table: str, rows: Sequence[tuple]) -> None:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    schema, path = pa.schema(_COLUMNS[table]), folder / f"part-{number}.parquet"
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    schema, hidden = pa.schema(_COLUMNS[table]), folder / f".part-{number}"
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), hidden)
+    os.utime(hidden, (START.timestamp() + number,) * 2)
+    # A stream that watches the folder must not see half a file.
+    hidden.rename(folder / f"part-{number}.parquet")
 
 
 def write_tables(data_dir: Path | str, **tables: Sequence[tuple]) -> str:

@@ -105,6 +105,14 @@ def test_pagerank_on_a_graph_with_cycles_loops_parallel_edges_and_dead_ends(spar
     assert_same_rows(ranks, list(iterated_ranks(edges, reset, iterations).items()))
 
 
+@pytest.mark.together
+def test_any_saved_edge_table_can_be_ranked(spark, new_folder):
+    edges, folder = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "b")], f"{new_folder()}/edges"
+    frame(spark, edges, "src string, dst string").write.parquet(folder)
+    ranks = ranking.pagerank_edge_table(spark, "unused", edges_dir=folder, iterations=2)
+    assert_same_rows(ranks, list(iterated_ranks(edges, 0.15, 2).items()))
+
+
 @pytest.mark.together
 def test_a_weight_acts_like_that_many_parallel_edges(spark):
     rows = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "a", 0)]

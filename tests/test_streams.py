@@ -1,11 +1,16 @@
 """Streams give the same result however their input is split, ordered, repeated or interrupted."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfgraph.jobs import streams
+from shelfgraph.sources.dataset import stream_table
+from shelfgraph.streaming.runner import consume
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows, fetch, rows_of, statement_of
 from tests.stopping import stop_once_at_each_write
@@ -33,13 +38,20 @@ def _second_batch_is_interrupted():
 
 @pytest.fixture(scope="module")
 def split_feeds(new_folder):
-    """The odd tables with each feed dealt out over three files, in no order of time."""
+    """The odd tables with each feed dealt out over three files, in no order of time.
+
+    A fourth file of events holds only recent ones, so that older stored rows can be skipped.
+    """
     tables = made_up.odd_tables(seed=2)
     feeds = {name: tables.pop(name) for name in ("rating_events", "book_changes")}
+    cutoff = made_up.START + timedelta(days=9)
+    recent = [event for event in feeds["rating_events"][::2] if event[5] and event[5] >= cutoff]
+    feeds["rating_events"] = [event for event in feeds["rating_events"] if event not in recent]
     folder = made_up.write_tables(new_folder(), **tables, **{name: rows[::3] for name, rows in feeds.items()})
     for name, rows in feeds.items():
         made_up.add_file(folder, name, rows[1::3])
         made_up.add_file(folder, name, rows[2::3])
+    made_up.add_file(folder, "rating_events", recent)
     return folder
 
 
@@ -72,6 +84,24 @@ def test_each_landing_file_is_taken_exactly_once(spark, new_folder):
     assert_same_rows(land_and_run("c.csv", "4;007;1"), [("007", 4, 3, True), ("8", 1, 1, False)])
 
 
+def test_a_polling_stream_takes_files_until_it_is_stopped(spark, new_folder):
+    session, tables, batches = spark.newSession(), made_up.write_tables(new_folder()), Queue()
+    stream = stream_table(session, tables, "target_list")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            consume, stream, lambda _, batch: batches.put(rows_of(batch)), new_folder(), every="1 second"
+        )
+        try:
+            assert batches.get(timeout=300) == []
+            made_up.add_file(tables, "target_list", [(7,)])
+            assert batches.get(timeout=300) == [(7,)]
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    running.result()
+
+
 def test_heavy_books_are_found_with_a_summary_of_fixed_size(spark, new_folder):
     share, tables, output = 0.02, made_up.write_tables(new_folder()), new_folder()
     for batch, heavy in enumerate([["early"] * 150, ["thin"] * 50, ["late"] * 900]):
