@@ -18,13 +18,13 @@ _NUMBERED_CELLS = pa.schema(
 )
 
 Columns = dict[str, np.ndarray]
-Judge = Callable[[Columns], tuple[np.ndarray, np.ndarray]]
+Scorer = Callable[[Columns], tuple[np.ndarray, np.ndarray]]
 
 
 class Selection(NamedTuple):
-    """Which cells of a row to keep; ``judge`` gives the score and the support of each."""
+    """Which cells of a row to keep; ``scorer`` gives the score and the support of each."""
 
-    judge: Judge
+    scorer: Scorer
     count: int | None
     min_support: int
     skip_diagonal: bool
@@ -86,7 +86,7 @@ def _sum_terms(left: Columns, right: Columns, columns: int) -> Columns:
 
 def _select(cells: Columns, barred_column: np.ndarray, selection: Selection) -> Columns:
     """The best qualifying cells of each row; equal scores stay in column order."""
-    score, support = selection.judge(cells)
+    score, support = selection.scorer(cells)
     qualifies = ~np.isnan(score) & (support >= selection.min_support)
     running = np.flatnonzero(qualifies & (cells["col"] != barred_column[cells["row"]]))
 

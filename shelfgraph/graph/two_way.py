@@ -18,6 +18,9 @@ from shelfgraph.plans.scratch import Generations
 from shelfgraph.reporting import report
 from shelfgraph.sources.keyed_table import KeyedTable
 
+# Below this, the noise of floating-point sums could keep a run from ever ending.
+_FINEST_TOLERANCE = 1e-10
+
 # Scaling is a common factor, so it may wait this many iterations without a double overflowing.
 _UNSCALED_ITERATIONS = 8
 
@@ -81,6 +84,36 @@ def _first_guess(graph: RatingGraph, settings: RankSettings) -> DataFrame:
     return graph.degrees("user_id").withColumns({"rank": rank, "previous": rank, "change": F.lit(0)})
 
 
+def _next_state(
+    users: DataFrame, flows: DataFrame, settings: RankSettings, acceleration: _Chebyshev, iteration: int
+) -> DataFrame:
+    """The users' next ``rank``, their ``previous`` one and the ``change`` that the ``flows`` ask for."""
+    own = users.selectExpr("user_id", "previous as earlier", "rank as previous")
+    heard = (
+        flows.unionByName(own, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.sum("copies").alias("degree"),
+            F.max("earlier").alias("earlier"),
+            F.max("previous").alias("previous"),
+            (_next_rank(settings) - F.max("previous")).alias("change"),
+        )
+    )
+    rank = acceleration.next_value(iteration, F.col("earlier"), F.col("previous"), F.col("change"))
+    return heard.withColumn("rank", rank)
+
+
+def _progress(users: DataFrame, contraction: float) -> tuple[float, float]:
+    """The largest change, and the bound that it gives on the relative error of every vertex."""
+    extremes = "max(abs(change))", "max(abs(change) / degree)", "min(previous / degree)"
+    change, change_per_edge, rank_per_edge = users.selectExpr(*extremes).first()
+    if change is None:
+        return 0.0, 0.0
+    error_per_edge = change_per_edge / (1 - contraction)
+    lowest_true = rank_per_edge - error_per_edge
+    return change, error_per_edge / lowest_true if lowest_true > 0 else math.inf
+
+
 def converged_ranks(
     graph: RatingGraph, state_dir: str, *, reset: float = RESET, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -91,40 +124,26 @@ def converged_ranks(
     run ends when that bound meets the tolerance. Every iteration is saved in ``state_dir``, and a
     stopped run goes on from there.
     """
-    if tolerance <= 0:
-        raise ValueError(f"tolerance must be positive, got {tolerance}")
+    if tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"tolerance must be at least {_FINEST_TOLERANCE}, got {tolerance}")
     settings, acceleration, generations = RankSettings(reset), _Chebyshev((1 - reset) ** 2), Generations()
     schema = "user_id bigint, degree bigint, rank double, previous double, change double"
     state = KeyedTable(graph.links.sparkSession, state_dir, schema, ["user_id"])
     if state.version < 0:
         state.replace(0, _first_guess(graph, settings))
 
+    users = state.read()
     for iteration in count(state.version + 1):
-        users = state.read()
         books = generations.save(_across(graph, users, settings))
-        own = users.selectExpr("user_id", "previous as earlier", "rank as previous")
-        heard = (
-            _flows(graph, books)
-            .unionByName(own, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.sum("copies").alias("degree"),
-                F.max("earlier").alias("earlier"),
-                F.max("previous").alias("previous"),
-                (_next_rank(settings) - F.max("previous")).alias("change"),
-            )
-        )
-        rank = acceleration.next_value(iteration, F.col("earlier"), F.col("previous"), F.col("change"))
-        state.replace(iteration, heard.withColumn("rank", rank))
+        state.replace(iteration, _next_state(users, _flows(graph, books), settings, acceleration, iteration))
+        users = state.read()
         if iteration < acceleration.iterations_for(tolerance):
             continue
-        extremes = ("max(abs(change))", "max(abs(change) / degree)", "min(previous / degree)")
-        change, change_per_edge, rank_per_edge = state.read().selectExpr(*extremes).fillna(0.0).first()
-        error_per_edge = change_per_edge / (1 - acceleration.contraction)
-        if error_per_edge <= tolerance * (rank_per_edge - error_per_edge):
-            report("two-way PageRank", iterations=iteration, last_change=change)
-            users = state.read().selectExpr("user_id", "previous + change as pagerank")
-            return as_vertices(users, books.withColumnRenamed("rank", "pagerank"))
+        last_change, error = _progress(users, acceleration.contraction)
+        if error <= tolerance:
+            report("two-way PageRank", iterations=iteration, last_change=last_change)
+            user_side = users.selectExpr("user_id", "previous + change as pagerank")
+            return as_vertices(user_side, books.withColumnRenamed("rank", "pagerank"))
 
 
 def hubs_and_authorities(graph: RatingGraph, iterations: int = ITERATIONS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,38 @@ class RunResult:
         )
 
 
+def _load(spark: SparkSession, folder: str, schema: StructType, dialect: Dialect) -> tuple[DataFrame, int]:
+    """The delivered rows, stored with just the columns that the run uses, and their number."""
+    used = [name for name in schema.names if name not in ("pub_year", "publisher")]
+    table = materialize(read_delivery(spark, folder, schema, dialect).select(*used))
+    return table, table.count()
+
+
+def _rank(kept: DataFrame, books: DataFrame, settings: RunSettings, output_dir: str) -> list[DataFrame]:
+    """The saved top books and top users."""
+    ranks = OneWayRanks(kept, RankSettings(settings.reset, settings.iterations))
+    return side_by_side(
+        kept.sparkSession,
+        partial(save_top_books, ranks.books(), books, settings.top, output_dir),
+        partial(save_top_users, ranks.users(), settings.top, output_dir),
+    )
+
+
+def _recommend(
+    kept: DataFrame, books: DataFrame, targets: DataFrame, settings: RunSettings, output_dir: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """The saved recommendations, and how many targets they serve."""
+    recommender = TargetedRecommender(
+        kept,
+        targets,
+        min_ratings=ALREADY_FILTERED,
+        neighbours=settings.neighbours,
+        min_support=settings.min_support,
+    )
+    lists = save_recommendations(recommender, books, settings.length, output_dir)
+    return lists, service_figures(recommender.list_lengths(lists))
+
+
 def rank_and_recommend(
     spark: SparkSession,
     ratings_dir: str,
@@ -76,42 +109,21 @@ def rank_and_recommend(
     orders are total, so running again, also after a stop, leaves the same rows.
     """
     watch = Stopwatch()
-
-    def load(folder: str, schema: StructType, columns: Sequence[str]) -> tuple[DataFrame, int]:
-        table = materialize(read_delivery(spark, folder, schema, settings.dialect).select(*columns))
-        return table, table.count()
-
     with watch.stage("loading"):
         (ratings, total_ratings), (books, total_books) = side_by_side(
             spark,
-            lambda: load(ratings_dir, schemas.RATINGS, schemas.RATINGS.names),
-            lambda: load(books_dir, schemas.BOOKS, ["isbn", "title", "author"]),
+            lambda: _load(spark, ratings_dir, schemas.RATINGS, settings.dialect),
+            lambda: _load(spark, books_dir, schemas.BOOKS, settings.dialect),
         )
-
     with watch.stage("filtering"):
         popular = materialize(support.popular_books(ratings, settings.min_ratings))
         kept = support.keep_attributed(ratings, popular)
         remaining = support.filter_totals(popular).first().asDict()
-
-    @watch.stage("ranking")
-    def rank() -> tuple[DataFrame, DataFrame]:
-        ranks = OneWayRanks(kept, RankSettings(settings.reset, settings.iterations))
-        top_books = save_top_books(ranks.books(), books, settings.top, output_dir)
-        return top_books, save_top_users(ranks.users(), settings.top, output_dir)
-
-    @watch.stage("recommending")
-    def recommend() -> tuple[DataFrame, dict[str, int]]:
-        recommender = TargetedRecommender(
-            kept,
-            targets,
-            min_ratings=ALREADY_FILTERED,
-            neighbours=settings.neighbours,
-            min_support=settings.min_support,
-        )
-        lists = save_recommendations(recommender, books, settings.length, output_dir)
-        return lists, service_figures(recommender.list_lengths(lists))
-
-    (top_books, top_users), (recommendations, service) = side_by_side(spark, rank, recommend)
+    (top_books, top_users), (recommendations, service) = side_by_side(
+        spark,
+        watch.stage("ranking")(lambda: _rank(kept, books, settings, output_dir)),
+        watch.stage("recommending")(lambda: _recommend(kept, books, targets, settings, output_dir)),
+    )
     figures = {"total_books": total_books, "total_ratings": total_ratings} | remaining | service
     result = RunResult(top_books, top_users, recommendations, figures, watch.with_total())
     _publish(spark, result, output_dir)

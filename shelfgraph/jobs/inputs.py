@@ -35,6 +35,6 @@ def read_targets(spark: SparkSession, data_dir: str, user_ids: Sequence[str] | N
 
 
 def read_later_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's ratings of pairs that the stored ratings lack, on which results are judged."""
+    """The feed's ratings of pairs that the stored ratings lack, on which results are tested."""
     events = read_table(spark, data_dir, "rating_events")
     return later_ratings(events, read_table(spark, data_dir, "ratings"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph.defaults import NEIGHBOURS
-from shelfgraph.functions.cells import Columns, Judge, profile_overlap
+from shelfgraph.functions.cells import Columns, Scorer, profile_overlap
 from shelfgraph.functions.nulls import or_zero
 from shelfgraph.operators.crowds import Crowds
 from shelfgraph.plans.joins import join_for_reuse, join_lookup
@@ -49,16 +49,16 @@ def _product(asking: DataFrame, offered: DataFrame) -> SparseProduct:
     return SparseProduct(rows, columns.withColumnRenamed("weight", "value"))
 
 
-def _overlap_judge(crowds: Crowds, *, cosine: bool = False) -> Judge:
+def _overlap_scorer(crowds: Crowds, *, cosine: bool = False) -> Scorer:
     widths = crowds.widths
 
-    def judge(cells: Columns) -> tuple[np.ndarray, np.ndarray]:
+    def scorer(cells: Columns) -> tuple[np.ndarray, np.ndarray]:
         overlap = cells["total"] + profile_overlap(cells["row_profile"], cells["col_profile"], widths)
         if cosine:
             return overlap / np.sqrt(1.0 * cells["row_size"] * cells["col_size"]), overlap
         return overlap, overlap
 
-    return judge
+    return scorer
 
 
 def _strongest_overlaps(
@@ -77,8 +77,8 @@ def _strongest_overlaps(
         offered = asking.where(~crowds.is_crowded()).unionByName(materialize(firsts))
     if owners is not None:
         asking = join_for_reuse(asking, materialize(owners), "entity", "left_semi")
-    judge = _overlap_judge(crowds, cosine=cosine)
-    return _product(asking, offered).best_cells(count, judge, min_support=min_overlap, skip_diagonal=True)
+    scorer = _overlap_scorer(crowds, cosine=cosine)
+    return _product(asking, offered).best_cells(count, scorer, min_support=min_overlap, skip_diagonal=True)
 
 
 def user_neighbours(
@@ -162,6 +162,6 @@ def books_read_together(shelves: DataFrame, min_readers: int) -> DataFrame:
     links = _links_of_books(shelves)
     crowds = Crowds.find(links, at_most=min_readers - 1)
     ordinary = _profiled(links, crowds).where(~crowds.is_crowded())
-    judge = _overlap_judge(crowds)
-    pairs = _product(ordinary, ordinary).best_cells(None, judge, min_support=min_readers, skip_diagonal=True)
+    scorer = _overlap_scorer(crowds)
+    pairs = _product(ordinary, ordinary).best_cells(None, scorer, min_support=min_readers, skip_diagonal=True)
     return pairs.selectExpr("row as isbn", "col as other_isbn", "support as common_readers")

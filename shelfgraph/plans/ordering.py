@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.sizing import tasks_for
 
 Order = Sequence[Column | str]
 
@@ -63,11 +64,12 @@ def bands_down_to(depth: Column) -> Column:
 
 
 def leading_entries(requests: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Pair each request with the entries of a ranking whose ``position`` is within its ``depth``."""
-    deepest = requests.agg(F.max("depth")).scalar()
+    """Pair each stored request with the entries of a ranking whose ``position`` is within its ``depth``."""
+    deepest, usual_depth = requests.agg(F.max("depth"), F.ceil(F.avg("depth"))).fillna(0).first()
     reachable = ranking.where(F.col("position") <= deepest)
+    asked = requests.withColumn("_band", bands_down_to(F.col("depth")))
     met = join_lookup(
-        requests.withColumn("_band", bands_down_to(F.col("depth"))),
+        asked.repartition(tasks_for(requests, growth=usual_depth), *asked.columns),
         reachable.withColumn("_band", position_band(F.col("position"))),
         "_band",
     )

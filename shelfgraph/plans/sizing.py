@@ -25,11 +25,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def tasks_for(stored: DataFrame, sharing: int = 1) -> int:
+def tasks_for(stored: DataFrame, *, growth: int = 1, sharing: int = 1) -> int:
     """Tasks that keep the cores busy on a stored table without overfilling any of them.
 
-    ``sharing`` is the number of such computations that run at the same time.
+    The work makes ``growth`` rows of each, and ``sharing`` such computations run at the same time.
     """
     spark = stored.sparkSession
-    by_size = min(estimated_bytes(stored) / _BYTES_PER_TASK, shuffle_partitions(spark))
+    by_size = min(estimated_bytes(stored) * growth / _BYTES_PER_TASK, shuffle_partitions(spark))
     return math.ceil(max(cores(spark) / sharing, by_size))

@@ -8,7 +8,7 @@ from shelfgraph.jobs.shared_sql import KEPT
 from shelfgraph.models import factors, vectors
 from tests.comparing import assert_same_rows, fetch, frame, rows_of
 
-# The odd ratings are random, so there is nothing to learn from them; accuracy is judged on the others.
+# The odd ratings are random, so there is nothing to learn from them; accuracy is measured on the others.
 on_both = pytest.mark.parametrize("tables", ["medium", "odd"])
 
 DEFINITIONS = f"""
