@@ -4,6 +4,7 @@ Reading takes two steps, because a damaged line must be saved as it was written:
 first read line by line, and the lines are then split into the declared fields.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ _WHOLE_LINES = {
 # Lines of tabs or other control characters are damaged, but the CSV reader takes them for blank.
 _SEEMINGLY_BLANK = r"\A *[\x00-\x1f][\x00-\x20]*\z"
 
+# The CSV parser ends the whole job at a line with more fields than it has room for.
+_ROOM_FOR_FIELDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -52,12 +56,26 @@ def _read_lines(reader, folder: str, schema: StructType, dialect: Dialect) -> Da
     return lines.toDF("line", "uncut").select(F.coalesce("uncut", "line").alias("line_text"))
 
 
+def _with_last_quote_closed(line: Column, dialect: Dialect) -> Column:
+    """Close a quote that opens at the very end of a line, which the parser would take for text."""
+    quote, escape = re.escape(dialect.quote), re.escape(dialect.escape)
+    quotes = F.regexp_count(F.regexp_replace(line, f"{escape}[{escape}{quote}]", ""), F.lit(quote))
+    at_field_start = line.endswith(dialect.separator + dialect.quote) | (line == dialect.quote)
+    return F.when(at_field_start & (quotes % 2 == 1), F.concat(line, F.lit(dialect.quote))).otherwise(line)
+
+
 def _fields(schema: StructType, dialect: Dialect) -> Column:
     """The fields of a line as text under their headings; ``misfit`` is set if their number is wrong."""
     headings = [HEADINGS[name] for name in schema.names]
     declared = ", ".join(f"`{heading}` string" for heading in [*headings, "misfit"])
-    syntax = {"sep": dialect.separator, "quote": dialect.quote, "escape": dialect.escape}
-    return F.from_csv("line_text", declared, syntax | {"columnNameOfCorruptRecord": "misfit"})
+    options = {
+        "sep": dialect.separator,
+        "quote": dialect.quote,
+        "escape": dialect.escape,
+        "maxColumns": str(_ROOM_FOR_FIELDS),
+        "columnNameOfCorruptRecord": "misfit",
+    }
+    return F.from_csv(_with_last_quote_closed(F.col("line_text"), dialect), declared, options)
 
 
 def _typed(text: Column, field: StructField) -> Column:

@@ -1,12 +1,13 @@
 """Loading delivered files and exporting CSV. All lines are made up, the damaged ones on purpose."""
 
+import random
 from pathlib import Path
 
 import pytest
 
 from shelfgraph.jobs import cleaning, loading, structure
 from shelfgraph.sources import schemas
-from shelfgraph.sources.delimited import Dialect, with_plain_names
+from shelfgraph.sources.delimited import Dialect, parse_lines, with_plain_names
 from tests import made_up
 from tests.comparing import assert_same_rows, fetch, read_csv_files, rows_of, statement_of
 
@@ -25,6 +26,9 @@ DAMAGED_LINES = {
     '"1";"007"': (1, "007", None),
     '"1";"007";"5";"more"': (1, "007", 5),
     '"2";"cut; off': (2, "cut; off", None),
+    '"2";"': (2, None, None),
+    '"2";"not cut;"': (2, "not cut;", None),
+    "3;007;5" + ";" * 30_000: (3, "007", 5),
     '"abc";"NULL";"7.5"': (None, "NULL", None),
     '"1";"007";" 5"': (1, "007", None),
     '"1";"007";"2147483648"': (1, "007", None),
@@ -76,6 +80,23 @@ def test_awkward_titles_survive(spark, new_folder, encoding):
     )
 
 
+def test_a_line_cut_anywhere_keeps_the_text_before_the_cut(spark):
+    draw, expected = random.Random(1), {}
+    for _ in range(300):
+        line, fields = "", []
+        for _ in range(3):
+            line += ';"' if fields else '"'
+            fields.append("")
+            for character in ["", *draw.choices('a ;"\\', k=draw.randrange(4))]:
+                line += f"\\{character}" if character in ('"', "\\") else character
+                fields[-1] += character
+                expected[line] = (*(field or None for field in fields), None, None)[:3]
+            line += '"'
+    parsed = parse_lines(frame(spark, [(line,) for line in expected], "line_text string"), schemas.BOOKS)
+    found = parsed.where("malformed").select("line_text", "isbn", "title", "author")
+    assert_same_rows(found, [(line, *fields) for line, fields in expected.items()])
+
+
 def test_a_table_with_the_delivery_headings_gets_plain_names_and_types(spark):
     raw = spark.sql("SELECT 'extra' AS Note, '007' AS ISBN, '12' AS `User-ID`")
     plain = with_plain_names(raw, schemas.RATINGS)

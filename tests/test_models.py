@@ -6,6 +6,7 @@ import pytest
 from shelfgraph.jobs import learning
 from shelfgraph.jobs.shared_sql import KEPT
 from shelfgraph.models import factors, vectors
+from tests import made_up
 from tests.comparing import assert_same_rows, fetch, frame, rows_of
 
 # The odd ratings are random, so there is nothing to learn from them; accuracy is measured on the others.
@@ -183,6 +184,12 @@ def test_segments_are_balanced_and_keep_a_book_with_its_readers(spark, data, tab
         assert outcome.value(f"SELECT sum(max(part)) OVER () FROM ({shares}) GROUP BY isbn") > 0.5
 
 
+@pytest.mark.together
+def test_fewer_users_than_segments(spark, new_folder):
+    tables = made_up.write_tables(new_folder(), ratings=[(1, "007", 9)] * 5)
+    assert rows_of(learning.reader_segments(spark, tables)) == [(1, 1, 0)]
+
+
 def test_factors_learn_tastes_that_biases_cannot_also_through_stand_ins(spark, monkeypatch):
     monkeypatch.setattr(factors, "SCORES_PER_STAND_IN", 50)
     # Even users love even books and odd users odd ones, so every mean is the same.
