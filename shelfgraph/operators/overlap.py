@@ -4,6 +4,8 @@ Overlaps are the cells of a sparse product of the links with themselves, in whic
 :mod:`shelfgraph.operators.crowds` stands in for the features that nearly everyone has.
 """
 
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from shelfgraph.plans.scratch import materialize
 LINK = ["user_id", "similar_user_id"]
 
 
-def _links_of_users(shelves: DataFrame) -> DataFrame:
+def links_of_users(shelves: DataFrame) -> DataFrame:
     return shelves.selectExpr("user_id as entity", "isbn as feature", "copies as weight")
 
 
@@ -61,24 +63,35 @@ def _overlap_scorer(crowds: Crowds, *, cosine: bool = False) -> Scorer:
     return scorer
 
 
-def _strongest_overlaps(
-    links: DataFrame,
-    count: int,
-    *,
-    owners: DataFrame | None = None,
-    min_overlap: int = 1,
-    cosine: bool = False,
-) -> DataFrame:
-    """The best partners of all entities of the stored ``links``, or only of the ``owners``."""
-    crowds = Crowds.find(links)
-    asking = offered = _profiled(links, crowds, sized=cosine)
-    if crowds.features:
-        firsts = crowds.representatives(asking, count, ["size", "entity"] if cosine else ["entity"])
-        offered = asking.where(~crowds.is_crowded()).unionByName(materialize(firsts))
-    if owners is not None:
-        asking = join_for_reuse(asking, materialize(owners), "entity", "left_semi")
-    scorer = _overlap_scorer(crowds, cosine=cosine)
-    return _product(asking, offered).best_cells(count, scorer, min_support=min_overlap, skip_diagonal=True)
+class OverlapSearch:
+    """The exact search for the ``count`` best partners of the entities of the stored ``links``."""
+
+    def __init__(self, links: DataFrame, count: int, *, min_overlap: int = 1, cosine: bool = False) -> None:
+        self._count, self._min_overlap, self._cosine = count, min_overlap, cosine
+        self.crowds = Crowds.find(links)
+        self.profiled = _profiled(links, self.crowds, sized=cosine)
+
+    @cached_property
+    def _contenders(self) -> DataFrame:
+        """The links through which an entity can make anyone's list."""
+        if not self.crowds.features:
+            return self.profiled
+        tie_order = ["size", "entity"] if self._cosine else ["entity"]
+        firsts = materialize(self.crowds.representatives(self.profiled, self._count, tie_order))
+        return self.profiled.where(~self.crowds.is_crowded()).unionByName(firsts)
+
+    def product(self, owners: DataFrame | None = None, offered: DataFrame | None = None) -> SparseProduct:
+        """All entities or the ``owners``, times all contenders or the ``offered`` profiled links."""
+        asking = self.profiled
+        if owners is not None:
+            asking = join_for_reuse(asking, materialize(owners), "entity", "left_semi")
+        return _product(asking, self._contenders if offered is None else offered)
+
+    def best(self, product: SparseProduct | None = None) -> DataFrame:
+        """The best cells of a :meth:`product`, whose ``support`` is the overlap."""
+        scorer = _overlap_scorer(self.crowds, cosine=self._cosine)
+        product = product or self.product()
+        return product.best_cells(self._count, scorer, min_support=self._min_overlap, skip_diagonal=True)
 
 
 def user_neighbours(
@@ -90,7 +103,8 @@ def user_neighbours(
     six ``common_books``. Ties go to the smaller id.
     """
     owners = None if users is None else users.selectExpr("user_id as entity").distinct()
-    best = _strongest_overlaps(_links_of_users(shelves), count, owners=owners)
+    search = OverlapSearch(links_of_users(shelves), count)
+    best = search.best(search.product(owners))
     return best.select("row", "col", "support", "place").toDF(*LINK, "common_books", "place")
 
 
@@ -100,7 +114,7 @@ def neighbours_of_few(own: DataFrame, others: DataFrame, crowds: Crowds, count:
     ``others`` must be stored and hold everyone's shelves of those users' books. For a few users
     this is the cheaper way, as it touches no other book and starts no Python worker.
     """
-    own, others = _links_of_users(own), _links_of_users(others)
+    own, others = links_of_users(own), links_of_users(others)
 
     def met_through(offered: DataFrame) -> DataFrame:
         return (
@@ -135,7 +149,7 @@ def mark_mutual(neighbours: DataFrame) -> DataFrame:
 
 def similar_books(shelves: DataFrame, count: int = NEIGHBOURS, *, min_readers: int = 2) -> DataFrame:
     """For every book of the stored ``shelves``, the others nearest by cosine of their reader sets."""
-    best = _strongest_overlaps(_links_of_books(shelves), count, min_overlap=min_readers, cosine=True)
+    best = OverlapSearch(_links_of_books(shelves), count, min_overlap=min_readers, cosine=True).best()
     return best.selectExpr(
         "row as isbn", "col as similar_isbn", "support as common_readers", "score as similarity", "place"
     )
@@ -147,7 +161,7 @@ def similar_authors(
     """The same for authors, whose readers are those of any of their books."""
     reads = join_lookup(kept, authors, "isbn").selectExpr("author as entity", "user_id as feature")
     links = materialize(reads.distinct()).withColumn("weight", F.lit(1))
-    best = _strongest_overlaps(links, count, min_overlap=min_readers, cosine=True)
+    best = OverlapSearch(links, count, min_overlap=min_readers, cosine=True).best()
     return best.selectExpr(
         "row as author", "col as similar_author", "support as common_readers", "score as similarity", "place"
     )

@@ -1,0 +1,110 @@
+"""Nearly best neighbours for all users, for data on which the exact search costs too much.
+
+That is the case when very many books are widely read. A user's best neighbours then either share a
+little read book with them or are avid readers who have many of the others. So a widely read book
+offers as neighbours only a *shortlist* of its most avid readers. Every user still gets a full list,
+and its counts are exact even where the choice isn't.
+
+For a given length of shortlist the cost is linear in the ratings. How much is lost depends on the
+data, so it is measured on some users against the exact search. Shortlists grow until it is little
+enough, and the exact search takes over where they would save little.
+"""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgraph.defaults import NEIGHBOURS
+from shelfgraph.operators.overlap import LINK, OverlapSearch, links_of_users
+from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.ordering import top_per_group
+from shelfgraph.plans.products import SparseProduct
+from shelfgraph.plans.scratch import materialize
+from shelfgraph.reporting import report
+
+SHORTLIST = 125
+
+# The longest top list that Spark cuts before the shuffle.
+_LONGEST_SHORTLIST = 1_000
+
+# Shortlists are worth their trial if they leave at most this share of the comparisons.
+_MAX_WORK_SHARE = 0.25
+
+# They are good enough if the trial users together reach the first share of their best possible
+# common books, and the second share of them reach nine tenths of their own.
+_TRIAL_USERS = 1_000
+_MIN_TOTAL_SHARE = 0.93
+_MIN_SERVED_SHARE = 0.85
+
+
+class ShortlistSearch:
+    """Finds ``user_id, similar_user_id, common_books`` in the stored ``shelves``, ``count`` per user."""
+
+    def __init__(self, shelves: DataFrame, count: int = NEIGHBOURS) -> None:
+        self._links, self._count = links_of_users(shelves), count
+        self._search = OverlapSearch(self._links, count)
+
+    def nearly_best(self, length: int = SHORTLIST) -> DataFrame:
+        """With the shortest good shortlists from ``length`` up, or else exactly."""
+        exact, length = self._search.product(), max(length, self._count + 1)
+        while length <= _LONGEST_SHORTLIST and _work_share(exact, length) <= _MAX_WORK_SHARE:
+            if self._is_good_enough(length):
+                return self.from_shortlists(length)
+            length *= 2
+        return self._neighbours(exact)
+
+    def from_shortlists(self, length: int, owners: DataFrame | None = None) -> DataFrame:
+        """With shortlists of ``length`` readers, for all users or only the ``owners`` (``entity``)."""
+        is_crowded = self._search.crowds.is_crowded()
+        shortlisted = self._by_avidity.where(F.col("place") <= length).drop("place")
+        offered = shortlisted.withColumn("weight", F.when(is_crowded, 0).otherwise(F.col("weight")))
+        chosen = materialize(self._neighbours(self._search.product(owners, offered)))
+
+        # Profiles count the crowded books in full, and shortlists the others as far as they go.
+        link = ["entity", "feature"]
+        uncounted = materialize(self._links.where(~is_crowded).join(shortlisted, link, "left_anti"))
+        return join_lookup(chosen, self._overlap_through(uncounted, chosen), LINK, "left").selectExpr(
+            *LINK, "common_books + coalesce(more, 0) as common_books"
+        )
+
+    def _neighbours(self, product: SparseProduct) -> DataFrame:
+        return self._search.best(product).select("row", "col", "support").toDF(*LINK, "common_books")
+
+    @cached_property
+    def _by_avidity(self) -> DataFrame:
+        """The profiled links with the ``place`` of each on its book's longest shortlist."""
+        sized = join_lookup(self._search.profiled, self._links.groupBy("entity").count(), "entity")
+        order = [F.desc("weight"), F.desc("count"), "entity"]
+        return materialize(top_per_group(sized, ["feature"], order, _LONGEST_SHORTLIST).drop("count"))
+
+    def _overlap_through(self, their_links: DataFrame, chosen: DataFrame) -> DataFrame:
+        """How much ``more`` each ``chosen`` pair has in common through these links of the neighbour."""
+        ours = join_lookup(self._links, their_links.select("feature").distinct(), "feature", "left_semi")
+        asked = join_lookup(materialize(ours).withColumnRenamed("entity", "user_id"), chosen, "user_id")
+        theirs = their_links.selectExpr("entity as similar_user_id", "feature", "weight as their_weight")
+        found = join_lookup(asked, theirs, ["similar_user_id", "feature"])
+        return found.groupBy(*LINK).agg(F.expr("sum(weight * their_weight) as more"))
+
+    @cached_property
+    def _trial(self) -> DataFrame:
+        """Some users, with the ``best`` total of common books that their lists can reach."""
+        users = self._links.select("entity").distinct().orderBy(F.xxhash64("entity")).limit(_TRIAL_USERS)
+        return materialize(_totals(self._neighbours(self._search.product(users)), "best"))
+
+    def _is_good_enough(self, length: int) -> bool:
+        reached = _totals(self.from_shortlists(length, self._trial.select("entity")), "reached")
+        shares = "sum(reached) / sum(best)", "avg(int(reached >= 0.9 * best))"
+        total, served = reached.join(self._trial, "entity").selectExpr(*shares).first()
+        report("neighbour shortlists", shortlist=length, total_share=total, served_share=served)
+        return total >= _MIN_TOTAL_SHARE and served >= _MIN_SERVED_SHARE
+
+
+def _work_share(exact: SparseProduct, length: int) -> float:
+    """About the share of the exact search's comparisons that shortlists of ``length`` leave."""
+    share = f"try_divide(sum(double(height) * least(height, {length})), sum(double(height) * width))"
+    return exact.keys.selectExpr(f"coalesce({share}, 1)").first()[0]
+
+
+def _totals(neighbours: DataFrame, name: str) -> DataFrame:
+    return neighbours.groupBy(F.col("user_id").alias("entity")).agg(F.sum("common_books").alias(name))

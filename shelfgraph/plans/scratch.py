@@ -38,7 +38,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_shared_root(spark))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str = _INTERMEDIATE) -> str:
     """A path under the shared checkpoint folder that nothing has used before."""
     return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}/{uuid.uuid4().hex}"
 
@@ -55,7 +55,7 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return a scan of the stored rows."""
-    return _store(frame, scratch_folder(frame.sparkSession, _INTERMEDIATE))
+    return _store(frame, scratch_folder(frame.sparkSession))
 
 
 def discard_intermediates(spark: SparkSession) -> None:
@@ -72,7 +72,7 @@ class Generations:
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Like :func:`materialize`; frames saved more than ``keep`` calls ago become invalid."""
-        self._written.append(scratch_folder(frame.sparkSession, _INTERMEDIATE))
+        self._written.append(scratch_folder(frame.sparkSession))
         stored = _store(frame, self._written[-1])
         if len(self._written) > self._keep:
             _remove(frame.sparkSession, self._written.popleft())

@@ -17,7 +17,7 @@ def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None =
     funnelled through one task. A ``folder`` that is already completely restored is left alone.
     """
     spark = lines.sparkSession
-    folder = folder or scratch_folder(spark, "delivery")
+    folder = folder or scratch_folder(spark)
     if not files.exists(spark, f"{folder}/_RESTORED"):
         opens_file = F.monotonically_increasing_id() % IDS_PER_PARTITION == 0
         text = F.concat_ws("\n", F.when(opens_file, Dialect().header(schema)), "line_text")

@@ -1,6 +1,7 @@
 """Samples and estimates stay within their bounds of the exact answer."""
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -9,29 +10,49 @@ from shelfgraph.jobs import filtering, profiling, serving
 from shelfgraph.jobs.filtering_sql import FILTER_RATINGS
 from shelfgraph.jobs.serving_sql import USER_NEIGHBOUR_GRAPH
 from shelfgraph.jobs.shared_sql import AUTHORS, KEPT
+from tests import made_up
 from tests.comparing import assert_same_rows, fetch, rows_of
 
 pytestmark = pytest.mark.together
 
 
-@pytest.mark.parametrize(("tables", "circle"), [("medium", 160), ("odd", 400)])
-def test_approximate_neighbours_have_exact_counts_and_are_nearly_the_best(spark, data, tables, circle):
-    found = serving.approx_user_neighbours(spark, data[tables], circle=circle).toArrow()
+def assert_exact_counts_and_nearly_the_best(neighbours, data_dir: str) -> float:
+    """Returns the share of the best possible common books that the ``neighbours`` reach."""
+    found = neighbours.toArrow()
     counts = f"""
         WITH {KEPT}
         SELECT common_books, count(theirs.isbn) FROM found
         JOIN kept ours USING (user_id)
         LEFT JOIN kept theirs ON theirs.user_id = similar_user_id AND theirs.isbn = ours.isbn
         WHERE found.user_id <> similar_user_id GROUP BY found.user_id, similar_user_id, common_books"""
-    recounted = fetch(data[tables], counts, found=found)
+    recounted = fetch(data_dir, counts, found=found)
     assert len(recounted) == len(found) and all(0 < claimed == true for claimed, true in recounted)
 
     totals = "SELECT user_id, count(*), sum(common_books) FROM {} GROUP BY user_id ORDER BY user_id"
-    reached = fetch(data[tables], totals.format("found"), found=found)
-    best = fetch(data[tables], totals.format(f"({USER_NEIGHBOUR_GRAPH})"))
-    assert [row[:2] for row in reached] == [row[:2] for row in best]
-    assert sum(row[2] for row in reached) >= 0.95 * sum(row[2] for row in best)
+    reached = fetch(data_dir, totals.format("found"), found=found)
+    best = fetch(data_dir, totals.format(f"({USER_NEIGHBOUR_GRAPH})"))
+    share = sum(row[2] for row in reached) / sum(row[2] for row in best)
+    assert [row[:2] for row in reached] == [row[:2] for row in best] and share >= 0.95
     assert sum(ours[2] >= 0.9 * exact[2] for ours, exact in zip(reached, best)) >= 0.9 * len(best)
+    return share
+
+
+def test_shortlists_take_over_when_many_books_are_widely_read(spark, new_folder):
+    draw, books = random.Random(1), range(150)
+    popularity = [1 / (book + 10) for book in books]
+    ratings = [
+        (user, str(book), 5)
+        for user in range(5000)
+        for book in set(draw.choices(books, popularity, k=1 + int(draw.lognormvariate(1.2, 1.2))))
+    ]
+    tables = made_up.write_tables(new_folder(), ratings=ratings)
+    neighbours = serving.approx_user_neighbours(spark, tables, shortlist=60)
+    assert assert_exact_counts_and_nearly_the_best(neighbours, tables) < 1
+
+
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_approximate_neighbours_have_exact_counts_and_are_nearly_the_best(spark, data, tables):
+    assert_exact_counts_and_nearly_the_best(serving.approx_user_neighbours(spark, data[tables]), data[tables])
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])

@@ -9,7 +9,7 @@ from shelfgraph.jobs import cleaning, loading, structure
 from shelfgraph.sources import schemas
 from shelfgraph.sources.delimited import Dialect, parse_lines, with_plain_names
 from tests import made_up
-from tests.comparing import assert_same_rows, fetch, read_csv_files, rows_of, statement_of
+from tests.comparing import assert_same_rows, fetch, frame, read_csv_files, rows_of, statement_of
 
 pytestmark = pytest.mark.together
 

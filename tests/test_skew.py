@@ -5,13 +5,14 @@ The limits at which they set in are lowered, so that a few thousand made-up rows
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
 from shelfgraph.jobs import recommending, serving
 from shelfgraph.operators import crowds, panels
-from shelfgraph.operators.circles import approximate_user_neighbours
 from shelfgraph.operators.crowds import Crowds
+from shelfgraph.operators.shortlists import ShortlistSearch
 from shelfgraph.plans.products import SparseProduct
 from tests import made_up
 from tests.comparing import assert_job_matches_sql, assert_same_rows, frame, rows_of
@@ -96,12 +97,12 @@ def test_nobody_but_its_owner_walks_through_a_huge_shelf(spark):
     assert pooled.left.join(pooled.right, "key").count() == huge + (users - 1) * 15
 
 
-def test_circles_give_full_lists_with_exact_counts_when_most_books_are_split(spark):
+def test_shortlists_give_full_lists_with_exact_counts_also_for_books_outside_the_profile(spark):
     draw = random.Random(1)
-    shelves = {user: Counter(draw.choices("abcdefghij", k=draw.randint(1, 6))) for user in range(USERS)}
+    shelves = {user: Counter(draw.choices(ascii_lowercase, k=draw.randint(1, 9))) for user in range(USERS)}
     rows = [(user, isbn, copies) for user, shelf in shelves.items() for isbn, copies in shelf.items()]
     stored = frame(spark, rows, "user_id bigint, isbn string, copies bigint")
-    found = rows_of(approximate_user_neighbours(stored, 4, circle=32, whole_books=1))
+    found = rows_of(ShortlistSearch(stored, 4).from_shortlists(6))
     assert Counter(user for user, _, _ in set(found)) == dict.fromkeys(shelves, 4)
     for user, other, common_books in found:
         exact = sum(copies * shelves[other][isbn] for isbn, copies in shelves[user].items())
