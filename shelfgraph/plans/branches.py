@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,8 +12,9 @@ def side_by_side(spark: SparkSession, *branches: Callable[[], object], at_once:
     """Call every branch and return the results in order.
 
     The narrow stages of one branch leave cores idle, which the others then use. Branches keep the
-    caller's job group, so cancelling that stops all of them.
+    caller's workspace and job group, so cancelling that stops all of them.
     """
+    in_job_group = [inheritable_thread_target(spark)(branch) for branch in branches]
     with ThreadPoolExecutor(at_once or max(len(branches), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(branch)) for branch in branches]
+        running = [pool.submit(copy_context().run, branch) for branch in in_job_group]
         return [branch.result() for branch in running]

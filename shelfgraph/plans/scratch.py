@@ -8,6 +8,7 @@ import tempfile
 import threading
 import uuid
 from collections import deque
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ _PROCESS_FOLDER = f"shelfgraph-{uuid.uuid4().hex}"
 _INTERMEDIATE = "intermediate"
 
 _choosing_root = threading.Lock()
+_workspace: ContextVar[str] = ContextVar("workspace", default=_INTERMEDIATE)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -38,9 +40,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(_shared_root(spark))
 
 
-def scratch_folder(spark: SparkSession, label: str = _INTERMEDIATE) -> str:
-    """A path under the shared checkpoint folder that nothing has used before."""
-    return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}/{uuid.uuid4().hex}"
+def _own_folder(spark: SparkSession, label: str) -> str:
+    return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}"
+
+
+def scratch_folder(spark: SparkSession, label: str | None = None) -> str:
+    """A path under the shared checkpoint folder that nothing has used before.
+
+    Without a ``label`` it counts as an intermediate table and is removed along with those.
+    """
+    return f"{_own_folder(spark, label or _workspace.get())}/{uuid.uuid4().hex}"
 
 
 def _store(frame: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +69,33 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def discard_intermediates(spark: SparkSession) -> None:
     """Remove the intermediate tables of this process, once all results have been used."""
-    _remove(spark, f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{_INTERMEDIATE}")
+    _remove(spark, _own_folder(spark, _INTERMEDIATE))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished shuffles now; Spark does so only after a garbage collection."""
+    spark._jvm.System.gc()
+
+
+class Workspace:
+    """Removes, at the end of a ``with`` block, the intermediate tables that were made inside it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._outer = _workspace.get()
+        self._label = f"{_INTERMEDIATE}/{uuid.uuid4().hex}"
+
+    def __enter__(self) -> "Workspace":
+        _workspace.set(self._label)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _workspace.set(self._outer)
+        _remove(self._spark, _own_folder(self._spark, self._label))
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a result that has to outlast the block."""
+        return _store(frame, scratch_folder(self._spark, self._outer))
 
 
 class Generations:
