@@ -1,6 +1,7 @@
 """Documents: how they are told apart, and how results find their way back to their rows."""
 
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case; ``lower`` is much the quicker, but right only for ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def document_key() -> Column:
     """The column ``doc``, which orders documents by id and joins even where ids are null or shared."""
     digest = F.xxhash64(text_or_empty())

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfgraph.llm.corpus import (
     DOC,
+    ascii_lower,
     beside_texts,
     document_key,
     surplus_rows,
@@ -47,15 +48,6 @@ _STATE_ON_DISK = {
 
 _starting = threading.Lock()
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def _normalised() -> Column:
-    """The text with A to Z in lower case; ``lower`` is much the quicker, but right only for ASCII."""
-    text = text_or_empty()
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
-
 
 def _locator() -> Column:
     place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
@@ -90,7 +82,7 @@ def _fetch(locators: DataFrame) -> DataFrame:
     rows = spark.read.schema("text string").parquet(*(path for (path,) in paths.collect()))
     located = rows.select("text", _locator()).select("*", *place)
     found = located.join(beside_texts(wanted), ["file", "word"]).where(F.col("bits").bitwiseAND(bit) != 0)
-    return materialize(found.select("locator", _normalised().alias("content")))
+    return materialize(found.select("locator", ascii_lower(text_or_empty()).alias("content")))
 
 
 def _check_batch(batch: DataFrame, number: int, folder: str) -> None:
@@ -120,7 +112,7 @@ def _take_in(spark: SparkSession, source: str, folder: str, files_per_batch: int
     # The braces make the path a glob, which matches a single file as well as a folder.
     files = spark.readStream.schema(schema).options(**watching(files_per_batch))
     digested = files.parquet(f"{parent or '.'}/{{{name}}}").select(
-        document_key(), F.sha2(_normalised(), 256).alias("text_sha256"), _locator()
+        document_key(), F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"), _locator()
     )
     key = F.unhex(F.substring("text_sha256", 1, 2 * key_bytes))
     stamped = digested.withColumns({"key": key, "arrived": F.current_timestamp()})

@@ -1,17 +1,48 @@
 """The operators applied, with their production settings, to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.corpus import read_corpus_table, text_or_empty
 from shelfgraph.llm.exact_dedup import exact_duplicate_groups
+from shelfgraph.llm.line_dedup import remove_repeated_lines
+from shelfgraph.llm.packing import pack_pieces
+from shelfgraph.llm.quality_classifier import fit_quality_classifier
+from shelfgraph.llm.quality_rules import fit_quality_rules
+from shelfgraph.llm.sentence_pieces import decode_ids, encode_texts
 from shelfgraph.llm.simhash import near_duplicate_groups
 from shelfgraph.llm.suffix_dedup import remove_repeated_passages
+from shelfgraph.llm.text_statistics import with_text_counts
+from shelfgraph.llm.token_pieces import token_pieces
+from shelfgraph.llm.toxicity import fit_toxicity_classifier, with_signals
+from shelfgraph.llm.url_filter import judge_urls
+from shelfgraph.plans.scratch import Workspace, materialize
+
+_SITE_RULES = """
+    VALUES ('allow', 'com', '/'),
+           ('block', 'example.com', '/en/'),
+           ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'),
+           ('block', 'net', '/fr/') AS rules(verdict, host, path)
+"""
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash in hex and the smallest id that near fingerprints lead to."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -25,7 +56,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str, *, state_dir: str | Non
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is left of each document without any copy of a passage that occurs twice."""
-    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), keep_first=False)
+    cut = remove_repeated_passages(_texts(spark, data_dir), keep_first=False)
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
@@ -34,3 +65,63 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document without the lines that an earlier line equals or nearly equals."""
+    cut = remove_repeated_lines(_texts(spark, data_dir))
+    return cut.selectExpr("doc_id", "n_lines", "n_lines - size(kept_lines) as n_removed", "kept_text as text")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its rule statistics, and tell whether the rules and the forest keep it."""
+    counted = materialize(with_text_counts(_texts(spark, data_dir)).drop("text"))
+    judged = fit_quality_rules(counted, read_corpus_table(spark, data_dir, "labels")).judge(counted)
+    statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *statistics, "base_failed", "kept", "anomaly")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality; the labels of a third are held out, to test the scores on."""
+    held_out = _in_fold(1, 3)
+    counted = materialize(with_text_counts(_texts(spark, data_dir)).drop("text"))
+    model = fit_quality_classifier(counted, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(model.score(counted), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity; the labels of a fifth are held out, to test the scores on."""
+    held_out = _in_fold(0, 5)
+    with Workspace(spark) as workspace:
+        signals = materialize(with_signals(_texts(spark, data_dir)).drop("text"))
+        model = fit_toxicity_classifier(signals, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+        return workspace.keep(_predictions(model.score(signals), held_out))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the site rules, or else by the words of its host."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, spark.sql(_SITE_RULES)).drop("url")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:
+    """Encode each document, decode it again, and tell whether that gives its text back."""
+    decoded = decode_ids(encode_texts(_texts(spark, data_dir), model_file=model_file), model_file=model_file)
+    return decoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == text_or_empty()).alias("round_trip"),
+    )
+
+
+def packing_plan(docs: DataFrame, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+    pieces = token_pieces(docs, tokenizer_file=tokenizer_file)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokenize the documents and pack them into as few training sequences as best fit finds."""
+    return packing_plan(_texts(spark, data_dir), tokenizer_file=tokenizer_file)

@@ -195,6 +195,8 @@ def _cut_out(text: Column, spans: Column) -> tuple[Column, Column]:
         whole = ("".join(part.decode(errors="ignore") for part in parts) for parts in _remaining(texts, cuts))
         return pa.array(whole, pa.string())
 
+    # Otherwise a filter on the result would be pushed below it and call the function a second time.
+    remaining_text = remaining_text.asNondeterministic()
     is_cut = F.size(spans) > 0
     sent = F.when(is_cut, text).otherwise("").cast("binary")
     return (
@@ -203,6 +205,17 @@ def _cut_out(text: Column, spans: Column) -> tuple[Column, Column]:
     )
 
 
+def _with_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int) -> tuple[DataFrame, Column, str]:
+    """``docs`` with a helper column, the spans to remove that it holds, and its name."""
+    if length < 1 or slice_size < 2:
+        raise ValueError("min_bytes must be at least 1 and slice_size at least 2.")
+    with Workspace(docs.sparkSession) as workspace:
+        found = workspace.keep(_repeated_spans(docs, length, keep_first, slice_size))
+    release_shuffles(docs.sparkSession)
+    helper = private_name()
+    return attach(docs, found, helper), F.coalesce(F.col(helper)["spans"], F.array()), helper
+
+
 def remove_repeated_passages(
     docs: DataFrame, *, min_bytes: int = MIN_BYTES, keep_first: bool = True, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -218,13 +231,22 @@ def remove_repeated_passages(
     the same document, not a copy of it. ``slice_size`` bounds the memory per anchor and has no
     effect on the result.
     """
-    if min_bytes < 1 or slice_size < 2:
-        raise ValueError("min_bytes must be at least 1 and slice_size at least 2.")
-    with Workspace(docs.sparkSession) as workspace:
-        found = workspace.keep(_repeated_spans(docs, min_bytes, keep_first, slice_size))
-    release_shuffles(docs.sparkSession)
-    name = private_name()
-    spans = F.coalesce(F.col(name)["spans"], F.array())
+    marked, spans, helper = _with_spans(docs, min_bytes, keep_first, slice_size)
     kept_bytes, kept_text = _cut_out(text_or_empty(), spans)
     results = {"removed_spans": spans, "kept_bytes": kept_bytes, "kept_text": kept_text}
-    return attach(docs, found, name).withColumns(results).drop(name)
+    return marked.withColumns(results).drop(helper)
+
+
+def drop_later_passages(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """``docs`` with their own columns, and with only the first copy of each passage in ``text``.
+
+    A document of which no more than white space is left goes, and ``n_chars``, if there is such a
+    column, follows the text. Rows that lose nothing stay exactly as they are.
+    """
+    marked, spans, helper = _with_spans(docs, min_bytes, True, SLICE_SIZE)
+    is_cut = F.size(spans) > 0
+    cut = marked.withColumn("text", _cut_out(F.col("text"), spans)[1])
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(is_cut, length).otherwise(F.col("n_chars")))
+    return cut.where(~is_cut | F.col("text").rlike(r"\S")).drop(helper)
