@@ -58,14 +58,14 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key`` into ones of about ``rows`` rows that split no group.
 
     The caller must have bounded the size of the groups.
     """
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
+    for part in (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows)):
+        held.append(part)
         if sum(map(len, held)) >= rows:
             joined = pa.concat_batches(held)
             last_group = run_bounds(joined[key].to_numpy())[-2]

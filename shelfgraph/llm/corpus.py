@@ -10,7 +10,9 @@ from shelfgraph.plans.scratch import materialize
 from shelfgraph.plans.sizing import cores, estimated_bytes, fits_broadcast
 
 DOC = "doc struct<id: long, digest: long>"
+TEXT_BYTES_AT_ONCE = 6 * 2**20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FEW_BYTES_PER_CORE = 4 * 2**20
 
 
@@ -39,12 +41,18 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table whose files are too small to give every core a split."""
-    available = cores(rows.sparkSession)
+def for_python(rows: DataFrame) -> DataFrame:
+    """Make texts ready for Python tasks: in small batches, and on all cores even if their files are few.
+
+    Spark's batches suit short rows. With texts, each task would hold hundreds of megabytes outside the
+    heap, so this lowers the session's limit unless that has been set.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, TEXT_BYTES_AT_ONCE)
     scanned = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()
-    is_small = max(int(scanned), estimated_bytes(rows)) < available * _FEW_BYTES_PER_CORE
-    return rows.repartition(available) if is_small else rows
+    is_small = max(int(scanned), estimated_bytes(rows)) < cores(spark) * _FEW_BYTES_PER_CORE
+    return rows.repartition(cores(spark)) if is_small else rows
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.batches import offsets_of, run_bounds, whole_groups
-from shelfgraph.llm.corpus import attach, beside_texts, document_key, on_all_cores, private_name, text_or_empty
+from shelfgraph.llm.corpus import attach, beside_texts, document_key, for_python, private_name, text_or_empty
 from shelfgraph.llm.shingles import LineLikeness
 from shelfgraph.llm.union_find import find_roots, group_leaders
 from shelfgraph.plans.joins import SkewedRows, join_lookup
@@ -33,7 +33,7 @@ def _is_blank(line: str) -> Column:
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """``node, line, first``: each distinct line with a number and its first place; blank ones all count."""
-    keyed = on_all_cores(docs.select("doc_id", "text")).select(document_key(), text_or_empty().alias("text"))
+    keyed = for_python(docs.select("doc_id", "text")).select(document_key(), text_or_empty().alias("text"))
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     placed = lines.select("line", F.struct("doc", "number").alias("place"))
     folded = placed.groupBy("line", F.when(_is_blank("line"), F.col("place"))).agg(F.min("place").alias("first"))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shelfgraph.llm.batches import byte_sizes, offsets_of, portions
-from shelfgraph.llm.corpus import on_all_cores, text_or_empty
+from shelfgraph.llm.corpus import TEXT_BYTES_AT_ONCE, for_python, text_or_empty
 from shelfgraph.llm.lattice import WORD_MARK, PieceLattice
-from shelfgraph.llm.vocabulary import TEXT_BYTES_AT_ONCE, WordMemo, id_lists, read_tokenizer_file
+from shelfgraph.llm.vocabulary import WordMemo, id_lists, read_tokenizer_file
 
 MODEL_NAME = "piece_bpe_32k.model"
 
@@ -61,7 +61,7 @@ def encode_texts(docs: DataFrame, *, model_file: str | None = None) -> DataFrame
         parts = portions(byte_sizes(texts), TEXT_BYTES_AT_ONCE)
         return pa.concat_arrays([shared.value["encoder"](texts[part]) for part in parts])
 
-    return on_all_cores(docs).withColumn("ids", piece_ids(text_or_empty()))
+    return for_python(docs).withColumn("ids", piece_ids(text_or_empty()))
 
 
 def _surface(model: SentencePieceProcessor, piece: int) -> bytes:

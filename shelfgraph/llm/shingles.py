@@ -23,6 +23,7 @@ from shelfgraph.llm.union_find import unite
 
 # Small enough for the processor's cache, as each hash function passes over all of them.
 _BYTES_AT_ONCE = 96 * 1024
+_LINES_AT_ONCE = 1_024
 _SHINGLES_PER_PRODUCT = 8_192
 
 
@@ -61,7 +62,7 @@ class LineLikeness:
 
     def links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From ``tile, node, line`` sorted by tile, a spanning forest of each tile's alike lines."""
-        for batch in whole_groups(batches, "tile"):
+        for batch in whole_groups(batches, "tile", _LINES_AT_ONCE):
             bounds, root = run_bounds(batch["tile"].to_numpy()), np.arange(len(batch))
             for tiles in portions(np.add.reduceat(byte_sizes(batch["line"]), bounds[:-1]), _BYTES_AT_ONCE):
                 first, last = bounds[tiles.start], bounds[tiles.stop]

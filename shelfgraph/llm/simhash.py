@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.llm.corpus import document_key, on_all_cores, surplus_rows, text_or_empty, without_surplus
+from shelfgraph.llm.corpus import document_key, for_python, surplus_rows, text_or_empty, without_surplus
 from shelfgraph.llm.union_find import find_roots, group_leaders
 from shelfgraph.llm.vantage import near_pairs
 from shelfgraph.plans.joins import join_lookup
@@ -50,7 +50,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``doc, fingerprint, leader`` per row. Equal fingerprints are searched for once, however many."""
     signed = fingerprint(text_or_empty(), shingle_words).alias("fingerprint")
-    rows = materialize(on_all_cores(docs.select("doc_id", "text")).select(document_key(), signed))
+    rows = materialize(for_python(docs.select("doc_id", "text")).select(document_key(), signed))
     distinct = materialize(
         rows.groupBy("fingerprint").agg(F.min("doc").alias("first"), F.count("*").alias("rows"))
     )

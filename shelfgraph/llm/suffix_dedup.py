@@ -29,7 +29,7 @@ from shelfgraph.llm.corpus import (
     attach,
     beside_texts,
     document_key,
-    on_all_cores,
+    for_python,
     private_name,
     text_or_empty,
 )
@@ -42,7 +42,7 @@ SLICE_SIZE = 256
 
 _MOST_CHOICES = 256
 _CHOICES_SHRINK = 16
-_RUNS_AT_ONCE = 16_384
+_RUNS_AT_ONCE = 2_048
 
 _RUNS = f"{DOC}, origin long, start long, count int, lead int, key long, echo boolean"
 _SUFFIXES = f"slice long, sliced boolean, {DOC}, anchor long, before binary, after binary"
@@ -99,7 +99,7 @@ def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _factorise(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator:
     """The byte ranges to remove, and with their bytes those that other slices may still repeat."""
-    for batch in whole_groups(batches, "slice"):
+    for batch in whole_groups(batches, "slice", _RUNS_AT_ONCE):
         anchor = batch["anchor"].to_numpy()
         doc_id, digest = batch["doc"].flatten()
         has_id = doc_id.is_valid().to_numpy(zero_copy_only=False)
@@ -149,7 +149,7 @@ def _merge_spans(covered: DataFrame) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int) -> DataFrame:
     spark = docs.sparkSession
-    passages = on_all_cores(docs.select("doc_id", "text")).select(
+    passages = for_python(docs.select("doc_id", "text")).select(
         document_key(), F.lit(0).cast("long").alias("origin"), text_or_empty().cast("binary").alias("bytes")
     )
     # An anchor's hash covers at least a third of the window, so that few agree by chance.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.llm.corpus import on_all_cores, text_or_empty, with_fields
+from shelfgraph.llm.corpus import for_python, text_or_empty, with_fields
 
 # Byte classes of UTF-8 text.
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -94,7 +94,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     def text_counts(texts: pa.Array) -> pa.Array:
         return pa.array([count_text(text.as_py()) for text in texts], fields)
 
-    return with_fields(on_all_cores(docs), text_counts(text_or_empty().cast("binary")))
+    return with_fields(for_python(docs), text_counts(text_or_empty().cast("binary")))
 
 
 def ratios() -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfgraph.llm.batches import byte_sizes, offsets_of, portions, ranges
-from shelfgraph.llm.corpus import on_all_cores, text_or_empty
-from shelfgraph.llm.vocabulary import IDS, TEXT_BYTES_AT_ONCE, WordMemo, id_lists, read_tokenizer_file
+from shelfgraph.llm.corpus import TEXT_BYTES_AT_ONCE, for_python, text_or_empty
+from shelfgraph.llm.vocabulary import IDS, WordMemo, id_lists, read_tokenizer_file
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
@@ -87,5 +87,5 @@ def token_pieces(
     """
     definition = read_tokenizer_file(tokenizer_file, TOKENIZER_NAME)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    texts = for_python(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     return texts.mapInArrow(partial(_cut, shared=shared, capacity=capacity, end_id=end_id), _PIECES)

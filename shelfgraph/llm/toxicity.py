@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.batches import offsets_of
-from shelfgraph.llm.corpus import known_labels, on_all_cores, text_or_empty, with_fields
+from shelfgraph.llm.corpus import known_labels, for_python, text_or_empty, with_fields
 from shelfgraph.llm.label_model import LabelModel
 from shelfgraph.llm.voters import Voters, occurrences
 from shelfgraph.plans.scratch import Workspace, materialize, release_shuffles
@@ -44,7 +44,7 @@ def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
     def signals(texts: pa.Array) -> pa.Array:
         return voters.read(texts)
 
-    return with_fields(on_all_cores(docs), signals(text_or_empty()))
+    return with_fields(for_python(docs), signals(text_or_empty()))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from shelfgraph.llm.batches import offsets_of
 
 IDS = pa.list_(pa.int32())
-TEXT_BYTES_AT_ONCE = 8 * 2**20
 
 _MEMO_BYTES = 96 * 2**20
 
