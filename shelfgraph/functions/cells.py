@@ -31,14 +31,30 @@ class Selection(NamedTuple):
     tie_digits: int
 
 
-def profile_overlap(ours: np.ndarray, theirs: np.ndarray, widths: Sequence[int]) -> np.ndarray:
-    """Dot products of vectors that are packed into bit fields of these ``widths``, lowest first."""
-    overlap, pair = np.zeros(len(ours)), np.arange(len(ours))
-    for bits in widths:
-        field = (1 << bits) - 1
-        overlap[pair] += np.multiply(ours & field, theirs & field, dtype=float)
-        both_go_on = np.flatnonzero(np.minimum(ours, theirs) > field)
-        pair, ours, theirs = pair[both_go_on], ours[both_go_on] >> bits, theirs[both_go_on] >> bits
+def _slots(words: Sequence[np.ndarray], pairs: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
+    """The slots of some ``pairs``' profiles, lowest first, as far as any is filled."""
+    for word in words:
+        rest = word[pairs]
+        while rest.any():
+            yield rest & (2**slot_bits - 1)
+            rest = rest >> slot_bits
+
+
+def profile_overlap(
+    ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray], slot_bits: int, weight_bits: int
+) -> np.ndarray:
+    """Dot products of sparse vectors, packed into words as slots of an index above a weight."""
+    overlap, weight_mask = np.zeros(len(ours[0])), 2**weight_bits - 1
+    pairs = np.flatnonzero(np.minimum(ours[0], theirs[0]))
+    their_slots = list(_slots(theirs, pairs, slot_bits))
+    for slot in _slots(ours, pairs, slot_bits):
+        filled = np.flatnonzero(slot)
+        slot = slot[filled]
+        for other in (their_slot[filled] for their_slot in their_slots):
+            same = np.flatnonzero(slot ^ other <= weight_mask)
+            overlap[pairs[filled[same]]] += np.multiply(
+                slot[same] & weight_mask, other[same] & weight_mask, dtype=float
+            )
     return overlap
 
 

@@ -168,3 +168,16 @@ shares AS (
 )
 SELECT rules.*, confidence / part AS lift FROM rules JOIN shares USING (then_isbn)
 """
+
+NEW_BOOK_AUDIENCE = f"""
+WITH {AUTHORS},
+fans AS (
+    SELECT author, user_id, count(DISTINCT isbn) AS liked_books FROM ratings JOIN authors USING (isbn)
+    WHERE user_id NOT NULL AND rating BETWEEN 8 AND 10 GROUP BY ALL
+)
+SELECT isbn, author, user_id, liked_books,
+    row_number() OVER (PARTITION BY isbn ORDER BY liked_books DESC, user_id)::INTEGER AS place
+FROM authors JOIN fans USING (author) ANTI JOIN ratings USING (isbn, user_id)
+WHERE (SELECT count(rating) FROM ratings own WHERE own.isbn = authors.isbn) < 5
+QUALIFY place <= 20
+"""

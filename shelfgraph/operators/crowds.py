@@ -1,7 +1,8 @@
-"""Features with so many holders that comparing all of them with each other is out of the question.
+"""Sparing a search for a few entities the comparison with every holder of the most held features.
 
-One bestseller, or one account that has every book, would make a neighbour search quadratic. Such
-*crowded* features are handled apart, without any loss:
+Each target that has a bestseller would otherwise be paired with all its readers. The search for all
+entities uses :mod:`shelfgraph.operators.packed_links` instead. Here, as many *crowded* features as fit
+one word are handled apart, in plain SQL and without any loss:
 
 * An entity's weights on all of them are packed into one number, its *profile*. Two profiles give
   the crowded part of the overlap of any pair that meets through some other feature.

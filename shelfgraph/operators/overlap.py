@@ -1,19 +1,18 @@
 """Nearest neighbours by shared features: users by their books, books by their readers.
 
 Overlaps are the cells of a sparse product of the links with themselves, in which
-:mod:`shelfgraph.operators.crowds` stands in for the features that nearly everyone has.
+:mod:`shelfgraph.operators.packed_links` stands in for the features that very many have.
 """
 
-from functools import cached_property
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph.defaults import NEIGHBOURS
-from shelfgraph.functions.cells import Columns, Scorer, profile_overlap
 from shelfgraph.functions.nulls import or_zero
 from shelfgraph.operators.crowds import Crowds
+from shelfgraph.operators.packed_links import PackedLinks
 from shelfgraph.plans.joins import join_for_reuse, join_lookup
 from shelfgraph.plans.ordering import top_per_group
 from shelfgraph.plans.products import SparseProduct
@@ -30,68 +29,32 @@ def _links_of_books(shelves: DataFrame) -> DataFrame:
     return shelves.selectExpr("isbn as entity", "user_id as feature", "1 as weight")
 
 
-def _profiled(links: DataFrame, crowds: Crowds, *, sized: bool = False) -> DataFrame:
-    """The links with their entity's ``profile`` and, if asked for, its number of links (``size``)."""
-    if sized:
-        entities = links.groupBy("entity").agg(crowds.profile(), F.count("*").alias("size"))
-        return join_for_reuse(links, materialize(entities), "entity")
-    if not crowds.features:
-        return links.withColumn("profile", F.lit(0))
-    profiles = links.where(crowds.is_crowded()).groupBy("entity").agg(crowds.profile())
-    return join_for_reuse(links, materialize(profiles), "entity", "left").fillna(0, "profile")
-
-
 def _product(asking: DataFrame, offered: DataFrame) -> SparseProduct:
-    """The product whose rows are the entities of some profiled links, and its columns those of others."""
-
-    def named(side: str) -> dict[str, str]:
-        return {"entity": side, "feature": "key", "profile": f"{side}_profile", "size": f"{side}_size"}
-
-    rows, columns = asking.withColumnsRenamed(named("row")), offered.withColumnsRenamed(named("col"))
-    return SparseProduct(rows, columns.withColumnRenamed("weight", "value"))
+    """The product whose rows are the entities of one side of packed links, and its columns the other's."""
 
+    def named(side: str, weight: str) -> list[str]:
+        return [side, "key", weight, *(f"{side}_{name}" for name in asking.columns[3:])]
 
-def _overlap_scorer(crowds: Crowds, *, cosine: bool = False) -> Scorer:
-    widths = crowds.widths
-
-    def scorer(cells: Columns) -> tuple[np.ndarray, np.ndarray]:
-        overlap = cells["total"] + profile_overlap(cells["row_profile"], cells["col_profile"], widths)
-        if cosine:
-            return overlap / np.sqrt(1.0 * cells["row_size"] * cells["col_size"]), overlap
-        return overlap, overlap
-
-    return scorer
+    return SparseProduct(asking.toDF(*named("row", "weight")), offered.toDF(*named("col", "value")))
 
 
 class OverlapSearch:
-    """The exact search for the ``count`` best partners of the entities of the stored ``links``."""
-
-    def __init__(self, links: DataFrame, count: int, *, min_overlap: int = 1, cosine: bool = False) -> None:
-        self._count, self._min_overlap, self._cosine = count, min_overlap, cosine
-        self.crowds = Crowds.find(links)
-        self.profiled = _profiled(links, self.crowds, sized=cosine)
-
-    @cached_property
-    def _contenders(self) -> DataFrame:
-        """The links through which an entity can make anyone's list."""
-        if not self.crowds.features:
-            return self.profiled
-        tie_order = ["size", "entity"] if self._cosine else ["entity"]
-        firsts = materialize(self.crowds.representatives(self.profiled, self._count, tie_order))
-        return self.profiled.where(~self.crowds.is_crowded()).unionByName(firsts)
-
-    def product(self, owners: DataFrame | None = None, offered: DataFrame | None = None) -> SparseProduct:
-        """All entities or the ``owners``, times all contenders or the ``offered`` profiled links."""
-        asking = self.profiled
+    """The exact search in stored ``links`` for the ``count`` best partners of everyone, or of ``owners``."""
+
+    def __init__(
+        self, links: DataFrame, count: int, *, cosine: bool = False, owners: DataFrame | None = None
+    ) -> None:
+        packed = PackedLinks(links, sized=cosine)
+        by_profile = packed.met_by_profile(count, ["size", "entity"] if cosine else ["entity"])
+        asking, offered = map(DataFrame.union, packed.compared_in_full(), by_profile)
         if owners is not None:
             asking = join_for_reuse(asking, materialize(owners), "entity", "left_semi")
-        return _product(asking, self._contenders if offered is None else offered)
+        self.product = _product(asking, offered)
+        self._count, self._scorer = count, packed.scorer(cosine=cosine)
 
-    def best(self, product: SparseProduct | None = None) -> DataFrame:
-        """The best cells of a :meth:`product`, whose ``support`` is the overlap."""
-        scorer = _overlap_scorer(self.crowds, cosine=self._cosine)
-        product = product or self.product()
-        return product.best_cells(self._count, scorer, min_support=self._min_overlap, skip_diagonal=True)
+    def best(self, min_overlap: int = 1) -> DataFrame:
+        """The best cells of the ``product``, whose ``support`` is the overlap."""
+        return self.product.best_cells(self._count, self._scorer, min_support=min_overlap, skip_diagonal=True)
 
 
 def user_neighbours(
@@ -103,42 +66,44 @@ def user_neighbours(
     six ``common_books``. Ties go to the smaller id.
     """
     owners = None if users is None else users.selectExpr("user_id as entity").distinct()
-    search = OverlapSearch(links_of_users(shelves), count)
-    best = search.best(search.product(owners))
+    best = OverlapSearch(links_of_users(shelves), count, owners=owners).best()
     return best.select("row", "col", "support", "place").toDF(*LINK, "common_books", "place")
 
 
-def neighbours_of_few(own: DataFrame, others: DataFrame, crowds: Crowds, count: int) -> DataFrame:
+def neighbours_of_few(
+    own: DataFrame, others: DataFrame, crowds: Crowds, count: int, *, asker: Sequence[str] = ("user_id",)
+) -> DataFrame:
     """What :func:`user_neighbours` gives for the users of the ``own`` shelves, by plain joins.
 
     ``others`` must be stored and hold everyone's shelves of those users' books. For a few users
-    this is the cheaper way, as it touches no other book and starts no Python worker.
+    this is the cheaper way, as it touches no other book and starts no Python worker. With more
+    ``asker`` columns, a user may ask several times with different shelves.
     """
-    own, others = links_of_users(own), links_of_users(others)
+    own, others = own.selectExpr(*asker, "isbn as feature", "copies as weight"), links_of_users(others)
 
     def met_through(offered: DataFrame) -> DataFrame:
         return (
-            join_lookup(offered, own.toDF("user_id", "feature", "own_weight"), "feature")
+            join_lookup(offered, own.withColumnRenamed("weight", "own_weight"), "feature")
             .where("entity != user_id")
-            .groupBy("user_id", F.col("entity").alias("similar_user_id"))
+            .groupBy(*asker, F.col("entity").alias("similar_user_id"))
             .agg(F.expr("sum(weight * own_weight) as common_books"))
         )
 
     def met_with_profiles() -> DataFrame:
         crowded = others.where(crowds.is_crowded())
         profiles = materialize(crowded.groupBy("entity").agg(crowds.profile()))
-        own_profiles = own.groupBy("entity").agg(crowds.profile()).toDF("user_id", "own_profile")
+        own_profiles = own.groupBy(*asker).agg(crowds.profile().alias("own_profile"))
         firsts = crowds.representatives(crowded.join(profiles, "entity"), count, ["entity"])
         pairs = met_through(others.where(~crowds.is_crowded()).unionByName(firsts.drop("profile")))
         in_crowds = or_zero(crowds.overlap("own_profile", "profile"))
         return (
-            join_lookup(pairs, own_profiles, "user_id")
+            join_lookup(pairs, own_profiles, asker)
             .join(profiles.withColumnRenamed("entity", "similar_user_id"), "similar_user_id", "left")
-            .select(*LINK, (F.col("common_books") + in_crowds).alias("common_books"))
+            .select(*asker, LINK[1], (F.col("common_books") + in_crowds).alias("common_books"))
         )
 
     pairs = met_with_profiles() if crowds.features else met_through(others)
-    return top_per_group(pairs, ["user_id"], [F.desc("common_books"), "similar_user_id"], count)
+    return top_per_group(pairs, asker, [F.desc("common_books"), "similar_user_id"], count)
 
 
 def mark_mutual(neighbours: DataFrame) -> DataFrame:
@@ -149,7 +114,7 @@ def mark_mutual(neighbours: DataFrame) -> DataFrame:
 
 def similar_books(shelves: DataFrame, count: int = NEIGHBOURS, *, min_readers: int = 2) -> DataFrame:
     """For every book of the stored ``shelves``, the others nearest by cosine of their reader sets."""
-    best = OverlapSearch(_links_of_books(shelves), count, min_overlap=min_readers, cosine=True).best()
+    best = OverlapSearch(_links_of_books(shelves), count, cosine=True).best(min_readers)
     return best.selectExpr(
         "row as isbn", "col as similar_isbn", "support as common_readers", "score as similarity", "place"
     )
@@ -161,7 +126,7 @@ def similar_authors(
     """The same for authors, whose readers are those of any of their books."""
     reads = join_lookup(kept, authors, "isbn").selectExpr("author as entity", "user_id as feature")
     links = materialize(reads.distinct()).withColumn("weight", F.lit(1))
-    best = OverlapSearch(links, count, min_overlap=min_readers, cosine=True).best()
+    best = OverlapSearch(links, count, cosine=True).best(min_readers)
     return best.selectExpr(
         "row as author", "col as similar_author", "support as common_readers", "score as similarity", "place"
     )
@@ -170,12 +135,10 @@ def similar_authors(
 def books_read_together(shelves: DataFrame, min_readers: int) -> DataFrame:
     """``isbn, other_isbn, common_readers`` for all pairs with ``min_readers``, in both orders.
 
-    With fewer crowded users than that, every such pair also meets through an ordinary one. So the
-    largest shelves only add to counts and never produce pairs.
+    With fewer readers than that in a book's profile, every such pair also meets through another one.
+    So the largest shelves only add to counts and never produce pairs.
     """
-    links = _links_of_books(shelves)
-    crowds = Crowds.find(links, at_most=min_readers - 1)
-    ordinary = _profiled(links, crowds).where(~crowds.is_crowded())
-    scorer = _overlap_scorer(crowds)
-    pairs = _product(ordinary, ordinary).best_cells(None, scorer, min_support=min_readers, skip_diagonal=True)
+    packed = PackedLinks(_links_of_books(shelves), most_slots=min_readers - 1)
+    product = _product(*packed.compared_in_full())
+    pairs = product.best_cells(None, packed.scorer(), min_support=min_readers, skip_diagonal=True)
     return pairs.selectExpr("row as isbn", "col as other_isbn", "support as common_readers")

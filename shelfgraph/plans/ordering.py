@@ -49,6 +49,15 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return stored.select(*rows.columns, F.expr(f"{start_of_block} + _id % {IDS_PER_PARTITION}").alias(name))
 
 
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Like :func:`number_rows`, starting again for every group, however large that is."""
+    numbered = number_rows(rows, [*keys, *order], name)
+    starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
+    return (
+        join_lookup(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    )
+
+
 def position_band(position: Column) -> Column:
     """Groups positions into bands: 1, 2 to 3, 4 to 7 and so on, doubling up to 1,024 per band.
 
@@ -63,14 +72,17 @@ def bands_down_to(depth: Column) -> Column:
     return F.explode(F.sequence(F.lit(1), position_band(depth)))
 
 
-def leading_entries(requests: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Pair each stored request with the entries of a ranking whose ``position`` is within its ``depth``."""
+def leading_entries(requests: DataFrame, ranking: DataFrame, *, within: Sequence[str] = ()) -> DataFrame:
+    """Pair each stored request with the entries of a ranking whose ``position`` is within its ``depth``.
+
+    There is one ranking for all, or one for each value of the columns ``within``.
+    """
     deepest, usual_depth = requests.agg(F.max("depth"), F.ceil(F.avg("depth"))).fillna(0).first()
     reachable = ranking.where(F.col("position") <= deepest)
     asked = requests.withColumn("_band", bands_down_to(F.col("depth")))
     met = join_lookup(
         asked.repartition(tasks_for(requests, growth=usual_depth), *asked.columns),
         reachable.withColumn("_band", position_band(F.col("position"))),
-        "_band",
+        [*within, "_band"],
     )
     return met.where(F.col("position") <= F.col("depth")).drop("_band", "depth")

@@ -37,7 +37,7 @@ def assert_exact_counts_and_nearly_the_best(neighbours, data_dir: str) -> float:
     return share
 
 
-def test_shortlists_take_over_when_many_books_are_widely_read(spark, new_folder):
+def test_no_neighbour_is_lost_when_many_books_are_widely_read(spark, new_folder):
     draw, books = random.Random(1), range(150)
     popularity = [1 / (book + 10) for book in books]
     ratings = [
@@ -46,8 +46,8 @@ def test_shortlists_take_over_when_many_books_are_widely_read(spark, new_folder)
         for book in set(draw.choices(books, popularity, k=1 + int(draw.lognormvariate(1.2, 1.2))))
     ]
     tables = made_up.write_tables(new_folder(), ratings=ratings)
-    neighbours = serving.approx_user_neighbours(spark, tables, shortlist=60)
-    assert assert_exact_counts_and_nearly_the_best(neighbours, tables) < 1
+    neighbours = serving.approx_user_neighbours(spark, tables)
+    assert assert_exact_counts_and_nearly_the_best(neighbours, tables) == 1
 
 
 @pytest.mark.parametrize("tables", ["medium", "odd"])
