@@ -1,18 +1,24 @@
 """Pairs of users whose book sets are nearly equal, by prefix filtering (Xiao et al., 2008).
 
 With books ordered from the least read up, two sets that overlap enough must share two books early
-in both. So only the rare end of each set is joined, where bestsellers don't occur, and no true pair
-is lost. Users with the very same set are searched for once, as one.
+in both. So only the rare end of each set is joined, and no true pair is lost. A book that is early in
+many sets of similar size is never a key by itself, only together with a second book. Users with the
+very same set are searched for once, as one.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.ordering import number_within
 from shelfgraph.plans.scratch import materialize
 
+# A book is crowded among sets of similar size if it is early in more than this many, and in more
+# than they have books, so that pairing it with each of those is the smaller work.
+CROWD = 32
+
 
 def _at_least(count: Column, share: Fraction, total: Column) -> Column:
     """``count >= share * total``, in whole numbers."""
@@ -30,39 +36,73 @@ def _group_equal_sets(shelves: DataFrame, min_books: int) -> DataFrame:
 
 
 def _with_rest(entries: DataFrame) -> DataFrame:
-    """Add ``rest``: how many books of the set are at least as widely read as this one.
-
-    The window runs over a set's distinct reader counts, which are few even for a huge set.
-    """
+    """Add ``rest``: the book's place in its set, counted from the most widely read."""
     entries = join_lookup(entries, entries.groupBy("isbn").agg(F.count("*").alias("readers")), "isbn")
-    rest = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("readers")))
-    levels = entries.groupBy("set_id", "readers").count().select("set_id", "readers", rest.alias("rest"))
-    return join_lookup(entries, levels, ["set_id", "readers"]).select("isbn", "set_id", "size", "rest")
+    return number_within(entries, ["set_id"], [F.desc("readers"), "isbn"], "rest").drop("readers")
 
 
-def _similar_sets(entries: DataFrame, min_books: int, threshold: Fraction) -> DataFrame:
-    """``small, large, common_books, jaccard`` for different sets that reach ``threshold``."""
-    # Two sets qualify if their common books make up this share of their sizes added together.
-    needed = threshold / (1 + threshold)
-    sizes = F.col("small_size") + F.col("large_size")
+def _size_class(size: Column) -> Column:
+    return F.length(F.bin(size))
+
+
+def _keys(early: DataFrame, crowded: DataFrame, one_suffices: Column) -> DataFrame:
+    """``key, set_id, size, rest``, where a key names a size class and either one book twice or two."""
+    marked = materialize(
+        join_lookup(early, crowded, ["size_class", "isbn"], "left").fillna(False, "is_crowded")
+    )
+    alone = marked.where(~F.col("is_crowded") | one_suffices).selectExpr(
+        "*", "isbn as other", "rest as other_rest"
+    )
+    others = marked.where("is_crowded").selectExpr(
+        "set_id", "size_class", "isbn as other", "rest as other_rest"
+    )
+    paired = join_lookup(marked, others, ["set_id", "size_class"]).where("not is_crowded or isbn < other")
+    return alone.unionByName(paired).select(
+        F.struct("size_class", "isbn", "other").alias("key"), "set_id", "size", F.least("rest", "other_rest")
+    )
 
+
+def _needed_share(threshold: Fraction) -> Fraction:
+    """Two sets qualify if their common books make up this share of their sizes added together."""
+    return threshold / (1 + threshold)
+
+
+def early_matches(entries: DataFrame, min_books: int, threshold: Fraction) -> DataFrame:
+    """Every key under which a ``small`` and a ``large`` one of the sets (``set_id, size, isbn``) meet."""
+    needed = _needed_share(threshold)
     # A book can be one of the first two in common only if enough books follow it: enough for the
     # smallest possible partner, and on the smaller side of a pair enough for one of equal size.
     reach, size = F.col("rest") + 1, F.col("size")
     is_early = _at_least(reach, threshold, size) & _at_least(reach, needed, size + min_books)
     early = materialize(_with_rest(entries).where(is_early))
-    smaller = early.where(_at_least(reach, needed, 2 * size))
+    smaller = early.where(_at_least(reach, needed, 2 * size)).withColumn("size_class", _size_class(size))
+    smallest_partner = F.floor(size * threshold.numerator / threshold.denominator)
+    larger = early.withColumn(
+        "size_class", F.explode(F.sequence(_size_class(smallest_partner), _size_class(size)))
+    )
+    crowded = materialize(
+        smaller.groupBy("size_class", "isbn")
+        .agg(F.expr(f"count(*) > greatest({CROWD}, shiftleft(1L, size_class)) as is_crowded"))
+        .where("is_crowded")
+    )
+    one_suffices = _at_least(F.lit(1), needed, size + min_books)
+    return join_lookup(
+        _keys(larger, crowded, one_suffices).toDF("key", "large", "large_size", "large_rest"),
+        _keys(smaller, crowded, one_suffices).toDF("key", "small", "small_size", "small_rest"),
+        "key",
+    )
+
+
+def _similar_sets(entries: DataFrame, min_books: int, threshold: Fraction) -> DataFrame:
+    """``small, large, common_books, jaccard`` for different sets that reach ``threshold``."""
+    needed, sizes = _needed_share(threshold), F.col("small_size") + F.col("large_size")
     candidates = materialize(
-        join_lookup(
-            early.toDF("isbn", "large", "large_size", "large_rest"),
-            smaller.toDF("isbn", "small", "small_size", "small_rest"),
-            "isbn",
-        )
+        early_matches(entries, min_books, threshold)
         .where("(small_size, small) < (large_size, large)")
         .where(_at_least(F.col("small_size"), threshold, F.col("large_size")))
         .where(_at_least(F.least("small_rest", "large_rest") + 1, needed, sizes))
         .groupBy("small", "large", sizes.alias("sizes"))
-        .count()
+        .agg(F.expr("sum(if(key.isbn = key.other, 1, 2)) as count"))
         .where((F.col("count") >= 2) | _at_least(F.lit(1), needed, F.col("sizes")))
         .drop("count")
     )

@@ -4,18 +4,19 @@ The limits at which they set in are lowered, so that a few thousand made-up rows
 """
 
 import random
-from collections import Counter
-from string import ascii_lowercase
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfgraph.jobs import recommending, serving
-from shelfgraph.operators import crowds, panels
+from shelfgraph.operators import crowds, near_copies, packed_links, panels
 from shelfgraph.operators.crowds import Crowds
-from shelfgraph.operators.shortlists import ShortlistSearch
+from shelfgraph.operators.overlap import OverlapSearch
 from shelfgraph.plans.products import SparseProduct
 from tests import made_up
-from tests.comparing import assert_job_matches_sql, assert_same_rows, frame, rows_of
+from tests.comparing import assert_job_matches_sql, assert_same_rows, frame
 
 pytestmark = pytest.mark.together
 
@@ -28,8 +29,8 @@ def _low_limits():
         patch.setattr(crowds, "CROWD", 25)
         patch.setattr(crowds, "PROFILE_BITS", 20)
         patch.setattr(panels, "PROLIFIC", 4)
-        patch.setattr(panels, "SEATS", 7)
-        patch.setattr(panels, "FIRST_SEATS", 2)
+        patch.setattr(packed_links, "SLOTS", 5)
+        patch.setattr(near_copies, "CROWD", 2)
         patch.setattr(panels, "USERS_PER_PANEL", 10)
         yield
 
@@ -97,13 +98,30 @@ def test_nobody_but_its_owner_walks_through_a_huge_shelf(spark):
     assert pooled.left.join(pooled.right, "key").count() == huge + (users - 1) * 15
 
 
-def test_shortlists_give_full_lists_with_exact_counts_also_for_books_outside_the_profile(spark):
-    draw = random.Random(1)
-    shelves = {user: Counter(draw.choices(ascii_lowercase, k=draw.randint(1, 9))) for user in range(USERS)}
-    rows = [(user, isbn, copies) for user, shelf in shelves.items() for isbn, copies in shelf.items()]
-    stored = frame(spark, rows, "user_id bigint, isbn string, copies bigint")
-    found = rows_of(ShortlistSearch(stored, 4).from_shortlists(6))
-    assert Counter(user for user, _, _ in set(found)) == dict.fromkeys(shelves, 4)
-    for user, other, common_books in found:
-        exact = sum(copies * shelves[other][isbn] for isbn, copies in shelves[user].items())
-        assert user != other and 0 < common_books == exact
+@pytest.mark.parametrize("cosine", [False, True])
+def test_hundreds_of_crowded_features_give_the_rows_of_a_dense_product(spark, cosine):
+    draw, popularity = np.random.default_rng(0), 1 / np.arange(20, 420)
+    dense = draw.multinomial(draw.geometric(1 / 12, 1500), popularity / popularity.sum())
+    dense = np.sign(dense) if cosine else dense
+    assert ((dense > 0).sum(axis=0) > crowds.CROWD).sum() > 200
+    entity, feature = dense.nonzero()
+    links = spark.createDataFrame(
+        pa.table({"entity": entity, "feature": feature, "weight": dense[entity, feature]})
+    )
+    overlap = dense @ dense.T
+    score = overlap / np.sqrt(np.outer(overlap.diagonal(), overlap.diagonal())) if cosine else overlap.copy()
+    np.fill_diagonal(score, 0)
+    best = np.argsort(-score.round(9), axis=1, kind="stable")[:, :4].tolist()
+    expected = [
+        (row, col, int(overlap[row, col])) for row, cols in enumerate(best) for col in cols if score[row, col]
+    ]
+    assert_same_rows(OverlapSearch(links, 4, cosine=cosine).best().select("row", "col", "support"), expected)
+
+
+def test_users_who_share_only_three_bestsellers_are_not_all_compared(spark):
+    def matches(users: int) -> int:
+        books = f"array('x', 'y', 'z', 'a' || (id div 5), 'b' || (id % {users // 5}))"
+        entries = spark.range(users).selectExpr("id as set_id", "5L as size", f"explode({books}) as isbn")
+        return near_copies.early_matches(entries, 5, Fraction(3, 5)).count()
+
+    assert matches(10_000) <= 2 * matches(5_000) < 50 * 10_000
