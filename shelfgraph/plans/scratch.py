@@ -34,12 +34,6 @@ def _shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Let MLlib's iterative learners cut their lineage in the shared folder too."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_root(spark))
-
-
 def _own_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{_PROCESS_FOLDER}/{label}"
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfgraph.jobs import learning
+from shelfgraph.jobs import learning, recommending
 from shelfgraph.jobs.shared_sql import KEPT
 from shelfgraph.models import factors, vectors
 from tests import made_up
@@ -82,13 +82,15 @@ def test_the_blend_foresees_more_than_the_most_read_books(spark, data, tables):
 @pytest.mark.together
 @on_both
 def test_cross_validation_tests_every_score_once_per_setting(spark, data, tables):
-    grid = {"ranks": [2], "regularisations": [0.001, 0.3], "folds": 2}
+    grid = {"ranks": [2], "regularisations": [0.001, 4.0], "folds": 2}
     outcome = Outcome(learning.tune_factor_model, spark, data[tables], **grid)
     scores = outcome.value("SELECT count(*) FROM scored")
     found = outcome.rows("SELECT place, folds, tests FROM result ORDER BY rmse")
-    assert found == [(1, 2, scores), (2, 2, scores)]
+    assert found == [(1, 2, scores), (2, 2, scores), (3, 2, scores)]
     if tables == "medium":
-        assert outcome.value("SELECT regularisation FROM result WHERE place = 1") == 0.3
+        assert outcome.rows("SELECT rank, regularisation FROM result WHERE place < 3 ORDER BY 1") == [
+            (0, 0), (2, 4)
+        ]
         assert outcome.value("SELECT min(rmse) / (SELECT stddev_pop(rating) FROM scored) FROM result") < 0.85
 
 
@@ -190,14 +192,53 @@ def test_fewer_users_than_segments(spark, new_folder):
     assert rows_of(learning.reader_segments(spark, tables)) == [(1, 1, 0)]
 
 
-def test_factors_learn_tastes_that_biases_cannot_also_through_stand_ins(spark, monkeypatch):
-    monkeypatch.setattr(factors, "SCORES_PER_STAND_IN", 50)
+def test_the_default_factors_do_no_worse_than_the_biases_alone(spark, medium_data, reported):
+    learning.factor_rating_model(spark, medium_data)
+    errors = reported()
+    assert errors["tests"] > 1000 and errors["rmse"] <= errors["rmse_of_baseline"] + 1e-4 < errors[
+        "rmse_of_mean"
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "figures"),
+    [
+        (learning.new_book_score_model, {"tests", "rmse", "rmse_of_mean"}),
+        (learning.implicit_recommender, {"hits", "hits_of_most_read"}),
+        (recommending.recommend_batch, {"targets_asked", "targets_served", "recommendations"}),
+        (recommending.batch_coverage, {"targets_asked", "targets_served", "recommendations"}),
+    ],
+)
+def test_jobs_report_how_they_did(spark, small_data, reported, job, figures):
+    job(spark, small_data)
+    assert set(reported()) == figures and min(reported().values()) > 0
+
+
+def test_a_book_spread_over_many_tasks_gets_the_factors_of_a_dense_solve(spark, monkeypatch):
+    monkeypatch.setattr(factors, "SCORES_PER_SLICE", 20)
+    scores = spark.range(900).selectExpr(
+        "id div 3 as user_id", "if(id % 3 = 0, 'hot', string(id % 7)) as isbn"
+    )
+    scores = scores.selectExpr("*", "pmod(hash(user_id, isbn), 10) + 1 as rating")
+    model = factors.fit_factors(scores, factors.FactorSettings(rank=3, regularisation=0.5, iterations=1))
+    [(_, bias, found)] = rows_of(model.books.where("isbn = 'hot'"))
+    readers = rows_of(
+        scores.where("isbn = 'hot'").join(model.users, "user_id").selectExpr("factors", "rating - bias")
+    )
+    of_users, left_over = (np.array(column) for column in zip(*readers))
+    system = of_users.T @ of_users + 0.5 * np.sqrt(300) * np.eye(3)
+    assert found == pytest.approx(
+        np.linalg.solve(system, of_users.T @ (left_over - model.mean - bias)), rel=1e-5
+    )
+
+
+def test_the_default_factors_learn_tastes_that_biases_cannot(spark):
     # Even users love even books and odd users odd ones, so every mean is the same.
     scores = spark.range(200 * 30).selectExpr(
         "id div 30 as user_id", "string(id % 30) as isbn", "if((id div 30 + id) % 2 = 0, 9, 2) as rating"
     )
     held_out = "pmod(hash(user_id, isbn), 5) = 0"
-    model = factors.FactorTraining(scores.where(f"not {held_out}")).fit(factors.FactorSettings(rank=2))
+    model = factors.fit_factors(scores.where(f"not {held_out}"), factors.FactorSettings())
     errors = model.predict(scores.where(held_out)).selectExpr("avg(abs(prediction - rating))")
     assert errors.first()[0] < 1
 
@@ -209,3 +250,20 @@ def test_equal_vectors_are_spread_over_blocks_and_still_find_each_other(spark, m
     nearby = rows_of(vectors.nearby_books(frame(spark, rows, "isbn string, vector array<float>"), 5, 8))
     assert len(nearby) == 5 * len(rows)
     assert np.mean([isbn[0] == other[0] for isbn, _, other, _ in nearby]) > 0.95
+
+
+@pytest.mark.parametrize("books", [400, 4000])
+def test_the_recall_of_nearby_books_holds_on_ten_times_the_books(spark, monkeypatch, books):
+    monkeypatch.setattr(vectors, "BOOKS_PER_BLOCK", 200)
+    points = np.random.default_rng(2).normal(size=(books, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6]
+    table = frame(
+        spark,
+        [(str(book), point.tolist()) for book, point in enumerate(points)],
+        "isbn string, vector array<float>",
+    )
+    found = rows_of(vectors.nearby_books(table, 5, 8, recall=0.9))
+    assert len(found) == 5 * books and np.mean(
+        [int(other) in nearest[int(isbn)] for isbn, _, other, _ in found]
+    ) > 0.9
