@@ -82,7 +82,10 @@ class FilteredRatings:
         ratings.merge(version, events)
         displaced = materialize(ratings.displaced_by(version).drop("updated_at"))
         self._scores.recount(version, displaced)
-        standing = materialize(self._standing(version - 1, version))
+        touched = materialize(
+            ratings.added_by(version).select("isbn").union(displaced.select("isbn")).distinct()
+        )
+        standing = materialize(self._standing(version - 1, version, touched))
         steady, risen, fallen = (
             standing.where(condition).select("isbn")
             for condition in ("popular and was_popular", "not was_popular", "not popular")
@@ -100,12 +103,14 @@ class FilteredRatings:
         )
         return join_lookup(self._rows.read(), standing, "isbn")
 
-    def _standing(self, before: int, after: int) -> DataFrame:
-        """The books that are ``popular`` at version ``after`` or were so at ``before``."""
+    def _standing(self, before: int, after: int, among: DataFrame | None = None) -> DataFrame:
+        """The books, perhaps only ``among`` some, that are ``popular`` at ``after`` or at ``before``."""
         totals = self._scores.totals
-        earlier = totals.read(as_of=before).select("isbn", F.col("rating_count").alias("earlier"))
+        earlier = totals.read(as_of=before, matching=among).select(
+            "isbn", F.col("rating_count").alias("earlier")
+        )
         return (
-            totals.read(as_of=after)
+            totals.read(as_of=after, matching=among)
             .join(earlier, "isbn", "full")
             .select(
                 "isbn",

@@ -12,6 +12,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the largest table that ``frame`` reads, with all its columns."""
+    scans = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

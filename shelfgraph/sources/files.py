@@ -1,5 +1,7 @@
 """Small operations on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,6 +24,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def first_line(spark: SparkSession, encoding: str, uri: str) -> tuple[str, str | None]:
+    """A file's path as scans report it, and its first line; None if it is empty. It may be compressed."""
+    java, configuration = spark._jvm.java, spark._jsc.hadoopConfiguration()
+    system, location = locate(spark, spark._jvm.org.apache.hadoop.fs.Path(java.net.URI(uri)).toString())
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(configuration).getCodec(location)
+    stream = system.open(location) if codec is None else codec.createInputStream(system.open(location))
+    with closing(stream):
+        line = java.io.BufferedReader(java.io.InputStreamReader(stream, encoding)).readLine()
+    return location.toUri().toString(), line and line.removeprefix("\ufeff")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, which appears whole or not at all on every store."""
     system, location = locate(spark, path)

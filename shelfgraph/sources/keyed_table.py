@@ -3,10 +3,16 @@
 A version writes only the rows that change, into a folder of its own, and counts once its marker
 file exists. So a stopped write is never seen, and writing a version twice does nothing, which is
 what a replayed stream batch needs. There must be one writer at a time.
+
+A large folder is partitioned into a grid of cells by a hash bucket of each key column, so a lookup by
+some or all of the keys reads only their cells. Changes are merged with their like as they pile up,
+and the whole table is rewritten only once they have grown as large as it.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,28 +20,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.sizing import estimated_bytes, scanned_bytes
 from shelfgraph.sources import files
 
-CHANGES_PER_SNAPSHOT = 16
+CHANGES_PER_MERGE = 16
+BYTES_PER_CELL = 32 * 2**20
+
+# The grid has at most two to this power cells, which also bounds what a lookup collects.
+_GRID_BITS = 16
 
 
 class _Commit(NamedTuple):
+    """The outcome of the versions from ``since`` to ``version``, with ``buckets`` per key column."""
+
     version: int
     kind: str
     attempt: str
+    since: int
+    buckets: int
 
     @classmethod
     def parse(cls, name: str) -> "_Commit":
-        version, kind, attempt = name.split(".")
-        return cls(int(version), kind, attempt)
+        version, kind, attempt, since, buckets = name.split(".")
+        return cls(int(version), kind, attempt, int(since), int(buckets))
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.attempt}"
+        return f"{self.version:010d}.{self.kind}.{self.attempt}.{self.since}.{self.buckets}"
 
 
 class KeyedTable:
-    """Rows grouped by ``keys``; a change replaces all rows of each key it names."""
+    """Rows grouped by ``keys``; a change replaces all rows of each key it names.
+
+    Version 0 and the latest two can always be read. Of the others, this object removes those that it
+    wrote itself, so a table of any age holds a bounded number of folders per run.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str]
@@ -44,6 +63,7 @@ class KeyedTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
+        self._own_commits: set[_Commit] = set()
 
     @property
     def version(self) -> int:
@@ -52,33 +72,30 @@ class KeyedTable:
 
     def read(self, *, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows at version ``as_of``, or just those whose keys agree with a row of ``matching``."""
-        commits = self._commits_in_force(as_of)
-        rows = self._scan(commits, matching).where(~F.col("_deleted"))
-        if len(commits) > 1:
-            # Inside a struct null equals null, so keys may be partly null.
-            key = F.struct(*self._keys).alias("_key")
-            newest = self._scan(commits[1:], matching).groupBy(key).agg(F.max("_version").alias("_newest"))
-            rows = join_lookup(rows.select("*", key), newest, "_key", "left")
-            rows = rows.where(F.col("_newest").isNull() | (F.col("_newest") == F.col("_version")))
-        return rows.select(*self._schema.names)
+        rows = self._newest_rows(self._commits_in_force(as_of), matching)
+        return rows.where(~F.col("_deleted")).select(*self._schema.names)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that a change inserted or updated."""
         commits = [c for c in self._commits() if (c.version, c.kind) == (version, "change")]
-        return self._scan(commits).where(~F.col("_deleted")).select(*self._schema.names)
+        return self._scan(self._folders(commits)).where(~F.col("_deleted")).select(*self._schema.names)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         if version > self.version:
-            self._commit(version, "snapshot", rows, F.lit(False))
+            size = min(estimated_bytes(rows), scanned_bytes(rows))
+            self._commit(version, "snapshot", 0, rows.withColumn("_deleted", F.lit(False)), size)
+            self._expire(version)
 
     def upsert(self, version: int, rows: DataFrame, *, delete_where: Column | None = None) -> None:
         """Replace the rows of the keys in ``rows``; rows under ``delete_where`` only name keys."""
         if version <= self.version:
             return
-        self._commit(version, "change", rows, F.lit(False) if delete_where is None else delete_where)
-        if len(self._commits_in_force(None)) > CHANGES_PER_SNAPSHOT:
-            self._commit(version, "snapshot", self.read(), F.lit(False))
+        deleted = F.lit(False) if delete_where is None else delete_where
+        self._commit(version, "change", version, rows.withColumn("_deleted", deleted))
+        if len(in_force := self._commits_in_force(None)) > CHANGES_PER_MERGE:
+            self._merge(in_force)
+        self._expire(version)
 
     def delete_and_insert(self, version: int, old_keys: DataFrame, rows: DataFrame) -> None:
         """Remove the keys found in ``old_keys`` and upsert ``rows``, as one version."""
@@ -99,32 +116,112 @@ class KeyedTable:
         self.upsert(version, totals, delete_where=delete_where)
 
     def _commits(self) -> list[_Commit]:
-        names = files.list_names(self._spark, f"{self._folder}/_commits")
-        return sorted(_Commit.parse(name) for name in names)
+        return [_Commit.parse(name) for name in files.list_names(self._spark, f"{self._folder}/_commits")]
 
     def _commits_in_force(self, as_of: int | None) -> list[_Commit]:
-        """The last snapshot up to ``as_of`` and the changes after it."""
-        commits = [c for c in self._commits() if as_of is None or c.version <= as_of]
-        snapshots = [index for index, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
-
-    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        """The fewest commits that cover the versions up to ``as_of``, oldest first."""
+        chain, uncovered = [], math.inf if as_of is None else as_of
+        for commit in sorted(self._commits(), key=lambda commit: (-commit.version, commit.since)):
+            if commit.version <= uncovered:
+                chain, uncovered = [commit, *chain], commit.since - 1
+        return chain
+
+    def _newest_rows(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's rows from the last of the ``commits`` that names it, deletions included."""
+        rows = self._scan(folders := self._folders(commits, matching), matching)
+        if len(commits) < 2:
+            return rows
+        # Inside a struct null equals null, so keys may be partly null.
+        key = F.struct(*self._keys).alias("_key")
+        changes = self._scan([folder for folder in folders if commits[0].name not in folder], matching)
+        newest = changes.groupBy(key).agg(F.max("_version").alias("_newest"))
+        rows = join_lookup(rows.select("*", key), newest, "_key", "left")
+        return rows.where(F.col("_newest").isNull() | (F.col("_newest") == F.col("_version")))
+
+    def _bucket(self, key: str, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast(self._schema[key].dataType)), F.lit(buckets))
+
+    def _folders(self, commits: Sequence[_Commit], matching: DataFrame | None = None) -> list[str]:
+        """The folders of the ``commits``, or of those of their cells that could hold a match."""
+        given = [key for key in self._keys if matching is not None and key in matching.columns]
+        finest, touched = max((commit.buckets for commit in commits), default=1), [{}]
+        if finest > 1 and given:
+            buckets = matching.select(*(self._bucket(key, finest).alias(key) for key in given))
+            touched = [row.asDict() for row in buckets.distinct().collect()]
+        folders = []
+        for commit in commits:
+            folder, every = f"{self._folder}/{commit.name}", range(commit.buckets)
+            if commit.buckets == 1:
+                folders.append(folder)
+                continue
+            sides = (
+                [[row[key] % commit.buckets] if key in row else every for key in self._keys]
+                for row in touched
+            )
+            wanted = {"cell=" + "_".join(map(str, cell)) for side in sides for cell in product(*side)}
+            folders += (
+                f"{folder}/{name}" for name in files.list_names(self._spark, folder) if name in wanted
+            )
+        return folders
+
+    def _scan(self, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
         schema = StructType(list(self._schema))
         schema.add("_version", LongType()).add("_deleted", BooleanType())
-        folders = (f"{self._folder}/{commit.name}" for commit in commits)
         rows = self._spark.read.schema(schema).parquet(*folders)
-        if matching is None or not commits:
+        if matching is None or not folders:
             return rows
         # Changes arrive roughly by date, so a lower bound lets the scan skip most older files.
         for day in (name for name, data_type in matching.dtypes if data_type == "date"):
             rows = rows.where(F.col(day) >= matching.agg(F.min(day)).scalar())
         return join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
 
-    def _commit(self, version: int, kind: str, rows: DataFrame, deleted: Column) -> None:
-        commit = _Commit(version, kind, uuid.uuid4().hex)
-        rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._schema),
-            F.lit(version).cast("long").alias("_version"),
-            deleted.alias("_deleted"),
-        ).write.parquet(f"{self._folder}/{commit.name}")
+    def _buckets_for(self, size: int) -> int:
+        bits = (size // BYTES_PER_CELL).bit_length()
+        return 2 ** (min(bits, _GRID_BITS) // len(self._keys)) if self._keys else 1
+
+    def _size(self, commit: _Commit) -> int:
+        return files.size_of(self._spark, f"{self._folder}/{commit.name}")
+
+    def _write(self, commit: _Commit, rows: DataFrame) -> None:
+        typed = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        rows = rows.select(*typed, F.lit(commit.version).cast("long").alias("_version"), "_deleted")
+        writer = rows.write
+        if commit.buckets > 1:
+            cell = F.concat_ws("_", *(self._bucket(key, commit.buckets) for key in self._keys))
+            # Rebalancing, unlike repartitioning, spreads the cell of a hot key over several tasks.
+            writer = rows.withColumn("cell", cell).hint("rebalance", "cell").write.partitionBy("cell")
+        writer.parquet(f"{self._folder}/{commit.name}")
+        self._own_commits.add(commit)
+
+    def _commit(self, version: int, kind: str, since: int, rows: DataFrame, expected_size: int = 0) -> None:
+        """Write the rows, and once more into finer cells if they prove far larger than expected."""
+        self._write(
+            commit := _Commit(version, kind, uuid.uuid4().hex, since, self._buckets_for(expected_size)), rows
+        )
+        if (buckets := self._buckets_for(self._size(commit))) > 2 * commit.buckets:
+            draft, commit = commit, commit._replace(buckets=buckets)
+            self._write(commit, self._scan(self._folders([draft])))
+            self._remove(draft)
         files.touch(self._spark, f"{self._folder}/_commits/{commit.name}")
+
+    def _merge(self, in_force: Sequence[_Commit]) -> None:
+        """Fold the commits into one, from the oldest that is no larger than all after it, or than a cell."""
+        sizes = [self._size(commit) for commit in in_force]
+        outgrown = (at for at, size in enumerate(sizes) if size <= max(sum(sizes[at + 1 :]), BYTES_PER_CELL))
+        first = min(next(outgrown, len(sizes)), len(sizes) - 2)
+        rows, version, size = self._newest_rows(in_force[first:]), in_force[-1].version, sum(sizes[first:])
+        if first:
+            self._commit(version, "merged", in_force[first].since, rows, size)
+        else:
+            self._commit(version, "snapshot", 0, rows.where(~F.col("_deleted")), size)
+
+    def _expire(self, latest: int) -> None:
+        needed = set(self._commits_in_force(latest - 1))
+        for commit in [own for own in self._own_commits - needed if 0 < own.version < latest]:
+            self._remove(commit)
+
+    def _remove(self, own_commit: _Commit) -> None:
+        self._own_commits.remove(own_commit)
+        for path in (f"_commits/{own_commit.name}", own_commit.name):
+            system, location = files.locate(self._spark, f"{self._folder}/{path}")
+            system.delete(location, True)

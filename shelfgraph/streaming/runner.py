@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from shelfgraph.plans.scratch import Workspace
+
 
 def consume(
     stream: DataFrame,
@@ -22,11 +24,17 @@ def consume(
 
     Returns once all input available at the start is processed, or keeps polling at the interval
     ``every`` (such as ``"1 minute"``). Progress is kept in ``folder``, beside the consumer's tables.
+    A batch's intermediate tables are removed as soon as it is done.
     """
+
+    def take(batch: DataFrame, number: int) -> None:
+        with Workspace(batch.sparkSession):
+            update(number + 1, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: update(number + 1, batch))
+        .foreachBatch(take)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()

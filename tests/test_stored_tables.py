@@ -7,8 +7,10 @@ import pytest
 
 from shelfgraph.jobs import ranking, updating
 from shelfgraph.operators.changes import RATING_FEED, MergedTable
+from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources import files, keyed_table, schemas
 from shelfgraph.sources.keyed_table import KeyedTable
+from shelfgraph.streaming.runner import consume
 from tests.comparing import assert_job_matches_sql, assert_same_rows, fetch, frame, rows_of
 from tests.made_up import START
 from tests.stopping import Stopped, stop
@@ -80,13 +82,63 @@ def test_a_stopped_write_leaves_the_earlier_table_readable(spark, tmp_path, monk
     assert rows_of(table.read()) == [("a", 3)]
 
 
-def test_changes_are_folded_into_snapshots_and_old_versions_stay_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
+def test_changes_are_folded_into_snapshots_and_the_version_before_stays_readable(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_MERGE", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.replace(0, frame(spark, [("a", 1), ("a", 1), ("b", 1), (None, 1)], SCHEMA))
     table.add_up(1, frame(spark, [("a", 5), ("c", 1)], SCHEMA))
     table.delete_and_insert(2, frame(spark, [("b", 0)], SCHEMA), frame(spark, [(None, 2)], SCHEMA))
+    assert_same_rows(table.read(as_of=1), [("a", 7), ("b", 1), ("c", 1), (None, 1)])
     table.upsert(3, frame(spark, [("c", 4)], SCHEMA))
     assert list(tmp_path.glob("*2.snapshot.*"))
     assert_same_rows(table.read(), [("a", 7), ("c", 4), (None, 2)])
-    assert_same_rows(table.read(as_of=1), [("a", 7), ("b", 1), ("c", 1), (None, 1)])
+    assert_same_rows(table.read(as_of=2), [("a", 7), ("c", 1), (None, 2)])
+    assert_same_rows(table.read(as_of=0), [("a", 1), ("a", 1), ("b", 1), (None, 1)])
+
+
+def test_a_lookup_reads_only_the_cells_of_its_keys_and_small_changes_spare_the_rest(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "BYTES_PER_CELL", 20_000)
+    monkeypatch.setattr(keyed_table, "CHANGES_PER_MERGE", 2)
+    table = KeyedTable(spark, str(tmp_path), schemas.RATINGS, ["user_id", "isbn"])
+    table.replace(
+        0, spark.range(50_000).selectExpr("id as user_id", "string(id % 100) as isbn", "1 as rating")
+    )
+    table.upsert(1, frame(spark, [(7, "7", 2)], schemas.RATINGS))
+    table.delete_and_insert(
+        2, frame(spark, [(107, "7")], schemas.RATINGS), frame(spark, [(7, "8", 3)], schemas.RATINGS)
+    )
+    assert list(tmp_path.glob("*2.merged.*")) and len(list(tmp_path.glob("*.snapshot.*/cell=*"))) == 16
+
+    def look_up(key: tuple, columns: str) -> tuple[int, int]:
+        found = table.read(matching=frame(spark, [key], columns))
+        return found.count(), len({Path(file).parent for file in found.inputFiles() if "snapshot" in file})
+
+    assert look_up((7, "7"), "user_id int, isbn string") == (1, 1)
+    assert look_up((7,), "user_id bigint") == (2, 4)
+    assert look_up(("7",), "isbn string") == (499, 4)
+
+
+def test_merged_ratings_are_the_same_in_many_cells(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BYTES_PER_CELL", 500)
+    assert_job_matches_sql(updating.refresh_filtered_ratings, spark, odd_data)
+
+
+def test_versions_and_intermediate_tables_stay_bounded_over_forty_batches(spark, tmp_path):
+    amounts = spark.range(40, numPartitions=40).selectExpr("string(id % 3) as name", "1 as amount")
+    amounts.write.parquet(feed := str(tmp_path / "feed"))
+    table, scratch = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"]), []
+
+    def update(version: int, batch) -> None:
+        table.upsert(version, stored := materialize(batch))
+        scratch.extend(stored.inputFiles())
+        assert len(list(tmp_path.glob("table/0*"))) <= keyed_table.CHANGES_PER_MERGE + 2
+
+    consume(
+        spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(feed), update, str(tmp_path)
+    )
+    assert (table.version, table.read().count()) == (40, 3)
+    assert scratch and not any(files.exists(spark, file) for file in scratch)
