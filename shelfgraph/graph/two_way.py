@@ -106,7 +106,11 @@ def _next_state(
 def _progress(users: DataFrame, contraction: float) -> tuple[float, float]:
     """The largest change, and the bound that it gives on the relative error of every vertex."""
     extremes = "max(abs(change))", "max(abs(change) / degree)", "min(previous / degree)"
-    change, change_per_edge, rank_per_edge = users.selectExpr(*extremes).first()
+    unranked, change, change_per_edge, rank_per_edge = (
+        users.selectExpr("count_if(change is null)", *extremes).first()
+    )
+    if unranked:
+        raise RuntimeError(f"The saved ranks do not belong to this graph: {unranked} users have none.")
     if change is None:
         return 0.0, 0.0
     error_per_edge = change_per_edge / (1 - contraction)
@@ -114,6 +118,14 @@ def _progress(users: DataFrame, contraction: float) -> tuple[float, float]:
     return change, error_per_edge / lowest_true if lowest_true > 0 else math.inf
 
 
+def _fingerprint(graph: RatingGraph, reset: float) -> str:
+    """A name for the problem, whatever the order and partitioning of its links, which are distinct."""
+    links, digest = (
+        graph.links.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("user_id", "isbn", "copies")))).first()
+    )
+    return f"{links}_links_{digest}_reset_{reset}"
+
+
 def converged_ranks(
     graph: RatingGraph, state_dir: str, *, reset: float = RESET, tolerance: float = 1e-3
 ) -> DataFrame:
@@ -121,14 +133,14 @@ def converged_ranks(
 
     An iteration carries the users' ranks to the books and back, with Chebyshev acceleration (Golub
     and Varga, 1961). The largest change per edge bounds the error per edge of every vertex, and the
-    run ends when that bound meets the tolerance. Every iteration is saved in ``state_dir``, and a
-    stopped run goes on from there.
+    run ends when that bound meets the tolerance. Every iteration is saved in ``state_dir``, under a
+    fingerprint of the links and the ``reset``, so a run goes on only from the ranks of the same problem.
     """
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"tolerance must be at least {_FINEST_TOLERANCE}, got {tolerance}")
     settings, acceleration, generations = RankSettings(reset), _Chebyshev((1 - reset) ** 2), Generations()
     schema = "user_id bigint, degree bigint, rank double, previous double, change double"
-    state = KeyedTable(graph.links.sparkSession, state_dir, schema, ["user_id"])
+    state = KeyedTable(graph.links.sparkSession, f"{state_dir}/{_fingerprint(graph, reset)}", schema, keys=[])
     if state.version < 0:
         state.replace(0, _first_guess(graph, settings))
 

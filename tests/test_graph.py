@@ -13,6 +13,7 @@ from shelfgraph.graph.personalised import personalised_ranks
 from shelfgraph.jobs import ranking, structure
 from shelfgraph.jobs.inputs import read_graph
 from shelfgraph.jobs.shared_sql import KEPT
+from shelfgraph.sources.keyed_table import KeyedTable
 from tests import made_up
 from tests.comparing import assert_job_matches_sql, assert_same_rows, fetch, frame, rows_of
 from tests.stopping import Stopped, stop_once_at_each_write
@@ -155,6 +156,18 @@ def test_a_stopped_two_way_run_repeats_no_iteration(spark, odd_data, tmp_path, m
     stop_once_at_each_write(monkeypatch, version=3)
     with pytest.raises(Stopped):
         ranking.pagerank_two_way(spark, odd_data, output_dir=str(tmp_path))
+    saved, replace = [], KeyedTable.replace
+    monkeypatch.setattr(KeyedTable, "replace", lambda *given: (saved.append(given[1]), replace(*given)))
     assert_true_two_way_ranks(ranking.pagerank_two_way(spark, odd_data, output_dir=str(tmp_path)), odd_data)
-    saved = list(tmp_path.glob("two_way_ranks/*.snapshot.*"))
-    assert len(saved) == reported()["iterations"] + 1 and 0 < reported()["last_change"] < 0.01
+    assert saved == list(range(4, reported()["iterations"] + 1)) and 0 < reported()["last_change"] < 0.01
+    assert len(list(tmp_path.glob("two_way_ranks/*/*.snapshot.*"))) <= 5
+
+
+@pytest.mark.together
+def test_a_used_folder_gives_the_true_two_way_ranks_of_other_ratings_and_settings(spark, new_folder):
+    output = new_folder()
+    for users, reset in ((range(12), 0.6), (range(17), 0.6), (range(4, 17), 0.6), (range(4, 17), 0.8)):
+        ratings = [(user, str(book), 5) for user in users for book in range(user % 3 + 1)]
+        tables = made_up.write_tables(new_folder(), ratings=ratings)
+        ranks = ranking.pagerank_two_way(spark, tables, reset=reset, output_dir=output)
+        assert_true_two_way_ranks(ranks, tables, reset)
