@@ -1,16 +1,31 @@
 """Getting data in and out: delivered files to typed tables, and the catalogue to CSV."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfgraph.operators.catalogue import with_rating_count
+from shelfgraph.plans.branches import side_by_side
+from shelfgraph.reporting import report
 from shelfgraph.sources import schemas
-from shelfgraph.sources.archive import restore_delivery
+from shelfgraph.sources.archive import restore_delivery, restore_with_own_headers
 from shelfgraph.sources.dataset import read_table
-from shelfgraph.sources.delimited import Dialect, read_delivery
+from shelfgraph.sources.delimited import Delivery, Dialect, read_delivery
 from shelfgraph.sources.sinks import output_folder, read_csv, write_csv, write_table
 
+_LISTINGS = StructType([field for field in schemas.BOOKS if field.name not in schemas.OPTIONAL_COLUMNS])
+
+
+def _save_loaded(parsed: DataFrame, table_dir: str) -> DataFrame:
+    damaged = parsed.where("malformed").select("line_text")
+    table, _ = side_by_side(
+        parsed.sparkSession,
+        lambda: write_table(parsed.drop("file", "line_text"), table_dir),
+        lambda: damaged.write.mode("overwrite").text(f"{table_dir}_malformed"),
+    )
+    return table
+
 
 def load_delivery(
     spark: SparkSession,
@@ -22,18 +37,14 @@ def load_delivery(
 ) -> DataFrame:
     """Replace the table in ``table_dir`` by the typed rows of the delivered files in ``folder``.
 
-    Damaged lines stay, flagged ``malformed``; their text is saved in ``<table_dir>_malformed``. A
-    delivery with more than ``max_malformed`` of them is refused, and the earlier table stays.
+    Columns are found by their headings. Damaged lines stay, flagged ``malformed``; their text is saved
+    in ``<table_dir>_malformed``. A delivery with more than ``max_malformed`` of them, or with a file
+    that lacks a needed heading, is refused, and the earlier table stays.
     """
     parsed = read_delivery(spark, folder, schema, dialect)
     if max_malformed is not None and (found := parsed.where("malformed").count()) > max_malformed:
         raise ValueError(f"{folder} has {found} malformed lines, but only {max_malformed} are allowed")
-    # Keeping the text of damaged lines only lets one pass over the files feed both outputs.
-    damaged_text = F.when(F.col("malformed"), F.col("line_text"))
-    stored = write_table(parsed.withColumn("line_text", damaged_text), table_dir)
-    damaged = stored.where("malformed").select("line_text")
-    damaged.write.mode("overwrite").text(f"{table_dir}_malformed")
-    return stored.drop("line_text")
+    return _save_loaded(parsed, table_dir)
 
 
 def load_rating_files(
@@ -74,6 +85,61 @@ def load_catalogue_files(
     return load_delivery(spark, folder, schema, table_dir, dialect, max_malformed)
 
 
+def load_delivery_by_heading(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delivery_dir: str | None = None,
+    dialect: Dialect = Dialect(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a mixed delivery into a ratings and a catalogue table, telling each file's kind by its header.
+
+    A file with the headings of neither is reported and gives one row of kind ``refused``. The files are
+    those in ``delivery_dir``, whose paths then fill ``source_table``, or else all archived ones.
+    """
+
+    def archived(table: str) -> DataFrame:
+        return read_table(spark, data_dir, table).withColumn("source_table", F.lit(table))
+
+    origin = "source_table", "file_id"
+    folder = delivery_dir or restore_with_own_headers(
+        archived("rating_lines").union(archived("book_lines")), *origin
+    )
+    delivery, output = Delivery(spark, folder, dialect), output_folder(spark, output_dir)
+    refused = []
+    for layout, alike in delivery.layouts.items():
+        for file in alike if layout.lacks(schemas.RATINGS) and layout.lacks(_LISTINGS) else ():
+            report("refused file", file=file, headings=list(layout.headings))
+            refused.append(file)
+
+    def load(kind: str, schema: StructType, unless: StructType | None = None) -> DataFrame:
+        parsed = delivery.read(schema, unless)
+        _save_loaded(parsed, f"{output}/{kind}.parquet")
+        return parsed.withColumn("kind", F.lit(kind))
+
+    rows = spark.createDataFrame(pa.table({"file": pa.array(refused, pa.string())}))
+    rows = _by_origin(rows).distinct().withColumns({"kind": F.lit("refused"), "malformed": F.lit(True)})
+    for loaded in side_by_side(
+        spark,
+        lambda: load("ratings", schemas.RATINGS),
+        lambda: load("books", _LISTINGS, unless=schemas.RATINGS),
+    ):
+        rows = rows.unionByName(_by_origin(loaded), allowMissingColumns=True)
+    return rows.select(*origin, "kind", *schemas.RATINGS.names, "title", "author", "malformed")
+
+
+def _by_origin(rows: DataFrame) -> DataFrame:
+    """Replace the ``file`` by the archived one that it was restored from, if it was."""
+    table, number = (
+        F.regexp_extract("file", r"/source_table=(\w+)/file_id=(-?\d+)/", part) for part in (1, 2)
+    )
+    origin = {
+        "source_table": F.coalesce(F.nullif(table, F.lit("")), "file"), "file_id": number.try_cast("long")
+    }
+    return rows.withColumns(origin).drop("file")
+
+
 def export_catalogue_csv(
     spark: SparkSession, data_dir: str, *, files: int | None = None, output_dir: str | None = None
 ) -> DataFrame:

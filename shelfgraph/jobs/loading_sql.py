@@ -1,6 +1,6 @@
 """What the jobs of :mod:`shelfgraph.jobs.loading` return, as DuckDB statements."""
 
-from shelfgraph.jobs.shared_sql import DELIVERED_BOOKS, DELIVERED_RATINGS
+from shelfgraph.jobs.shared_sql import DELIVERED_BOOKS, DELIVERED_RATINGS, FIELDS, number_at
 
 LOAD_RATING_FILES = DELIVERED_RATINGS
 
@@ -11,3 +11,48 @@ SELECT nullif(isbn, '') AS isbn, nullif(title, '') AS title, nullif(author, '')
     (SELECT count(rating) FROM ratings WHERE ratings.isbn = books.isbn) AS rating_count
 FROM books
 """
+
+
+def _once_each(*headings: str) -> str:
+    return " AND ".join(f"len(list_filter(headings, lambda one: one = '{name}')) = 1" for name in headings)
+
+
+def _place(kind: str, heading: str) -> str:
+    return f"if(kind = '{kind}', list_position(headings, '{heading}'), NULL)"
+
+
+LOAD_DELIVERY_BY_HEADING = f"""
+WITH lines AS (
+    SELECT *, {FIELDS} AS fields
+    FROM (
+        SELECT 'rating_lines' AS source_table, * FROM rating_lines
+        UNION ALL SELECT 'book_lines', * FROM book_lines
+    )
+),
+files AS (
+    SELECT source_table, file_id,
+        list_transform(any_value(fields) FILTER (line_no = 1), lambda one: lower(one)) AS headings
+    FROM lines GROUP BY source_table, file_id
+),
+kinds AS (
+    SELECT *, CASE
+        WHEN {_once_each("user-id", "isbn", "book-rating")} THEN 'ratings'
+        WHEN {_once_each("isbn", "book-title", "book-author")} THEN 'books'
+        ELSE 'refused'
+    END AS kind
+    FROM files
+)
+SELECT source_table, file_id, kind,
+    {number_at(_place("ratings", "user-id"), "BIGINT")} AS user_id,
+    fields[list_position(headings, 'isbn')] AS isbn,
+    {number_at(_place("ratings", "book-rating"), "INTEGER")} AS rating,
+    fields[{_place("books", "book-title")}] AS title,
+    fields[{_place("books", "book-author")}] AS author,
+    len(fields) <> len(headings)
+        OR (fields[{_place("ratings", "user-id")}] IS NOT NULL AND user_id IS NULL)
+        OR (fields[{_place("ratings", "book-rating")}] IS NOT NULL AND rating IS NULL) AS malformed
+FROM lines JOIN kinds USING (source_table, file_id)
+WHERE kind <> 'refused' AND line_no <> 1 AND trim(line_text, ' ') <> ''
+UNION ALL
+SELECT source_table, file_id, kind, NULL, NULL, NULL, NULL, NULL, true FROM kinds WHERE kind = 'refused'
+"""

@@ -5,13 +5,13 @@ The tests compare the jobs with these statements.
 """
 
 
-def kept(source: str = "ratings", suffix: str = "") -> str:
+def kept(source: str = "ratings", suffix: str = "", minimum: int = 5) -> str:
     """``kept``: the rows of ``source`` that belong to a popular book and name a user."""
     return f"""
 kept{suffix} AS (
     SELECT user_id, isbn, rating FROM {source}
     WHERE user_id IS NOT NULL
-      AND isbn IN (SELECT isbn FROM {source} GROUP BY isbn HAVING count(rating) >= 5)
+      AND isbn IN (SELECT isbn FROM {source} GROUP BY isbn HAVING count(rating) >= {minimum})
 )"""
 
 
@@ -130,18 +130,21 @@ rank_{this} AS (
     ) USING (graph, id)
 )"""
 
-# Five PageRank iterations on ``edges (graph, src, dst, weight)``, each ``graph`` on its own.
-RANKS = f"""
+
+def ranks(vertices: str = "SELECT graph, src AS id FROM edges UNION SELECT graph, dst FROM edges") -> str:
+    """Five PageRank iterations on ``edges (graph, src, dst, weight)``, each ``graph`` on its own."""
+    return f"""
 shares AS (
     SELECT graph, src, dst,
         coalesce(weight::DOUBLE / nullif(sum(weight) OVER (PARTITION BY graph, src), 0), 0) AS part
     FROM edges
 ),
-rank_0 AS (
-    SELECT graph, src AS id, 1::DOUBLE AS rank FROM edges UNION SELECT graph, dst, 1 FROM edges
-),{iterations(_RANK_STEP)},
+rank_0 AS (SELECT graph, id, 1::DOUBLE AS rank FROM ({vertices})),{iterations(_RANK_STEP)},
 ranks AS (SELECT graph, id, rank / avg(rank) OVER (PARTITION BY graph) AS pagerank FROM rank_5)"""
 
+
+RANKS = ranks()
+
 ONE_WAY_RANKS = f"""
 edges AS (SELECT 0 AS graph, 'u' || user_id AS src, 'b' || isbn AS dst, 1 AS weight FROM kept),
 {RANKS},
@@ -156,28 +159,28 @@ top_books AS (
 top_users AS (SELECT * FROM user_ranks ORDER BY round(pagerank, 9) DESC, user_id LIMIT 100)"""
 
 
+FIELDS = r"""list_transform(
+    regexp_extract_all(';' || line_text, ';("(?:[^"\\]|\\.)*"?|[^;]*)', 1),
+    lambda field: nullif(
+        CASE WHEN field LIKE '"%'
+            THEN regexp_replace(regexp_extract(field, '"((?:[^"\\]|\\.)*)', 1), '\\(.)', '\1', 'g')
+            ELSE field
+        END, '')
+)"""
+
+
 def _fields(table: str) -> str:
     """The data lines of an archive table, each as a list of its fields."""
-    return rf"""(
-    SELECT list_transform(
-        regexp_extract_all(';' || line_text, ';("(?:[^"\\]|\\.)*"?|[^;]*)', 1),
-        lambda field: nullif(
-            CASE WHEN field LIKE '"%'
-                THEN regexp_replace(regexp_extract(field, '"((?:[^"\\]|\\.)*)', 1), '\\(.)', '\1', 'g')
-                ELSE field
-            END, '')
-    ) AS fields
-    FROM {table} WHERE line_no <> 1 AND trim(line_text, ' ') <> ''
-)"""
+    return f"(SELECT {FIELDS} AS fields FROM {table} WHERE line_no <> 1 AND trim(line_text, ' ') <> '')"
 
 
-def _number(position: int, sql_type: str) -> str:
+def number_at(position: int | str, sql_type: str) -> str:
     field = f"fields[{position}]"
     return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), try_cast({field} AS {sql_type}), NULL)"
 
 
 DELIVERED_RATINGS = f"""
-SELECT {_number(1, "BIGINT")} AS user_id, fields[2] AS isbn, {_number(3, "INTEGER")} AS rating,
+SELECT {number_at(1, "BIGINT")} AS user_id, fields[2] AS isbn, {number_at(3, "INTEGER")} AS rating,
     len(fields) <> 3
         OR (fields[1] IS NOT NULL AND user_id IS NULL)
         OR (fields[3] IS NOT NULL AND rating IS NULL) AS malformed
@@ -185,6 +188,6 @@ FROM {_fields("rating_lines")}"""
 
 DELIVERED_BOOKS = f"""
 SELECT fields[1] AS isbn, fields[2] AS title, fields[3] AS author,
-    {_number(4, "INTEGER")} AS pub_year, fields[5] AS publisher,
+    {number_at(4, "INTEGER")} AS pub_year, fields[5] AS publisher,
     len(fields) <> 5 OR (fields[4] IS NOT NULL AND pub_year IS NULL) AS malformed
 FROM {_fields("book_lines")}"""

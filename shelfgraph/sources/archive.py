@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.ordering import IDS_PER_PARTITION
 from shelfgraph.plans.scratch import scratch_folder
+from shelfgraph.plans.sizing import tasks_for
 from shelfgraph.sources import files
 from shelfgraph.sources.delimited import Dialect
 
+_LINES_PER_PART = 100_000
+
 
 def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None = None) -> str:
     """Write the data lines, unchanged, into headed files and return their folder.
@@ -25,3 +29,22 @@ def restore_delivery(lines: DataFrame, schema: StructType, folder: str | None =
         writer.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
         files.touch(spark, f"{folder}/_RESTORED")
     return folder
+
+
+def restore_with_own_headers(lines: DataFrame, *file_columns: str) -> str:
+    """Write each archived file under its own first line, into partition folders by the ``file_columns``.
+
+    A long file becomes several, each with that header. One that has no first line gets an empty one.
+    """
+    folder, tasks = scratch_folder(lines.sparkSession), tasks_for(lines)
+    task = F.pmod(F.hash(*file_columns, F.expr(f"line_no div {_LINES_PER_PART}")), F.lit(tasks))
+    placed = lines.withColumns({"task": task, "is_data": F.col("line_no") != 1}).drop("line_no")
+    first_lines = placed.where("not is_data").select(*file_columns, "line_text")
+    headers = join_lookup(placed.select(*file_columns, "task").distinct(), first_lines, file_columns, "left")
+    both = placed.where("is_data").unionByName(
+        headers.fillna("", "line_text").withColumn("is_data", F.lit(False))
+    )
+    in_order = both.repartitionById(tasks, "task").sortWithinPartitions(*file_columns, "is_data")
+    writer = in_order.select(*file_columns, "line_text").write.partitionBy(*file_columns)
+    writer.option("maxRecordsPerFile", 0).text(folder)
+    return folder

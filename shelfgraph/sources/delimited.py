@@ -1,38 +1,55 @@
-"""Delivered semicolon files, read into typed rows that flag and keep their damaged lines.
+"""Delivered semicolon files, read by their headings into typed rows that flag and keep damaged lines.
 
-Reading takes two steps, because a damaged line must be saved as it was written: the files are
-first read line by line, and the lines are then split into the declared fields.
+The first line of every file says which column is where. Files with the same headings are then read in
+one scan, line by line, because a damaged line must be saved as it was written.
 """
 
+import codecs
+import csv
 import re
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfgraph.functions.text import whole_number
+from shelfgraph.plans.scratch import materialize
+from shelfgraph.sources import files
 from shelfgraph.sources.dataset import FILES_PER_BATCH, watching
-from shelfgraph.sources.schemas import HEADINGS, PLAIN_NAMES
-
-# The CSV reader drops each file's header and its blank lines. With quoting off and a control
-# character as separator it hands over every other line whole, in ``uncut`` should the line hold
-# that character.
-_WHOLE_LINES = {
-    "header": True,
-    "sep": "\x1f",
-    "quote": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "uncut",
-    "recursiveFileLookup": True,
-}
-
-# Lines of tabs or other control characters are damaged, but the CSV reader takes them for blank.
-_SEEMINGLY_BLANK = r"\A *[\x00-\x1f][\x00-\x20]*\z"
+from shelfgraph.sources.schemas import HEADINGS, OPTIONAL_COLUMNS, PLAIN_NAMES
 
 # The CSV parser ends the whole job at a line with more fields than it has room for.
 _ROOM_FOR_FIELDS = 1_000_000
 
+_HEADERS_AT_ONCE = 16
+
+
+class Layout(NamedTuple):
+    """The headings of a file, in their order."""
+
+    headings: tuple[str, ...]
+
+    @classmethod
+    def of(cls, schema: StructType) -> "Layout":
+        return cls(tuple(HEADINGS[name] for name in schema.names))
+
+    def position(self, column: str) -> int | None:
+        """The field of a plainly named column, if exactly one heading names it, ASCII case aside."""
+        wanted = HEADINGS[column].lower().encode()
+        found = [at for at, heading in enumerate(self.headings) if heading.encode().lower() == wanted]
+        return found[0] if len(found) == 1 else None
+
+    def lacks(self, schema: StructType) -> list[str]:
+        """The headings that a table of ``schema`` needs and that are missing or repeated."""
+        needed = (name for name in schema.names if name not in OPTIONAL_COLUMNS)
+        return [HEADINGS[name] for name in needed if self.position(name) is None]
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -47,13 +64,13 @@ class Dialect:
         """The first line of a file with the columns of ``schema``."""
         return self.separator.join(f"{self.quote}{HEADINGS[name]}{self.quote}" for name in schema.names)
 
-
-def _read_lines(reader, folder: str, schema: StructType, dialect: Dialect) -> DataFrame:
-    """The ``line_text`` of the data lines, through a batch or a stream ``reader``."""
-    # Naming the line after the expected header makes Spark warn of files that have another.
-    line_schema = StructType().add(dialect.header(schema), StringType()).add("uncut", StringType())
-    lines = reader.options(encoding=dialect.encoding, **_WHOLE_LINES).csv(folder, line_schema)
-    return lines.toDF("line", "uncut").select(F.coalesce("uncut", "line").alias("line_text"))
+    def layout(self, header: str) -> Layout:
+        escape = None if self.escape == self.quote else self.escape
+        one_character = header.replace(self.separator, self.separator[0])
+        fields = csv.reader(
+            [one_character], delimiter=self.separator[0], quotechar=self.quote, escapechar=escape
+        )
+        return Layout(tuple(next(fields)))
 
 
 def _with_last_quote_closed(line: Column, dialect: Dialect) -> Column:
@@ -64,10 +81,11 @@ def _with_last_quote_closed(line: Column, dialect: Dialect) -> Column:
     return F.when(at_field_start & (quotes % 2 == 1), F.concat(line, F.lit(dialect.quote))).otherwise(line)
 
 
-def _fields(schema: StructType, dialect: Dialect) -> Column:
-    """The fields of a line as text under their headings; ``misfit`` is set if their number is wrong."""
-    headings = [HEADINGS[name] for name in schema.names]
-    declared = ", ".join(f"`{heading}` string" for heading in [*headings, "misfit"])
+def _fields(layout: Layout, dialect: Dialect) -> Column:
+    """The fields of a line as text, by position; ``misfit`` is set if their number is wrong."""
+    declared = (
+        "".join(f"at_{position} string, " for position in range(len(layout.headings))) + "misfit string"
+    )
     options = {
         "sep": dialect.separator,
         "quote": dialect.quote,
@@ -82,40 +100,93 @@ def _typed(text: Column, field: StructField) -> Column:
     return text if field.dataType == StringType() else whole_number(text, field.dataType)
 
 
-def parse_lines(lines: DataFrame, schema: StructType, dialect: Dialect = Dialect()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, dialect: Dialect = Dialect(), layout: Layout | None = None
+) -> DataFrame:
     """Split ``line_text`` into the plainly named columns of ``schema``, and add ``malformed``.
 
-    Empty, missing and unreadable fields become null. A line is malformed if it has the wrong number
-    of fields or a number that cannot be read.
+    Empty, missing and unreadable fields become null. A line is malformed if it has another number of
+    fields than the ``layout``, by default that of the schema, or a number that cannot be read.
     """
-    texts = {name: F.col("fields")[HEADINGS[name]] for name in schema.names}
-    values = {field.name: _typed(texts[field.name], field) for field in schema}
-    malformed = F.col("fields.misfit").isNotNull()
-    for name, value in values.items():
-        malformed |= texts[name].isNotNull() & value.isNull()
-    return lines.withColumn("fields", _fields(schema, dialect)).select(
-        *(value.alias(name) for name, value in values.items()), malformed.alias("malformed"), "line_text"
-    )
+    layout, values, malformed = layout or Layout.of(schema), [], F.col("fields.misfit").isNotNull()
+    for field in schema:
+        position = layout.position(field.name)
+        text = F.lit(None).cast("string") if position is None else F.col(f"fields.at_{position}")
+        values.append((value := _typed(text, field)).alias(field.name))
+        malformed |= text.isNotNull() & value.isNull()
+    split = lines.withColumn("fields", _fields(layout, dialect))
+    return split.select(*values, malformed.alias("malformed"), *lines.columns)
+
+
+class Delivery:
+    """The headed files under some ``paths``. ``layouts`` lists the files that have each layout."""
+
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str], dialect: Dialect = Dialect()) -> None:
+        self._dialect, self._text = dialect, spark.read.text(paths, recursiveFileLookup=True)
+        self._files_by_header: dict[str, list[str]] = defaultdict(list)
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            for file, header in pool.map(
+                partial(files.first_line, spark, dialect.encoding), self._text.inputFiles()
+            ):
+                if header is not None:
+                    self._files_by_header[header].append(file)
+        self.layouts: dict[Layout, list[str]] = defaultdict(list)
+        for header, alike in self._files_by_header.items():
+            self.layouts[dialect.layout(header)] += alike
+
+    def read(self, schema: StructType, unless: StructType | None = None) -> DataFrame:
+        """The stored data lines of the files that have the headings of ``schema``, but not of ``unless``.
+
+        Each has the columns of ``schema``, ``malformed``, its ``file`` and, if malformed, its ``line_text``.
+        """
+
+        def fits(header: str) -> bool:
+            layout = self._dialect.layout(header)
+            return not layout.lacks(schema) and (unless is None or bool(layout.lacks(unless)))
+
+        fitting = list(filter(fits, self._files_by_header))
+        scans = (self._parsed(header, schema) for header in fitting or [self._dialect.header(schema)])
+        stored = materialize(reduce(DataFrame.union, scans))
+        # A scan cannot tell a file's first line from a later one like it, so one of them is left out.
+        headers = stored.where("is_header").groupBy(*stored.columns).count()
+        repeats = headers.select(
+            *stored.columns, F.explode(F.array_repeat(F.lit(0), F.expr("int(count - 1)")))
+        )
+        return stored.where("not is_header").union(repeats.drop("col")).drop("is_header")
+
+    def _parsed(self, header: str, schema: StructType) -> DataFrame:
+        text, file, line = self._text, F.col("_metadata.file_path"), F.col("value")
+        if list(self._files_by_header) != [header]:
+            text = text.where(file.isin(*self._files_by_header.get(header, [])))
+        if codecs.lookup(self._dialect.encoding).name != "utf-8":
+            line = F.decode(line.cast("binary"), self._dialect.encoding)
+        lines = text.where(F.trim("value") != "").select(file.alias("file"), line.alias("line_text"))
+        parsed = parse_lines(lines, schema, self._dialect, self._dialect.layout(header))
+        is_header = F.make_valid_utf8("line_text") == header
+        return parsed.withColumns(
+            {"is_header": is_header, "line_text": F.when(F.col("malformed"), F.col("line_text"))}
+        )
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, schema: StructType, dialect: Dialect = Dialect()
-) -> DataFrame:
-    """:func:`parse_lines` on the data lines of the headed files in ``folder``."""
-    skipped = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value").rlike(_SEEMINGLY_BLANK))
-    return parse_lines(_read_lines(spark.read, folder, schema, dialect).union(skipped), schema, dialect)
-
-
-def stream_delivery(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    dialect: Dialect = Dialect(),
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType, dialect: Dialect = Dialect()
 ) -> DataFrame:
-    """The same for files as they land, apart from lines without any visible character."""
-    reader = spark.readStream.options(**watching(files_per_batch))
-    return parse_lines(_read_lines(reader, folder, schema, dialect), schema, dialect)
+    """:meth:`Delivery.read` for files that must all have the needed headings, unless they are empty."""
+    delivery = Delivery(spark, paths, dialect)
+    for layout, alike in delivery.layouts.items():
+        if missing := layout.lacks(schema):
+            raise ValueError(
+                f"{alike[0]} needs one each of the headings {missing}, but has {list(layout.headings)}"
+            )
+    return delivery.read(schema)
+
+
+def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The ``path`` of each file as it lands, as a pattern that matches no other; no content is read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).options(**watching(files_per_batch))
+    landed = reader.option("recursiveFileLookup", True).load(folder)
+    return landed.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
 
 
 def with_plain_names(table: DataFrame, schema: StructType) -> DataFrame:

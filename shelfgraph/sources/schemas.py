@@ -54,3 +54,6 @@ PLAIN_NAMES = {
     "Publisher": "publisher",
 }
 HEADINGS = {name: heading for heading, name in PLAIN_NAMES.items()}
+
+# A delivered file may lack these.
+OPTIONAL_COLUMNS = ("pub_year", "publisher")

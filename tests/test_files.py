@@ -1,15 +1,24 @@
 """Loading delivered files and exporting CSV. All lines are made up, the damaged ones on purpose."""
 
+import gzip
 import random
 from pathlib import Path
 
 import pytest
 
-from shelfgraph.jobs import cleaning, loading, structure
+from shelfgraph.jobs import cleaning, loading, streams, structure
 from shelfgraph.sources import schemas
 from shelfgraph.sources.delimited import Dialect, parse_lines, with_plain_names
 from tests import made_up
-from tests.comparing import assert_same_rows, fetch, frame, read_csv_files, rows_of, statement_of
+from tests.comparing import (
+    assert_job_matches_sql,
+    assert_same_rows,
+    fetch,
+    frame,
+    read_csv_files,
+    rows_of,
+    statement_of,
+)
 
 pytestmark = pytest.mark.together
 
@@ -32,6 +41,7 @@ DAMAGED_LINES = {
     '"abc";"NULL";"7.5"': (None, "NULL", None),
     '"1";"007";" 5"': (1, "007", None),
     '"1";"007";"2147483648"': (1, "007", None),
+    "\t": (None, None, None),
     RATING_HEADER: (None, "ISBN", None),
 }
 
@@ -56,9 +66,9 @@ def test_damaged_lines_are_loaded_flagged_and_saved_apart(spark, new_folder, lin
 def test_a_load_replaces_the_earlier_one_unless_it_is_too_damaged(spark, new_folder):
     table = f"{new_folder()}/ratings"
 
-    def load(line: str, **options) -> None:
-        delivery = deliver(new_folder(), [RATING_HEADER, line])
-        loading.load_delivery(spark, delivery, schemas.RATINGS, table, **options)
+    def load(line: str, dialect: Dialect = Dialect(), **options) -> None:
+        delivery = deliver(new_folder(), [dialect.header(schemas.RATINGS), line])
+        loading.load_delivery(spark, delivery, schemas.RATINGS, table, dialect, **options)
 
     load("1;007;abc")
     load("2,'00,8',5", dialect=Dialect(separator=",", quote="'"), max_malformed=0)
@@ -69,6 +79,74 @@ def test_a_load_replaces_the_earlier_one_unless_it_is_too_damaged(spark, new_fol
     assert rows_of(spark.read.text(f"{table}_malformed")) == []
 
 
+def test_columns_are_found_by_heading_in_any_order_and_among_others(spark, new_folder):
+    delivery, table = Path(new_folder(), "a b"), f"{new_folder()}/ratings"
+    delivery.mkdir()
+    deliver(
+        delivery, ['"ISBN";"User-ID";"Book-Rating"', '"0195153448";"42";"7"'], [RATING_HEADER, "1;007;2"], []
+    )
+    (delivery / "[3] 5%.csv.gz").write_bytes(
+        gzip.compress("\ufeffbook-rating;Note;isbn;USER-ID\n3;x;007;4\n3;x;007".encode())
+    )
+    loading.load_delivery(spark, str(delivery), schemas.RATINGS, table)
+    saved = spark.read.parquet(table)
+    assert saved.columns == ["user_id", "isbn", "rating", "malformed"]
+    assert_same_rows(
+        saved,
+        [(42, "0195153448", 7, False), (1, "007", 2, False), (4, "007", 3, False), (None, "007", 3, True)],
+    )
+    counts = streams.stream_rating_files(spark, new_folder(), delivery_dir=str(delivery), files_per_batch=3)
+    assert_same_rows(counts, [("0195153448", 1, 1, False), ("007", 3, 3, False)])
+
+
+def test_a_catalogue_may_lack_its_optional_columns_and_have_others(spark, new_folder):
+    delivery = deliver(
+        new_folder(), [f"{BOOK_HEADER};Cover", "1;T;A;1999;P;url"], ["Book-Author;ISBN;Book-Title", "B;2;U"]
+    )
+    loaded = loading.load_delivery(spark, delivery, schemas.BOOKS, f"{new_folder()}/books")
+    assert_same_rows(loaded, [("1", "T", "A", 1999, "P", False), ("2", "U", "B", None, None, False)])
+
+
+@pytest.mark.parametrize("header", ["User-ID;ISBN", "User-ID;ISBN;Book-Rating;book-rating", "1;007;5", ""])
+def test_a_file_without_one_each_of_the_needed_headings_is_refused(spark, new_folder, header):
+    delivery = deliver(new_folder(), [RATING_HEADER, "1;007;5"], [header, "1;007;5"])
+    with pytest.raises(ValueError, match=r"1\.csv needs one each of the headings .*Book-Rating"):
+        loading.load_delivery(spark, delivery, schemas.RATINGS, f"{new_folder()}/ratings")
+
+
+def test_a_mixed_delivery_is_sorted_by_its_headers(spark, new_folder):
+    def archived(*files: list[str]) -> list[tuple]:
+        return [
+            (file_id, number, line)
+            for file_id, lines in enumerate(files)
+            for number, line in enumerate(lines, 1)
+        ]
+
+    both = ["Book-Title;Book-Author;ISBN;User-ID;Book-Rating", "T;A;009;5;x"]
+    tables, output = made_up.write_tables(
+        new_folder(),
+        rating_lines=[
+            *archived(["Book-Title;ISBN;Book-Author;Pub-Year", "T;007;A;abc", " "], ["ISBN", "1"]),
+            (2, 2, "1;2;3"),
+        ],
+        book_lines=archived(both, [RATING_HEADER], [f"{RATING_HEADER};isbn"]),
+    ), new_folder()
+    refused = [
+        (*file, "refused", *[None] * 5, True)
+        for file in (("rating_lines", 1), ("rating_lines", 2), ("book_lines", 2))
+    ]
+    assert_same_rows(
+        assert_job_matches_sql(loading.load_delivery_by_heading, spark, tables, output_dir=output),
+        [
+            ("rating_lines", 0, "books", None, "007", None, "T", "A", False),
+            ("book_lines", 0, "ratings", 5, "009", None, None, None, True),
+            *refused,
+        ],
+    )
+    assert rows_of(spark.read.parquet(f"{output}/books.parquet")) == [("007", "T", "A", False)]
+    assert rows_of(spark.read.text(f"{output}/ratings.parquet_malformed")) == [(both[1],)]
+
+
 @pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
 def test_awkward_titles_survive(spark, new_folder, encoding):
     long_title = "and on " * 5000
