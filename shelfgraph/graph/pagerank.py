@@ -6,14 +6,15 @@ nothing on; instead the ranks are rescaled at the end to add up to the number of
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.defaults import ITERATIONS, RESET
 from shelfgraph.functions.nulls import or_zero, present
-from shelfgraph.plans.joins import SkewedRows, join_lookup
+from shelfgraph.plans.branches import side_by_side
+from shelfgraph.plans.joins import SkewedRows, join_each, join_lookup
 from shelfgraph.plans.scratch import Generations, materialize
 
 
@@ -33,17 +34,53 @@ class RankSettings:
         return self.reset + (1 - self.reset) * inflow
 
 
+def edges_between(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The ``edges`` whose ``src`` and ``dst`` are both the ``id`` of one of the ``vertices``."""
+    ids = materialize(vertices.select("id").distinct())
+    return join_each(edges, {end: ids.toDF(end) for end in ("src", "dst")}, "left_semi")
+
+
 def pagerank(
-    edges: DataFrame, settings: RankSettings = RankSettings(), *, weight: str | None = None
+    edges: DataFrame,
+    settings: RankSettings = RankSettings(),
+    *,
+    weight: str | None = None,
+    vertices: DataFrame | None = None,
 ) -> DataFrame:
     """``id, pagerank`` for any directed graph given as ``src, dst`` edges.
 
-    Parallel edges and loops count like any other. Without a ``weight`` column of non-negative
-    numbers, all edges of a source get equal shares.
+    Parallel edges and loops count like any other. Without a ``weight`` column, in which null and
+    negative numbers count as 0, all edges of a source get equal shares. If ``vertices`` are given, each
+    is returned with its own columns, isolated ones too, and edges to anything else are ignored.
     """
-    strength = F.count("*") if weight is None else or_zero(F.sum(weight))
+    if vertices is None:
+        return _iterate(edges, settings, weight)
+    return vertices.join(_iterate(edges_between(edges, vertices), settings, weight, vertices), "id")
+
+
+def plain_and_weighted_ranks(vertices: DataFrame, edges: DataFrame, settings: RankSettings) -> DataFrame:
+    """The ``vertices`` with their ``degree``, ``pagerank`` and ``weighted_pagerank``; a loop is one edge."""
+    edges = materialize(edges_between(edges, vertices))
+    ends = edges.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("id"))
+    plain, weighted = side_by_side(
+        edges.sparkSession,
+        *(partial(_iterate, edges, settings, weight, vertices) for weight in (None, "weight")),
+    )
+    counted = (
+        vertices.join(ends.groupBy("id").agg(F.count("*").alias("degree")), "id", "left").fillna(0, "degree")
+    )
+    return counted.join(plain, "id").join(weighted.withColumnRenamed("pagerank", "weighted_pagerank"), "id")
+
+
+def _iterate(
+    edges: DataFrame, settings: RankSettings, weight: str | None, given: DataFrame | None = None
+) -> DataFrame:
+    """The ranks of the edges' ends and of the ``given`` vertices."""
+    strength = F.count("*") if weight is None else F.sum(F.greatest(weight, F.lit(0)))
     pairs = materialize(edges.where(present("src", "dst")).groupBy("src", "dst").agg(strength.alias("w")))
-    ends = pairs.selectExpr("src as id", "w").union(pairs.selectExpr("dst", "0"))
+    ends = pairs.selectExpr("src as id", "w").union(
+        pairs.selectExpr("dst", "0") if given is None else given.where(present("id")).selectExpr("id", "0")
+    )
     vertices = materialize(ends.groupBy("id").agg(F.sum("w").alias("outgoing")))
 
     outgoing, generations = SkewedRows(pairs, "src", reuse=True), Generations()

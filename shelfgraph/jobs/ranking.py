@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from shelfgraph.defaults import ITERATIONS, MIN_RATINGS, RESET, TOP
 from shelfgraph.graph import reports, two_way
 from shelfgraph.graph.history import RankHistory, feed_weeks
-from shelfgraph.graph.pagerank import OneWayRanks, RankSettings, one_way_user_ranks, pagerank
-from shelfgraph.graph.rating_graph import as_vertices, edge_table
+from shelfgraph.graph.pagerank import (
+    OneWayRanks,
+    RankSettings,
+    one_way_user_ranks,
+    pagerank,
+    plain_and_weighted_ranks,
+)
+from shelfgraph.graph.rating_graph import as_vertices, edge_table, vertex_table
 from shelfgraph.graph.sequences import read_next_edges
 from shelfgraph.jobs.inputs import read_graph, read_kept
+from shelfgraph.operators.catalogue import listed_isbns
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
 from shelfgraph.sources.sinks import output_folder, write_csv
@@ -99,19 +106,51 @@ def pagerank_edge_table(
     data_dir: str,
     *,
     edges_dir: str | None = None,
+    vertices_dir: str | None = None,
+    weight: str | None = None,
+    min_ratings: int = MIN_RATINGS,
     reset: float = RESET,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Iterate PageRank over a ``src, dst`` edge table, by default that of the rating graph.
 
     The Parquet table in ``edges_dir`` may hold any directed graph, such as the saved edges of the
-    rating graph with links between books added.
+    rating graph with links between books added. ``weight`` names a column of it to share ranks by. With
+    the ``id`` table in ``vertices_dir``, just those vertices are ranked, and keep their other columns.
     """
     if edges_dir:
         edges = spark.read.parquet(edges_dir)
     else:
-        edges = edge_table(read_kept(spark, data_dir, MIN_RATINGS))
-    return pagerank(edges, RankSettings(reset, iterations))
+        edges = edge_table(read_kept(spark, data_dir, min_ratings))
+    vertices = spark.read.parquet(vertices_dir) if vertices_dir else None
+    return pagerank(edges, RankSettings(reset, iterations), weight=weight, vertices=vertices)
+
+
+def pagerank_given_graph(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vertices_dir: str | None = None,
+    edges_dir: str | None = None,
+    reset: float = RESET,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Rank the vertices of a given graph, isolated ones too, both plainly and by the edges' weights.
+
+    The Parquet tables hold ``id, type`` and ``src, dst, weight``. By default the vertices are all users
+    and catalogued books, and the edges all ratings. ``raw_id`` is the id without a leading ``type:``.
+    """
+    if vertices_dir:
+        vertices = spark.read.parquet(vertices_dir).select("id", "type")
+    else:
+        users = read_table(spark, data_dir, "ratings").select("user_id").dropna().distinct()
+        vertices = materialize(
+            vertex_table(as_vertices(users, listed_isbns(read_table(spark, data_dir, "books"))))
+        )
+    edges = spark.read.parquet(edges_dir) if edges_dir else edge_table(read_table(spark, data_dir, "ratings"))
+    ranked = plain_and_weighted_ranks(vertices, edges, RankSettings(reset, iterations))
+    raw_id = "substr(id, if(startswith(id, type || ':'), length(type) + 2, 1)) as raw_id"
+    return ranked.selectExpr("type as vertex_type", raw_id, "degree", "pagerank", "weighted_pagerank")
 
 
 def pagerank_read_next(

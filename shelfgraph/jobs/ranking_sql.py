@@ -8,6 +8,7 @@ from shelfgraph.jobs.shared_sql import (
     READ_NEXT_EDGES,
     USABLE_EVENTS,
     iterations,
+    ranks,
 )
 
 TOP_BOOKS_PAGERANK = f"WITH {KEPT}, {ONE_WAY_RANKS} SELECT * FROM top_books"
@@ -36,6 +37,25 @@ edges AS (SELECT 0 AS graph, 'user:' || user_id AS src, 'book:' || isbn AS dst,
 SELECT id, pagerank FROM ranks
 """
 
+PAGERANK_GIVEN_GRAPH = f"""
+WITH vertices AS (
+    SELECT 'user' AS vertex_type, user_id::VARCHAR AS raw_id, 'u' || user_id AS id
+    FROM ratings WHERE user_id NOT NULL
+    UNION SELECT 'book', isbn, 'b' || isbn FROM books WHERE isbn NOT NULL
+),
+edges AS (
+    SELECT unnest(['plain', 'weighted']) AS graph, 'u' || user_id AS src, 'b' || isbn AS dst,
+        unnest([1, if(rating > 0, rating, 0)]) AS weight
+    FROM ratings SEMI JOIN books USING (isbn) WHERE user_id NOT NULL
+),
+ends AS (SELECT unnest([src, dst]) AS id FROM edges WHERE graph = 'plain'),
+{ranks("SELECT unnest(['plain', 'weighted']) AS graph, id FROM vertices")}
+SELECT vertex_type, raw_id, (SELECT count(*) FROM ends WHERE ends.id = vertices.id) AS degree,
+    plain.pagerank, weighted.pagerank AS weighted_pagerank
+FROM vertices JOIN ranks plain USING (id) JOIN ranks weighted USING (id)
+WHERE plain.graph = 'plain' AND weighted.graph = 'weighted'
+"""
+
 PAGERANK_READ_NEXT = f"WITH {READ_NEXT_EDGES}, {RANKS} SELECT id AS isbn, pagerank FROM ranks"
 
 _HUB_STEP = """

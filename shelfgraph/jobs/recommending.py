@@ -21,9 +21,11 @@ from shelfgraph.graph.personalised import personalised_ranks
 from shelfgraph.graph.rating_graph import RatingGraph
 from shelfgraph.graph.reports import influence_ranking
 from shelfgraph.jobs.inputs import read_graph, read_kept, read_targets
-from shelfgraph.operators import variants
+from shelfgraph.operators import single, variants
 from shelfgraph.operators.catalogue import mark_catalogued, only_listed, ratings_by_work
+from shelfgraph.operators.impact import minimum_impact
 from shelfgraph.operators.profiles import most_active_users
+from shelfgraph.operators.support import rating_counts
 from shelfgraph.operators.targeted import (
     ALREADY_FILTERED,
     TARGET,
@@ -46,8 +48,8 @@ def _recommender(
     spark: SparkSession,
     data_dir: str,
     targets: Sequence[str] | None,
+    min_ratings: int,
     neighbours: int = NEIGHBOURS,
-    min_ratings: int = MIN_RATINGS,
     min_support: int = MIN_SUPPORT,
 ) -> TargetedRecommender:
     return TargetedRecommender(
@@ -89,7 +91,7 @@ def recommend_batch(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Recommend to each target the unread books their nearest neighbours rated best, and save all."""
-    recommender = _recommender(spark, data_dir, targets, neighbours, min_ratings, min_support)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
     books = read_table(spark, data_dir, "books")
     lists = save_recommendations(recommender, books, length, output_folder(spark, output_dir))
     report("recommendations", **service_figures(recommender.list_lengths(lists)))
@@ -101,18 +103,26 @@ def recommend_single(
     data_dir: str,
     *,
     user_id: str | None = None,
+    counts_dir: str | None = None,
     min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Recommend to one user, by default the most active; an unknown id gives an empty list."""
-    ratings = read_table(spark, data_dir, "ratings")
-    if user_id is None:
-        target = most_active_users(ratings, 1)
-    else:
-        target = targets_from_text(spark, [user_id])
-    recommender = TargetedRecommender(ratings, target, min_ratings=min_ratings, neighbours=neighbours)
-    return recommender.titled_lists(read_table(spark, data_dir, "books"), length).drop(TARGET)
+    """Recommend to one user, by default the most active; an unknown id gives an empty list.
+
+    A saved result of ``book_rating_counts`` in ``counts_dir`` spares counting the ratings again.
+    """
+    ratings, books = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "books")
+    counts = spark.read.parquet(counts_dir) if counts_dir else rating_counts(ratings)
+    target = most_active_users(ratings, 1) if user_id is None else targets_from_text(spark, [user_id])
+    chosen, popular = side_by_side(
+        spark,
+        target.first,
+        lambda: materialize(counts.where(F.col("rating_count") >= min_ratings).select("isbn")),
+    )
+    settings = {"neighbours": neighbours, "min_support": min_support, "length": length}
+    return single.titled_list(ratings, popular, books, chosen and chosen.user_id, **settings)
 
 
 def recommend_for_most_active(
@@ -120,20 +130,28 @@ def recommend_for_most_active(
     data_dir: str,
     *,
     users: int = TARGETS,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend to the most active users, for data folders that have no target list."""
     ratings = read_table(spark, data_dir, "ratings")
-    recommender = TargetedRecommender(ratings, most_active_users(ratings, users), neighbours=neighbours)
+    recommender = TargetedRecommender(
+        ratings, most_active_users(ratings, users), min_ratings, neighbours, min_support
+    )
     return recommender.titled_lists(read_table(spark, data_dir, "books"), length)
 
 
 def target_history(
-    spark: SparkSession, data_dir: str, *, targets: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
 ) -> DataFrame:
     """Show the ratings on which each target's recommendations rest."""
-    return _recommender(spark, data_dir, targets).history()
+    return _recommender(spark, data_dir, targets, min_ratings).history()
 
 
 def similar_users(
@@ -141,10 +159,11 @@ def similar_users(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Find each target's nearest neighbours by books in common."""
-    return _recommender(spark, data_dir, targets, neighbours).neighbours
+    return _recommender(spark, data_dir, targets, min_ratings, neighbours).neighbours
 
 
 def neighbour_ratings(
@@ -152,10 +171,11 @@ def neighbour_ratings(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Show everything that each target's neighbours rated."""
-    return _recommender(spark, data_dir, targets, neighbours).neighbour_ratings()
+    return _recommender(spark, data_dir, targets, min_ratings, neighbours).neighbour_ratings()
 
 
 def unseen_candidates(
@@ -163,10 +183,11 @@ def unseen_candidates(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Show the neighbours' ratings of books that the target hasn't read."""
-    recommender = _recommender(spark, data_dir, targets, neighbours)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours)
     return recommender.unread(recommender.neighbour_ratings())
 
 
@@ -175,11 +196,12 @@ def candidate_scores(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
     min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Score all of each target's candidates, before the catalogue check and the cut."""
-    recommender = _recommender(spark, data_dir, targets, neighbours, min_support=min_support)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
     marked = mark_catalogued(recommender.candidates, read_table(spark, data_dir, "books"))
     return marked.select(*recommender.candidates.columns, "catalogued")
 
@@ -189,10 +211,12 @@ def enriched_candidates(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
     """Give all of each target's catalogued candidates a title and author, for choosing by hand."""
-    candidates = _recommender(spark, data_dir, targets, neighbours).candidates
+    candidates = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support).candidates
     listings = read_table(spark, data_dir, "books").select("isbn", "title", "author")
     return join_lookup(listings, candidates, "isbn").select(
         TARGET, *listings.columns, "avg_rating", "rating_count"
@@ -200,11 +224,19 @@ def enriched_candidates(
 
 
 def recommendations_sample(
-    spark: SparkSession, data_dir: str, *, targets: Sequence[str] | None = None, rows: int = SAMPLE_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
+    neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
+    length: int = LIST_LENGTH,
+    rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Show the first rows of the batch by target and falling score, for a quick look."""
-    lists = _recommender(spark, data_dir, targets).titled_lists(read_table(spark, data_dir, "books"))
-    return first_recommendations(lists, rows)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
+    return first_recommendations(recommender.titled_lists(read_table(spark, data_dir, "books"), length), rows)
 
 
 def batch_coverage(
@@ -212,25 +244,52 @@ def batch_coverage(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Show how many books each target gets, and at which stage an empty list ran dry."""
-    recommender = _recommender(spark, data_dir, targets, neighbours)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
     coverage = materialize(recommender.coverage(read_table(spark, data_dir, "books"), length))
     report("recommendations", **service_figures(coverage))
     return coverage
 
 
+def min_support_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    targets: Sequence[str] | None = None,
+    minimums: Sequence[int] = (1, 2, 3, 5, 10, 20, 50, 100),
+    min_ratings: int = MIN_RATINGS,
+    neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
+    length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Show how each target's neighbours and list change from ``min_ratings`` to each of the ``minimums``."""
+    return minimum_impact(
+        read_table(spark, data_dir, "ratings"),
+        read_table(spark, data_dir, "books"),
+        read_targets(spark, data_dir, targets),
+        minimums,
+        usual=min_ratings,
+        neighbours=neighbours,
+        min_support=min_support,
+        length=length,
+    )
+
+
 def similar_users_cosine(
     spark: SparkSession,
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Find each target's neighbours by cosine of their scores, so that volume alone doesn't win."""
-    return variants.cosine_neighbours(_recommender(spark, data_dir, targets, neighbours))
+    return variants.cosine_neighbours(_recommender(spark, data_dir, targets, min_ratings, neighbours))
 
 
 def recommend_weighted(
@@ -238,11 +297,13 @@ def recommend_weighted(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend by predicted score: near neighbours count more, harsh and mild raters even out."""
-    recommender = _recommender(spark, data_dir, targets, neighbours)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
     return variants.weighted_lists(recommender, read_table(spark, data_dir, "books"), length)
 
 
@@ -251,13 +312,15 @@ def recommend_with_fallback(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Give every target, newcomers too, a full list by topping up with influential books."""
-    kept, books = read_kept(spark, data_dir, MIN_RATINGS), read_table(spark, data_dir, "books")
+    kept, books = read_kept(spark, data_dir, min_ratings), read_table(spark, data_dir, "books")
     recommender = TargetedRecommender(
-        kept, read_targets(spark, data_dir, targets), min_ratings=ALREADY_FILTERED, neighbours=neighbours
+        kept, read_targets(spark, data_dir, targets), ALREADY_FILTERED, neighbours, min_support
     )
     ranking, _ = side_by_side(
         spark, lambda: influence_ranking(OneWayRanks(kept).inflows, books), lambda: recommender.candidates
@@ -270,12 +333,14 @@ def recommend_varied_authors(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     per_author: int = 1,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend only the best books of each author, so that one series cannot fill a list."""
-    recommender = _recommender(spark, data_dir, targets, neighbours)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
     return variants.varied_lists(recommender, read_table(spark, data_dir, "books"), per_author, length)
 
 
@@ -284,11 +349,13 @@ def explain_recommendations(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Name the neighbours behind each recommendation and a rare book each shares with the target."""
-    recommender = _recommender(spark, data_dir, targets, neighbours)
+    recommender = _recommender(spark, data_dir, targets, min_ratings, neighbours, min_support)
     return variants.explanations(recommender, read_table(spark, data_dir, "books"), length)
 
 
@@ -297,13 +364,17 @@ def recommend_distinct_works(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend works, not editions: ratings are pooled and no other edition of a read book comes."""
     books = read_table(spark, data_dir, "books")
     pooled = ratings_by_work(read_table(spark, data_dir, "ratings"), books)
-    recommender = TargetedRecommender(pooled, read_targets(spark, data_dir, targets), neighbours=neighbours)
+    recommender = TargetedRecommender(
+        pooled, read_targets(spark, data_dir, targets), min_ratings, neighbours, min_support
+    )
     return recommender.lists(books, length).withColumnRenamed("isbn", "work_isbn")
 
 
@@ -312,15 +383,17 @@ def recommend_for_influencers(
     data_dir: str,
     *,
     influencers: int = TARGETS,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
+    min_support: int = MIN_SUPPORT,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Find the most influential users by two-way PageRank and recommend books to them."""
-    kept = read_kept(spark, data_dir, MIN_RATINGS)
+    kept = read_kept(spark, data_dir, min_ratings)
     with RatingGraph.of(kept) as graph:
         ranks = two_way.user_ranks(graph)
     chosen = materialize(top_overall(ranks, [tie_key("rank").desc(), "user_id"], influencers))
-    recommender = TargetedRecommender(kept, chosen, min_ratings=ALREADY_FILTERED, neighbours=neighbours)
+    recommender = TargetedRecommender(kept, chosen, ALREADY_FILTERED, neighbours, min_support)
     lists = recommender.lists(read_table(spark, data_dir, "books"), length)
     return chosen.selectExpr(f"user_id as {TARGET}", "rank as user_rank").join(lists, TARGET)
 
@@ -330,14 +403,15 @@ def pagerank_personalised(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     reset: float = RESET,
     iterations: int = ITERATIONS,
     length: int = LIST_LENGTH,
 ) -> DataFrame:
     """Recommend by a PageRank that restarts at the target and so reaches past direct neighbours."""
-    recommender = _recommender(spark, data_dir, targets)
+    recommender = _recommender(spark, data_dir, targets, min_ratings)
     starts = recommender.targets.withColumnRenamed(TARGET, "user_id")
-    with read_graph(spark, data_dir, MIN_RATINGS) as graph:
+    with read_graph(spark, data_dir, min_ratings) as graph:
         reached = personalised_ranks(graph, starts, RankSettings(reset, iterations))
     unread = recommender.unread(reached.withColumnRenamed("user_id", TARGET))
     offers = only_listed(unread, read_table(spark, data_dir, "books"))

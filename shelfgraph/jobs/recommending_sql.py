@@ -218,3 +218,25 @@ FROM (SELECT target_user_id, substr(id, 2) AS isbn, score FROM walk_5 WHERE id L
 WHERE {_UNREAD_AND_LISTED}
 QUALIFY place <= 15
 """
+
+
+def _impact_at(minimum: int) -> str:
+    def size(table: str, *shared_in: str) -> str:
+        usual = "".join(f" SEMI JOIN {table}_5 USING (target_user_id, {column})" for column in shared_in)
+        of_target = "own.target_user_id = targets.target_user_id"
+        return f"(SELECT count(*) FROM {table}_{minimum} own{usual} WHERE {of_target})"
+
+    return f"""
+SELECT {minimum} AS min_ratings, target_user_id,
+    (SELECT count(*) FROM kept_{minimum} WHERE user_id = target_user_id) AS history_rows,
+    {size("neighbours")} AS neighbours, {size("candidates")} AS candidates,
+    {size("lists")} AS recommendations,
+    {size("neighbours", "similar_user_id")} AS same_neighbours, {size("lists", "isbn")} AS same_books,
+    isbn AS top_isbn
+FROM targets LEFT JOIN (SELECT * FROM lists_{minimum} WHERE place = 1) USING (target_user_id)"""
+
+
+_MINIMUMS = (1, 2, 3, 5, 10, 20, 50, 100)
+_EVERY_BATCH = ",".join(f"{kept(suffix=f'_{one}', minimum=one)}, {lists(f'_{one}')}" for one in _MINIMUMS)
+
+MIN_SUPPORT_IMPACT = f"WITH {LISTED_TARGETS}, {_EVERY_BATCH} {' UNION ALL '.join(map(_impact_at, _MINIMUMS))}"

@@ -20,7 +20,7 @@ from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources import schemas
 from shelfgraph.sources.archive import restore_delivery
 from shelfgraph.sources.dataset import FILES_PER_BATCH, read_table, stream_table
-from shelfgraph.sources.delimited import Dialect, stream_delivery
+from shelfgraph.sources.delimited import Dialect, read_delivery, stream_file_paths
 from shelfgraph.sources.keyed_table import KeyedTable
 from shelfgraph.sources.sinks import output_folder
 from shelfgraph.streaming import popularity
@@ -62,21 +62,23 @@ def stream_rating_files(
 ) -> DataFrame:
     """Take in rating files as they land in a folder and keep each book's counts current.
 
-    The folder is ``delivery_dir``, or else one with the files archived in ``rating_lines``.
+    The folder is ``delivery_dir``, or else one with the files archived in ``rating_lines``. Columns
+    are found by their headings, and a file that lacks a needed one stops the stream.
     """
     folder = f"{output_folder(spark, output_dir)}/file_counts"
     watched = delivery_dir or restore_delivery(
         read_table(spark, data_dir, "rating_lines"), schemas.RATINGS, f"{folder}/delivery"
     )
-    counts = rating_counts(stream_delivery(spark, watched, schemas.RATINGS, dialect, files_per_batch))
-    table = KeyedTable(spark, f"{folder}/counts", counts.schema, ["isbn"])
+    table = KeyedTable(
+        spark, f"{folder}/counts", "isbn string, row_count bigint, rating_count bigint", ["isbn"]
+    )
 
-    def store(version: int, changed: DataFrame) -> None:
-        # Spark's own state moves on only if the batch is computed, even one the table already has.
-        table.upsert(version, materialize(changed))
+    def count_files(version: int, landed: DataFrame) -> None:
+        ratings = read_delivery(spark, [file.path for file in landed.collect()], schemas.RATINGS, dialect)
+        table.add_up(version, materialize(rating_counts(ratings.where(present("isbn")))))
 
-    consume(counts, store, folder, every=every, output_mode="update")
-    return table.read().where(present("isbn")).withColumn("popular", F.col("rating_count") >= min_ratings)
+    consume(stream_file_paths(spark, watched, files_per_batch), count_files, folder, every=every)
+    return table.read().withColumn("popular", F.col("rating_count") >= min_ratings)
 
 
 def stream_ingest_events(
@@ -215,6 +217,7 @@ def stream_recommendations(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
     length: int = LIST_LENGTH,
     files_per_batch: int = FILES_PER_BATCH,
@@ -223,5 +226,5 @@ def stream_recommendations(
 ) -> DataFrame:
     """Keep the targets' stored recommendations current while ratings arrive."""
     folder = f"{output_folder(spark, output_dir)}/streamed_lists"
-    current = open_current_lists(spark, data_dir, folder, targets, neighbours, length)
+    current = open_current_lists(spark, data_dir, folder, targets, min_ratings, neighbours, length)
     return _follow_events(spark, data_dir, current, folder, files_per_batch, every)

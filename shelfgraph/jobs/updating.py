@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgraph.defaults import LIST_LENGTH, MIN_RATINGS, NEIGHBOURS
 from shelfgraph.jobs.inputs import read_targets
 from shelfgraph.operators.changes import BOOK_FEED, RATING_FEED, Feed, MergedTable
+from shelfgraph.operators.erasure import ErasableTables
 from shelfgraph.operators.incremental import CurrentLists, FilteredRatings
 from shelfgraph.operators.targeted import TargetedRecommender
+from shelfgraph.plans.scratch import Workspace
 from shelfgraph.sources.dataset import read_table
 from shelfgraph.sources.sinks import output_folder, write_table
 
@@ -24,7 +26,8 @@ def _merge_feed(base: DataFrame, changes: DataFrame, feed: Feed, folder: str, ba
     table.load(base)
     write_table(changes.where(~feed.usable()), f"{folder}_unusable")
     for batch in feed.split(changes, batches):
-        table.merge(table.version + 1, batch)
+        with Workspace(base.sparkSession):
+            table.merge(table.version + 1, batch)
     return table.read()
 
 
@@ -52,8 +55,9 @@ def refresh_filtered_ratings(
 ) -> DataFrame:
     """Update the stored filtered ratings as the feed lifts books over the minimum or drops them."""
     filtered = FilteredRatings(spark, f"{output_folder(spark, output_dir)}/filtered_ratings", min_ratings)
-    filtered.load(read_table(spark, data_dir, "ratings"))
-    filtered.update(filtered.version + 1, read_table(spark, data_dir, "rating_events"))
+    with Workspace(spark):
+        filtered.load(read_table(spark, data_dir, "ratings"))
+        filtered.update(filtered.version + 1, read_table(spark, data_dir, "rating_events"))
     return filtered.read()
 
 
@@ -62,6 +66,7 @@ def open_current_lists(
     data_dir: str,
     folder: str,
     targets: Sequence[str] | None,
+    min_ratings: int,
     neighbours: int,
     length: int,
 ) -> CurrentLists:
@@ -69,7 +74,8 @@ def open_current_lists(
     books, chosen = read_table(spark, data_dir, "books"), read_targets(spark, data_dir, targets)
 
     def recommend(ratings: DataFrame) -> DataFrame:
-        return TargetedRecommender(ratings, chosen, neighbours=neighbours).lists(books, length)
+        recommender = TargetedRecommender(ratings, chosen, min_ratings=min_ratings, neighbours=neighbours)
+        return recommender.lists(books, length)
 
     current = CurrentLists(spark, folder, recommend)
     current.load(read_table(spark, data_dir, "ratings"))
@@ -81,13 +87,35 @@ def refresh_recommendations(
     data_dir: str,
     *,
     targets: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
     neighbours: int = NEIGHBOURS,
     length: int = LIST_LENGTH,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Update the stored lists after new ratings and show what entered, left or moved."""
     folder = f"{output_folder(spark, output_dir)}/refreshed_lists"
-    current = open_current_lists(spark, data_dir, folder, targets, neighbours, length)
+    current = open_current_lists(spark, data_dir, folder, targets, min_ratings, neighbours, length)
     version = current.version + 1
-    current.update(version, read_table(spark, data_dir, "rating_events"))
+    with Workspace(spark):
+        current.update(version, read_table(spark, data_dir, "rating_events"))
     return current.moves(version)
+
+
+def erase_users(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    users: Sequence[str] | None = None,
+    min_ratings: int = MIN_RATINGS,
+    neighbours: int = NEIGHBOURS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Erase users from the stored ratings, filtered ratings and neighbour lists, and show the repaired lists.
+
+    The ``users`` are by default those of the target list. No file that the job wrote, intermediate ones
+    included, holds a row of theirs afterwards, and erasing them again touches nothing.
+    """
+    tables = ErasableTables(spark, f"{output_folder(spark, output_dir)}/erasable", min_ratings, neighbours)
+    with Workspace(spark) as workspace:
+        tables.open(read_table(spark, data_dir, "ratings"))
+        return workspace.keep(tables.erase(read_targets(spark, data_dir, users)))

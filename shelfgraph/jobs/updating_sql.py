@@ -1,6 +1,6 @@
 """What the jobs of :mod:`shelfgraph.jobs.updating` return, as DuckDB statements."""
 
-from shelfgraph.jobs.shared_sql import KEPT, LISTED_TARGETS, MERGED_RATINGS, kept, lists
+from shelfgraph.jobs.shared_sql import KEPT, LISTED_TARGETS, MERGED_RATINGS, kept, lists, neighbours
 
 MERGE_RATING_EVENTS = f"WITH {MERGED_RATINGS} SELECT * FROM merged"
 
@@ -27,3 +27,16 @@ WITH {MERGED_RATINGS}, {LISTED_TARGETS}, {KEPT}, {lists()}, {kept("merged", "_ne
 SELECT target_user_id, isbn, lists.place AS old_place, lists_new.place AS new_place
 FROM lists FULL JOIN lists_new USING (target_user_id, isbn)
 """
+
+ERASE_USERS = f"""
+WITH remaining AS (SELECT * FROM ratings ANTI JOIN target_list USING (user_id)),
+targets AS (SELECT DISTINCT user_id AS target_user_id FROM remaining WHERE user_id NOT NULL),
+{KEPT}, {neighbours()}, {kept("remaining", "_new")}, {neighbours(suffix="_new")},
+changed AS (
+    SELECT DISTINCT target_user_id
+    FROM neighbours FULL JOIN neighbours_new USING (target_user_id, similar_user_id)
+    WHERE neighbours.place IS NULL OR neighbours_new.place IS NULL
+)
+SELECT target_user_id AS user_id, similar_user_id, common_books, place
+FROM changed LEFT JOIN neighbours_new USING (target_user_id)
+"""

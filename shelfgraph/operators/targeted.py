@@ -58,7 +58,6 @@ class TargetedRecommender:
         self,
         ratings: DataFrame | RatingFinder,
         targets: DataFrame,
-        *,
         min_ratings: int = MIN_RATINGS,
         neighbours: int = NEIGHBOURS,
         min_support: int = MIN_SUPPORT,

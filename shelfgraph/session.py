@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs; any other session works as well."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,20 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session or a new one; ``settings`` take precedence over the library's own."""
     conf = SparkConf().setAll(list((_SETTINGS | (settings or {})).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the session these ``settings`` for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
