@@ -1,8 +1,9 @@
 """A generative model of how voters fire on documents of a hidden class (Ratner and others, 2016).
 
-Given the class, each voter depends on at most one other, along the tree of the strongest conditional
-mutual information (Chow and Liu, 1968). So voters that echo each other are not counted twice.
-Expectation maximisation fits the tree and its tables to the counts of the distinct ballots.
+Given the class, each voter depends on at most one other, along the forest of the strongest
+conditional mutual information (Chow and Liu, 1968) between voters that clearly fire together. So
+voters that echo each other are not counted twice. Expectation maximisation fits the forest and its
+tables to the counts of the distinct ballots.
 """
 
 import numpy as np
@@ -12,14 +13,14 @@ _MOST_STEPS = 200
 _SETTLED = 1e-6
 
 
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """Each vertex's parent in a maximum spanning tree; vertex 0 is its own."""
-    parent, outside = np.zeros(len(strength), np.int64), np.arange(len(strength)) > 0
+def _strongest_forest(strength: np.ndarray) -> np.ndarray:
+    """Each vertex's parent in a maximum spanning forest of the positive edges; a root is its own."""
+    parent, pull, outside = np.arange(len(strength)), np.zeros(len(strength)), np.ones(len(strength), bool)
     while outside.any():
-        pull = strength[np.arange(len(strength)), parent]
-        joined = np.where(outside, pull, -np.inf).argmax()
+        joined = np.where(outside, pull, -1).argmax()
         outside[joined] = False
-        parent[outside & (strength[joined] > pull)] = joined
+        nearer = outside & (strength[joined] > pull)
+        parent[nearer], pull[nearer] = joined, strength[joined, nearer]
     return parent
 
 
@@ -30,7 +31,9 @@ class LabelModel:
     ``guess`` then says which class is the positive one.
     """
 
-    def __init__(self, ballots: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray) -> None:
+    def __init__(
+        self, ballots: np.ndarray, counts: np.ndarray, labels: np.ndarray, guess: np.ndarray
+    ) -> None:
         belief = np.where(np.isnan(labels), guess, labels)
         for _ in range(_MOST_STEPS):
             self._estimate(ballots, counts * np.stack([1 - belief, belief]))
@@ -39,7 +42,7 @@ class LabelModel:
                 break
 
     def _estimate(self, ballots: np.ndarray, weights: np.ndarray) -> None:
-        """The joint table ``[class, voter, vote, other voter, its vote]``, and the tree that follows."""
+        """The joint table ``[class, voter, vote, other voter, its vote]``, and the forest that follows."""
         voters = ballots.shape[1]
         cast = np.stack([1 - ballots, ballots], axis=2).reshape(len(ballots), 2 * voters)
         self.class_shares = (weights.sum(axis=1) + 1) / (weights.sum() + 2)
@@ -50,15 +53,17 @@ class LabelModel:
         self._single = self._joint[:, :, :, 0].sum(axis=3)
         apart = self._single[:, :, :, None, None] * self._single[:, None, None]
         information = (self._joint * np.log(self._joint / apart)).sum(axis=(2, 4))
-        self.parents = _strongest_tree(np.tensordot(self.class_shares, information, 1))
+        # An edge must gain more likelihood than the Bayesian information criterion charges for it.
+        gain = np.tensordot(weights.sum(axis=1), information, 1) - np.log1p(weights.sum())
+        self.parents = _strongest_forest(np.where(self.correlations() > 0, gain, 0))
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The chance of the positive class for each ballot."""
         voters, of_parents = np.arange(ballots.shape[1]), ballots[:, self.parents]
         given_parent = self._joint[:, voters, ballots, self.parents, of_parents]
         given_parent /= self._single[:, self.parents, of_parents]
-        given_parent[:, :, 0] = self._single[:, 0, ballots[:, 0]]
-        evidence = np.log(self.class_shares)[:, None] + np.log(given_parent).sum(axis=2)
+        chances = np.where(self.parents == voters, self._single[:, voters, ballots], given_parent)
+        evidence = np.log(self.class_shares)[:, None] + np.log(chances).sum(axis=2)
         return np.exp(evidence[1] - np.logaddexp(*evidence))
 
     def fire_rates(self) -> np.ndarray:
@@ -73,6 +78,8 @@ class LabelModel:
     def correlations(self) -> np.ndarray:
         """``[voter, voter]``: the correlation of their votes beyond what the class explains."""
         rates = self.fire_rates()
-        within = np.tensordot(self.class_shares, self._joint[:, :, 1, :, 1] - rates[:, :, None] * rates[:, None], 1)
+        within = np.tensordot(
+            self.class_shares, self._joint[:, :, 1, :, 1] - rates[:, :, None] * rates[:, None], 1
+        )
         spread = np.sqrt(self.class_shares @ (rates * (1 - rates)))
         return np.where(np.eye(len(spread), dtype=bool), 1.0, within / np.outer(spread, spread))
