@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph.plans.scratch import materialize
-from shelfgraph.plans.sizing import cores, estimated_bytes, fits_broadcast
+from shelfgraph.plans.sizing import cores, fits_broadcast, scanned_bytes
 
 DOC = "doc struct<id: long, digest: long>"
 TEXT_BYTES_AT_ONCE = 6 * 2**20
@@ -50,8 +50,7 @@ def for_python(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, TEXT_BYTES_AT_ONCE)
-    scanned = rows._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()
-    is_small = max(int(scanned), estimated_bytes(rows)) < cores(spark) * _FEW_BYTES_PER_CORE
+    is_small = scanned_bytes(rows) < cores(spark) * _FEW_BYTES_PER_CORE
     return rows.repartition(cores(spark)) if is_small else rows
 
 

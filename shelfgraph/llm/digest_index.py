@@ -41,7 +41,9 @@ def _shard_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         shard = pa.concat_batches(held)
         offsets = offsets_of(byte_sizes(shard["entry"]) + 1) + (len(shard) + 1) * _RECORD_BYTES
-        records = (f"{digest}{at:0{_OFFSET_DIGITS}x}" for digest, at in zip(shard["digest"].to_pylist(), offsets))
+        records = (
+            f"{digest}{at:0{_OFFSET_DIGITS}x}" for digest, at in zip(shard["digest"].to_pylist(), offsets)
+        )
         yield pa.record_batch({"line": [f"{len(shard):0{_RECORD_BYTES - 1}x}", *records]})
         yield pa.record_batch({"line": shard["entry"]})
 
@@ -63,7 +65,9 @@ def _probe(path: str, digests: np.ndarray, keys: list[bytes]) -> Iterator[tuple[
 
 
 def _values_of(distinct: pa.Array, shards: list[str], spare_bits: int) -> pa.Array:
-    hashed = (xxhash.xxh64_intdigest(key, _SEED) >> spare_bits for key in distinct.cast(pa.binary()).to_pylist())
+    hashed = (
+        xxhash.xxh64_intdigest(key, _SEED) >> spare_bits for key in distinct.cast(pa.binary()).to_pylist()
+    )
     digests = np.array([f"{digest:0{_DIGEST_DIGITS}x}" for digest in hashed], f"S{_RECORD_BYTES}")
     order, values = digests.argsort(), [None] * len(distinct)
     digests, keys = digests[order], distinct.take(order).cast(pa.binary()).to_pylist()
@@ -80,15 +84,25 @@ class DigestIndex:
     make more keys collide, which costs comparisons but changes no answer.
     """
 
-    def __init__(self, entries: DataFrame, *, per_shard: int = ENTRIES_PER_SHARD, digest_bits: int = 64) -> None:
+    def __init__(
+        self, entries: DataFrame, *, per_shard: int = ENTRIES_PER_SHARD, digest_bits: int = 64
+    ) -> None:
         spark, spare_bits = entries.sparkSession, 64 - digest_bits
-        digest = F.lpad(F.lower(F.hex(F.shiftrightunsigned(F.xxhash64("key"), spare_bits))), _DIGEST_DIGITS, "0")
-        lines = entries.select(digest.alias("digest"), F.concat_ws("\t", F.hex("key"), "value").alias("entry"))
+        digest = F.lpad(
+            F.lower(F.hex(F.shiftrightunsigned(F.xxhash64("key"), spare_bits))), _DIGEST_DIGITS, "0"
+        )
+        lines = entries.select(
+            digest.alias("digest"), F.concat_ws("\t", F.hex("key"), "value").alias("entry")
+        )
         ranged = lines.repartitionByRange(max(math.ceil(entries.count() / per_shard), 1), "digest")
         # An executor that starts later fetches every added file, so these must outlast any workspace.
         folder = scratch_folder(spark, "indexes")
-        ranged.sortWithinPartitions("digest").mapInArrow(_shard_lines, "line string").write.text(folder, "none")
-        filled = spark.read.format("binaryFile").load(folder).where("length > 0").select("_metadata.file_name")
+        ranged.sortWithinPartitions("digest").mapInArrow(_shard_lines, "line string").write.text(
+            folder, "none"
+        )
+        filled = (
+            spark.read.format("binaryFile").load(folder).where("length > 0").select("_metadata.file_name")
+        )
         shards = [name for (name,) in filled.collect()]
         for name in shards:
             spark.sparkContext.addFile(f"{folder}/{name}")

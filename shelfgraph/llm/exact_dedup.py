@@ -99,7 +99,9 @@ def _check_batch(batch: DataFrame, number: int, folder: str) -> None:
         compared = SkewedRows(with_content, "origin", origin=hits).join(contents.toDF("origin", "expected"))
         collisions = compared.where("binary(content) != binary(expected)").select("key", "locator", "content")
         collisions.write.mode("overwrite").parquet(f"{folder}/collisions/batch={number}")
-        groups.select("key", "size", "keeper").write.mode("overwrite").parquet(f"{folder}/groups/batch={number}")
+        groups.select("key", "size", "keeper").write.mode("overwrite").parquet(
+            f"{folder}/groups/batch={number}"
+        )
 
 
 def _group_state() -> list[Column]:
@@ -135,7 +137,9 @@ def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(schema).parquet(*paths).drop("batch")
 
     rows, collisions = saved("arrivals", _ARRIVALS), saved("collisions", _COLLISIONS)
-    groups = saved("groups", _GROUPS).groupBy("key").agg(F.max("size").alias("size"), F.max("keeper").alias("keeper"))
+    groups = saved("groups", _GROUPS).groupBy("key").agg(
+        F.max("size").alias("size"), F.max("keeper").alias("keeper")
+    )
     group = "key"
     if not collisions.isEmpty():
         group, colliding = "variant", collisions.select("key").distinct()

@@ -18,12 +18,14 @@ from shelfgraph.llm.toxicity import fit_toxicity_classifier, with_signals
 from shelfgraph.llm.url_filter import judge_urls
 from shelfgraph.plans.scratch import Workspace, materialize
 
-_SITE_RULES = """
+SITE_RULES = """
+SELECT * FROM (
     VALUES ('allow', 'com', '/'),
            ('block', 'example.com', '/en/'),
            ('allow', 'www.example.com', '/en/'),
            ('block', 'net', '/es/'),
-           ('block', 'net', '/fr/') AS rules(verdict, host, path)
+           ('block', 'net', '/fr/')
+) AS rules(verdict, host, path)
 """
 
 
@@ -57,7 +59,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str, *, state_dir: str | Non
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what is left of each document without any copy of a passage that occurs twice."""
     cut = remove_repeated_passages(_texts(spark, data_dir), keep_first=False)
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
     return cut.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
@@ -94,14 +98,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(0, 5)
     with Workspace(spark) as workspace:
         signals = materialize(with_signals(_texts(spark, data_dir)).drop("text"))
-        model = fit_toxicity_classifier(signals, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+        model = fit_toxicity_classifier(
+            signals, read_corpus_table(spark, data_dir, "labels").where(~held_out)
+        )
         return workspace.keep(_predictions(model.score(signals), held_out))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the site rules, or else by the words of its host."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, spark.sql(_SITE_RULES)).drop("url")
+    return judge_urls(pages, spark.sql(SITE_RULES)).drop("url")
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, *, model_file: str | None = None) -> DataFrame:

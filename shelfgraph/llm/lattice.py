@@ -41,7 +41,9 @@ class PieceLattice:
         self._ids = {self._pieces[one]: one for one in every_id if not any(test(one) for test in special)}
         if any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in self._ids):
             raise ValueError("The model has pieces that span words.")
-        self._endings = {piece[cut:]: _NO_PIECE for piece in self._ids for cut in range(len(piece))} | self._ids
+        self._endings = (
+            {piece[cut:]: _NO_PIECE for piece in self._ids for cut in range(len(piece))} | self._ids
+        )
         self._unknown_id = model.unk_id()
         self._unknown_score = min(self._scores[one] for one in self._ids.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [one for one in every_id if model.is_byte(one)]
@@ -55,7 +57,9 @@ class PieceLattice:
 
     def segment(self, sorted_words: list[str]) -> Iterator[list[int]]:
         """The ids of each word."""
-        endings, scores, transitions, width = self._endings, self._scores, self._transitions, len(self._scores)
+        endings, scores, transitions, width = (
+            self._endings, self._scores, self._transitions, len(self._scores)
+        )
         # Per trie node on the current path: its forward score, last piece and that piece's start.
         previous, path = "", [(0.0, _NO_PIECE, 0)]
         for word in sorted_words:

@@ -36,7 +36,9 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     keyed = for_python(docs.select("doc_id", "text")).select(document_key(), text_or_empty().alias("text"))
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     placed = lines.select("line", F.struct("doc", "number").alias("place"))
-    folded = placed.groupBy("line", F.when(_is_blank("line"), F.col("place"))).agg(F.min("place").alias("first"))
+    folded = placed.groupBy("line", F.when(_is_blank("line"), F.col("place"))).agg(
+        F.min("place").alias("first")
+    )
     return materialize(folded.select(F.monotonically_increasing_id().alias("node"), "line", "first"))
 
 
@@ -46,7 +48,9 @@ def _gather_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         bounds = run_bounds(batch["tile"].to_numpy())
         sizes, crowd = np.diff(bounds), batch["crowd"].take(bounds[:-1])
         needed = (sizes > 1) | crowd.is_valid().to_numpy(zero_copy_only=False)
-        nodes = pa.ListArray.from_arrays(offsets_of(sizes[needed]), batch["node"].filter(np.repeat(needed, sizes)))
+        nodes = pa.ListArray.from_arrays(
+            offsets_of(sizes[needed]), batch["node"].filter(np.repeat(needed, sizes))
+        )
         yield pa.record_batch({"crowd": crowd.filter(needed), "nodes": nodes})
 
 
@@ -77,7 +81,7 @@ def _cross_tiles(tiles: DataFrame, roots: DataFrame) -> DataFrame:
         F.ceil(F.max("count") / _TILE_LINES).alias("main_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / _TILE_LINES).alias("stray_blocks"),
     )
-    block = "if(root = main, stray_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), stray_blocks))"
+    block = "if(root = main, stray_blocks + pmod(hash(node), main_blocks), pmod(hash(node), stray_blocks))"
     facing = "explode(sequence(0, stray_blocks + if(root = main, 0, main_blocks) - 1))"
     paired = join_lookup(members, layout.where("stray_blocks > 0"), "crowd").selectExpr(
         "crowd", "node", f"{block} as block", f"{facing} as facing"
@@ -124,11 +128,15 @@ def remove_repeated_lines(docs: DataFrame, *, likeness: LineLikeness = LineLiken
         roots = _alike_components(shingled.select("node", "line"), likeness)
         firsts = lines.select("node", "first")
         staying = firsts.join(group_leaders(firsts, roots), "node", "left_anti").select("first.*")
-        found = workspace.keep(staying.groupBy("doc").agg(F.sort_array(F.collect_list("number")).alias("kept")))
+        found = workspace.keep(
+            staying.groupBy("doc").agg(F.sort_array(F.collect_list("number")).alias("kept"))
+        )
     release_shuffles(spark)
     name, all_lines = private_name(), private_name()
     kept, n_lines = F.coalesce(F.col(name)["kept"], F.array()), F.size(all_lines)
     rejoined = F.array_join(F.transform(kept, lambda number: F.col(all_lines)[number]), "\n")
     kept_text = F.when(F.size(kept) == n_lines, text_or_empty()).otherwise(rejoined)
     split = attach(docs, found, name).withColumn(all_lines, F.split(text_or_empty(), "\n"))
-    return split.withColumns({"n_lines": n_lines, "kept_lines": kept, "kept_text": kept_text}).drop(name, all_lines)
+    return split.withColumns({"n_lines": n_lines, "kept_lines": kept, "kept_text": kept_text}).drop(
+        name, all_lines
+    )

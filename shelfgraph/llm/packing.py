@@ -37,7 +37,9 @@ def _sequences_to_open(waiting: Counts, gaps: Counts, capacity: int) -> int:
     widest = max(gaps, default=0)
     stranded = {size: waiting[size] for size in sorted(waiting, reverse=True) if size > widest}
     by_volume = -(-max(_total(stranded), _total(waiting) - _total(gaps)) // capacity)
-    by_number = (-(-count // (capacity // size)) for size, count in zip(stranded, accumulate(stranded.values())))
+    by_number = (
+        -(-count // (capacity // size)) for size, count in zip(stranded, accumulate(stranded.values()))
+    )
     return max([by_volume, *by_number])
 
 
@@ -83,7 +85,9 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     large, small = (pieces.where(f"2 * size {relation} {capacity}") for relation in (">", "<="))
     placed = [large.selectExpr("id", "id as sequence_id", "0L as offset")]
     opened = large.count()
-    events = small.withColumn("bracket", F.lit(_PIECE)).union(large.selectExpr("id", f"{capacity} - size", f"{_GAP}"))
+    events = small.withColumn("bracket", F.lit(_PIECE)).union(
+        large.selectExpr("id", f"{capacity} - size", f"{_GAP}")
+    )
     while True:
         counts = events.groupBy("bracket", "size").count().collect()
         if not (waiting := {size: count for bracket, size, count in counts if bracket == _PIECE}):

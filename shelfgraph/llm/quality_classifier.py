@@ -118,7 +118,9 @@ def fit_quality_classifier(
         return np.linalg.solve(equations[:, :width] + ridge * np.eye(width), equations[:, width])
 
     with Workspace(counted.sparkSession):
-        training = materialize(counted.select("doc_id", ratios()).join(known_labels(labels, "quality"), "doc_id"))
+        training = materialize(
+            counted.select("doc_id", ratios()).join(known_labels(labels, "quality"), "doc_id")
+        )
         spreads = F.array(*(F.stddev_pop(F.col("ratios")[side]) for side in range(RATIO_COUNT)))
         good_share, deviations = training.agg(F.avg("label"), spreads).first()
         features = FourierFeatures(bandwidth * np.array([one or 1.0 for one in deviations]), width, seed)
@@ -128,5 +130,7 @@ def fit_quality_classifier(
         fold = F.pmod(F.xxhash64("ratios"), F.lit(_FOLDS))
         training = training.withColumns({"fold": fold, "target": F.col("label") - good_share})
         by_fold = _normal_equations(training, features, width)
-        knots = _calibrate(training, features, np.array([solve(by_fold.sum(axis=0) - own) for own in by_fold]))
+        knots = _calibrate(
+            training, features, np.array([solve(by_fold.sum(axis=0) - own) for own in by_fold])
+        )
         return QualityClassifier(features, solve(by_fold.sum(axis=0)), knots)

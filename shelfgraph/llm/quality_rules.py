@@ -56,7 +56,9 @@ def _calibrate(forest: IsolationForest, labelled: DataFrame) -> float:
         kept[label, score:] += count
     errors = kept[0] + kept[1, -1] - kept[1]
     best = np.flatnonzero(errors == errors.min())
-    chosen = _THRESHOLD_STEPS if best[-1] == _THRESHOLD_STEPS or not kept[1, -1] else int(best[len(best) // 2])
+    chosen = (
+        _THRESHOLD_STEPS if best[-1] == _THRESHOLD_STEPS or not kept[1, -1] else int(best[len(best) // 2])
+    )
     report("quality rules", labelled=int(kept[:, -1].sum()), misjudged=int(errors[chosen]))
     return chosen / _THRESHOLD_STEPS
 
@@ -75,7 +77,11 @@ def fit_quality_rules(
         measured = materialize(counted.select("doc_id", ratios(), _fails_base_rules().alias("failed")))
         passing = measured.where("not failed")
         labelled = materialize(passing.join(known_labels(labels, "quality"), "doc_id"))
-        sides = (F.coalesce(end(F.col("ratios")[side]), F.lit(0.0)) for end in (F.min, F.max) for side in range(RATIO_COUNT))
+        sides = (
+            F.coalesce(end(F.col("ratios")[side]), F.lit(0.0))
+            for end in (F.min, F.max)
+            for side in range(RATIO_COUNT)
+        )
         low, high = np.reshape(passing.agg(F.array(*sides)).first()[0], (2, RATIO_COUNT))
         drawn = labelled.where("label = 1").orderBy(F.xxhash64("doc_id", F.lit(seed)), "ratios")
         sample = drawn.limit(trees * rows_per_tree).toArrow()["ratios"].combine_chunks()

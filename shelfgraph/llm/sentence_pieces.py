@@ -90,7 +90,9 @@ def decode_ids(encoded: DataFrame, *, model_file: str | None = None) -> DataFram
             ids = lists[part].flatten().fill_null(unknown).to_numpy()
             pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
             joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes[part]), pieces), b"")
-            decoded = (text.removeprefix(added_prefix).decode(errors="replace") for text in joined.to_pylist())
+            decoded = (
+                text.removeprefix(added_prefix).decode(errors="replace") for text in joined.to_pylist()
+            )
             texts.append(pa.array(decoded, pa.string()))
         return pa.concat_arrays(texts)
 

@@ -110,5 +110,7 @@ class LineLikeness:
                 holds[rows[part], columns[part] - column] = 1
                 common += holds @ holds.T
             sizes = common.diagonal()
-            pairs.append(first + np.array((common / (sizes + sizes[:, None] - common) >= self.similarity).nonzero()))
+            pairs.append(
+                first + np.array((common / (sizes + sizes[:, None] - common) >= self.similarity).nonzero())
+            )
         return np.concatenate(pairs, axis=1)

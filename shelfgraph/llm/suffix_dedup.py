@@ -130,7 +130,9 @@ def _factorise(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool)
 def _shared_runs(runs: DataFrame, slice_size: int) -> DataFrame:
     """Per passage, the runs whose anchor occurs more than once, each with its slice."""
     counts = runs.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1")
-    shared = join_lookup(runs, counts.select("key", F.ceil(F.col("runs") / slice_size).alias("slices")), "key")
+    shared = join_lookup(
+        runs, counts.select("key", F.ceil(F.col("runs") / slice_size).alias("slices")), "key"
+    )
     salt = F.pmod(F.xxhash64("doc", "origin", "start", "key"), "slices")
     slicing = F.xxhash64("key", salt).alias("slice"), (F.col("slices") > 1).alias("sliced")
     run = F.struct("start", "count", "lead", *slicing)
@@ -168,10 +170,14 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, slice_size:
             factorise = partial(_factorise, length=length, keep_first=keep_first)
             outcomes = workspace.keep(suffix_array.mapInArrow(factorise, _OUTCOMES))
         release_shuffles(spark)
-        echoes = runs.where("echo").selectExpr("doc", "origin + start", f"origin + start + count + {length - 1}")
+        echoes = runs.where("echo").selectExpr(
+            "doc", "origin + start", f"origin + start + count + {length - 1}"
+        )
         covered.append(outcomes.where("undecided is null").drop("undecided").union(echoes))
         undecided = outcomes.where("undecided is not null")
-        passages = materialize(undecided.selectExpr("doc", "start as origin", "undecided as bytes").distinct())
+        passages = materialize(
+            undecided.selectExpr("doc", "start as origin", "undecided as bytes").distinct()
+        )
         choices = max(choices // _CHOICES_SHRINK, 1)
     return _merge_spans(reduce(DataFrame.union, covered))
 
@@ -205,7 +211,9 @@ def _cut_out(text: Column, spans: Column) -> tuple[Column, Column]:
     )
 
 
-def _with_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int) -> tuple[DataFrame, Column, str]:
+def _with_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int) -> tuple[
+    DataFrame, Column, str
+]:
     """``docs`` with a helper column, the spans to remove that it holds, and its name."""
     if length < 1 or slice_size < 2:
         raise ValueError("min_bytes must be at least 1 and slice_size at least 2.")

@@ -77,7 +77,11 @@ def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, en
 
 
 def token_pieces(
-    docs: DataFrame, *, tokenizer_file: str | None = None, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT
+    docs: DataFrame,
+    *,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_OF_DOCUMENT,
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``: each row's tokens and then ``end_id``, cut at ``capacity``.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.batches import offsets_of
@@ -74,7 +74,9 @@ def _ballots(word_lists: pa.Array, votes: pa.Array, mined: np.ndarray) -> np.nda
     return ballots
 
 
-def _features(word_lists: pa.Array, ballots: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(word_lists: pa.Array, ballots: np.ndarray, vocabulary: np.ndarray) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """The row and number of each feature that is present; the voters come first, then the words."""
     voted_rows, fired = np.nonzero(ballots[:, None] >> np.arange(_MOST_VOTERS) & 1)
     rows, places = occurrences(word_lists, vocabulary)
@@ -115,18 +117,29 @@ def _with_features(voted: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 def _fit_label_model(voted: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
     """The model, and the ``posterior`` of each distinct ``ballot``."""
-    tally = voted.groupBy("ballot", "label").count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
+    tally = voted.groupBy("ballot", "label").count().toArrow().sort_by(
+        [("ballot", "ascending"), ("label", "ascending")]
+    )
     codes = tally["ballot"].to_numpy()
     ballots = codes[:, None] >> np.arange(_MINED_VOTERS + len(voters.names)) & 1
     has_listed_word = ballots[:, : _MINED_VOTERS + len(voters.lexicons)].any(axis=1)
-    model = LabelModel(ballots, tally["count"].to_numpy(), tally["label"].cast("double").to_numpy(), has_listed_word)
+    model = LabelModel(
+        ballots, tally["count"].to_numpy(), tally["label"].cast("double").to_numpy(), has_listed_word
+    )
     codes, first = np.unique(codes, return_index=True)
-    return model, voted.sparkSession.createDataFrame(pa.table({"ballot": codes, "posterior": model.posterior(ballots[first])}))
+    return (
+        model,
+        voted.sparkSession.createDataFrame(
+            pa.table({"ballot": codes, "posterior": model.posterior(ballots[first])})
+        ),
+    )
 
 
 def _fit_weights(rows: DataFrame, width: int, penalty: float) -> tuple[np.ndarray, float]:
     """Logistic regression of a soft ``target`` on feature numbers; rows with equal features are pooled."""
-    pooled = rows.groupBy("features").agg(F.sum(1 - F.col("target")).alias("clean"), F.sum("target").alias("toxic"))
+    pooled = rows.groupBy("features").agg(
+        F.sum(1 - F.col("target")).alias("clean"), F.sum("target").alias("toxic")
+    )
     classes = F.posexplode(F.array("clean", "toxic")).alias("label", "weight")
     examples = pooled.select(F.col("features").cast("array<string>").alias("names"), classes)
     # Half a made-up document of each class keeps the intercept finite.
@@ -158,7 +171,8 @@ class ToxicityClassifier:
 
         It depends on the text alone. Null and empty texts get that of a text without any sign.
         """
-        mined, vocabulary, weights, intercept = self.mined_words, self.vocabulary, self.weights, self.intercept
+        mined, vocabulary = self.mined_words, self.vocabulary
+        weights, intercept = self.weights, self.intercept
 
         @F.arrow_udf("double")
         def chance(word_lists: pa.Array, votes: pa.Array) -> pa.Array:
@@ -194,7 +208,9 @@ def fit_toxicity_classifier(
         release_shuffles(spark)
         voted = _with_ballots(rows, mined)
         label_model, posteriors = _fit_label_model(voted, voters)
-        taught = voted.join(F.broadcast(posteriors), "ballot", "left").withColumn("target", F.coalesce("label", "posterior"))
+        taught = voted.join(F.broadcast(posteriors), "ballot", "left").withColumn(
+            "target", F.coalesce("label", "posterior")
+        )
         vocabulary = _telling_words(taught, most_words)
         featured = _with_features(taught, vocabulary)
         weights, intercept = _fit_weights(featured, _MOST_VOTERS + len(vocabulary), penalty)

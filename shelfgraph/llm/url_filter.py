@@ -63,14 +63,18 @@ def _candidates(entries: DataFrame) -> Column:
 def _best_by_index(urls: DataFrame, entries: DataFrame) -> DataFrame:
     keyed = urls.withColumn("key", _candidates(entries))
     probed = keyed.withColumn("value", DigestIndex(entries).lookup(F.col("key")))
-    return probed.withColumn("best", F.expr("get(filter(arrays_zip(key, value), one -> one.value is not null), 0)"))
+    return probed.withColumn(
+        "best", F.expr("get(filter(arrays_zip(key, value), one -> one.value is not null), 0)")
+    )
 
 
 def _best_by_join(urls: DataFrame, entries: DataFrame) -> DataFrame:
     distinct = urls.select("host", "path").distinct()
     keyed = materialize(distinct.select("*", F.posexplode(_candidates(entries)).alias("place", "key")))
     best = F.min_by(F.struct("key", "value"), "place").alias("best")
-    return join_lookup(urls, join_lookup(keyed, entries, "key").groupBy("host", "path").agg(best), ["host", "path"], "left")
+    return join_lookup(
+        urls, join_lookup(keyed, entries, "key").groupBy("host", "path").agg(best), ["host", "path"], "left"
+    )
 
 
 def judge_urls(
@@ -104,6 +108,8 @@ def judge_urls(
         "verdict": F.coalesce("best.value", F.lit("allow")),
         "banned_word": F.when(is_word, F.substr("best.key", F.lit(2))),
     }
-    urls = pages.drop(*results).select(F.struct("*").alias("row"), ascii_lower(host).alias("host"), path.alias("path"))
+    urls = pages.drop(*results).select(
+        F.struct("*").alias("row"), ascii_lower(host).alias("host"), path.alias("path")
+    )
     find_best = _best_by_index if index_bytes(entries) <= max_index_bytes else _best_by_join
     return find_best(urls, entries).select("row.*", *(column.alias(name) for name, column in results.items()))

@@ -140,7 +140,9 @@ def _send_to_shards(batches: Iterator[pa.RecordBatch], trees: list[VantageTree])
             index, leaf, at_home = tree.route(names.view(np.uint64), np.ones(len(names), bool))
             shard = (leaf + half * trees[0].leaves).astype(np.int32)
             halves = np.full(len(index), half, np.int8)
-            yield pa.record_batch({"shard": shard, "half": halves, "fingerprint": names[index], "at_home": at_home})
+            yield pa.record_batch(
+                {"shard": shard, "half": halves, "fingerprint": names[index], "at_home": at_home}
+            )
 
 
 def near_pairs(

@@ -11,7 +11,7 @@ import xxhash
 
 # Common abusive words by theme and language.
 LEXICONS = {
-    "stupidity": "braindead cretin dimwit dumb dumbass halfwit idiot idiotic idiots imbecile moron moronic morons stupid",
+    "stupidity": "cretin dimwit dumb dumbass halfwit idiot idiotic idiots imbecile moron morons stupid",
     "contempt": "lowlife loser losers pathetic scum scumbag trash vermin worthless",
     "disgust": "despicable disgusting filth filthy repulsive revolting ugly vile",
     "ridicule": "buffoon clown clowns creep fool freak jerk laughingstock weirdo",
@@ -23,7 +23,7 @@ LEXICONS = {
 
 # Abusive turns of phrase and manners of writing, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such an? |an? |so )?(?:dumb|idiot|loser|moron|stupid|useless)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:dumb|idiot|loser|moron|stupid|useless)",
     "dismissal": r"(?i)\b(?:drop dead|get lost|go to hell|nobody likes you|screw you|shut up)\b",
     "threat": r"(?i)\b(?:(?:beat|destroy|hate|hurt|kill) you|kill yourself|you (?:should|will) die)\b",
     "masked_swearing": r"(?i)\b(?:b[*!1]tch|f[*#@]{1,2}c?k|id[1!]ot|idi0t|sh[*!1]t|stup[1!]d)",

@@ -31,7 +31,9 @@ def _deliver(spark, rows: list[tuple], folder: str) -> str:
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_groups_equal_brute_force_on_odd_rows(spark, shuffling_spark, new_folder, session):
     spark = spark if session == "spark" else shuffling_spark
-    rows = odd_rows() + [(20, "É"), (21, "é"), (22, "Éa"), (23, "ÉA")] + [(100 + n, "hot") for n in range(300)]
+    rows = odd_rows() + [(20, "É"), (21, "é"), (22, "Éa"), (23, "ÉA")] + [
+        (100 + n, "hot") for n in range(300)
+    ]
     groups = exact_duplicate_groups(spark, _deliver(spark, rows, f"{new_folder()}/a b+c%d"))
     assert_same_rows(groups.drop("locator"), _expected(rows))
     assert not any(word in groups._jdf.queryExecution().toString() for word in ("Python", "Pandas", "Arrow"))
@@ -53,7 +55,9 @@ def test_dropping_keeps_one_row_per_text_with_all_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "key"), [(row[0], "extra") for row in _expected(odd_rows()) if row[3]])
+    assert_same_rows(
+        kept.select("doc_id", "key"), [(row[0], "extra") for row in _expected(odd_rows()) if row[3]]
+    )
 
 
 def test_an_empty_table_gives_no_groups(spark, new_folder):

@@ -15,7 +15,9 @@ pytestmark = pytest.mark.together
 def _expected(rows: list[tuple], likeness: LineLikeness) -> list[tuple]:
     """``doc_id, n_lines, kept_text`` per row, from a comparison of all lines with all."""
     rows, width = [(doc_id, text or "") for doc_id, text in rows], likeness.shingle_chars
-    in_order = sorted(set(rows), key=lambda row: (id_order(row[0]), xxhash.xxh64_intdigest(row[1].encode(), 42) ^ 2**63))
+    in_order = sorted(
+        set(rows), key=lambda row: (id_order(row[0]), xxhash.xxh64_intdigest(row[1].encode(), 42) ^ 2**63)
+    )
     first = {}
     for rank, (_, text) in enumerate(in_order):
         for number, line in enumerate(text.split("\n")):
@@ -47,9 +49,14 @@ def _assert_exact(docs, rows: list[tuple], likeness: LineLikeness) -> None:
 
 
 def test_odd_rows_and_near_lines_equal_brute_force(spark):
-    near = [f"{edited(_line(seed % 30, 60), seed, seed % 3)}\n\nok\n{_line(seed, 9)}\n" for seed in range(100, 220)]
+    near = [
+        f"{edited(_line(seed % 30, 60), seed, seed % 3)}\n\nok\n{_line(seed, 9)}\n"
+        for seed in range(100, 220)
+    ]
     many_letters = "".join(map(chr, range(0x4E00, 0x5200)))
-    rows = odd_rows() + list(enumerate([*near, many_letters, many_letters + "!", "        \n         "], start=100))
+    rows = odd_rows() + list(
+        enumerate([*near, many_letters, many_letters + "!", "        \n         "], start=100)
+    )
     _assert_exact(with_clashing_columns(documents(spark, rows)), rows, LineLikeness())
 
 

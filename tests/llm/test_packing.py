@@ -50,7 +50,9 @@ def best_fit_decreasing(lengths: list[int], capacity: int = 2048) -> int:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    rows = odd_rows() + [(20, "a " * 2047), (21, "a " * 2048), (22, "it's e\u0301 \u0301x ΟΔΟΣ a\u00a0b 12<|endoftext|>")]
+    rows = odd_rows() + [
+        (20, "a " * 2047), (21, "a " * 2048), (22, "it's e\u0301 \u0301x ΟΔΟΣ a\u00a0b 12<|endoftext|>")
+    ]
     pieces = token_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file=_tokenizer_file(name))
     assert_same_rows(pieces, expected_pieces(rows, name=name))
 
@@ -81,7 +83,9 @@ def test_each_piece_takes_the_tightest_gap_and_rank_settles_conflicts(spark):
 
 
 def test_assembled_sequences_give_back_every_piece_of_odd_rows(shuffling_spark):
-    pieces = token_pieces(documents(shuffling_spark, odd_rows())).selectExpr("*", "1 as id", "2 as size", "3 as offset")
+    pieces = token_pieces(documents(shuffling_spark, odd_rows())).selectExpr(
+        "*", "1 as id", "2 as size", "3 as offset"
+    )
     sequences = rows_of(assemble_sequences(pack_pieces(pieces)))
     cut_again = [
         (doc_id, ids[4 * start : 4 * end])

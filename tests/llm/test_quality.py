@@ -56,7 +56,9 @@ def _held_out_errors(verdicts) -> int:
 @pytest.mark.parametrize("labels", [[], [(8, 1)], [(8, 0)], _ODD_LABELS])
 def test_without_labels_of_both_kinds_only_the_base_rules_reject(spark, labels):
     numbers = " ".join(map(str, range(50)))
-    rows = odd_rows() + [(20, numbers), (21, numbers[2:]), (22, numbers + " a" * 50), (23, numbers + " a" * 51)]
+    rows = odd_rows() + [
+        (20, numbers), (21, numbers[2:]), (22, numbers + " a" * 50), (23, numbers + " a" * 51)
+    ]
     rows += [(24, "a <b>\n\n \n \na <b>\na <b>\r\nA <b>")]
     counted = with_text_counts(with_clashing_columns(documents(spark, rows)))
     judged = fit_quality_rules(counted, frame(spark, labels, _LABELS)).judge(counted)

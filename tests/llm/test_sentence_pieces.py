@@ -48,14 +48,22 @@ def test_each_trie_node_is_scored_once(model):
 def test_odd_rows_are_encoded_like_the_model_does_and_decoded_back(spark, model):
     rows = odd_rows() + [(20, "  two  spaces \n\n and\r\n" + " " * 40), (21, "<s> \ufffd</s>")]
     decoded = decode_ids(encode_texts(with_clashing_columns(documents(spark, rows))))
-    expected = [(doc_id, model.encode(text or ""), (text or "").replace(WORD_MARK, " ")) for doc_id, text in rows]
+    expected = [
+        (doc_id, model.encode(text or ""), (text or "").replace(WORD_MARK, " ")) for doc_id, text in rows
+    ]
     assert_same_rows(decoded.select("doc_id", "ids", "decoded"), expected)
 
 
 @pytest.mark.together
 def test_odd_ids_are_decoded(spark, model):
     word, unknown = model.encode("word"), model.decode([model.unk_id()])
-    lists = [None, [], [model.bos_id(), *word, model.eos_id()], [*word, None, -1, 10**6], [model.piece_to_id("<0xFF>")]]
+    lists = [
+        None,
+        [],
+        [model.bos_id(), *word, model.eos_id()],
+        [*word, None, -1, 10**6],
+        [model.piece_to_id("<0xFF>")],
+    ]
     decoded = decode_ids(frame(spark, list(enumerate(lists)), "n int, ids array<int>"))
     assert_same_rows(decoded.drop("ids"), list(enumerate(["", "", "word", "word" + 3 * unknown, "\ufffd"])))
 

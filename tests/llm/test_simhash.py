@@ -96,7 +96,9 @@ def test_groups_equal_brute_force(spark, shuffling_spark, session):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(3, prose(1, 900)), (2, edited(prose(1, 900), 1)), (5, "b"), (5, "b"), (None, "c"), (7, None), (8, "")]
+    rows = [
+        (3, prose(1, 900)), (2, edited(prose(1, 900), 1)), (5, "b"), (5, "b"), (None, "c"), (7, None), (8, "")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

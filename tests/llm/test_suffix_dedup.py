@@ -22,7 +22,9 @@ def expected_removals(rows: list[tuple], length: int, keep_first: bool) -> list[
     def windows(text: bytes) -> list[bytes]:
         return [xxhash.xxh128_digest(text[at : at + length]) for at in range(len(text) - length + 1)]
 
-    distinct = sorted(set(rows), key=lambda row: (id_order(row[0]), xxhash.xxh64_intdigest(row[1], 42) ^ 2**63))
+    distinct = sorted(
+        set(rows), key=lambda row: (id_order(row[0]), xxhash.xxh64_intdigest(row[1], 42) ^ 2**63)
+    )
     total, seen, results = Counter(one for _, text in distinct for one in windows(text)), set(), {}
     for doc_id, text in distinct:
         gone = np.zeros(len(text), bool)
@@ -60,17 +62,23 @@ def test_odd_rows_and_shared_passages_equal_brute_force(spark, keep_first):
     sharing = [f"{prose(seed, 40)} {passage} {prose(-seed, 30)}" for seed in range(100, 160)]
     near = [edited(prose(1, 600), seed, 3) for seed in range(20)]
     just_short, just_long = "".join(map(str, range(1000, 1100)))[1:], "".join(map(str, range(2000, 2100)))
-    borderline = [f"a{just_short}b", f"c{just_short}d", f"a{just_long}b", just_long, just_long[:200], just_long[200:]]
+    borderline = [
+        f"a{just_short}b", f"c{just_short}d", f"a{just_long}b", just_long, just_long[:200], just_long[200:]
+    ]
     rows = odd_rows() + list(enumerate(sharing + near + borderline + [passage * 3], start=100))
     _assert_exact(with_clashing_columns(documents(spark, rows)), rows, 400, keep_first, slice_size=16)
 
 
-@pytest.mark.parametrize(("length", "keep_first"), [(1, True), (9, False), (14, True), (30, False), (30, True)])
+@pytest.mark.parametrize(
+    ("length", "keep_first"), [(1, True), (9, False), (14, True), (30, False), (30, True)]
+)
 def test_two_letter_and_periodic_texts_equal_brute_force(shuffling_spark, length, keep_first):
     draw = random.Random(length)
 
     def text() -> str:
-        parts = ("".join(draw.choices("aé", k=draw.randint(1, 9))) * draw.choice([1, 1, 1, 12]) for _ in range(12))
+        parts = (
+            "".join(draw.choices("aé", k=draw.randint(1, 9))) * draw.choice([1, 1, 1, 12]) for _ in range(12)
+        )
         return "".join(parts)
 
     rows = [(draw.randrange(10**6), text()) for _ in range(60)]

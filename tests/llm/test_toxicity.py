@@ -49,12 +49,16 @@ def test_the_label_model_recovers_accuracies_and_a_copying_voter_without_labels(
     assert model.fire_rates()[:, :5] == pytest.approx(rates, abs=0.08)
     assert model.correlations()[4, 5] > 0.9 and abs(model.correlations()[2, 3]) < 0.02
     assert model.parents[5] == 4 or model.parents[4] == 5
-    assert ((model.posterior(votes) > 0.5) == truth).mean() > ((votes.sum(axis=1) >= 3) == truth).mean() + 0.03
+    assert (
+        (model.posterior(votes) > 0.5) == truth
+    ).mean() > ((votes.sum(axis=1) >= 3) == truth).mean() + 0.03
 
 
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     draw = random.Random(0)
-    toxic = [(seed, _abusive(seed, *draw.sample(_KNOWN, 2), draw.choice(_INVENTED))) for seed in range(100, 250)]
+    toxic = [
+        (seed, _abusive(seed, *draw.sample(_KNOWN, 2), draw.choice(_INVENTED))) for seed in range(100, 250)
+    ]
     rows = toxic + [(seed, prose(seed, 100)) for seed in range(1000, 1600)] + [(50, _abusive(50, *_INVENTED))]
     flagged = {doc_id for doc_id, score in _scores(spark, rows, []) if score >= 0.5}
     assert flagged == {50, *range(100, 250)}

@@ -25,12 +25,38 @@ _SOUND_RULES = [
     ("block", "twice.test", "/"),
     ("block", "é.test", "/ü\n\t"),
 ]
-_UNSOUND_RULES = [(None, "org", "/"), ("maybe", "org", "/"), ("block", None, "/"), ("block", "", ""), ("block", "or", "g")]
-_HOSTS = "example.com WWW.Example.COM m.www.example.com badexample.com com example.net x.listed.test a.tie.test "
-_HOSTS += "twice.test é.test É.test example.org casino-win.example.org roads.example.org spam.example.com a.com:80 .com"
-_PATHS = ["", "/", "/en", "/en/", "/EN/x", "/en/1?q=/", "?x/en/", "#/en/", "/abc", "/a-very-long-path-indeed/", "/ü\n\t"]
+_UNSOUND_RULES = [
+    (None, "org", "/"), ("maybe", "org", "/"), ("block", None, "/"), ("block", "", ""), ("block", "or", "g")
+]
+_HOSTS = """
+    example.com WWW.Example.COM m.www.example.com badexample.com com example.net x.listed.test a.tie.test
+    twice.test é.test É.test example.org casino-win.example.org roads.example.org spam.example.com
+    a.com:80 .com
+"""
+_PATHS = [
+    "",
+    "/",
+    "/en",
+    "/en/",
+    "/EN/x",
+    "/en/1?q=/",
+    "?x/en/",
+    "#/en/",
+    "/abc",
+    "/a-very-long-path-indeed/",
+    "/ü\n\t",
+]
 _URLS = [f"https://{host}{path}" for host in _HOSTS.split() for path in _PATHS]
-_URLS += [None, None, "", "example.com/en/", "://", "a:///en/", "x?u=b://a.com/c://d", "h://" + "a." * 50_000 + "com/"]
+_URLS += [
+    None,
+    None,
+    "",
+    "example.com/en/",
+    "://",
+    "a:///en/",
+    "x?u=b://a.com/c://d",
+    "h://" + "a." * 50_000 + "com/",
+]
 
 
 def _expected(url: str | None, rules: list[tuple]) -> tuple:
@@ -64,5 +90,7 @@ def test_the_index_confirms_full_keys_in_every_shard(spark, digest_bits):
 
 def test_empty_tables_are_judged(spark):
     assert rows_of(judge_urls(frame(spark, [], "url string"), frame(spark, _SOUND_RULES, RULES))) == []
-    unruled = judge_urls(frame(spark, [("a://spam/",)], "url string"), frame(spark, [], RULES), banned_words=())
+    unruled = judge_urls(
+        frame(spark, [("a://spam/",)], "url string"), frame(spark, [], RULES), banned_words=()
+    )
     assert rows_of(unruled.select("rule", "verdict")) == [(None, "allow")]
