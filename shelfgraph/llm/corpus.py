@@ -1,13 +1,16 @@
 """Documents: how they are told apart, and how results find their way back to their rows."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.scratch import Workspace, materialize
 from shelfgraph.plans.sizing import cores, fits_broadcast, scanned_bytes
+from shelfgraph.session import overriding
 
 DOC = "doc struct<id: long, digest: long>"
 TEXT_BYTES_AT_ONCE = 6 * 2**20
@@ -15,11 +18,22 @@ TEXT_BYTES_AT_ONCE = 6 * 2**20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FEW_BYTES_PER_CORE = 4 * 2**20
 
+# So many words of a bitmap make a hash table of some tens of megabytes.
+_MOST_BROADCAST_WORDS = 250_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def text_workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A workspace in which each query frees its shuffle files as it ends, so those of texts never pile up."""
+    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        with Workspace(spark) as workspace:
+            yield workspace
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -67,6 +81,19 @@ def beside_texts(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
 
 
+def only_numbered(rows: DataFrame, wanted: DataFrame, number: str, *within: str) -> DataFrame:
+    """The ``rows`` that agree with one of ``wanted`` in a dense row ``number`` and the columns ``within``.
+
+    A bitmap of the wanted rows mostly stays small enough to broadcast, and then no text is shuffled.
+    """
+    word = F.struct(*within, F.expr(f"{number} div 64").alias("word")).alias("bitmap_word")
+    bit = F.expr(f"shiftleft(1L, int({number} % 64))")
+    bitmap = materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("bitmap_bits")))
+    bitmap = bitmap.hint("broadcast" if bitmap.count() <= _MOST_BROADCAST_WORDS else "shuffle_hash")
+    joined = rows.select("*", word).join(bitmap, "bitmap_word")
+    return joined.where(F.col("bitmap_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def attach(docs: DataFrame, results: DataFrame, name: str) -> DataFrame:
     """``docs`` with a struct ``name``: the document's row in the stored ``results``, or null."""
     packed = beside_texts(results).select(F.struct("*").alias(name))

@@ -15,11 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.batches import offsets_of, run_bounds, whole_groups
-from shelfgraph.llm.corpus import attach, beside_texts, document_key, for_python, private_name, text_or_empty
+from shelfgraph.llm.corpus import (
+    attach,
+    document_key,
+    for_python,
+    only_numbered,
+    private_name,
+    text_or_empty,
+    text_workspace,
+)
 from shelfgraph.llm.shingles import LineLikeness
 from shelfgraph.llm.union_find import find_roots, group_leaders
 from shelfgraph.plans.joins import SkewedRows, join_lookup
-from shelfgraph.plans.scratch import Workspace, materialize, release_shuffles
+from shelfgraph.plans.scratch import materialize
 
 _TILE_LINES = 64
 
@@ -91,12 +99,8 @@ def _cross_tiles(tiles: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _alike_components(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     """``node, root`` for the lines that are like another."""
-    spark = lines.sparkSession
     tiles = _bucket_tiles(lines, likeness)
-    release_shuffles(spark)
-    wanted = materialize(tiles.select(F.explode("nodes").alias("node")).distinct())
-    candidates = materialize(lines.join(beside_texts(wanted), "node", "left_semi"))
-    release_shuffles(spark)
+    candidates = materialize(only_numbered(lines, tiles.select(F.explode("nodes").alias("node")), "node"))
 
     def verified(entries: DataFrame) -> DataFrame:
         by_tile = entries.join(candidates, "node").repartition("tile").sortWithinPartitions("tile")
@@ -106,7 +110,6 @@ def _alike_components(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     distinct = tiles.where(F.size("nodes") > 1).select(F.sort_array("nodes").alias("nodes")).distinct()
     named = distinct.withColumn("tile", F.xxhash64("nodes"))
     roots = materialize(find_roots(verified(named.select("tile", F.explode("nodes").alias("node")))))
-    release_shuffles(spark)
     remaining = materialize(_cross_tiles(tiles, roots))
     return roots if remaining.isEmpty() else find_roots(roots.union(verified(remaining)))
 
@@ -120,10 +123,8 @@ def remove_repeated_lines(docs: DataFrame, *, likeness: LineLikeness = LineLiken
     is like only its exact copies. A null or empty text is one blank line and gives an empty
     ``kept_text``. A row listed again is the same document, not a copy of it.
     """
-    spark = docs.sparkSession
-    with Workspace(spark) as workspace:
+    with text_workspace(docs.sparkSession) as workspace:
         lines = _distinct_lines(docs)
-        release_shuffles(spark)
         shingled = lines.where((F.substring("line", likeness.shingle_chars, 1) != "") & ~_is_blank("line"))
         roots = _alike_components(shingled.select("node", "line"), likeness)
         firsts = lines.select("node", "first")
@@ -131,7 +132,6 @@ def remove_repeated_lines(docs: DataFrame, *, likeness: LineLikeness = LineLiken
         found = workspace.keep(
             staying.groupBy("doc").agg(F.sort_array(F.collect_list("number")).alias("kept"))
         )
-    release_shuffles(spark)
     name, all_lines = private_name(), private_name()
     kept, n_lines = F.coalesce(F.col(name)["kept"], F.array()), F.size(all_lines)
     rejoined = F.array_join(F.transform(kept, lambda number: F.col(all_lines)[number]), "\n")
