@@ -32,10 +32,11 @@ from shelfgraph.llm.corpus import (
     for_python,
     private_name,
     text_or_empty,
+    text_workspace,
 )
 from shelfgraph.llm.previous_factors import Strings, long_factors
 from shelfgraph.plans.joins import join_lookup
-from shelfgraph.plans.scratch import Workspace, materialize, release_shuffles
+from shelfgraph.plans.scratch import Workspace, materialize
 
 MIN_BYTES = 400
 SLICE_SIZE = 256
@@ -162,14 +163,12 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, slice_size:
         runs = materialize(passages.mapInArrow(find_runs, _RUNS))
         with Workspace(spark) as workspace:
             wanted = materialize(_shared_runs(runs.where("not echo"), slice_size))
-            release_shuffles(spark)
             suffixes = passages.join(beside_texts(wanted), ["doc", "origin"]).mapInArrow(
                 partial(_cut_suffixes, length=length), _SUFFIXES
             )
             suffix_array = suffixes.repartition("slice").sortWithinPartitions("slice", "after")
             factorise = partial(_factorise, length=length, keep_first=keep_first)
             outcomes = workspace.keep(suffix_array.mapInArrow(factorise, _OUTCOMES))
-        release_shuffles(spark)
         echoes = runs.where("echo").selectExpr(
             "doc", "origin + start", f"origin + start + count + {length - 1}"
         )
@@ -217,9 +216,8 @@ def _with_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int)
     """``docs`` with a helper column, the spans to remove that it holds, and its name."""
     if length < 1 or slice_size < 2:
         raise ValueError("min_bytes must be at least 1 and slice_size at least 2.")
-    with Workspace(docs.sparkSession) as workspace:
+    with text_workspace(docs.sparkSession) as workspace:
         found = workspace.keep(_repeated_spans(docs, length, keep_first, slice_size))
-    release_shuffles(docs.sparkSession)
     helper = private_name()
     return attach(docs, found, helper), F.coalesce(F.col(helper)["spans"], F.array()), helper
 
