@@ -17,14 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfgraph.llm.corpus import (
     DOC,
     ascii_lower,
-    beside_texts,
     document_key,
+    only_numbered,
     surplus_rows,
     text_or_empty,
     without_surplus,
 )
 from shelfgraph.plans.joins import SkewedRows, join_lookup
 from shelfgraph.plans.scratch import Workspace, materialize, scratch_folder
+from shelfgraph.session import overriding
 from shelfgraph.sources.dataset import FILES_PER_BATCH, watching
 from shelfgraph.sources.files import exists
 
@@ -56,36 +57,32 @@ def _locator() -> Column:
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
     """Run a stream over all that is available. It copies the session's settings as it starts."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-        try:
-            for name, value in _STATE_ON_DISK.items():
-                spark.conf.set(name, value)
-            query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with _starting, overriding(spark, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _fetch(locators: DataFrame) -> DataFrame:
-    """``locator, content`` for the given locators, reading only the files that they name."""
-    spark = locators.sparkSession
-    place = F.col("locator.file").alias("file"), F.expr("locator.row div 64").alias("word")
-    bit = F.expr("shiftleft(1L, int(locator.row % 64))")
-    # One bit per wanted row is mostly small enough to broadcast, and then no other text is shuffled.
-    wanted = materialize(locators.groupBy(*place).agg(F.bit_or(bit).alias("bits")))
-    paths = wanted.select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))).distinct()
-    rows = spark.read.schema("text string").parquet(*(path for (path,) in paths.collect()))
-    located = rows.select("text", _locator()).select("*", *place)
-    found = located.join(beside_texts(wanted), ["file", "word"]).where(F.col("bits").bitwiseAND(bit) != 0)
-    return materialize(found.select("locator", ascii_lower(text_or_empty()).alias("content")))
+def _key(text_sha256: Column | str, key_bytes: int) -> Column:
+    return F.unhex(F.substring(text_sha256, 1, 2 * key_bytes))
 
 
-def _check_batch(batch: DataFrame, number: int, folder: str) -> None:
+def _at(rows: DataFrame, locators: DataFrame) -> DataFrame:
+    return only_numbered(rows, locators, "locator.row", "locator.file")
+
+
+def _fetch(locators: DataFrame, key_bytes: int) -> DataFrame:
+    """``locator, content, key`` for the given locators, reading only the files that they name."""
+    paths = locators.select(F.url_decode(F.replace("locator.file", F.lit("+"), F.lit("%2B")))).distinct()
+    rows = locators.sparkSession.read.schema("text string").parquet(*(path for (path,) in paths.collect()))
+    found = _at(rows.select("text", _locator()), locators)
+    contents = found.select("locator", ascii_lower(text_or_empty()).alias("content"))
+    return materialize(contents.withColumn("key", _key(F.sha2("content", 256), key_bytes)))
+
+
+def _check_batch(batch: DataFrame, number: int, folder: str, key_bytes: int) -> None:
     """Save the batch's changed groups, and those of its hits whose bytes differ from the first text's."""
     with Workspace(batch.sparkSession):
         batch = materialize(batch.where("size is null or size > 1"))
@@ -94,9 +91,10 @@ def _check_batch(batch: DataFrame, number: int, folder: str) -> None:
         hits = materialize(join_lookup(arrivals, origins, "key").where("locator != origin"))
         if hits.isEmpty():
             return
-        contents = _fetch(hits.select(F.explode(F.array("locator", "origin")).alias("locator")))
-        with_content = contents.join(beside_texts(hits), "locator")
-        compared = SkewedRows(with_content, "origin", origin=hits).join(contents.toDF("origin", "expected"))
+        firsts = hits.selectExpr("origin as locator")
+        contents = _fetch(hits.select("locator").union(firsts), key_bytes)
+        expected = materialize(_at(contents, firsts).selectExpr("key", "content as expected"))
+        compared = SkewedRows(_at(contents, hits), "key", origin=hits).join(expected)
         collisions = compared.where("binary(content) != binary(expected)").select("key", "locator", "content")
         collisions.write.mode("overwrite").parquet(f"{folder}/collisions/batch={number}")
         groups.select("key", "size", "keeper").write.mode("overwrite").parquet(
@@ -116,8 +114,7 @@ def _take_in(spark: SparkSession, source: str, folder: str, files_per_batch: int
     digested = files.parquet(f"{parent or '.'}/{{{name}}}").select(
         document_key(), F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"), _locator()
     )
-    key = F.unhex(F.substring("text_sha256", 1, 2 * key_bytes))
-    stamped = digested.withColumns({"key": key, "arrived": F.current_timestamp()})
+    stamped = digested.withColumns({"key": _key("text_sha256", key_bytes), "arrived": F.current_timestamp()})
     landing = stamped.writeStream.format("parquet").option("path", f"{folder}/arrivals")
     _catch_up(spark, landing, f"{folder}/progress/arrivals")
 
@@ -125,7 +122,9 @@ def _take_in(spark: SparkSession, source: str, folder: str, files_per_batch: int
     arrivals = landed.parquet(f"{folder}/arrivals")
     state = arrivals.groupBy("key").agg(*_group_state(), F.min(F.struct("arrived", "locator")).alias("first"))
     both = state.unionByName(arrivals.select("key", "locator"), allowMissingColumns=True)
-    checking = both.writeStream.outputMode("update").foreachBatch(partial(_check_batch, folder=folder))
+    checking = both.writeStream.outputMode("update").foreachBatch(
+        partial(_check_batch, folder=folder, key_bytes=key_bytes)
+    )
     _catch_up(spark, checking, f"{folder}/progress/state")
 
 
