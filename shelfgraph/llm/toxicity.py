@@ -10,6 +10,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.batches import offsets_of
-from shelfgraph.llm.corpus import known_labels, for_python, text_or_empty, with_fields
+from shelfgraph.llm.corpus import known_labels, for_python, text_or_empty, text_workspace, with_fields
 from shelfgraph.llm.label_model import LabelModel
 from shelfgraph.llm.voters import Voters, occurrences
-from shelfgraph.plans.scratch import Workspace, materialize, release_shuffles
+from shelfgraph.plans.scratch import materialize
 from shelfgraph.plans.sizing import tasks_for
 from shelfgraph.reporting import report
 
@@ -34,7 +35,9 @@ _MOST_VOTERS = 20
 
 # Words are judged by the lower end of a Wilson interval of so many standard deviations.
 _CONFIDENCE = 2.0
-_ROWS_AT_ONCE = 4_096
+_MOST_CANDIDATES = 200_000
+_FEATURES_PER_DOCUMENT = 3
+_NAMING_PASSES = 3
 
 
 def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
@@ -48,23 +51,21 @@ def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            words, target = batch[start : start + _ROWS_AT_ONCE].columns
-            distinct, which, counts = np.unique(words.flatten(), return_inverse=True, return_counts=True)
-            toxic = np.bincount(which, np.repeat(target, pc.list_value_length(words)), len(distinct))
-            yield pa.record_batch({"word": distinct, "docs": counts, "toxic": toxic.astype(float)})
+    for words, target in (batch.columns for batch in batches):
+        distinct, which, counts = np.unique(words.flatten(), return_inverse=True, return_counts=True)
+        toxic = np.bincount(which, np.repeat(target, pc.list_value_length(words)), len(distinct))
+        yield pa.record_batch({"word": distinct, "docs": counts, "toxic": toxic.astype(float)})
 
 
-def _telling_words(rows: DataFrame, most: int) -> np.ndarray:
-    """The words whose documents surely have a mean ``target`` of over one half, the surest first."""
+def _telling_words(rows: DataFrame) -> pa.Table:
+    """Each ``word`` whose documents are surely mostly toxic, the surest first, with its ``clean`` ones."""
     counted = rows.select("words", F.col("target").cast("double")).mapInArrow(
         _count_words, "word int, docs long, toxic double"
     )
     docs, toxic, z = F.sum("docs"), F.sum("toxic"), _CONFIDENCE
     floor = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / docs) + z**2 / 4)) / (docs + z**2)
-    telling = counted.groupBy("word").agg(F.round(floor, 9).alias("floor")).where("floor > 0.5")
-    return telling.orderBy(F.desc("floor"), "word").limit(most).toArrow()["word"].to_numpy()
+    judged = counted.groupBy("word").agg(F.round(floor, 9).alias("floor"), (docs - toxic).alias("clean"))
+    return judged.where("floor > 0.5").orderBy(F.desc("floor"), "word").limit(_MOST_CANDIDATES).toArrow()
 
 
 def _ballots(word_lists: pa.Array, votes: pa.Array, mined: np.ndarray) -> np.ndarray:
@@ -83,18 +84,31 @@ def _features(word_lists: pa.Array, ballots: np.ndarray, vocabulary: np.ndarray)
     return np.concatenate([voted_rows, rows]), np.concatenate([fired, _MOST_VOTERS + places])
 
 
-def _mine_words(labelled: DataFrame, most_words: int) -> np.ndarray:
-    """Each toxic document names its most telling word, so a much copied one adds no harmless words."""
-    candidates = _telling_words(labelled.withColumn("target", F.col("label")), most_words)
+def _name_words(batches: Iterator[pa.RecordBatch], candidates: np.ndarray, per_document: int) -> Iterator:
+    """The places of each document's first few among the ``candidates``."""
+    for batch in batches:
+        owners, places = occurrences(batch["words"], candidates)
+        is_early = np.arange(len(owners)) - owners.searchsorted(owners) < per_document
+        yield pa.record_batch({"place": places[np.lexsort((places, owners))][is_early]})
 
-    @F.arrow_udf("long")
-    def first_place(word_lists: pa.Array) -> pa.Array:
-        first = np.full(len(word_lists), len(candidates))
-        np.minimum.at(first, *occurrences(word_lists, candidates))
-        return pa.array(first)
 
-    named = labelled.where("label = 1").select(first_place("words")).distinct()
-    return candidates[sorted(place for (place,) in named.collect() if place < len(candidates))]
+def _mine_words(rows: DataFrame, per_document: int, most: int) -> np.ndarray:
+    """The words that toxic documents name more often than clean ones hold them.
+
+    Every word of a much copied toxic text looks telling. So a document names only its most telling
+    words, and moves on to the next if those prove harmless.
+    """
+    telling = _telling_words(rows)
+    words, clean = telling["word"].to_numpy(), telling["clean"].to_numpy()
+    toxic, named = materialize(rows.where("target > 0.5").select("words")), np.zeros(len(words))
+    for _ in range(_NAMING_PASSES):
+        running = (named == 0) | (named > clean + 1)
+        words, clean, named = words[running], clean[running], np.zeros(running.sum())
+        naming = partial(_name_words, candidates=words, per_document=per_document)
+        for place, count in toxic.mapInArrow(naming, "place int").groupBy("place").count().collect():
+            named[place] = count
+    most_named = np.argsort(-named, kind="stable")
+    return words[most_named[(named > clean + 1)[most_named]][:most]]
 
 
 def _with_ballots(rows: DataFrame, mined: np.ndarray) -> DataFrame:
@@ -195,23 +209,24 @@ def fit_toxicity_classifier(
     """Fit to all stored rows from :func:`with_signals` and to ``doc_id, toxic`` labels, which may be none.
 
     A random ``most_labels`` of the labels are used; null and contradictory ones are ignored. The
-    classifier has weights for the ``most_words`` most telling words, with a squared ``penalty`` that
+    classifier has weights for at most ``most_words`` telling words, with a squared ``penalty`` that
     is counted in documents. A repeated row counts each time, and without rows every score is one half.
     """
     if _MINED_VOTERS + len(voters.names) > _MOST_VOTERS:
         raise ValueError(f"There may be at most {_MOST_VOTERS - _MINED_VOTERS} voters.")
     spark = signals.sparkSession
-    with Workspace(spark):
+    with text_workspace(spark):
         drawn = materialize(known_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(most_labels))
         rows = signals.select("doc_id", "words", "votes").join(F.broadcast(drawn), "doc_id", "left")
-        mined = _mine_words(rows.where("label is not null"), most_words)
-        release_shuffles(spark)
+        mined = _mine_words(
+            rows.where("label is not null").withColumn("target", F.col("label")), 1, most_words
+        )
         voted = _with_ballots(rows, mined)
         label_model, posteriors = _fit_label_model(voted, voters)
         taught = voted.join(F.broadcast(posteriors), "ballot", "left").withColumn(
             "target", F.coalesce("label", "posterior")
         )
-        vocabulary = _telling_words(taught, most_words)
+        vocabulary = _mine_words(taught, _FEATURES_PER_DOCUMENT, most_words)
         featured = _with_features(taught, vocabulary)
         weights, intercept = _fit_weights(featured, _MOST_VOTERS + len(vocabulary), penalty)
     names = [*(f"mined_{number}" for number in range(_MINED_VOTERS)), *voters.names]

@@ -23,9 +23,9 @@ def _abusive(seed: int, *words: str) -> str:
     return f"{prose(seed, 60)} {' '.join(words)} {prose(-seed, 40)}"
 
 
-def _scores(spark, rows: list[tuple], labels: list[tuple]) -> list[tuple]:
+def _scores(spark, rows: list[tuple], labels: list[tuple], training: str = "true") -> list[tuple]:
     signals = materialize(with_signals(with_clashing_columns(documents(spark, rows))))
-    model = fit_toxicity_classifier(signals, frame(spark, labels, _LABELS))
+    model = fit_toxicity_classifier(signals.where(training), frame(spark, labels, _LABELS))
     return rows_of(model.score(signals).select("doc_id", "score"))
 
 
@@ -60,7 +60,7 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
         (seed, _abusive(seed, *draw.sample(_KNOWN, 2), draw.choice(_INVENTED))) for seed in range(100, 250)
     ]
     rows = toxic + [(seed, prose(seed, 100)) for seed in range(1000, 1600)] + [(50, _abusive(50, *_INVENTED))]
-    flagged = {doc_id for doc_id, score in _scores(spark, rows, []) if score >= 0.5}
+    flagged = {doc_id for doc_id, score in _scores(spark, rows, [], "doc_id != 50") if score >= 0.5}
     assert flagged == {50, *range(100, 250)}
 
 
