@@ -5,13 +5,13 @@ Every stage takes the documents that the stage before it kept, and all but the l
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgraph.llm.corpus import read_corpus_table
+from shelfgraph.llm.corpus import read_corpus_table, text_workspace
 from shelfgraph.llm.exact_dedup import drop_exact_duplicates
 from shelfgraph.llm.jobs import packing_plan
 from shelfgraph.llm.quality_rules import drop_low_quality
 from shelfgraph.llm.simhash import drop_near_duplicates
 from shelfgraph.llm.suffix_dedup import drop_later_passages
-from shelfgraph.plans.scratch import Generations, Workspace, release_shuffles
+from shelfgraph.plans.scratch import Generations
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet and reading it again."""
     *cleaning, (_, last_stage) = STAGES
     docs, stored = read_corpus_table(spark, sf_dir, "documents"), Generations()
-    with Workspace(spark) as workspace:
+    with text_workspace(spark) as workspace:
         for _, stage in cleaning:
             docs = stored.save(stage(spark, docs, sf_dir))
-            release_shuffles(spark)
         return workspace.keep(last_stage(spark, docs, sf_dir))
