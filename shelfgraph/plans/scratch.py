@@ -66,11 +66,6 @@ def discard_intermediates(spark: SparkSession) -> None:
     _remove(spark, _own_folder(spark, _INTERMEDIATE))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk of finished shuffles now; Spark does so only after a garbage collection."""
-    spark._jvm.System.gc()
-
-
 class Workspace:
     """Removes, at the end of a ``with`` block, the intermediate tables that were made inside it."""
 
