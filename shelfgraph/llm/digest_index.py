@@ -1,9 +1,9 @@
 """A lookup table that executors memory-map: sorted 64-bit digests, with the full keys behind them.
 
 Spark range-partitions the entries by digest and writes one shard per range. A shard file holds its
-number of entries, a fixed-width ``digest, offset`` record per entry in digest order, and then a
-``key, value`` line per entry. The workers of a machine share the mapped pages and touch only those
-that a binary search visits.
+number of entries, a fixed-width ``digest, offset`` record per entry in digest order, and then a line
+per entry with its key in hex and its value. The workers of a machine share the mapped pages and touch
+only those that a binary search visits.
 """
 
 import math
@@ -88,22 +88,18 @@ class DigestIndex:
         self, entries: DataFrame, *, per_shard: int = ENTRIES_PER_SHARD, digest_bits: int = 64
     ) -> None:
         spark, spare_bits = entries.sparkSession, 64 - digest_bits
-        digest = F.lpad(
-            F.lower(F.hex(F.shiftrightunsigned(F.xxhash64("key"), spare_bits))), _DIGEST_DIGITS, "0"
-        )
+        bits = F.shiftrightunsigned(F.xxhash64("key"), spare_bits)
         lines = entries.select(
-            digest.alias("digest"), F.concat_ws("\t", F.hex("key"), "value").alias("entry")
+            F.lpad(F.lower(F.hex(bits)), _DIGEST_DIGITS, "0").alias("digest"),
+            F.concat_ws("\t", F.hex("key"), "value").alias("entry"),
         )
         ranged = lines.repartitionByRange(max(math.ceil(entries.count() / per_shard), 1), "digest")
+        laid_out = ranged.sortWithinPartitions("digest").mapInArrow(_shard_lines, "line string")
         # An executor that starts later fetches every added file, so these must outlast any workspace.
         folder = scratch_folder(spark, "indexes")
-        ranged.sortWithinPartitions("digest").mapInArrow(_shard_lines, "line string").write.text(
-            folder, "none"
-        )
-        filled = (
-            spark.read.format("binaryFile").load(folder).where("length > 0").select("_metadata.file_name")
-        )
-        shards = [name for (name,) in filled.collect()]
+        laid_out.write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+        filled = spark.read.format("binaryFile").load(folder).where("length > 0")
+        shards = [name for (name,) in filled.select("_metadata.file_name").collect()]
         for name in shards:
             spark.sparkContext.addFile(f"{folder}/{name}")
         self._values_of = partial(_values_of, shards=shards, spare_bits=spare_bits)

@@ -96,10 +96,8 @@ def _check_batch(batch: DataFrame, number: int, folder: str, key_bytes: int) ->
         expected = materialize(_at(contents, firsts).selectExpr("key", "content as expected"))
         compared = SkewedRows(_at(contents, hits), "key", origin=hits).join(expected)
         collisions = compared.where("binary(content) != binary(expected)").select("key", "locator", "content")
-        collisions.write.mode("overwrite").parquet(f"{folder}/collisions/batch={number}")
-        groups.select("key", "size", "keeper").write.mode("overwrite").parquet(
-            f"{folder}/groups/batch={number}"
-        )
+        for name, rows in (("collisions", collisions), ("groups", groups.select("key", "size", "keeper"))):
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
 
 
 def _group_state() -> list[Column]:
@@ -122,10 +120,8 @@ def _take_in(spark: SparkSession, source: str, folder: str, files_per_batch: int
     arrivals = landed.parquet(f"{folder}/arrivals")
     state = arrivals.groupBy("key").agg(*_group_state(), F.min(F.struct("arrived", "locator")).alias("first"))
     both = state.unionByName(arrivals.select("key", "locator"), allowMissingColumns=True)
-    checking = both.writeStream.outputMode("update").foreachBatch(
-        partial(_check_batch, folder=folder, key_bytes=key_bytes)
-    )
-    _catch_up(spark, checking, f"{folder}/progress/state")
+    check = partial(_check_batch, folder=folder, key_bytes=key_bytes)
+    _catch_up(spark, both.writeStream.outputMode("update").foreachBatch(check), f"{folder}/progress/state")
 
 
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:

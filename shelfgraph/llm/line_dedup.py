@@ -30,6 +30,7 @@ from shelfgraph.plans.joins import SkewedRows, join_lookup
 from shelfgraph.plans.scratch import materialize
 
 _TILE_LINES = 64
+_BANDS_AT_ONCE = 2**18
 
 # Bucket sizes are estimated from one line in so many. That decides only how the work is split.
 _ESTIMATE_FROM_ONE_IN = 32
@@ -52,7 +53,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _gather_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``tile, crowd, node`` sorted by tile, the nodes of each tile that leaves something to compare."""
-    for batch in whole_groups(batches, "tile", 2**18):
+    for batch in whole_groups(batches, "tile", _BANDS_AT_ONCE):
         bounds = run_bounds(batch["tile"].to_numpy())
         sizes, crowd = np.diff(bounds), batch["crowd"].take(bounds[:-1])
         needed = (sizes > 1) | crowd.is_valid().to_numpy(zero_copy_only=False)

@@ -7,6 +7,7 @@ are a running sum, which every range sweeps for itself. The gaps are then update
 repeated. About ten steps pack a corpus of any size; only counts per length and per range are collected.
 """
 
+import math
 from functools import reduce
 from itertools import accumulate
 
@@ -23,7 +24,8 @@ from shelfgraph.reporting import report
 # Pieces and gaps share a table of ``id, size, bracket``; a gap's id is that of its sequence.
 _GAP, _PIECE = 1, -1
 
-_BYTES_PER_STORED_BYTE = 8
+# Sorted ids and small sizes take about this many times less room in Parquet than in a task.
+_COMPRESSION = 8
 
 Counts = dict[int, int]
 
@@ -36,10 +38,9 @@ def _sequences_to_open(waiting: Counts, gaps: Counts, capacity: int) -> int:
     """The number of new sequences that the waiting pieces certainly need."""
     widest = max(gaps, default=0)
     stranded = {size: waiting[size] for size in sorted(waiting, reverse=True) if size > widest}
-    by_volume = -(-max(_total(stranded), _total(waiting) - _total(gaps)) // capacity)
-    by_number = (
-        -(-count // (capacity // size)) for size, count in zip(stranded, accumulate(stranded.values()))
-    )
+    by_volume = math.ceil(max(_total(stranded), _total(waiting) - _total(gaps)) / capacity)
+    as_long_as = zip(stranded, accumulate(stranded.values()))
+    by_number = (math.ceil(count / (capacity // size)) for size, count in as_long_as)
     return max([by_volume, *by_number])
 
 
@@ -75,7 +76,7 @@ def _match(events: DataFrame, sorted_events: Generations) -> DataFrame:
     room = F.sum(F.col("bracket") * F.col("size")).over(filling.rowsBetween(Window.unboundedPreceding, 0))
     updated = matched.withColumns({"room": room, "last": F.lead("id").over(filling).isNull()})
     outcome = updated.where(f"last or bracket = {_PIECE}").drop("range", "level")
-    return outcome.coalesce(tasks_for(ranged, growth=_BYTES_PER_STORED_BYTE))
+    return outcome.coalesce(tasks_for(ranged, growth=_COMPRESSION))
 
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -85,9 +86,8 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     large, small = (pieces.where(f"2 * size {relation} {capacity}") for relation in (">", "<="))
     placed = [large.selectExpr("id", "id as sequence_id", "0L as offset")]
     opened = large.count()
-    events = small.withColumn("bracket", F.lit(_PIECE)).union(
-        large.selectExpr("id", f"{capacity} - size", f"{_GAP}")
-    )
+    first_gaps = large.selectExpr("id", f"{capacity} - size", f"{_GAP}")
+    events = small.withColumn("bracket", F.lit(_PIECE)).union(first_gaps)
     while True:
         counts = events.groupBy("bracket", "size").count().collect()
         if not (waiting := {size: count for bracket, size, count in counts if bracket == _PIECE}):
@@ -98,7 +98,8 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
         # The gaps beside the large pieces are filled first, while exact fits are plentiful.
         new = 0 if gaps and len(placed) == 1 else _sequences_to_open(waiting, gaps, capacity)
         gaps[capacity] = gaps.get(capacity, 0) + new
-        empty = spark.range(opened, opened := opened + new).selectExpr("id", f"{capacity}L", f"{_GAP}")
+        empty = spark.range(opened, opened + new).selectExpr("id", f"{capacity}L", f"{_GAP}")
+        opened += new
         offers = _offers(events.where(f"bracket = {_GAP} and size >= {shortest}").union(empty), waiting, gaps)
         outcome = materialize(_match(offers.union(events.where(f"bracket = {_PIECE}")), sorted_events))
 

@@ -131,13 +131,11 @@ def _factorise(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool)
 def _shared_runs(runs: DataFrame, slice_size: int) -> DataFrame:
     """Per passage, the runs whose anchor occurs more than once, each with its slice."""
     counts = runs.groupBy("key").agg(F.count("*").alias("runs")).where("runs > 1")
-    shared = join_lookup(
-        runs, counts.select("key", F.ceil(F.col("runs") / slice_size).alias("slices")), "key"
-    )
+    sliced = counts.select("key", F.ceil(F.col("runs") / slice_size).alias("slices"))
     salt = F.pmod(F.xxhash64("doc", "origin", "start", "key"), "slices")
     slicing = F.xxhash64("key", salt).alias("slice"), (F.col("slices") > 1).alias("sliced")
     run = F.struct("start", "count", "lead", *slicing)
-    return shared.groupBy("doc", "origin").agg(F.collect_set(run).alias("runs"))
+    return join_lookup(runs, sliced, "key").groupBy("doc", "origin").agg(F.collect_set(run).alias("runs"))
 
 
 def _merge_spans(covered: DataFrame) -> DataFrame:
@@ -163,20 +161,16 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, slice_size:
         runs = materialize(passages.mapInArrow(find_runs, _RUNS))
         with Workspace(spark) as workspace:
             wanted = materialize(_shared_runs(runs.where("not echo"), slice_size))
-            suffixes = passages.join(beside_texts(wanted), ["doc", "origin"]).mapInArrow(
-                partial(_cut_suffixes, length=length), _SUFFIXES
-            )
+            with_runs = passages.join(beside_texts(wanted), ["doc", "origin"])
+            suffixes = with_runs.mapInArrow(partial(_cut_suffixes, length=length), _SUFFIXES)
             suffix_array = suffixes.repartition("slice").sortWithinPartitions("slice", "after")
             factorise = partial(_factorise, length=length, keep_first=keep_first)
             outcomes = workspace.keep(suffix_array.mapInArrow(factorise, _OUTCOMES))
-        echoes = runs.where("echo").selectExpr(
-            "doc", "origin + start", f"origin + start + count + {length - 1}"
-        )
-        covered.append(outcomes.where("undecided is null").drop("undecided").union(echoes))
-        undecided = outcomes.where("undecided is not null")
-        passages = materialize(
-            undecided.selectExpr("doc", "start as origin", "undecided as bytes").distinct()
-        )
+        echoes = runs.where("echo").withColumn("start", F.col("origin") + F.col("start"))
+        covered.append(outcomes.where("undecided is null").select("doc", "start", "end"))
+        covered.append(echoes.select("doc", "start", F.col("start") + F.col("count") + length - 1))
+        undecided = outcomes.where("undecided is not null").distinct()
+        passages = materialize(undecided.selectExpr("doc", "start as origin", "undecided as bytes"))
         choices = max(choices // _CHOICES_SHRINK, 1)
     return _merge_spans(reduce(DataFrame.union, covered))
 

@@ -131,22 +131,14 @@ def _with_features(voted: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 def _fit_label_model(voted: DataFrame, voters: Voters) -> tuple[LabelModel, DataFrame]:
     """The model, and the ``posterior`` of each distinct ``ballot``."""
-    tally = voted.groupBy("ballot", "label").count().toArrow().sort_by(
-        [("ballot", "ascending"), ("label", "ascending")]
-    )
-    codes = tally["ballot"].to_numpy()
+    tally = voted.groupBy("ballot", "label").count().toPandas().sort_values(["ballot", "label"])
+    codes, counts = tally["ballot"].to_numpy(np.int64), tally["count"].to_numpy(np.int64)
     ballots = codes[:, None] >> np.arange(_MINED_VOTERS + len(voters.names)) & 1
     has_listed_word = ballots[:, : _MINED_VOTERS + len(voters.lexicons)].any(axis=1)
-    model = LabelModel(
-        ballots, tally["count"].to_numpy(), tally["label"].cast("double").to_numpy(), has_listed_word
-    )
+    model = LabelModel(ballots, counts, tally["label"].to_numpy(float), has_listed_word)
     codes, first = np.unique(codes, return_index=True)
-    return (
-        model,
-        voted.sparkSession.createDataFrame(
-            pa.table({"ballot": codes, "posterior": model.posterior(ballots[first])})
-        ),
-    )
+    posteriors = pa.table({"ballot": codes, "posterior": model.posterior(ballots[first])})
+    return model, voted.sparkSession.createDataFrame(posteriors)
 
 
 def _fit_weights(rows: DataFrame, width: int, penalty: float) -> tuple[np.ndarray, float]:
@@ -214,18 +206,15 @@ def fit_toxicity_classifier(
     """
     if _MINED_VOTERS + len(voters.names) > _MOST_VOTERS:
         raise ValueError(f"There may be at most {_MOST_VOTERS - _MINED_VOTERS} voters.")
-    spark = signals.sparkSession
-    with text_workspace(spark):
+    with text_workspace(signals.sparkSession):
         drawn = materialize(known_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(most_labels))
         rows = signals.select("doc_id", "words", "votes").join(F.broadcast(drawn), "doc_id", "left")
-        mined = _mine_words(
-            rows.where("label is not null").withColumn("target", F.col("label")), 1, most_words
-        )
+        labelled = rows.where("label is not null").withColumnRenamed("label", "target")
+        mined = _mine_words(labelled, 1, most_words)
         voted = _with_ballots(rows, mined)
         label_model, posteriors = _fit_label_model(voted, voters)
-        taught = voted.join(F.broadcast(posteriors), "ballot", "left").withColumn(
-            "target", F.coalesce("label", "posterior")
-        )
+        judged = voted.join(F.broadcast(posteriors), "ballot", "left")
+        taught = judged.withColumn("target", F.coalesce("label", "posterior"))
         vocabulary = _mine_words(taught, _FEATURES_PER_DOCUMENT, most_words)
         featured = _with_features(taught, vocabulary)
         weights, intercept = _fit_weights(featured, _MOST_VOTERS + len(vocabulary), penalty)

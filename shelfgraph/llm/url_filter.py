@@ -63,18 +63,16 @@ def _candidates(entries: DataFrame) -> Column:
 def _best_by_index(urls: DataFrame, entries: DataFrame) -> DataFrame:
     keyed = urls.withColumn("key", _candidates(entries))
     probed = keyed.withColumn("value", DigestIndex(entries).lookup(F.col("key")))
-    return probed.withColumn(
-        "best", F.expr("get(filter(arrays_zip(key, value), one -> one.value is not null), 0)")
-    )
+    found = F.filter(F.arrays_zip("key", "value"), lambda entry: entry.value.isNotNull())
+    return probed.withColumn("best", F.get(found, 0))
 
 
 def _best_by_join(urls: DataFrame, entries: DataFrame) -> DataFrame:
     distinct = urls.select("host", "path").distinct()
     keyed = materialize(distinct.select("*", F.posexplode(_candidates(entries)).alias("place", "key")))
-    best = F.min_by(F.struct("key", "value"), "place").alias("best")
-    return join_lookup(
-        urls, join_lookup(keyed, entries, "key").groupBy("host", "path").agg(best), ["host", "path"], "left"
-    )
+    found = join_lookup(keyed, entries, "key").groupBy("host", "path")
+    best = found.agg(F.min_by(F.struct("key", "value"), "place").alias("best"))
+    return join_lookup(urls, best, ["host", "path"], "left")
 
 
 def judge_urls(
