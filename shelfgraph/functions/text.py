@@ -1,16 +1,23 @@
 """Text clean-up and strict number parsing."""
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
 def _compose(text: Column) -> Column:
-    """Unicode NFC from the ICU library that Spark ships; ASCII text needs no call."""
-    composed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)
-    )
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    """Unicode NFC. Only texts with a character from U+0300 on can change, and each is composed once."""
+
+    @F.arrow_udf("string")
+    def nfc(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        composed = [unicodedata.normalize("NFC", distinct) for distinct in coded.dictionary.to_pylist()]
+        return pa.array(composed, pa.string()).take(coded.indices)
+
+    return F.coalesce(nfc(F.when(text.rlike(r"[^\x00-\u02ff]"), text)), text)
 
 
 def comparable(text: Column) -> Column:

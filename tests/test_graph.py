@@ -160,7 +160,8 @@ def test_a_stopped_two_way_run_repeats_no_iteration(spark, odd_data, tmp_path, m
     monkeypatch.setattr(KeyedTable, "replace", lambda *given: (saved.append(given[1]), replace(*given)))
     assert_true_two_way_ranks(ranking.pagerank_two_way(spark, odd_data, output_dir=str(tmp_path)), odd_data)
     assert saved == list(range(4, reported()["iterations"] + 1)) and 0 < reported()["last_change"] < 0.01
-    assert len(list(tmp_path.glob("two_way_ranks/*/*.snapshot.*"))) <= 5
+    left = sorted(int(folder.name[:10]) for folder in tmp_path.glob("two_way_ranks/*/*.snapshot.*"))
+    assert left == [0, 1, 2, 3, *saved[-2:]]
 
 
 @pytest.mark.together

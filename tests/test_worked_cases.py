@@ -56,8 +56,8 @@ def test_a_sitting_survives_a_pause_of_thirty_minutes_but_no_longer(spark, new_f
 def test_each_week_is_ranked_on_the_ratings_as_they_stood_at_its_end(spark, new_folder):
     next_week = START + timedelta(days=7)
     events = [
-        (1, 6, "b", 5, "rate", next_week - timedelta(seconds=1), START),
-        (2, 1, "a", None, "remove", next_week, START),
+        (1, 6, "b", 5, "rate", START, next_week - timedelta(seconds=1)),
+        (2, 1, "a", None, "remove", START, next_week),
     ]
     tables = made_up.write_tables(
         new_folder(),
