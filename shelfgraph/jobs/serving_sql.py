@@ -178,6 +178,6 @@ fans AS (
 SELECT isbn, author, user_id, liked_books,
     row_number() OVER (PARTITION BY isbn ORDER BY liked_books DESC, user_id)::INTEGER AS place
 FROM authors JOIN fans USING (author) ANTI JOIN ratings USING (isbn, user_id)
-WHERE (SELECT count(rating) FROM ratings own WHERE own.isbn = authors.isbn) < 5
+WHERE isbn NOT NULL AND (SELECT count(rating) FROM ratings own WHERE own.isbn = authors.isbn) < 5
 QUALIFY place <= 20
 """
