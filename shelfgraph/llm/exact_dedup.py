@@ -27,7 +27,7 @@ from shelfgraph.plans.joins import SkewedRows, join_lookup
 from shelfgraph.plans.scratch import Workspace, materialize, scratch_folder
 from shelfgraph.session import overriding
 from shelfgraph.sources.dataset import FILES_PER_BATCH, watching
-from shelfgraph.sources.files import exists
+from shelfgraph.sources.files import exists, locate
 
 KEY_BYTES = 32
 
@@ -104,12 +104,17 @@ def _group_state() -> list[Column]:
     return [F.count("*").alias("size"), F.max(F.struct("doc.id", "locator")).alias("keeper")]
 
 
-def _take_in(spark: SparkSession, source: str, folder: str, files_per_batch: int, key_bytes: int) -> None:
-    parent, _, name = source.rstrip("/").rpartition("/")
+def _stream_files(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(source).select("doc_id", "text").schema
-    # The braces make the path a glob, which matches a single file as well as a folder.
-    files = spark.readStream.schema(schema).options(**watching(files_per_batch))
-    digested = files.parquet(f"{parent or '.'}/{{{name}}}").select(
+    system, location = locate(spark, source)
+    if system.isFile(location):
+        # A stream wants a folder or a glob, and the braces make the file's name one.
+        source = f"{location.getParent().toString() or '.'}/{{{location.getName()}}}"
+    return spark.readStream.schema(schema).options(**watching(files_per_batch)).parquet(source)
+
+
+def _take_in(spark: SparkSession, source: str, folder: str, files_per_batch: int, key_bytes: int) -> None:
+    digested = _stream_files(spark, source, files_per_batch).select(
         document_key(), F.sha2(ascii_lower(text_or_empty()), 256).alias("text_sha256"), _locator()
     )
     stamped = digested.withColumns({"key": _key("text_sha256", key_bytes), "arrived": F.current_timestamp()})
@@ -167,7 +172,8 @@ def exact_duplicate_groups(
 
     Texts are equal if their bytes agree once A to Z are in lower case; null equals empty. Exactly one
     row of each group is ``kept``: that with the largest id, a null id being the smallest, and of
-    repeated rows the last in the files. Other columns are not read.
+    repeated rows the last in the files. Texts are compared whole, other columns are not read, and empty
+    files give no rows.
 
     Called again with the same ``state_dir`` and ``key_bytes``, it takes in only the new files and
     answers for all; files must stay in place and unchanged. The state is keyed by the first

@@ -57,9 +57,8 @@ class PieceLattice:
 
     def segment(self, sorted_words: list[str]) -> Iterator[list[int]]:
         """The ids of each word."""
-        endings, scores, transitions, width = (
-            self._endings, self._scores, self._transitions, len(self._scores)
-        )
+        endings, scores, transitions = self._endings, self._scores, self._transitions
+        width = len(scores)
         # Per trie node on the current path: its forward score, last piece and that piece's start.
         previous, path = "", [(0.0, _NO_PIECE, 0)]
         for word in sorted_words:

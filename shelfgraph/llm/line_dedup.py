@@ -122,7 +122,8 @@ def remove_repeated_lines(docs: DataFrame, *, likeness: LineLikeness = LineLiken
     shingles reach the similarity and share a band. Of each connected group only the first line stays,
     in the order of ids and line numbers. Blank lines always stay, and a line shorter than a shingle
     is like only its exact copies. A null or empty text is one blank line and gives an empty
-    ``kept_text``. A row listed again is the same document, not a copy of it.
+    ``kept_text``. A row listed again is the same document, not a copy of it. Long texts and lines count
+    whole, an empty table stays empty, and columns named like the results are replaced.
     """
     with text_workspace(docs.sparkSession) as workspace:
         lines = _distinct_lines(docs)

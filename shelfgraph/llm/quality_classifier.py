@@ -57,7 +57,8 @@ class QualityClassifier:
     def score(self, counted: DataFrame) -> DataFrame:
         """Rows from :func:`with_text_counts`, with ``score``: the chance of a good label.
 
-        It depends on the text alone, and null and empty texts get one too.
+        It depends on the whole text alone, so repeated rows agree, and null and empty texts get one too.
+        An empty table stays empty, and an earlier ``score`` is replaced.
         """
         features, weights, knots = self.features, self.weights, self.knots
 

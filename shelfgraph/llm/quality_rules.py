@@ -41,7 +41,9 @@ class QualityRules:
     def judge(self, counted: DataFrame) -> DataFrame:
         """Rows from :func:`with_text_counts`, with ``base_failed``, ``kept`` and ``anomaly``.
 
-        Null and empty texts fail the base rules. Equal texts always get the same verdict.
+        Null and empty texts fail the base rules. Equal texts always get the same verdict, and a
+        score right at the threshold is kept. An empty table stays empty, and columns named like the
+        results are replaced.
         """
         failed, anomaly = _fails_base_rules(), _anomaly(self.forest, ratios())
         verdict = {"base_failed": failed, "kept": ~failed & (anomaly <= self.threshold), "anomaly": anomaly}

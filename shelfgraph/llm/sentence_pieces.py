@@ -49,7 +49,8 @@ def _text_encoder(model: SentencePieceProcessor) -> Callable[[pa.Array], pa.List
 def encode_texts(docs: DataFrame, *, model_file: str | None = None) -> DataFrame:
     """``docs`` with ``ids``, the model's pieces of the whole text; a null or empty text has none.
 
-    Rows are encoded one by one, so ids, repeats and other columns play no part.
+    Rows are encoded one by one, so ids, repeats and other columns play no part. An empty table stays
+    empty, and an earlier ``ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": read_tokenizer_file(model_file, MODEL_NAME)})
 

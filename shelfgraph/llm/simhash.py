@@ -72,6 +72,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that a chain of links reaches. Null and empty texts have the
     fingerprint zero and so form one group. A group that holds a null id has a null ``component_id``.
+    Long texts count whole, repeated rows each get their row, an empty table gives none, and other columns
+    are left out.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("doc.id as doc_id", "fingerprint", "leader.id as component_id")

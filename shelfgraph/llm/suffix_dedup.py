@@ -229,7 +229,8 @@ def remove_repeated_passages(
 
     Null, empty and shorter texts lose nothing, a null giving empty results. A row listed again is
     the same document, not a copy of it. ``slice_size`` bounds the memory per anchor and has no
-    effect on the result.
+    effect on the result. Long texts count whole, an empty table stays empty, and columns named like the
+    results are replaced.
     """
     marked, spans, helper = _with_spans(docs, min_bytes, keep_first, slice_size)
     kept_bytes, kept_text = _cut_out(text_or_empty(), spans)

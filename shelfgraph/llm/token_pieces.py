@@ -87,7 +87,7 @@ def token_pieces(
 
     ``ids`` holds little-endian 32-bit numbers, and ``start`` counts the row's ids before the piece.
     A null or empty text is one piece of just ``end_id``. Repeated rows each give their pieces, null
-    ids stay null, and other columns are left out.
+    ids stay null, other columns are left out, and an empty table gives no pieces.
     """
     definition = read_tokenizer_file(tokenizer_file, TOKENIZER_NAME)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})

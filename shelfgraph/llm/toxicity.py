@@ -175,7 +175,8 @@ class ToxicityClassifier:
     def score(self, signals: DataFrame) -> DataFrame:
         """Rows from :func:`with_signals`, with ``score``: the chance of being toxic.
 
-        It depends on the text alone. Null and empty texts get that of a text without any sign.
+        It depends on the whole text alone, so repeated rows agree. Null and empty texts get that of a
+        text without any sign. An empty table stays empty, and an earlier ``score`` is replaced.
         """
         mined, vocabulary = self.mined_words, self.vocabulary
         weights, intercept = self.weights, self.intercept

@@ -93,7 +93,8 @@ def judge_urls(
     verdict of allow or block, or a path from ``/`` are ignored. If none fits, ``rule`` is null and the
     url is allowed unless a run of letters in its host is one of the ``banned_words``.
 
-    Each row is judged by itself. Rules too large to ship to every executor are joined instead, with
+    Each row, repeated or not, is judged by its whole url. An empty table stays empty, and columns named
+    like the results are replaced. Rules too large to ship to every executor are joined instead, with
     the same result.
     """
     entries = materialize(_entries(rules, banned_words))

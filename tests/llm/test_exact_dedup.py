@@ -51,6 +51,12 @@ def test_state_on_disk_outlasts_restarts_and_colliding_keys_are_told_apart(spark
     assert list(Path(state_dir, "progress/state/state").rglob("*.sst"))
 
 
+def test_a_partitioned_folder_is_read_whole(spark, new_folder):
+    rows, source = [(number, f"text {number % 4}") for number in range(12)], f"{new_folder()}/documents"
+    documents(spark, rows).selectExpr("*", "doc_id % 3 as day").write.partitionBy("day").parquet(source)
+    assert_same_rows(exact_duplicate_groups(spark, source).drop("locator"), _expected(rows))
+
+
 def test_dropping_keeps_one_row_per_text_with_all_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_exact_duplicates(docs)
