@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate three ways, and pack.
 
-Every stage takes the documents that the stage before it kept, and all but the last return their columns.
+Every stage takes the documents that the stage before it kept, and all but the last return their columns,
+whatever other names those have. Each works on whole texts and takes an empty table to an empty one. A
+null text counts as empty, and a null id comes before all others. The two stages that drop copies leave
+one of several repeated rows; the others treat such rows alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
