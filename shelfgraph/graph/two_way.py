@@ -106,9 +106,8 @@ def _next_state(
 def _progress(users: DataFrame, contraction: float) -> tuple[float, float]:
     """The largest change, and the bound that it gives on the relative error of every vertex."""
     extremes = "max(abs(change))", "max(abs(change) / degree)", "min(previous / degree)"
-    unranked, change, change_per_edge, rank_per_edge = (
-        users.selectExpr("count_if(change is null)", *extremes).first()
-    )
+    found = users.selectExpr("count_if(change is null)", *extremes).first()
+    unranked, change, change_per_edge, rank_per_edge = found
     if unranked:
         raise RuntimeError(f"The saved ranks do not belong to this graph: {unranked} users have none.")
     if change is None:
@@ -120,9 +119,8 @@ def _progress(users: DataFrame, contraction: float) -> tuple[float, float]:
 
 def _fingerprint(graph: RatingGraph, reset: float) -> str:
     """A name for the problem, whatever the order and partitioning of its links, which are distinct."""
-    links, digest = (
-        graph.links.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("user_id", "isbn", "copies")))).first()
-    )
+    hashes = F.xxhash64("user_id", "isbn", "copies")
+    links, digest = graph.links.agg(F.count("*"), F.hex(F.bit_xor(hashes))).first()
     return f"{links}_links_{digest}_reset_{reset}"
 
 

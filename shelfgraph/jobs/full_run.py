@@ -63,9 +63,9 @@ class RunResult:
 
 
 def _load(spark: SparkSession, folder: str, schema: StructType, dialect: Dialect) -> tuple[DataFrame, int]:
-    """The delivered rows, stored with just the columns that the run uses, and their number."""
+    """The stored rows of a delivery, with just the columns that the run uses, and their number."""
     used = [name for name in schema.names if name not in schemas.OPTIONAL_COLUMNS]
-    table = materialize(read_delivery(spark, folder, schema, dialect).select(*used))
+    table = read_delivery(spark, folder, schema, dialect).select(*used)
     return table, table.count()
 
 

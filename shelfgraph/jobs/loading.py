@@ -1,5 +1,7 @@
 """Getting data in and out: delivered files to typed tables, and the catalogue to CSV."""
 
+from functools import partial, reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from shelfgraph.sources.sinks import output_folder, read_csv, write_csv, write_t
 
 _LISTINGS = StructType([field for field in schemas.BOOKS if field.name not in schemas.OPTIONAL_COLUMNS])
 
+_ORIGIN = ("source_table", "file_id")
+_RESTORED_PATH = r"/source_table=(\w+)/file_id=(-?\d+)/"
+
 
 def _save_loaded(parsed: DataFrame, table_dir: str) -> DataFrame:
     damaged = parsed.where("malformed").select("line_text")
@@ -85,6 +90,35 @@ def load_catalogue_files(
     return load_delivery(spark, folder, schema, table_dir, dialect, max_malformed)
 
 
+def _restore_both_archives(spark: SparkSession, data_dir: str) -> str:
+    archives = (
+        read_table(spark, data_dir, table).withColumn("source_table", F.lit(table))
+        for table in ("rating_lines", "book_lines")
+    )
+    return restore_with_own_headers(reduce(DataFrame.union, archives), *_ORIGIN)
+
+
+def _by_origin(rows: DataFrame) -> DataFrame:
+    """Replace the ``file`` by the archived one that it was restored from, if it was."""
+    table, number = (F.nullif(F.regexp_extract("file", _RESTORED_PATH, part), F.lit("")) for part in (1, 2))
+    origin = F.coalesce(table, "file"), number.try_cast("long")
+    return rows.withColumns(dict(zip(_ORIGIN, origin))).drop("file")
+
+
+def _refuse(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """Report the files that are neither ratings nor listings, and return a row for each."""
+    refused = {
+        file: list(layout.headings)
+        for layout, alike in delivery.layouts.items()
+        if layout.lacks(schemas.RATINGS) and layout.lacks(_LISTINGS)
+        for file in alike
+    }
+    for file, headings in refused.items():
+        report("refused file", file=file, headings=headings)
+    rows = spark.createDataFrame(pa.table({"file": pa.array(list(refused), pa.string())}))
+    return _by_origin(rows).distinct().withColumns({"kind": F.lit("refused"), "malformed": F.lit(True)})
+
+
 def load_delivery_by_heading(
     spark: SparkSession,
     data_dir: str,
@@ -98,46 +132,21 @@ def load_delivery_by_heading(
     A file with the headings of neither is reported and gives one row of kind ``refused``. The files are
     those in ``delivery_dir``, whose paths then fill ``source_table``, or else all archived ones.
     """
-
-    def archived(table: str) -> DataFrame:
-        return read_table(spark, data_dir, table).withColumn("source_table", F.lit(table))
-
-    origin = "source_table", "file_id"
-    folder = delivery_dir or restore_with_own_headers(
-        archived("rating_lines").union(archived("book_lines")), *origin
-    )
-    delivery, output = Delivery(spark, folder, dialect), output_folder(spark, output_dir)
-    refused = []
-    for layout, alike in delivery.layouts.items():
-        for file in alike if layout.lacks(schemas.RATINGS) and layout.lacks(_LISTINGS) else ():
-            report("refused file", file=file, headings=list(layout.headings))
-            refused.append(file)
+    delivery = Delivery(spark, delivery_dir or _restore_both_archives(spark, data_dir), dialect)
+    output = output_folder(spark, output_dir)
 
     def load(kind: str, schema: StructType, unless: StructType | None = None) -> DataFrame:
         parsed = delivery.read(schema, unless)
         _save_loaded(parsed, f"{output}/{kind}.parquet")
-        return parsed.withColumn("kind", F.lit(kind))
+        return _by_origin(parsed).withColumn("kind", F.lit(kind))
 
-    rows = spark.createDataFrame(pa.table({"file": pa.array(refused, pa.string())}))
-    rows = _by_origin(rows).distinct().withColumns({"kind": F.lit("refused"), "malformed": F.lit(True)})
-    for loaded in side_by_side(
+    loaded = side_by_side(
         spark,
         lambda: load("ratings", schemas.RATINGS),
         lambda: load("books", _LISTINGS, unless=schemas.RATINGS),
-    ):
-        rows = rows.unionByName(_by_origin(loaded), allowMissingColumns=True)
-    return rows.select(*origin, "kind", *schemas.RATINGS.names, "title", "author", "malformed")
-
-
-def _by_origin(rows: DataFrame) -> DataFrame:
-    """Replace the ``file`` by the archived one that it was restored from, if it was."""
-    table, number = (
-        F.regexp_extract("file", r"/source_table=(\w+)/file_id=(-?\d+)/", part) for part in (1, 2)
     )
-    origin = {
-        "source_table": F.coalesce(F.nullif(table, F.lit("")), "file"), "file_id": number.try_cast("long")
-    }
-    return rows.withColumns(origin).drop("file")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), loaded, _refuse(spark, delivery))
+    return rows.select(*_ORIGIN, "kind", *schemas.RATINGS.names, "title", "author", "malformed")
 
 
 def export_catalogue_csv(

@@ -1,6 +1,7 @@
 """The targets' recommendations under several minimum rating counts, all in the same scans."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ from shelfgraph.plans.ordering import top_per_group
 from shelfgraph.plans.scratch import materialize
 
 _TRIAL = ["min_ratings", "user_id"]
+_SIZES = ["history_rows", "neighbours", "candidates", "recommendations", "same_neighbours", "same_books"]
+
+
+def _summed(*stages: DataFrame) -> DataFrame:
+    """Per trial the sum of each of the sizes, of which every stage has some, and the book in first place."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stages)
+    sizes = (or_zero(F.sum(name)).alias(name) for name in _SIZES)
+    by_trial = rows.groupBy("min_ratings", F.col("user_id").alias("target_user_id"))
+    return by_trial.agg(*sizes, F.expr("max(if(place = 1, isbn, null)) as top_isbn"))
 
 
 def minimum_impact(
@@ -50,11 +60,9 @@ def minimum_impact(
     crowds = Crowds.find(links_of_users(fellows))
     nearest = materialize(neighbours_of_few(own, fellows, crowds, neighbours, asker=_TRIAL))
 
-    theirs = shelves_of(nearest.selectExpr("similar_user_id as user_id")).withColumnRenamed(
-        "user_id", "similar_user_id"
-    )
+    theirs = shelves_of(nearest.selectExpr("similar_user_id as user_id"))
     scored = (
-        join_lookup(theirs, nearest, "similar_user_id")
+        join_lookup(theirs.withColumnRenamed("user_id", "similar_user_id"), nearest, "similar_user_id")
         .groupBy(*_TRIAL, "isbn")
         .agg(
             F.expr("try_divide(sum(rating_sum), sum(rating_count)) as mean"),
@@ -69,20 +77,11 @@ def minimum_impact(
         as_usual = F.count_if(F.col("min_ratings") == usual).over(Window.partitionBy("user_id", entry))
         return rows.select(*_TRIAL, entry, "place", F.lit(1).alias(size), as_usual.alias(shared))
 
-    stages = per_minimum(targets)
-    for stage in (
+    summary = _summed(
+        per_minimum(targets),
         own.selectExpr(*_TRIAL, "copies as history_rows"),
         tally(nearest, "similar_user_id", "neighbours", "same_neighbours"),
         candidates.selectExpr(*_TRIAL, "1 as candidates"),
         tally(lists, "isbn", "recommendations", "same_books"),
-    ):
-        stages = stages.unionByName(stage, allowMissingColumns=True)
-    sizes = "history_rows", "neighbours", "candidates", "recommendations", "same_neighbours", "same_books"
-    return (
-        stages.where(F.col("min_ratings").isin(*minimums))
-        .groupBy("min_ratings", F.col("user_id").alias("target_user_id"))
-        .agg(
-            *(or_zero(F.sum(name)).alias(name) for name in sizes),
-            F.expr("max(if(place = 1, isbn, null)) as top_isbn"),
-        )
     )
+    return summary.where(F.col("min_ratings").isin(*minimums))

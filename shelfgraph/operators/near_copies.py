@@ -50,12 +50,9 @@ def _keys(early: DataFrame, crowded: DataFrame, one_suffices: Column) -> DataFra
     marked = materialize(
         join_lookup(early, crowded, ["size_class", "isbn"], "left").fillna(False, "is_crowded")
     )
-    alone = marked.where(~F.col("is_crowded") | one_suffices).selectExpr(
-        "*", "isbn as other", "rest as other_rest"
-    )
-    others = marked.where("is_crowded").selectExpr(
-        "set_id", "size_class", "isbn as other", "rest as other_rest"
-    )
+    as_other = "isbn as other", "rest as other_rest"
+    alone = marked.where(~F.col("is_crowded") | one_suffices).selectExpr("*", *as_other)
+    others = marked.where("is_crowded").selectExpr("set_id", "size_class", *as_other)
     paired = join_lookup(marked, others, ["set_id", "size_class"]).where("not is_crowded or isbn < other")
     return alone.unionByName(paired).select(
         F.struct("size_class", "isbn", "other").alias("key"), "set_id", "size", F.least("rest", "other_rest")
@@ -102,9 +99,9 @@ def _similar_sets(entries: DataFrame, min_books: int, threshold: Fraction) -> Da
         .where(_at_least(F.col("small_size"), threshold, F.col("large_size")))
         .where(_at_least(F.least("small_rest", "large_rest") + 1, needed, sizes))
         .groupBy("small", "large", sizes.alias("sizes"))
-        .agg(F.expr("sum(if(key.isbn = key.other, 1, 2)) as count"))
-        .where((F.col("count") >= 2) | _at_least(F.lit(1), needed, F.col("sizes")))
-        .drop("count")
+        .agg(F.expr("sum(if(key.isbn = key.other, 1, 2)) as books_met"))
+        .where((F.col("books_met") >= 2) | _at_least(F.lit(1), needed, F.col("sizes")))
+        .drop("books_met")
     )
     of_small = join_lookup(entries.selectExpr("set_id as small", "isbn"), candidates, "small")
     return (

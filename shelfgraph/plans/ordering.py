@@ -53,9 +53,8 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     """Like :func:`number_rows`, starting again for every group, however large that is."""
     numbered = number_rows(rows, [*keys, *order], name)
     starts = numbered.groupBy(*keys).agg(F.min(name).alias("_start"))
-    return (
-        join_lookup(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
-    )
+    within_group = F.col(name) - F.col("_start") + 1
+    return join_lookup(numbered, starts, keys).withColumn(name, within_group).drop("_start")
 
 
 def position_band(position: Column) -> Column:

@@ -124,10 +124,9 @@ class Delivery:
     def __init__(self, spark: SparkSession, paths: str | Sequence[str], dialect: Dialect = Dialect()) -> None:
         self._dialect, self._text = dialect, spark.read.text(paths, recursiveFileLookup=True)
         self._files_by_header: dict[str, list[str]] = defaultdict(list)
+        first_line = partial(files.first_line, spark, dialect.encoding)
         with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-            for file, header in pool.map(
-                partial(files.first_line, spark, dialect.encoding), self._text.inputFiles()
-            ):
+            for file, header in pool.map(first_line, self._text.inputFiles()):
                 if header is not None:
                     self._files_by_header[header].append(file)
         self.layouts: dict[Layout, list[str]] = defaultdict(list)
@@ -147,12 +146,11 @@ class Delivery:
         fitting = list(filter(fits, self._files_by_header))
         scans = (self._parsed(header, schema) for header in fitting or [self._dialect.header(schema)])
         stored = materialize(reduce(DataFrame.union, scans))
-        # A scan cannot tell a file's first line from a later one like it, so one of them is left out.
-        headers = stored.where("is_header").groupBy(*stored.columns).count()
-        repeats = headers.select(
-            *stored.columns, F.explode(F.array_repeat(F.lit(0), F.expr("int(count - 1)")))
-        )
-        return stored.where("not is_header").union(repeats.drop("col")).drop("is_header")
+        data, headers = (stored.where(kind).drop("is_header") for kind in ("not is_header", "is_header"))
+        # A scan cannot tell a file's first line from later ones like it, which are damaged data lines.
+        copies = headers.groupBy(*data.columns).count()
+        repeats = copies.selectExpr(*data.columns, "explode(array_repeat(0, int(count - 1))) as repeat")
+        return data if repeats.isEmpty() else data.union(repeats.drop("repeat"))
 
     def _parsed(self, header: str, schema: StructType) -> DataFrame:
         text, file, line = self._text, F.col("_metadata.file_path"), F.col("value")
@@ -163,9 +161,8 @@ class Delivery:
         lines = text.where(F.trim("value") != "").select(file.alias("file"), line.alias("line_text"))
         parsed = parse_lines(lines, schema, self._dialect, self._dialect.layout(header))
         is_header = F.make_valid_utf8("line_text") == header
-        return parsed.withColumns(
-            {"is_header": is_header, "line_text": F.when(F.col("malformed"), F.col("line_text"))}
-        )
+        damaged_text = F.when(F.col("malformed"), F.col("line_text"))
+        return parsed.withColumns({"is_header": is_header, "line_text": damaged_text})
 
 
 def read_delivery(

@@ -195,9 +195,8 @@ class KeyedTable:
 
     def _commit(self, version: int, kind: str, since: int, rows: DataFrame, expected_size: int = 0) -> None:
         """Write the rows, and once more into finer cells if they prove far larger than expected."""
-        self._write(
-            commit := _Commit(version, kind, uuid.uuid4().hex, since, self._buckets_for(expected_size)), rows
-        )
+        commit = _Commit(version, kind, uuid.uuid4().hex, since, self._buckets_for(expected_size))
+        self._write(commit, rows)
         if (buckets := self._buckets_for(self._size(commit))) > 2 * commit.buckets:
             draft, commit = commit, commit._replace(buckets=buckets)
             self._write(commit, self._scan(self._folders([draft])))

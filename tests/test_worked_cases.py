@@ -72,10 +72,8 @@ def test_each_week_is_ranked_on_the_ratings_as_they_stood_at_its_end(spark, new_
 @pytest.mark.together
 def test_a_given_graph_keeps_isolated_vertices_and_ignores_edges_to_nowhere(spark, empty_data, new_folder):
     folders = {"vertices_dir": f"{new_folder()}/vertices", "edges_dir": f"{new_folder()}/edges"}
-    vertices, edges = (
-        [("a", "x"), ("b", "x"), ("c", "y"), ("d", "y")],
-        [("a", "b", 3), ("a", "c", 1), ("b", "a", -2), ("a", "z", 9)],
-    )
+    vertices = [("a", "x"), ("b", "x"), ("c", "y"), ("d", "y")]
+    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", -2), ("a", "z", 9)]
     frame(spark, vertices, "id string, type string").write.parquet(folders["vertices_dir"])
     frame(spark, edges, "src string, dst string, weight int").write.parquet(folders["edges_dir"])
     # One iteration gives 1, 0.75, 0.75, 0.5 plainly and 0.5, 0.875, 0.625, 0.5 by weight, unscaled.
