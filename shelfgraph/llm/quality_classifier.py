@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.corpus import known_labels
-from shelfgraph.llm.text_statistics import RATIO_COUNT, as_matrix, ratios
+from shelfgraph.llm.text_statistics import RATIO_COUNT, as_matrix
 from shelfgraph.plans.scratch import Workspace, materialize
 from shelfgraph.plans.sizing import tasks_for
 
@@ -66,7 +66,7 @@ class QualityClassifier:
         def chance(lists: pa.Array) -> pa.Array:
             return pa.array(np.interp(features(as_matrix(lists)) @ weights, *knots).clip(0, 1))
 
-        return counted.withColumn("score", chance(ratios()))
+        return counted.withColumn("score", chance("ratios"))
 
 
 def _sum_equations(batches: Iterator[pa.RecordBatch], features: FourierFeatures, width: int) -> Iterator:
@@ -120,7 +120,7 @@ def fit_quality_classifier(
 
     with Workspace(counted.sparkSession):
         training = materialize(
-            counted.select("doc_id", ratios()).join(known_labels(labels, "quality"), "doc_id")
+            counted.select("doc_id", "ratios").join(known_labels(labels, "quality"), "doc_id")
         )
         spreads = F.array(*(F.stddev_pop(F.col("ratios")[side]) for side in range(RATIO_COUNT)))
         good_share, deviations = training.agg(F.avg("label"), spreads).first()

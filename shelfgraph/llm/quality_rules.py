@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.llm.corpus import known_labels
+from shelfgraph.llm.corpus import known_labels, text_or_empty
 from shelfgraph.llm.isolation_forest import IsolationForest
-from shelfgraph.llm.text_statistics import RATIO_COUNT, as_matrix, ratios, with_text_counts
+from shelfgraph.llm.text_statistics import RATIO_COUNT, as_matrix, count_text, with_text_counts
 from shelfgraph.plans.scratch import Workspace, materialize
 from shelfgraph.reporting import report
 
@@ -19,16 +19,18 @@ MAX_REPEAT_PERCENT = 50
 _THRESHOLD_STEPS = 1_000
 
 
-def _fails_base_rules() -> Column:
-    return F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+def _fails_base_rules(counts):
+    """For the counts of one text, or for a table of them as a column."""
+    is_repetitive = 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
+    return (counts.n_words < MIN_WORDS) | is_repetitive
 
 
-def _anomaly(forest: IsolationForest, ratio_lists: Column | str) -> Column:
+def _anomaly(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def anomaly(lists: pa.Array) -> pa.Array:
         return pa.array(forest.anomaly(as_matrix(lists)))
 
-    return anomaly(ratio_lists)
+    return anomaly("ratios")
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,26 @@ class QualityRules:
         score right at the threshold is kept. An empty table stays empty, and columns named like the
         results are replaced.
         """
-        failed, anomaly = _fails_base_rules(), _anomaly(self.forest, ratios())
+        failed, anomaly = _fails_base_rules(counted), _anomaly(self.forest)
         verdict = {"base_failed": failed, "kept": ~failed & (anomaly <= self.threshold), "anomaly": anomaly}
         return counted.withColumns(verdict)
 
+    def keeps(self, text: Column) -> Column:
+        """The ``kept`` of :meth:`judge`, straight from a text that is not null and in one Python worker."""
+        forest, threshold = self.forest, self.threshold
+
+        @F.arrow_udf("boolean")
+        def kept(texts: pa.Array) -> pa.Array:
+            counted = list(map(count_text, texts.to_pylist()))
+            is_usual = forest.anomaly(np.array([counts.ratios for counts in counted])) <= threshold
+            return pa.array(is_usual & ~np.fromiter(map(_fails_base_rules, counted), bool))
+
+        return kept(text.cast("binary"))
+
 
 def _calibrate(forest: IsolationForest, labelled: DataFrame) -> float:
     """The middle one of the thresholds that misjudge the fewest rows; 1 if rejecting gains nothing."""
-    step = F.ceil(_anomaly(forest, "ratios") * _THRESHOLD_STEPS).alias("step")
+    step = F.ceil(_anomaly(forest) * _THRESHOLD_STEPS).alias("step")
     kept = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
     for label, score, count in labelled.select("label", step).groupBy("label", "step").count().collect():
         kept[label, score:] += count
@@ -76,7 +90,7 @@ def fit_quality_rules(
     labels are ignored; without labels of both kinds the forest rejects nothing.
     """
     with Workspace(counted.sparkSession):
-        measured = materialize(counted.select("doc_id", ratios(), _fails_base_rules().alias("failed")))
+        measured = materialize(counted.select("doc_id", "ratios", _fails_base_rules(counted).alias("failed")))
         passing = measured.where("not failed")
         labelled = materialize(passing.join(known_labels(labels, "quality"), "doc_id"))
         sides = (
@@ -94,5 +108,4 @@ def fit_quality_rules(
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that rules fitted to them keep. Texts are read twice and never shuffled."""
     rules = fit_quality_rules(with_text_counts(docs.select("doc_id", "text")), labels)
-    judged = rules.judge(with_text_counts(docs.select(F.struct("*").alias("row"), "text")))
-    return judged.where("kept").select("row.*")
+    return docs.where(rules.keeps(text_or_empty()))

@@ -21,6 +21,7 @@ from shelfgraph.llm.vocabulary import WordMemo, id_lists, read_tokenizer_file
 MODEL_NAME = "piece_bpe_32k.model"
 
 _IDS_AT_ONCE = 2**20
+_MEMO_BYTES = 96 * 2**20
 
 
 def _text_encoder(model: SentencePieceProcessor) -> Callable[[pa.Array], pa.ListArray]:
@@ -42,7 +43,7 @@ def _text_encoder(model: SentencePieceProcessor) -> Callable[[pa.Array], pa.List
     def encode(texts: pa.Array) -> pa.ListArray:
         return memo.ids_of(pc.split_pattern(pa.array(map(marked_words, texts.to_pylist()), pa.string()), " "))
 
-    memo = WordMemo(encode_words)
+    memo = WordMemo(encode_words, _MEMO_BYTES)
     return encode
 
 

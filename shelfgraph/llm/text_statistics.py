@@ -1,12 +1,13 @@
 """Counts over whole texts that tell prose from junk, and the ratios that models read."""
 
+import math
 import string
 from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.corpus import for_python, text_or_empty, with_fields
@@ -36,21 +37,26 @@ class TextCounts(NamedTuple):
     n_digits: int
     n_punctuation: int
 
+    @property
+    def ratios(self) -> list[float]:
+        """``RATIO_COUNT`` finite numbers that suit texts of any length."""
+        words, chars, lines = (max(count, 1) for count in (self.n_words, self.word_chars, self.n_lines))
+        return [
+            math.log1p(self.n_words),
+            math.log1p(self.word_chars / words),
+            self.n_symbols / chars,
+            min(self.n_symbols / words, 1.0),
+            self.n_dup_lines / lines,
+            self.n_repeat_words / words,
+            self.n_ended_lines / lines,
+            self.n_top_word / words,
+            self.n_upper / chars,
+            self.n_digits / chars,
+            self.n_punctuation / chars,
+        ]
 
-_RATIOS = (
-    "ln(1 + n_words)",
-    "ln(1 + word_chars / greatest(n_words, 1))",
-    "n_symbols / greatest(word_chars, 1)",
-    "least(n_symbols / greatest(n_words, 1), 1)",
-    "n_dup_lines / greatest(n_lines, 1)",
-    "n_repeat_words / greatest(n_words, 1)",
-    "n_ended_lines / greatest(n_lines, 1)",
-    "n_top_word / greatest(n_words, 1)",
-    "n_upper / greatest(word_chars, 1)",
-    "n_digits / greatest(word_chars, 1)",
-    "n_punctuation / greatest(word_chars, 1)",
-)
-RATIO_COUNT = len(_RATIOS)
+
+RATIO_COUNT = len(TextCounts(*[0] * len(TextCounts._fields)).ratios)
 
 
 def _words_in_repeated_windows(words: list[bytes]) -> int:
@@ -83,24 +89,19 @@ def count_text(text: bytes) -> TextCounts:
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with a long column for each of the :class:`TextCounts`; all are 0 for a null text.
+    """``docs`` with each of the :class:`TextCounts` and their ``ratios``; all are 0 for a null text.
 
     ``n_dup_lines`` counts lines equal to an earlier one, and ``n_repeat_words`` the words in windows
     of three that occur twice or more, the first occurrence included.
     """
-    fields = pa.struct([(name, pa.int64()) for name in TextCounts._fields])
+    fields = pa.struct({**dict.fromkeys(TextCounts._fields, pa.int64()), "ratios": pa.list_(pa.float64())})
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in TextCounts._fields))
+    @F.arrow_udf("".join(f"{name} long, " for name in TextCounts._fields) + "ratios array<double>")
     def text_counts(texts: pa.Array) -> pa.Array:
-        return pa.array([count_text(text.as_py()) for text in texts], fields)
+        return pa.array([(*counts, counts.ratios) for counts in map(count_text, texts.to_pylist())], fields)
 
     return with_fields(for_python(docs), text_counts(text_or_empty().cast("binary")))
 
 
-def ratios() -> Column:
-    """The counts as an array of ``RATIO_COUNT`` finite numbers that suit texts of any length."""
-    return F.array(*(F.expr(ratio).cast("double") for ratio in _RATIOS)).alias("ratios")
-
-
 def as_matrix(ratio_lists: pa.Array) -> np.ndarray:
     return ratio_lists.flatten().to_numpy().reshape(len(ratio_lists), RATIO_COUNT)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfgraph.llm.batches import byte_sizes, offsets_of, portions, ranges
-from shelfgraph.llm.corpus import TEXT_BYTES_AT_ONCE, for_python, text_or_empty
+from shelfgraph.llm.corpus import for_python, text_or_empty
 from shelfgraph.llm.vocabulary import IDS, WordMemo, id_lists, read_tokenizer_file
 
 CAPACITY = 2048
@@ -21,6 +21,8 @@ TOKENIZER_NAME = "word_bpe_49k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID_BYTES = 4
+_BYTES_AT_ONCE = 2 * 2**20
+_MEMO_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 128
 _WHITE_SPACE_PROBE = " One two,\n\nthree\t4  five\r\x0b\x0csix "
 
@@ -40,7 +42,7 @@ def _text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    memo = WordMemo(partial(_encode_words, tokenizer))
+    memo = WordMemo(partial(_encode_words, tokenizer), _MEMO_BYTES)
 
     def by_word(texts: pa.Array) -> pa.ListArray:
         return memo.ids_of(pc.ascii_split_whitespace(texts))
@@ -57,8 +59,10 @@ def _cut(batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, en
     if "encoder" not in shared.value:
         shared.value["encoder"] = _text_encoder(shared.value["definition"])
     for batch in batches:
-        for part in portions(byte_sizes(batch["text"]), TEXT_BYTES_AT_ONCE):
+        for part in portions(byte_sizes(batch["text"]), _BYTES_AT_ONCE):
             encoded = shared.value["encoder"](batch["text"][part])
+            # Arrow's allocator would hold on to the freed working memory for the life of the worker.
+            pa.default_memory_pool().release_unused()
             sizes = pc.list_value_length(encoded).to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype("<u4")
             pieces = sizes // capacity + 1

@@ -18,7 +18,7 @@ from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.scratch import materialize
 
 _POINTERS = "node long, parent long, settled boolean"
-_POINTERS_AT_ONCE = 1_000_000
+_POINTERS_AT_ONCE = 500_000
 
 
 def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _contract(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
     """Unite a task's pointers; from turn 1 on it holds all pointers of its nodes."""
-    for batch in whole_groups(batches, "node", _POINTERS_AT_ONCE) if turn else batches:
+    for batch in whole_groups(batches, "node", _POINTERS_AT_ONCE):
         ends = np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()])
         names, (nodes, parents) = np.unique(ends, return_inverse=True)
         settled = np.full(len(names), turn > 0)
@@ -52,7 +52,8 @@ def _contract(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.Recor
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for every node that the two columns of ``links`` tie to another, roots included."""
-    open_pointers = links.toDF("node", "parent").mapInArrow(partial(_contract, turn=0), _POINTERS)
+    links = materialize(links.toDF("node", "parent"))
+    open_pointers = links.mapInArrow(partial(_contract, turn=0), _POINTERS)
     passes = []
     while not passes or not open_pointers.isEmpty():
         by_node = open_pointers.repartition("node").sortWithinPartitions("node")

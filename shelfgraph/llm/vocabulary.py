@@ -12,8 +12,6 @@ from shelfgraph.llm.batches import offsets_of
 
 IDS = pa.list_(pa.int32())
 
-_MEMO_BYTES = 96 * 2**20
-
 
 def read_tokenizer_file(path: str | None, usual_name: str) -> bytes:
     """The file at ``path``, or else the one of the usual name in ``$TOKENIZER_DIR``."""
@@ -25,10 +23,10 @@ def id_lists(ids: list[int], sizes: np.ndarray | list[int]) -> pa.ListArray:
 
 
 class WordMemo:
-    """Remembers, up to a fixed size, the ids that ``encode`` gave for an array of distinct words."""
+    """Remembers, up to ``most_bytes``, the ids that ``encode`` gave for an array of distinct words."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode = encode
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], most_bytes: int) -> None:
+        self._encode, self._most_bytes = encode, most_bytes
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], IDS)})
 
     def ids_of(self, words: pa.ListArray) -> pa.ListArray:
@@ -40,7 +38,7 @@ class WordMemo:
         new_words = coded.dictionary.take(new)
         learned = pa.table({"word": new_words, "ids": self._encode(new_words)})
         table = pa.concat_tables([self._known.filter(place.is_valid()), learned])["ids"].combine_chunks()
-        if self._known.nbytes < _MEMO_BYTES:
+        if self._known.nbytes < self._most_bytes:
             self._known = pa.concat_tables([self._known, learned])
         row_of_word = np.argsort(np.concatenate([met, new])).astype(np.int32)
         per_word = table.take(row_of_word[coded.indices.to_numpy()])

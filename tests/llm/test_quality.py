@@ -8,7 +8,7 @@ import pytest
 from shelfgraph.llm.isolation_forest import IsolationForest
 from shelfgraph.llm.quality_classifier import FourierFeatures, fit_quality_classifier, isotonic_knots
 from shelfgraph.llm.quality_rules import drop_low_quality, fit_quality_rules
-from shelfgraph.llm.text_statistics import ratios, with_text_counts
+from shelfgraph.llm.text_statistics import with_text_counts
 from tests.comparing import assert_same_rows, frame, rows_of
 from tests.llm.brute_force import words_of
 from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
@@ -97,7 +97,7 @@ def test_isotonic_calibration_pools_falling_rates():
 def test_the_classifier_is_the_dense_ridge_fit_and_right_on_held_out_rows(shuffling_spark):
     counted = with_text_counts(with_clashing_columns(documents(shuffling_spark, _ROWS + odd_rows())))
     model = fit_quality_classifier(counted, frame(shuffling_spark, _TRUTH[::2] + _ODD_LABELS, _LABELS))
-    points = dict(rows_of(counted.select("doc_id", ratios())))
+    points = dict(rows_of(counted.select("doc_id", "ratios")))
     mapped = model.features(np.array([points[doc_id] for doc_id, _ in _TRUTH[::2]]))
     labels = np.array([label for _, label in _TRUTH[::2]])
     dense = np.linalg.solve(mapped.T @ mapped + 0.1 * np.eye(256), mapped.T @ (labels - labels.mean()))
