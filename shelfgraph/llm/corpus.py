@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgraph.plans.scratch import Workspace, materialize
-from shelfgraph.plans.sizing import cores, fits_broadcast, scanned_bytes
+from shelfgraph.plans.sizing import cores, scanned_bytes
 from shelfgraph.session import overriding
 
 DOC = "doc struct<id: long, digest: long>"
@@ -76,9 +76,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def beside_texts(stored: DataFrame) -> DataFrame:
-    """Mark a narrow table as the hashed side of a join, so that the texts are never sorted."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
+def beside_texts(narrow: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus as the hashed side of a join, so that no text is sorted."""
+    return narrow.hint("shuffle_hash")
 
 
 def only_numbered(rows: DataFrame, wanted: DataFrame, number: str, *within: str) -> DataFrame:
