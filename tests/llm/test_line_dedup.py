@@ -3,14 +3,13 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from shelfgraph.llm import corpus
 from shelfgraph.llm.line_dedup import remove_repeated_lines
 from shelfgraph.llm.shingles import LineLikeness
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.brute_force import components, id_order
 from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_columns
 
-pytestmark = pytest.mark.together
-
 
 def _expected(rows: list[tuple], likeness: LineLikeness) -> list[tuple]:
     """``doc_id, n_lines, kept_text`` per row, from a comparison of all lines with all."""
@@ -48,6 +47,7 @@ def _assert_exact(docs, rows: list[tuple], likeness: LineLikeness) -> None:
     assert_same_rows(result.select("doc_id", "n_lines", "kept_text"), _expected(rows, likeness))
 
 
+@pytest.mark.together
 def test_odd_rows_and_near_lines_equal_brute_force(spark):
     near = [
         f"{edited(_line(seed % 30, 60), seed, seed % 3)}\n\nok\n{_line(seed, 9)}\n"
@@ -60,6 +60,7 @@ def test_odd_rows_and_near_lines_equal_brute_force(spark):
     _assert_exact(with_clashing_columns(documents(spark, rows)), rows, LineLikeness())
 
 
+@pytest.mark.together
 def test_a_chain_of_small_changes_keeps_one_line(spark):
     lines = [_line(1, 80)]
     for seed in range(40):
@@ -68,6 +69,7 @@ def test_a_chain_of_small_changes_keeps_one_line(spark):
     assert rows_of(result.select("kept_lines", "kept_text")) == [([0], lines[0])]
 
 
+@pytest.mark.together
 def test_no_link_is_lost_in_a_crowded_bucket(shuffling_spark):
     """With one hash per band, most lines share a bucket, but only the twins and the variants are alike."""
     template = _line(1, 30)
@@ -76,5 +78,12 @@ def test_no_link_is_lost_in_a_crowded_bucket(shuffling_spark):
     _assert_exact(documents(shuffling_spark, rows), rows, LineLikeness(bands=4, band_rows=1))
 
 
+@pytest.mark.together
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_lines(documents(spark, []))) == []
+
+
+def test_candidates_too_many_for_a_broadcast_bitmap_are_joined(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(corpus, "_MOST_BROADCAST_WORDS", 0)
+    rows = [(seed, edited(_line(seed % 70, 60), seed)) for seed in range(100)]
+    _assert_exact(documents(shuffling_spark, rows), rows, LineLikeness())
