@@ -50,11 +50,22 @@ def test_a_task_finds_the_best_cells(left, right, count, min_support, skip_diago
     assert_same_rows(found, by_loops(left, right, count, min_support, skip_diagonal))
 
 
-def test_packed_profiles_multiply_like_vectors():
-    widths = [3, 1, 20, 2, 1]
-    ours, theirs = np.random.default_rng(1).integers(0, 2 ** np.array(widths), (2, 500, len(widths)))
-    units = 2 ** np.cumsum([0, *widths[:-1]])
-    assert (profile_overlap(ours @ units, theirs @ units, widths) == (ours * theirs).sum(axis=1)).all()
+@settings(deadline=None)
+@given(st.integers(1, 20), st.integers(0, 2**32))
+def test_packed_profiles_multiply_like_vectors(weight_bits, seed):
+    draw, slot_bits = np.random.default_rng(seed), weight_bits + 4
+    ours, theirs = draw.integers(2**weight_bits, size=(2, 30, 15)) * (draw.random((2, 30, 15)) < 0.3)
+
+    def packed(vectors: np.ndarray) -> np.ndarray:
+        words = np.zeros((8, len(vectors)), np.int64)
+        for row, vector in enumerate(vectors):
+            for slot, index in enumerate(np.flatnonzero(vector)):
+                word, place = divmod(slot, 63 // slot_bits)
+                words[word, row] |= (index + 1 << weight_bits | vector[index]) << place * slot_bits
+        return words
+
+    found = profile_overlap(packed(ours), packed(theirs), slot_bits, weight_bits)
+    assert (found == (ours * theirs).sum(axis=1)).all()
 
 
 @pytest.mark.parametrize("count", [3, None])
