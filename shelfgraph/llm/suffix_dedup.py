@@ -88,8 +88,9 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    view = memoryview(data)
-    return pa.array([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+    # Arrow never lets go of a memory view that it converts, which would keep every batch alive.
+    bounds = zip(starts.tolist(), ends.tolist())
+    return pa.array([data[start:end].tobytes() for start, end in bounds], pa.binary())
 
 
 def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

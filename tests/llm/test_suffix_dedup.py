@@ -1,4 +1,5 @@
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ import xxhash
 
 from shelfgraph.llm.anchors import AnchorFinder
 from shelfgraph.llm.previous_factors import next_smaller, previous_smaller
-from shelfgraph.llm.suffix_dedup import remove_repeated_passages
+from shelfgraph.llm.suffix_dedup import _substrings, remove_repeated_passages
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.brute_force import id_order
 from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_columns
@@ -92,6 +93,14 @@ def test_periodic_text_costs_few_runs():
     assert sum(len(block["count"]) for block in blocks) < 50
 
 
+def test_cutting_substrings_does_not_keep_their_batch_alive():
+    data = np.frombuffer(b"abcdef", np.uint8)
+    holders = sys.getrefcount(data)
+    cut = _substrings(data, np.array([0, 2, 6]), np.array([3, 6, 6])).to_pylist()
+    holders_after = sys.getrefcount(data)
+    assert (cut, holders_after) == ([b"abc", b"cdef", b""], holders)
+
+
 def test_the_kept_text_holds_only_whole_characters(spark):
     rows = [(1, "xé0123456789é"), (2, "yĩ0123456789èz"), (3, None)]
     result = remove_repeated_passages(documents(spark, rows), min_bytes=10)
