@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision.
 
 1. One pass over the texts takes each document's word hashes and the votes of lexicons and patterns.
-2. Labels, where there are any, add lexicons of the words that give toxic documents away.
+2. Labels, where there are any, add lexicons of the words that give toxic documents away. A group of
+   exact or near copies (:mod:`shelfgraph.llm.copies`) counts once when words are judged.
 3. A generative label model (:mod:`shelfgraph.llm.label_model`) weighs the voters and turns each
    document's ballot into a posterior label.
 4. A logistic regression over words and votes is trained on the posteriors of all documents, and so
@@ -10,7 +11,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.llm.batches import offsets_of
+from shelfgraph.llm.copies import copy_groups
 from shelfgraph.llm.corpus import known_labels, for_python, text_or_empty, text_workspace, with_fields
 from shelfgraph.llm.label_model import LabelModel
 from shelfgraph.llm.voters import Voters, occurrences
+from shelfgraph.plans.joins import SkewedRows
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.plans.sizing import tasks_for
 from shelfgraph.reporting import report
@@ -36,14 +38,12 @@ _MOST_VOTERS = 20
 # Words are judged by the lower end of a Wilson interval of so many standard deviations.
 _CONFIDENCE = 2.0
 _MOST_CANDIDATES = 200_000
-_FEATURES_PER_DOCUMENT = 3
-_NAMING_PASSES = 3
 
 
 def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
-    """``docs`` with ``words`` and ``votes``, all that the model reads; a null text has neither."""
+    """``docs`` with ``words``, ``votes`` and ``sketch``, all that the model reads; null counts as empty."""
 
-    @F.arrow_udf("words array<int>, votes long")
+    @F.arrow_udf("words array<int>, votes long, sketch array<long>")
     def signals(texts: pa.Array) -> pa.Array:
         return voters.read(texts)
 
@@ -51,21 +51,37 @@ def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, target in (batch.columns for batch in batches):
-        distinct, which, counts = np.unique(words.flatten(), return_inverse=True, return_counts=True)
-        toxic = np.bincount(which, np.repeat(target, pc.list_value_length(words)), len(distinct))
-        yield pa.record_batch({"word": distinct, "docs": counts, "toxic": toxic.astype(float)})
-
-
-def _telling_words(rows: DataFrame) -> pa.Table:
-    """Each ``word`` whose documents are surely mostly toxic, the surest first, with its ``clean`` ones."""
-    counted = rows.select("words", F.col("target").cast("double")).mapInArrow(
-        _count_words, "word int, docs long, toxic double"
+    """Sums per word and group of copies; documents without a copy are summed under a null group."""
+    for words, target, copy_group in (batch.columns for batch in batches):
+        groups, sizes = pc.dictionary_encode(copy_group, "encode"), pc.list_value_length(words)
+        keys = np.repeat(groups.indices.to_numpy().astype(np.int64) << 32, sizes)
+        keys |= words.flatten().to_numpy().view(np.uint32)
+        distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        toxic = np.bincount(which, np.repeat(target, sizes), len(distinct)).astype(float)
+        word, group = distinct.astype(np.int32), groups.dictionary.take(distinct >> 32)
+        yield pa.record_batch({"word": word, "copy_group": group, "docs": counts, "toxic": toxic})
+
+
+def _telling_words(rows: DataFrame, copies: DataFrame) -> np.ndarray:
+    """The words whose documents are surely mostly toxic, the surest first.
+
+    Every word of a much copied toxic text would look telling. So those of a group of ``copies`` that hold
+    a word count as one document, with their mean ``target``.
+    """
+    grouped = SkewedRows(rows.select("node", "words", F.col("target").cast("double")), "node")
+    counted = (
+        grouped.join(copies, "left")
+        .select("words", "target", "copy_group")
+        .mapInArrow(_count_words, "word int, copy_group long, docs long, toxic double")
+        .groupBy("word", "copy_group")
+        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
     )
-    docs, toxic, z = F.sum("docs"), F.sum("toxic"), _CONFIDENCE
+    repeats = F.when(F.col("copy_group").isNull(), 1).otherwise(F.col("docs"))
+    docs, toxic, z = F.sum(F.col("docs") / repeats), F.sum(F.col("toxic") / repeats), _CONFIDENCE
     floor = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / docs) + z**2 / 4)) / (docs + z**2)
-    judged = counted.groupBy("word").agg(F.round(floor, 9).alias("floor"), (docs - toxic).alias("clean"))
-    return judged.where("floor > 0.5").orderBy(F.desc("floor"), "word").limit(_MOST_CANDIDATES).toArrow()
+    judged = counted.groupBy("word").agg(F.round(floor, 9).alias("floor"))
+    telling = judged.where("floor > 0.5").orderBy(F.desc("floor"), "word").limit(_MOST_CANDIDATES)
+    return telling.toArrow()["word"].to_numpy()
 
 
 def _ballots(word_lists: pa.Array, votes: pa.Array, mined: np.ndarray) -> np.ndarray:
@@ -84,33 +100,6 @@ def _features(word_lists: pa.Array, ballots: np.ndarray, vocabulary: np.ndarray)
     return np.concatenate([voted_rows, rows]), np.concatenate([fired, _MOST_VOTERS + places])
 
 
-def _name_words(batches: Iterator[pa.RecordBatch], candidates: np.ndarray, per_document: int) -> Iterator:
-    """The places of each document's first few among the ``candidates``."""
-    for batch in batches:
-        owners, places = occurrences(batch["words"], candidates)
-        is_early = np.arange(len(owners)) - owners.searchsorted(owners) < per_document
-        yield pa.record_batch({"place": places[np.lexsort((places, owners))][is_early]})
-
-
-def _mine_words(rows: DataFrame, per_document: int, most: int) -> np.ndarray:
-    """The words that toxic documents name more often than clean ones hold them.
-
-    Every word of a much copied toxic text looks telling. So a document names only its most telling
-    words, and moves on to the next if those prove harmless.
-    """
-    telling = _telling_words(rows)
-    words, clean = telling["word"].to_numpy(), telling["clean"].to_numpy()
-    toxic, named = materialize(rows.where("target > 0.5").select("words")), np.zeros(len(words))
-    for _ in range(_NAMING_PASSES):
-        running = (named == 0) | (named > clean + 1)
-        words, clean, named = words[running], clean[running], np.zeros(running.sum())
-        naming = partial(_name_words, candidates=words, per_document=per_document)
-        for place, count in toxic.mapInArrow(naming, "place int").groupBy("place").count().collect():
-            named[place] = count
-    most_named = np.argsort(-named, kind="stable")
-    return words[most_named[(named > clean + 1)[most_named]][:most]]
-
-
 def _with_ballots(rows: DataFrame, mined: np.ndarray) -> DataFrame:
     @F.arrow_udf("long")
     def ballot(word_lists: pa.Array, votes: pa.Array) -> pa.Array:
@@ -203,20 +192,23 @@ def fit_toxicity_classifier(
 
     A random ``most_labels`` of the labels are used; null and contradictory ones are ignored. The
     classifier has weights for at most ``most_words`` telling words, with a squared ``penalty`` that
-    is counted in documents. A repeated row counts each time, and without rows every score is one half.
+    is counted in documents. Copies count once in choosing the words and each time in weighing them.
+    Without rows every score is one half.
     """
     if _MINED_VOTERS + len(voters.names) > _MOST_VOTERS:
         raise ValueError(f"There may be at most {_MOST_VOTERS - _MINED_VOTERS} voters.")
     with text_workspace(signals.sparkSession):
         drawn = materialize(known_labels(labels, "toxic").orderBy(F.xxhash64("doc_id")).limit(most_labels))
-        rows = signals.select("doc_id", "words", "votes").join(F.broadcast(drawn), "doc_id", "left")
+        node = F.xxhash64("sketch").alias("node")
+        copies = copy_groups(signals.select(node, "sketch"))
+        rows = signals.select("doc_id", "words", "votes", node).join(F.broadcast(drawn), "doc_id", "left")
         labelled = rows.where("label is not null").withColumnRenamed("label", "target")
-        mined = _mine_words(labelled, 1, most_words)
+        mined = _telling_words(labelled, copies)[:most_words]
         voted = _with_ballots(rows, mined)
         label_model, posteriors = _fit_label_model(voted, voters)
         judged = voted.join(F.broadcast(posteriors), "ballot", "left")
         taught = judged.withColumn("target", F.coalesce("label", "posterior"))
-        vocabulary = _mine_words(taught, _FEATURES_PER_DOCUMENT, most_words)
+        vocabulary = _telling_words(taught, copies)[:most_words]
         featured = _with_features(taught, vocabulary)
         weights, intercept = _fit_weights(featured, _MOST_VOTERS + len(vocabulary), penalty)
     names = [*(f"mined_{number}" for number in range(_MINED_VOTERS)), *voters.names]

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from shelfgraph.llm.copies import sketch
+
 # Common abusive words by theme and language.
 LEXICONS = {
     "stupidity": "cretin dimwit dumb dumbass halfwit idiot idiotic idiots imbecile moron morons stupid",
@@ -34,10 +36,18 @@ PATTERNS = {
 _WORD = re.compile(r"\w+")
 
 
+def _hashes_in_order(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words)), np.uint32)
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0].view(np.int32)
+
+
 def word_hashes(words: Iterable[str]) -> np.ndarray:
     """The distinct 32-bit hashes of ``words``."""
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, set(words))), np.uint32))
-    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0].view(np.int32)
+    return _distinct(_hashes_in_order(words))
 
 
 def occurrences(word_lists: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +69,17 @@ class Voters:
         return [*self.lexicons, *self.patterns]
 
     def read(self, texts: pa.Array) -> pa.StructArray:
-        """Per text the hashes of its ``words`` in lower case, and the bits of its ``votes``."""
-        hashed = [word_hashes(_WORD.findall(text.as_py().lower())) for text in texts]
+        """Per text the hashes of its ``words`` in lower case, the bits of its ``votes`` and a ``sketch``."""
+        hashed, sketches = [], []
+        for text in texts:
+            in_order = _hashes_in_order(_WORD.findall(text.as_py().lower()))
+            hashed.append(_distinct(in_order))
+            sketches.append(sketch(in_order))
         words = pa.array(hashed, pa.list_(pa.int32()))
         votes = np.zeros(len(texts), np.int64)
         for bit, lexicon in enumerate(self.lexicons.values()):
             votes[occurrences(words, word_hashes(lexicon.split()))[0]] |= 1 << bit
         for bit, pattern in enumerate(self.patterns.values(), start=len(self.lexicons)):
             votes[np.asarray(pc.match_substring_regex(texts, pattern))] |= 1 << bit
-        return pa.StructArray.from_arrays([words, pa.array(votes)], ["words", "votes"])
+        fields = [words, pa.array(votes), pa.array(sketches, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["words", "votes", "sketch"])

@@ -6,10 +6,10 @@ import pytest
 
 from shelfgraph.llm.label_model import LabelModel
 from shelfgraph.llm.toxicity import fit_toxicity_classifier, with_signals
-from shelfgraph.llm.voters import Voters
+from shelfgraph.llm.voters import Voters, word_hashes
 from shelfgraph.plans.scratch import materialize
 from tests.comparing import frame, rows_of
-from tests.llm.made_up import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_columns
 
 pytestmark = pytest.mark.together
 
@@ -75,6 +75,29 @@ def test_labels_reveal_unknown_words_but_a_much_copied_text_taints_no_others(shu
     assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(100, 400))
 
 
+def test_rare_words_that_only_occur_beside_commoner_ones_vote_and_get_a_weight(spark):
+    # These slurs are made up for the test as well.
+    rare = [f"blorvak{number}" for number in range(20)]
+    toxic = [(seed, _abusive(seed, *_INVENTED, *rare[seed % 5 :: 5])) for seed in range(100, 160)]
+    rows = toxic + [(seed, prose(seed, 100)) for seed in range(1000, 1600)]
+    signals = materialize(with_signals(documents(spark, rows)))
+    labels = frame(spark, [(doc_id, int(doc_id < 1000)) for doc_id, _ in rows], _LABELS)
+    model = fit_toxicity_classifier(signals, labels)
+    assert set(word_hashes(rare)) <= set(model.mined_words) & set(model.vocabulary)
+    assert model.score(with_signals(documents(spark, [(1, _abusive(1, *rare))]))).first().score >= 0.5
+
+
+def test_exact_and_near_copies_count_once_when_words_are_judged(shuffling_spark):
+    toxic = [(seed, _abusive(seed, _INVENTED[seed % 3])) for seed in range(100, 130)]
+    toxic += [(doc_id, edited(toxic[0][1], doc_id)) for doc_id in range(200, 300)]
+    toxic += [(doc_id, toxic[1][1]) for doc_id in range(300, 400)]
+    rows = toxic + [(seed, prose(seed, 100)) for seed in range(1000, 1600)]
+    signals = materialize(with_signals(documents(shuffling_spark, rows)))
+    labels = frame(shuffling_spark, [(doc_id, int(doc_id < 1000)) for doc_id, _ in rows], _LABELS)
+    model = fit_toxicity_classifier(signals, labels)
+    assert set(model.mined_words) == set(model.vocabulary) == set(word_hashes(_INVENTED))
+
+
 def test_a_corpus_without_any_sign_is_clean_and_an_empty_one_stays_empty(spark):
     assert all(score < 0.5 for _, score in _scores(spark, odd_rows(), []))
     assert _scores(spark, [], [(1, 1)]) == []
