@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfgraph.llm.batches import offsets_of
 from shelfgraph.llm.copies import copy_groups
@@ -37,7 +38,6 @@ _MOST_VOTERS = 20
 
 # Words are judged by the lower end of a Wilson interval of so many standard deviations.
 _CONFIDENCE = 2.0
-_MOST_CANDIDATES = 200_000
 
 
 def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
@@ -80,8 +80,8 @@ def _telling_words(rows: DataFrame, copies: DataFrame) -> np.ndarray:
     docs, toxic, z = F.sum(F.col("docs") / repeats), F.sum(F.col("toxic") / repeats), _CONFIDENCE
     floor = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / docs) + z**2 / 4)) / (docs + z**2)
     judged = counted.groupBy("word").agg(F.round(floor, 9).alias("floor"))
-    telling = judged.where("floor > 0.5").orderBy(F.desc("floor"), "word").limit(_MOST_CANDIDATES)
-    return telling.toArrow()["word"].to_numpy()
+    telling = judged.where("floor > 0.5").toArrow()
+    return telling.sort_by([("floor", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 
 def _ballots(word_lists: pa.Array, votes: pa.Array, mined: np.ndarray) -> np.ndarray:
@@ -130,16 +130,28 @@ def _fit_label_model(voted: DataFrame, voters: Voters) -> tuple[LabelModel, Data
     return model, voted.sparkSession.createDataFrame(posteriors)
 
 
+def _indicator_vector(numbers: str, width: int) -> Column:
+    """A sparse vector of ones at the sorted ``numbers``; JSON builds it without Python or a list of names."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        F.col(numbers).alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(numbers)).alias("values"),
+    )
+    text = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
+
+
 def _fit_weights(rows: DataFrame, width: int, penalty: float) -> tuple[np.ndarray, float]:
     """Logistic regression of a soft ``target`` on feature numbers; rows with equal features are pooled."""
     pooled = rows.groupBy("features").agg(
         F.sum(1 - F.col("target")).alias("clean"), F.sum("target").alias("toxic")
     )
     classes = F.posexplode(F.array("clean", "toxic")).alias("label", "weight")
-    examples = pooled.select(F.col("features").cast("array<string>").alias("names"), classes)
+    examples = pooled.select("features", classes)
     # Half a made-up document of each class keeps the intercept finite.
     examples = materialize(examples.union(rows.sparkSession.range(2).selectExpr("array()", "id", "0.5d")))
-    as_vector = CountVectorizerModel.from_vocabulary(list(map(str, range(width))), "names", "features")
+    as_vectors = examples.withColumn("features", _indicator_vector("features", width))
     learner = LogisticRegression(
         weightCol="weight",
         regParam=penalty / examples.agg(F.sum("weight")).first()[0],
@@ -147,7 +159,7 @@ def _fit_weights(rows: DataFrame, width: int, penalty: float) -> tuple[np.ndarra
         maxIter=60,
         tol=1e-4,
     )
-    fitted = learner.fit(as_vector.transform(examples.coalesce(tasks_for(examples))))
+    fitted = learner.fit(as_vectors.coalesce(tasks_for(examples)))
     return fitted.coefficients.toArray(), fitted.intercept
 
 
@@ -185,15 +197,14 @@ def fit_toxicity_classifier(
     voters: Voters = Voters(),
     *,
     most_labels: int = 500_000,
-    most_words: int = 2_000,
     penalty: float = 0.1,
 ) -> ToxicityClassifier:
     """Fit to all stored rows from :func:`with_signals` and to ``doc_id, toxic`` labels, which may be none.
 
-    A random ``most_labels`` of the labels are used; null and contradictory ones are ignored. The
-    classifier has weights for at most ``most_words`` telling words, with a squared ``penalty`` that
-    is counted in documents. Copies count once in choosing the words and each time in weighing them.
-    Without rows every score is one half.
+    A random ``most_labels`` of the labels are used; null and contradictory ones are ignored. Every telling
+    word gets a weight, however many there are, with a squared ``penalty`` that is counted in documents.
+    Copies count once in choosing the words and each time in weighing them. Without rows every score is
+    one half.
     """
     if _MINED_VOTERS + len(voters.names) > _MOST_VOTERS:
         raise ValueError(f"There may be at most {_MOST_VOTERS - _MINED_VOTERS} voters.")
@@ -203,14 +214,15 @@ def fit_toxicity_classifier(
         copies = copy_groups(signals.select(node, "sketch"))
         rows = signals.select("doc_id", "words", "votes", node).join(F.broadcast(drawn), "doc_id", "left")
         labelled = rows.where("label is not null").withColumnRenamed("label", "target")
-        mined = _telling_words(labelled, copies)[:most_words]
+        mined = _telling_words(labelled, copies)
         voted = _with_ballots(rows, mined)
         label_model, posteriors = _fit_label_model(voted, voters)
         judged = voted.join(F.broadcast(posteriors), "ballot", "left")
         taught = judged.withColumn("target", F.coalesce("label", "posterior"))
-        vocabulary = _telling_words(taught, copies)[:most_words]
+        vocabulary = _telling_words(taught, copies)
         featured = _with_features(taught, vocabulary)
         weights, intercept = _fit_weights(featured, _MOST_VOTERS + len(vocabulary), penalty)
     names = [*(f"mined_{number}" for number in range(_MINED_VOTERS)), *voters.names]
+    report("telling words", voting=len(mined), weighted=len(vocabulary))
     report("voter accuracies", **dict(zip(names, label_model.accuracies().round(3).tolist())))
     return ToxicityClassifier(label_model, mined, vocabulary, weights, intercept)

@@ -98,6 +98,19 @@ def test_exact_and_near_copies_count_once_when_words_are_judged(shuffling_spark)
     assert set(model.mined_words) == set(model.vocabulary) == set(word_hashes(_INVENTED))
 
 
+def test_the_least_sure_of_very_many_telling_words_still_counts(spark):
+    # These slurs are made up for the test as well.
+    surer = [f"blorvak{number}" for number in range(200_100)]
+    toxic = [(seed, " ".join(random.Random(seed).sample(surer, len(surer)))) for seed in range(100, 109)]
+    toxic += [(seed, _abusive(seed, *_INVENTED)) for seed in range(200, 208)]
+    rows = toxic + [(seed, prose(seed, 100)) for seed in range(1000, 1300)]
+    signals = materialize(with_signals(documents(spark, rows)))
+    labels = frame(spark, [(doc_id, int(doc_id < 1000)) for doc_id, _ in rows], _LABELS)
+    model = fit_toxicity_classifier(signals, labels)
+    assert min(len(model.mined_words), len(model.vocabulary)) >= len(word_hashes(surer + _INVENTED)) > 200_000
+    assert model.score(with_signals(documents(spark, [(1, _abusive(1, *_INVENTED))]))).first().score >= 0.5
+
+
 def test_a_corpus_without_any_sign_is_clean_and_an_empty_one_stays_empty(spark):
     assert all(score < 0.5 for _, score in _scores(spark, odd_rows(), []))
     assert _scores(spark, [], [(1, 1)]) == []
