@@ -41,7 +41,7 @@ class LineLikeness:
     """
 
     similarity: float = 0.8
-    shingle_chars: int = 7
+    shingle_chars: int = 5
     bands: int = 16
     band_rows: int = 6
 

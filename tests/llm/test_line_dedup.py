@@ -87,3 +87,11 @@ def test_candidates_too_many_for_a_broadcast_bitmap_are_joined(shuffling_spark,
     monkeypatch.setattr(corpus, "_MOST_BROADCAST_WORDS", 0)
     rows = [(seed, edited(_line(seed % 70, 60), seed)) for seed in range(100)]
     _assert_exact(documents(shuffling_spark, rows), rows, LineLikeness())
+
+
+@pytest.mark.together
+def test_a_line_of_sixty_characters_goes_although_one_of_them_differs(spark):
+    line = "The quick brown fox jumps over a lazy dog by the old sawmill"
+    rows = [(1, line), (2, line.replace("over", "ever"))]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(result.select("doc_id", "kept_text"), [(1, line), (2, "")])
