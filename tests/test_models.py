@@ -267,3 +267,15 @@ def test_the_recall_of_nearby_books_holds_on_ten_times_the_books(spark, monkeypa
     assert len(found) == 5 * books and np.mean(
         [int(other) in nearest[int(isbn)] for isbn, _, other, _ in found]
     ) > 0.9
+
+
+def test_nearby_books_reach_the_recall_where_every_pass_cuts_the_same_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BOOKS_PER_BLOCK", 100)
+    # Vectors whose components all rise lie on the same side of every plane.
+    points = np.sort(np.random.default_rng(3).normal(size=(330, 8)))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-points @ points.T, axis=1)[:, 1:6]
+    rows = [(str(book), point.tolist()) for book, point in enumerate(points)]
+    found = rows_of(vectors.nearby_books(frame(spark, rows, "isbn string, vector array<float>"), 5, 8))
+    assert len(found) == 5 * len(rows)
+    assert np.mean([int(other) in nearest[int(isbn)] for isbn, _, other, _ in found]) >= vectors.RECALL
