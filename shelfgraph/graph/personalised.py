@@ -1,10 +1,12 @@
 """PageRank that restarts at one user, for many such users at once.
 
 The walks share their passes over the links: they travel in *convoys*, and a row carries the score
-of each walk of its convoy in a *lane*, a column of its own.
+of each walk of its convoy in a *lane*, a column of its own. A pass shuffles up to one score per link and
+walk, so on a large graph the walks set out in several *trips*, each of which frees its disk for the next.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,10 @@ from shelfgraph.plans.ordering import number_rows
 from shelfgraph.plans.scratch import Generations, materialize
 
 MAX_LANES = 32
+SCORES_PER_PASS = 250_000_000
+
+# With fewer walks than this, a pass would mostly move ids.
+_FEWEST_PER_TRIP = 8
 
 
 def _with_lanes(seats: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -33,13 +39,29 @@ def personalised_ranks(
 
     Only the alternating chain of passes that ends at the books is computed.
     """
-    user_degrees, book_degrees = side_by_side(
+    degrees = side_by_side(
         starts.sparkSession,
         lambda: materialize(graph.degrees("user_id")),
         lambda: materialize(graph.degrees("isbn")),
     )
-    walkers = join_lookup(user_degrees.select("user_id"), starts, "user_id", "left_semi")
-    seats, lanes = _with_lanes(number_rows(walkers, ["user_id"], "seat"))
+    walkers = join_lookup(degrees[0].select("user_id"), starts, "user_id", "left_semi")
+    seats = number_rows(walkers, ["user_id"], "seat")
+    per_trip = max(SCORES_PER_PASS // max(graph.links.count(), 1), _FEWEST_PER_TRIP)
+    trips = max(math.ceil(seats.count() / per_trip), 1)
+    dealt = seats.selectExpr("user_id", f"seat % {trips} as trip", f"(seat - 1) div {trips} + 1 as seat")
+    reached = (_trip(graph, dealt.where(f"trip = {trip}"), *degrees, settings) for trip in range(trips))
+    return reduce(DataFrame.union, reached)
+
+
+def _trip(
+    graph: RatingGraph,
+    starts: DataFrame,
+    user_degrees: DataFrame,
+    book_degrees: DataFrame,
+    settings: RankSettings,
+) -> DataFrame:
+    """The scores of the walks from the numbered ``starts``, which share all their passes."""
+    seats, lanes = _with_lanes(starts)
     generations = Generations()
 
     def at_start(score: float) -> DataFrame:
@@ -62,7 +84,7 @@ def personalised_ranks(
     at_books = step(at_start(1.0 if settings.iterations % 2 else settings.reset))
     for _ in range((settings.iterations - 1) // 2):
         at_books = step(step(at_books).union(at_start(settings.reset)))
-    scores = materialize(summed(at_books)).selectExpr(
+    scores = generations.save(summed(at_books)).selectExpr(
         "isbn", "convoy", f"posexplode(array({', '.join(lanes)})) as (lane, score)"
     )
     reached = join_lookup(scores.where("score > 0"), seats, ["convoy", "lane"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfgraph.plans.scratch import Workspace, materialize
 from shelfgraph.plans.sizing import cores, scanned_bytes
-from shelfgraph.session import overriding
+from shelfgraph.session import freeing_shuffles
 
 DOC = "doc struct<id: long, digest: long>"
 TEXT_BYTES_AT_ONCE = 6 * 2**20
@@ -29,7 +29,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 @contextmanager
 def text_workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace in which each query frees its shuffle files as it ends, so those of texts never pile up."""
-    with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with freeing_shuffles(spark):
         with Workspace(spark) as workspace:
             yield workspace
 

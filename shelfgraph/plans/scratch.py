@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, outlives any executor and gives the optimiser a true size, which
-the broadcast decisions in :mod:`shelfgraph.plans.joins` depend on.
+the broadcast decisions in :mod:`shelfgraph.plans.joins` depend on. The shuffle files that went into
+it are freed as soon as it is written.
 """
 
 import tempfile
@@ -12,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgraph.session import freeing_shuffles
 from shelfgraph.sources.files import locate
 
 _PROCESS_FOLDER = f"shelfgraph-{uuid.uuid4().hex}"
@@ -47,7 +49,8 @@ def scratch_folder(spark: SparkSession, label: str | None = None) -> str:
 
 
 def _store(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    with freeing_shuffles(frame.sparkSession):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

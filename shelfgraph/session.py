@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs; any other session works as well."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -41,3 +41,8 @@ def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, before[name])
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each query frees its shuffle files as it ends, not at a later garbage collection."""
+    return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

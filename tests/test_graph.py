@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -146,6 +147,18 @@ def test_many_personalised_walks_with_an_even_number_of_iterations(spark, odd_da
         assert_same_rows(personalised_ranks(graph, everyone, RankSettings(0.3, 4)), expected)
 
 
+def test_walks_that_overfill_a_pass_set_out_in_trips(shuffling_spark, odd_data, monkeypatch):
+    with read_graph(shuffling_spark, odd_data, 5) as graph:
+        starts = graph.links.select("user_id").distinct().orderBy("user_id").limit(11)
+        together = personalised_ranks(graph, starts, RankSettings(iterations=3)).collect()
+        monkeypatch.setattr("shelfgraph.graph.personalised.SCORES_PER_PASS", 1)
+        monkeypatch.setattr(graph, "send", Mock(wraps=graph.send))
+        in_trips = personalised_ranks(graph, starts, RankSettings(iterations=3))
+    assert_same_rows(in_trips, [tuple(row) for row in together])
+    lanes = [len(call.args[0].drop("user_id", "isbn", "convoy").columns) for call in graph.send.mock_calls]
+    assert lanes == [5, 5, 5, 6, 6, 6]
+
+
 @pytest.mark.parametrize("settings", [{"reset": 0}, {"reset": 1.5}, {"iterations": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
