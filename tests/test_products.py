@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfgraph.functions import parcels
 from shelfgraph.functions.cells import Selection, best_cells, profile_overlap
 from shelfgraph.plans import products
 from tests.comparing import assert_same_rows, frame
@@ -84,3 +85,28 @@ def test_long_lists_and_huge_rows_are_split_without_loss(spark, monkeypatch, cou
     )
     best = product.best_cells(count, AS_SUMMED, min_support=2, skip_diagonal=True)
     assert_same_rows(best, [cell[: len(best.columns)] for cell in by_loops(left, right, count, 2, True)])
+
+
+def test_tasks_in_shifts_lose_no_cell_even_if_some_get_no_list(spark, monkeypatch):
+    monkeypatch.setattr(products, "LEFT_ENTRIES_PER_TASK", 2)
+    monkeypatch.setattr(products, "WAVES_PER_SHIFT", 1)
+    rows = range(-spark.sparkContext.defaultParallelism, 2 * spark.sparkContext.defaultParallelism)
+    left = {(row, row % 5): 1.0 for row in rows}
+    right = {(key, f"book {col}"): float(key * col % 4) for key in range(3) for col in range(6)}
+    product = products.SparseProduct(
+        frame(spark, [(*pair, weight) for pair, weight in left.items()], "row int, key int, weight double"),
+        frame(spark, [(*pair, value) for pair, value in right.items()], "key int, col string, value double"),
+    )
+    best = product.best_cells(3, AS_SUMMED)
+    assert len({path.rpartition("/")[0] for path in best.inputFiles()}) == 2
+    assert_same_rows(best, by_loops(left, right, 3, 1, False))
+
+
+def test_lists_that_every_task_needs_arrive_whole_in_a_quarter_of_their_size():
+    cols = np.random.default_rng(0).integers(10**7, size=(200, 50)).tolist()
+    lists = pa.record_batch({"key": range(200), "col": cols, "value": [[1] * 50] * 200})
+    sent = list(parcels.pack([lists.append_column("tasks", pa.array([[0, 1, 2]] * 200))], entries=10**6))
+    assert [parcel["task"].to_pylist() for parcel in sent] == [[0], [1], [2]]
+    for parcel in sent:
+        assert parcel.nbytes < lists.nbytes / 4
+        assert parcels.unpack(pa.table(parcel)).drop_columns("task").to_pydict() == lists.to_pydict()
