@@ -13,7 +13,7 @@ from shelfgraph.llm.exact_dedup import drop_exact_duplicates
 from shelfgraph.llm.jobs import packing_plan
 from shelfgraph.llm.quality_rules import drop_low_quality
 from shelfgraph.llm.simhash import drop_near_duplicates
-from shelfgraph.llm.suffix_dedup import drop_later_passages
+from shelfgraph.llm.suffix_dedup import MIN_WORDS, drop_later_passages
 from shelfgraph.plans.scratch import Generations
 
 
@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first copy of every passage of 400 bytes or more."""
-    return drop_later_passages(docs, min_bytes=400)
+    """Keep only the first copy of every passage of 400 bytes or more, or of over 50 words."""
+    return drop_later_passages(docs, min_bytes=400, min_words=MIN_WORDS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

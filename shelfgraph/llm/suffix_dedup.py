@@ -10,7 +10,9 @@ slices, and only where it can matter:
 3. A frequent anchor is salted into slices of bounded size. The suffixes that come first in their
    slice go through the same steps again under longer anchors, until no anchor needs slicing.
 
-Hashes only decide which suffixes meet. Every match is established on the bytes.
+Hashes only decide which suffixes meet. Every match is established on the bytes. Passages of so many
+words, however short those are, are found by running the same steps on the words' codes
+(:mod:`shelfgraph.llm.word_codes`).
 """
 
 from collections.abc import Iterator
@@ -35,10 +37,12 @@ from shelfgraph.llm.corpus import (
     text_workspace,
 )
 from shelfgraph.llm.previous_factors import Strings, long_factors
+from shelfgraph.llm.word_codes import CODE_BYTES, byte_ranges, word_codes
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.scratch import Workspace, materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 SLICE_SIZE = 256
 
 _MOST_CHOICES = 256
@@ -149,10 +153,12 @@ def _merge_spans(covered: DataFrame) -> DataFrame:
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int) -> DataFrame:
+def _repeated_spans(
+    docs: DataFrame, data: Column, length: int, keep_first: bool, slice_size: int
+) -> DataFrame:
     spark = docs.sparkSession
     passages = for_python(docs.select("doc_id", "text")).select(
-        document_key(), F.lit(0).cast("long").alias("origin"), text_or_empty().cast("binary").alias("bytes")
+        document_key(), F.lit(0).cast("long").alias("origin"), data.alias("bytes")
     )
     # An anchor's hash covers at least a third of the window, so that few agree by chance.
     choices = min(2 ** (max(2 * length // 3, 1).bit_length() - 1), _MOST_CHOICES)
@@ -176,6 +182,41 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, slice_size:
     return _merge_spans(reduce(DataFrame.union, covered))
 
 
+def _repeated_word_spans(docs: DataFrame, words: int, keep_first: bool, slice_size: int) -> DataFrame:
+    """``doc, word_spans``: the maximal runs of words, by number, in repeats of so many ``words``."""
+
+    @F.arrow_udf("binary")
+    def codes(texts: pa.Array) -> pa.Array:
+        return word_codes(texts)
+
+    found = _repeated_spans(docs, codes(text_or_empty()), words * CODE_BYTES, keep_first, slice_size)
+    # By chance, a match may reach into the code of a word on either side.
+    whole = f"struct(ceil(span.start / {CODE_BYTES}) as start, span.end div {CODE_BYTES} as end)"
+    in_words = f"filter(transform(spans, span -> {whole}), span -> span.end - span.start >= {words})"
+    return found.selectExpr("doc", f"{in_words} as word_spans")
+
+
+def _joint_spans(text: Column, spans: Column, word_spans: Column) -> Column:
+    """The maximal byte ranges that either kind of span covers; only texts with word spans go to Python."""
+
+    def merged(text: bytes, in_bytes: list[dict], in_words: list[dict]) -> list[dict]:
+        ranges, joint = [(span["start"], span["end"]) for span in in_bytes], []
+        for start, end in sorted(ranges + byte_ranges(text, in_words)):
+            if joint and start <= joint[-1]["end"]:
+                joint[-1]["end"] = max(joint[-1]["end"], end)
+            else:
+                joint.append({"start": start, "end": end})
+        return joint
+
+    @F.arrow_udf("array<struct<start: long, end: long>>")
+    def joined(texts: pa.Array, in_bytes: pa.Array, in_words: pa.Array) -> pa.Array:
+        rows = map(merged, texts.to_pylist(), in_bytes.to_pylist(), in_words.to_pylist())
+        return pa.array(rows, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+
+    sent = F.when(F.size(word_spans) > 0, text).otherwise("").cast("binary")
+    return joined(sent, spans, word_spans)
+
+
 def _remaining(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     """Per text, the parts between its spans."""
     for text, cuts in zip(texts.to_pylist(), spans.to_pylist()):
@@ -205,20 +246,35 @@ def _cut_out(text: Column, spans: Column) -> tuple[Column, Column]:
     )
 
 
-def _with_spans(docs: DataFrame, length: int, keep_first: bool, slice_size: int) -> tuple[
-    DataFrame, Column, str
-]:
-    """``docs`` with a helper column, the spans to remove that it holds, and its name."""
+def _with_spans(
+    docs: DataFrame, length: int, words: int | None, keep_first: bool, slice_size: int
+) -> tuple[DataFrame, Column, Column, str]:
+    """``docs`` with a helper column, the spans of bytes and of words that it holds, and its name."""
     if length < 1 or slice_size < 2:
         raise ValueError("min_bytes must be at least 1 and slice_size at least 2.")
+    if words is not None and words < 1:
+        raise ValueError("A passage must have at least one word.")
     with text_workspace(docs.sparkSession) as workspace:
-        found = workspace.keep(_repeated_spans(docs, length, keep_first, slice_size))
+        in_bytes = text_or_empty().cast("binary")
+        found = workspace.keep(_repeated_spans(docs, in_bytes, length, keep_first, slice_size))
+    if words is None:
+        found = found.withColumn("word_spans", F.slice("spans", 1, 0))
+    else:
+        with text_workspace(docs.sparkSession) as workspace:
+            in_words = _repeated_word_spans(docs, words, keep_first, slice_size)
+            found = workspace.keep(found.join(in_words, "doc", "full"))
     helper = private_name()
-    return attach(docs, found, helper), F.coalesce(F.col(helper)["spans"], F.array()), helper
+    spans, word_spans = (F.coalesce(F.col(helper)[name], F.array()) for name in ("spans", "word_spans"))
+    return attach(docs, found, helper), spans, word_spans, helper
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, min_bytes: int = MIN_BYTES, keep_first: bool = True, slice_size: int = SLICE_SIZE
+    docs: DataFrame,
+    *,
+    min_bytes: int = MIN_BYTES,
+    keep_first: bool = True,
+    slice_size: int = SLICE_SIZE,
+    mark_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with ``removed_spans``, ``kept_bytes`` and ``kept_text``.
 
@@ -228,24 +284,35 @@ def remove_repeated_passages(
     ``removed_spans`` lists the maximal ``start, end`` byte ranges. ``kept_text`` is ``kept_bytes``
     less the characters that a span cuts through.
 
+    With ``mark_words``, ``repeated_word_spans`` lists by word number what the same rule finds for passages
+    of so many words, whatever their bytes. They are only marked, and change no other result.
+
     Null, empty and shorter texts lose nothing, a null giving empty results. A row listed again is
     the same document, not a copy of it. ``slice_size`` bounds the memory per anchor and has no
     effect on the result. Long texts count whole, an empty table stays empty, and columns named like the
     results are replaced.
     """
-    marked, spans, helper = _with_spans(docs, min_bytes, keep_first, slice_size)
+    marked, spans, word_spans, helper = _with_spans(docs, min_bytes, mark_words, keep_first, slice_size)
     kept_bytes, kept_text = _cut_out(text_or_empty(), spans)
     results = {"removed_spans": spans, "kept_bytes": kept_bytes, "kept_text": kept_text}
+    if mark_words is not None:
+        results["repeated_word_spans"] = word_spans
     return marked.withColumns(results).drop(helper)
 
 
-def drop_later_passages(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
+def drop_later_passages(
+    docs: DataFrame, *, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
     """``docs`` with their own columns, and with only the first copy of each passage in ``text``.
 
+    A passage has ``min_bytes`` bytes or, if that is given, ``min_words`` words of any length.
     A document of which no more than white space is left goes, and ``n_chars``, if there is such a
     column, follows the text. Rows that lose nothing stay exactly as they are.
     """
-    marked, spans, helper = _with_spans(docs, min_bytes, True, SLICE_SIZE)
+    marked, spans, word_spans, helper = _with_spans(docs, min_bytes, min_words, True, SLICE_SIZE)
+    if min_words is not None:
+        marked = marked.withColumn(helper, _joint_spans(F.col("text"), spans, word_spans))
+        spans = F.col(helper)
     is_cut = F.size(spans) > 0
     cut = marked.withColumn("text", _cut_out(F.col("text"), spans)[1])
     if "n_chars" in docs.columns:

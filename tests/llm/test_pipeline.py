@@ -59,3 +59,10 @@ def test_a_cleaning_stage_keeps_the_columns_of_odd_and_empty_tables(
 
 def test_an_empty_corpus_gives_no_sequences(spark, new_folder):
     assert rows_of(corpus_pipeline.run(spark, _tables(spark, new_folder(), [], []))) == []
+
+
+def test_a_later_copy_of_over_fifty_words_goes_however_few_bytes_it_has(spark):
+    over, fifty = (" ".join(f"{letter}{at}" for at in range(size)) for letter, size in [("é", 51), ("b", 50)])
+    rows = [(1, f"{over} and {fifty}"), (2, f"before {over} after"), (3, f"with {fifty} too"), (4, over)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, frame(spark, rows, "doc_id long, text string"), "")
+    assert_same_rows(cut, [rows[0], (2, "before  after"), rows[2]])
