@@ -11,7 +11,7 @@ from shelfgraph.llm.quality_classifier import fit_quality_classifier
 from shelfgraph.llm.quality_rules import fit_quality_rules
 from shelfgraph.llm.sentence_pieces import decode_ids, encode_texts
 from shelfgraph.llm.simhash import near_duplicate_groups
-from shelfgraph.llm.suffix_dedup import remove_repeated_passages
+from shelfgraph.llm.suffix_dedup import MIN_WORDS, remove_repeated_passages
 from shelfgraph.llm.text_statistics import with_text_counts
 from shelfgraph.llm.token_pieces import token_pieces
 from shelfgraph.llm.toxicity import fit_toxicity_classifier, with_signals
@@ -57,17 +57,22 @@ def exact_duplicates(spark: SparkSession, data_dir: str, *, state_dir: str | Non
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what is left of each document without any copy of a passage that occurs twice."""
-    cut = remove_repeated_passages(_texts(spark, data_dir), keep_first=False)
-    removed = F.aggregate(
-        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
-    )
+    """Measure what is left of each document without any copy of a passage that occurs twice.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, however few bytes they have.
+    """
+    cut = remove_repeated_passages(_texts(spark, data_dir), keep_first=False, mark_words=MIN_WORDS)
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+
     return cut.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        covered("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered("repeated_word_spans").alias("n_repeated_words"),
     )
 
 

@@ -13,7 +13,7 @@ from shelfgraph.llm.vocabulary import read_tokenizer_file
 from tests.comparing import assert_same_rows, fetch, rows_of
 from tests.llm.test_packing import best_fit_decreasing, expected_pieces, sequences_used
 from tests.llm.test_simhash import expected_groups
-from tests.llm.test_suffix_dedup import expected_removals
+from tests.llm.test_suffix_dedup import expected_removals, expected_repeated_words
 
 pytestmark = pytest.mark.together
 
@@ -82,6 +82,7 @@ def test_repeated_passages_equal_brute_force(spark, medium_data, texts):
         )
         for (_, text), (doc_id, spans, kept) in zip(texts, expected_removals(texts, 400, keep_first=False))
     ]
+    expected = [(*row, words) for row, words in zip(expected, expected_repeated_words(texts, 51))]
     assert_same_rows(jobs.repeated_passages(spark, medium_data), expected)
 
 

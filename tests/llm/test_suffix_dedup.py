@@ -110,3 +110,30 @@ def test_the_kept_text_holds_only_whole_characters(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
+
+
+def expected_repeated_words(rows: list[tuple], length: int) -> list[int]:
+    """Per row, the number of its words that lie in a window of ``length`` words which occurs twice."""
+
+    def windows(text: str | None) -> list[bytes]:
+        words = (text or "").encode().split()
+        starts = range(len(words) - length + 1)
+        return [xxhash.xxh128_digest(b" ".join(words[at : at + length])) for at in starts]
+
+    total = Counter(window for _, text in set(rows) for window in windows(text))
+    repeats = ([at for at, window in enumerate(windows(text)) if total[window] > 1] for _, text in rows)
+    return [len({at + step for at in starts for step in range(length)}) for starts in repeats]
+
+
+def test_passages_of_many_short_words_are_marked_but_lose_no_byte(spark):
+    words = [f"w{number}" for number in range(101)]
+    short = [" ".join(words[:51]), "\n ".join(words[:51]), " ".join(words[51:]), " ".join(words[51:])]
+    rows = [(doc_id, f" a{doc_id} {text} z{doc_id}") for doc_id, text in enumerate(short, 20)] + odd_rows()
+    marked = remove_repeated_passages(documents(spark, rows), keep_first=False, mark_words=51)
+    counted = "aggregate(repeated_word_spans, 0L, (total, span) -> total + span.end - span.start)"
+    counts = expected_repeated_words(rows, 51)
+    assert counts[:4] == [51, 51, 0, 0]
+    assert_same_rows(
+        marked.selectExpr("doc_id", "removed_spans", "kept_bytes", counted),
+        [(*row, count) for row, count in zip(expected_removals(rows, 400, keep_first=False), counts)],
+    )
