@@ -23,11 +23,18 @@ from pyspark.sql.types import StructType
 
 from shelfgraph.llm.batches import offsets_of
 from shelfgraph.llm.copies import copy_groups
-from shelfgraph.llm.corpus import known_labels, for_python, text_or_empty, text_workspace, with_fields
+from shelfgraph.llm.corpus import (
+    beside_texts,
+    for_python,
+    known_labels,
+    only_numbered,
+    text_or_empty,
+    text_workspace,
+    with_fields,
+)
 from shelfgraph.llm.label_model import LabelModel
 from shelfgraph.llm.voters import Voters, occurrences
-from shelfgraph.plans.joins import SkewedRows
-from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.scratch import Workspace, materialize
 from shelfgraph.plans.sizing import tasks_for
 from shelfgraph.reporting import report
 
@@ -39,6 +46,9 @@ _MOST_VOTERS = 20
 # Words are judged by the lower end of a Wilson interval of so many standard deviations.
 _CONFIDENCE = 2.0
 
+# The size of the bitmap that keeps most documents without a copy out of the join with the copies.
+_COPY_FILTER_BITS = 16_000_000
+
 
 def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
     """``docs`` with ``words``, ``votes`` and ``sketch``, all that the model reads; null counts as empty."""
@@ -51,7 +61,7 @@ def with_signals(docs: DataFrame, voters: Voters = Voters()) -> DataFrame:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums per word and group of copies; documents without a copy are summed under a null group."""
+    """Sums per word and group of copies."""
     for words, target, copy_group in (batch.columns for batch in batches):
         groups, sizes = pc.dictionary_encode(copy_group, "encode"), pc.list_value_length(words)
         keys = np.repeat(groups.indices.to_numpy().astype(np.int64) << 32, sizes)
@@ -62,25 +72,38 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": word, "copy_group": group, "docs": counts, "toxic": toxic})
 
 
+def _word_sums(rows: DataFrame) -> DataFrame:
+    summed = "word int, copy_group long, docs long, toxic double"
+    return rows.select("words", "target", "copy_group").mapInArrow(_count_words, summed)
+
+
+def _copy_discounts(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """What to add to each word's ``docs`` and ``toxic`` for every group of ``copies`` to count once."""
+    bit = F.pmod("node", F.lit(_COPY_FILTER_BITS))
+    suspects = only_numbered(rows.withColumn("bit", bit), copies.withColumn("bit", bit), "bit")
+    return (
+        _word_sums(suspects.join(beside_texts(copies), "node"))
+        .groupBy("word", "copy_group")
+        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+        .groupBy("word")
+        .agg(F.expr("sum(1 - docs) as docs"), F.expr("sum(toxic / docs - toxic) as toxic"))
+    )
+
+
 def _telling_words(rows: DataFrame, copies: DataFrame) -> np.ndarray:
     """The words whose documents are surely mostly toxic, the surest first.
 
     Every word of a much copied toxic text would look telling. So those of a group of ``copies`` that hold
     a word count as one document, with their mean ``target``.
     """
-    grouped = SkewedRows(rows.select("node", "words", F.col("target").cast("double")), "node")
-    counted = (
-        grouped.join(copies, "left")
-        .select("words", "target", "copy_group")
-        .mapInArrow(_count_words, "word int, copy_group long, docs long, toxic double")
-        .groupBy("word", "copy_group")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-    )
-    repeats = F.when(F.col("copy_group").isNull(), 1).otherwise(F.col("docs"))
-    docs, toxic, z = F.sum(F.col("docs") / repeats), F.sum(F.col("toxic") / repeats), _CONFIDENCE
+    rows = rows.select("node", "words", F.col("target").cast("double"))
+    docs, toxic, z = F.sum("docs"), F.sum("toxic"), _CONFIDENCE
     floor = (toxic + z**2 / 2 - z * F.sqrt(toxic * (1 - toxic / docs) + z**2 / 4)) / (docs + z**2)
-    judged = counted.groupBy("word").agg(F.round(floor, 9).alias("floor"))
-    telling = judged.where("floor > 0.5").toArrow()
+    with Workspace(rows.sparkSession):
+        in_all = _word_sums(rows.withColumn("copy_group", F.lit(0).cast("long"))).drop("copy_group")
+        counted = in_all.unionByName(materialize(_copy_discounts(rows, copies)))
+        judged = counted.groupBy("word").agg(F.round(floor, 9).alias("floor"))
+        telling = judged.where("floor > 0.5").toArrow()
     return telling.sort_by([("floor", "descending"), ("word", "ascending")])["word"].to_numpy()
 
 

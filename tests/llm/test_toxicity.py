@@ -1,11 +1,12 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfgraph.llm.label_model import LabelModel
-from shelfgraph.llm.toxicity import fit_toxicity_classifier, with_signals
+from shelfgraph.llm.toxicity import _copy_discounts, fit_toxicity_classifier, with_signals
 from shelfgraph.llm.voters import Voters, word_hashes
 from shelfgraph.plans.scratch import materialize
 from tests.comparing import frame, rows_of
@@ -114,3 +115,12 @@ def test_the_least_sure_of_very_many_telling_words_still_counts(spark):
 def test_a_corpus_without_any_sign_is_clean_and_an_empty_one_stays_empty(spark):
     assert all(score < 0.5 for _, score in _scores(spark, odd_rows(), []))
     assert _scores(spark, [], [(1, 1)]) == []
+
+
+def test_only_the_words_of_copies_are_joined_to_their_groups(shuffling_spark):
+    rows = shuffling_spark.range(5000).selectExpr("id as node", "array(7, 8) as words", "id % 2D as target")
+    copies = shuffling_spark.range(4).selectExpr("id as node", "0L as copy_group")
+    discounts = _copy_discounts(rows, copies)
+    assert sorted(discounts.collect()) == [(7, -3, -1.5), (8, -3, -1.5)]
+    plan = discounts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(node[^\n]*\n[^\n]*\n[^\n]*BroadcastHashJoin", plan)
