@@ -134,9 +134,10 @@ def similar_authors(
     kept: DataFrame, authors: DataFrame, count: int = NEIGHBOURS, *, min_readers: int = 2
 ) -> DataFrame:
     """The same for authors, whose readers are those of any of their books."""
-    reads = join_lookup(kept, authors, "isbn").selectExpr("author as entity", "user_id as feature")
-    links = materialize(reads.distinct()).withColumn("weight", F.lit(1))
-    best = OverlapSearch(links, count, cosine=True).best(min_readers)
+    with Workspace(kept.sparkSession) as workspace:
+        reads = join_lookup(kept, authors, "isbn").selectExpr("author as entity", "user_id as feature")
+        links = workspace.keep(reads.distinct()).withColumn("weight", F.lit(1))
+    best = _nearest_by_cosine(links, count, min_readers)
     return best.selectExpr(
         "row as author", "col as similar_author", "support as common_readers", "score as similarity", "place"
     )
