@@ -32,6 +32,7 @@ def _low_limits():
         patch.setattr(packed_links, "SLOTS", 5)
         patch.setattr(near_copies, "CROWD", 2)
         patch.setattr(panels, "USERS_PER_PANEL", 10)
+        patch.setattr(panels, "TERMS_PER_COPY", 0)
         yield
 
 
