@@ -24,6 +24,7 @@ from shelfgraph.llm.corpus import (
     text_or_empty,
     text_workspace,
 )
+from shelfgraph.llm.shared_buckets import shared_buckets
 from shelfgraph.llm.shingles import LineLikeness
 from shelfgraph.llm.union_find import find_roots, group_leaders
 from shelfgraph.plans.joins import SkewedRows, join_lookup
@@ -63,10 +64,9 @@ def _gather_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"crowd": crowd.filter(needed), "nodes": nodes})
 
 
-def _bucket_tiles(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+def _bucket_tiles(banded: DataFrame) -> DataFrame:
     """``crowd, nodes`` per tile; ``crowd`` names the bucket if that has other tiles too."""
-    drawn = lines.where(F.pmod(F.xxhash64("node"), F.lit(_ESTIMATE_FROM_ONE_IN)) == 0)
-    banded, drawn = (some.mapInArrow(likeness.band_keys, "bucket long, node long") for some in (lines, drawn))
+    drawn = banded.where(F.pmod(F.xxhash64("node"), F.lit(_ESTIMATE_FROM_ONE_IN)) == 0)
     tiles = F.ceil(F.count("*") * _ESTIMATE_FROM_ONE_IN / _TILE_LINES).alias("tiles")
     crowded = materialize(drawn.groupBy("bucket").agg(tiles).where("tiles > 1"))
     tiled = SkewedRows(banded, "bucket", origin=drawn).join(crowded, "left").selectExpr(
@@ -98,9 +98,20 @@ def _cross_tiles(tiles: DataFrame, roots: DataFrame) -> DataFrame:
     return paired.selectExpr("xxhash64(crowd, least(block, facing), greatest(block, facing)) as tile", "node")
 
 
-def _alike_components(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+def _widest_tiles(tiles: DataFrame) -> DataFrame:
+    """The distinct ``nodes`` of ``tiles``, less those within a larger tile that has the same first node.
+
+    A node lies in one tile per band, which bounds the groups.
+    """
+    in_order = tiles.where(F.size("nodes") > 1).select(F.sort_array("nodes").alias("nodes")).distinct()
+    grouped = in_order.groupBy(F.col("nodes")[0]).agg(F.collect_list("nodes").alias("tiles"))
+    is_covered = "exists(tiles, other -> size(other) > size(own) and size(array_except(own, other)) = 0)"
+    return grouped.selectExpr(f"explode(filter(tiles, own -> not {is_covered})) as nodes")
+
+
+def _alike_components(lines: DataFrame, likeness: LineLikeness, most_lines: int) -> DataFrame:
     """``node, root`` for the lines that are like another."""
-    tiles = _bucket_tiles(lines, likeness)
+    tiles = _bucket_tiles(materialize(shared_buckets(lines, likeness.band_keys, most_lines * likeness.bands)))
     candidates = materialize(only_numbered(lines, tiles.select(F.explode("nodes").alias("node")), "node"))
 
     def verified(entries: DataFrame) -> DataFrame:
@@ -108,8 +119,7 @@ def _alike_components(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
         return by_tile.mapInArrow(likeness.links, "node long, root long")
 
     # The same lines often fill a bucket in several bands, and are then compared once.
-    distinct = tiles.where(F.size("nodes") > 1).select(F.sort_array("nodes").alias("nodes")).distinct()
-    named = distinct.withColumn("tile", F.xxhash64("nodes"))
+    named = _widest_tiles(tiles).withColumn("tile", F.xxhash64("nodes"))
     roots = materialize(find_roots(verified(named.select("tile", F.explode("nodes").alias("node")))))
     remaining = materialize(_cross_tiles(tiles, roots))
     return roots if remaining.isEmpty() else find_roots(roots.union(verified(remaining)))
@@ -128,7 +138,7 @@ def remove_repeated_lines(docs: DataFrame, *, likeness: LineLikeness = LineLiken
     with text_workspace(docs.sparkSession) as workspace:
         lines = _distinct_lines(docs)
         shingled = lines.where((F.substring("line", likeness.shingle_chars, 1) != "") & ~_is_blank("line"))
-        roots = _alike_components(shingled.select("node", "line"), likeness)
+        roots = _alike_components(shingled.select("node", "line"), likeness, lines.count())
         firsts = lines.select("node", "first")
         staying = firsts.join(group_leaders(firsts, roots), "node", "left_anti").select("first.*")
         found = workspace.keep(

@@ -98,19 +98,33 @@ class LineLikeness:
         return numbers[ranges(offsets[:-1], counts)], counts
 
     def _alike_pairs(self, lines: pa.Array, tile_bounds: np.ndarray) -> np.ndarray:
+        """One sort orders the shingles of all tiles, and that already decides the tiles of two lines."""
         numbers, counts = self._shingle_numbers(lines)
-        owners, offsets, pairs = np.repeat(np.arange(len(lines)), counts), offsets_of(counts), []
-        for first, last in pairwise(tile_bounds.tolist()):
-            order = offsets[first] + numbers[offsets[first] : offsets[last]].argsort()
-            rows, columns = owners[order] - first, run_starts(numbers[order]).cumsum() - 1
-            common = np.zeros((last - first, last - first))
-            for column in range(0, columns[-1] + 1, _SHINGLES_PER_PRODUCT):
-                part = slice(*columns.searchsorted([column, column + _SHINGLES_PER_PRODUCT]))
-                holds = np.zeros((last - first, columns[part][-1] + 1 - column), np.float32)
-                holds[rows[part], columns[part] - column] = 1
-                common += holds @ holds.T
-            sizes = common.diagonal()
-            pairs.append(
-                first + np.array((common / (sizes + sizes[:, None] - common) >= self.similarity).nonzero())
-            )
+        tile_sizes, bits = np.diff(tile_bounds), len(lines).bit_length()
+        if int(numbers.max()).bit_length() + 2 * bits > 63:
+            numbers = np.unique(numbers, return_inverse=True)[1]
+        tile_marks = np.arange(len(tile_bounds)) << 63 - bits
+        line_marks = np.repeat(tile_marks[:-1], tile_sizes) | np.arange(len(lines))
+        held = np.sort(np.repeat(line_marks, counts) | numbers << bits)
+        held = held[run_starts(held)]
+        bounds, is_new = held.searchsorted(tile_marks), run_starts(held >> bits)
+
+        in_any = np.add.reduceat(is_new, bounds[:-1])
+        is_alike = (tile_sizes == 2) & ((np.diff(bounds) - in_any) / in_any >= self.similarity)
+        pairs = [tile_bounds[:-1][is_alike] + np.array([[0], [1]])]
+        for tile in np.flatnonzero(tile_sizes > 2):
+            own, first = slice(bounds[tile], bounds[tile + 1]), tile_bounds[tile]
+            rows, columns = (held[own] & 2**bits - 1) - first, is_new[own].cumsum() - 1
+            pairs.append(first + self._alike_rows(rows, columns, tile_sizes[tile]))
         return np.concatenate(pairs, axis=1)
+
+    def _alike_rows(self, rows: np.ndarray, columns: np.ndarray, lines: int) -> np.ndarray:
+        """The alike pairs of so many ``lines``; ``rows[i]`` holds shingle ``columns[i]``, which ascend."""
+        common = np.zeros((lines, lines))
+        for column in range(0, columns[-1] + 1, _SHINGLES_PER_PRODUCT):
+            part = slice(*columns.searchsorted([column, column + _SHINGLES_PER_PRODUCT]))
+            holds = np.zeros((lines, columns[part][-1] + 1 - column), np.float32)
+            holds[rows[part], columns[part] - column] = 1
+            common += holds @ holds.T
+        sizes = common.diagonal()
+        return np.array((common / (sizes + sizes[:, None] - common) >= self.similarity).nonzero())
