@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.defaults import ITERATIONS
-from shelfgraph.graph.rating_graph import VERTEX, RatingGraph, as_vertices, side_of
+from shelfgraph.graph.rating_graph import VERTEX, RatingGraph, as_vertices
 from shelfgraph.plans.joins import join_lookup
-from shelfgraph.plans.ordering import first_per_group
-from shelfgraph.plans.scratch import Generations
+from shelfgraph.plans.ordering import number_rows
+from shelfgraph.plans.scratch import materialize
 
 
 def propagate_labels(graph: RatingGraph, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
@@ -19,24 +19,14 @@ def propagate_labels(graph: RatingGraph, iterations: int = ITERATIONS) -> tuple[
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    generations = Generations(keep=2)
-
-    def adopt(labels: DataFrame) -> DataFrame:
-        heard = graph.send(labels)
-        side = side_of(heard)
-        votes = heard.groupBy(side, "origin_links", "community").count()
-        winners = first_per_group(votes, [side], [F.desc("count"), "origin_links", "community"])
-        return generations.save(winners.drop("count"))
-
-    books = generations.save(
-        graph.links.groupBy("isbn")
-        .agg(F.count("*").alias("origin_links"))
-        .withColumn("community", F.col("isbn"))
-    )
+    # Labels travel as numbers, in the order in which they win ties.
+    readers = materialize(graph.links.groupBy("isbn").count())
+    origins = books = number_rows(readers, ["count", "isbn"], "label").drop("count")
     for _ in range(iterations):
-        users = adopt(books)
-        books = adopt(users)
-    return users.drop("origin_links"), books.drop("origin_links")
+        users = graph.parts.commonest(books)
+        books = graph.parts.commonest(users)
+    names = origins.withColumnRenamed("isbn", "community")
+    return tuple(materialize(join_lookup(side, names, "label").drop("label")) for side in (users, books))
 
 
 def communities(graph: RatingGraph, iterations: int = ITERATIONS) -> DataFrame:

@@ -9,8 +9,9 @@ gone after logarithmically many passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgraph.graph.rating_graph import VERTEX, as_vertices
+from shelfgraph.graph.rating_graph import VERTEX, RatingGraph, as_vertices
 from shelfgraph.plans.joins import join_each, join_lookup
+from shelfgraph.plans.ordering import number_rows
 from shelfgraph.plans.scratch import Generations, materialize
 
 
@@ -60,15 +61,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def rating_islands(kept: DataFrame) -> DataFrame:
+def _gather_around_hubs(graph: RatingGraph) -> tuple[DataFrame, DataFrame]:
+    """Every vertex with a widely read book nearby as its ``component``, and the edges between those."""
+    books = number_rows(materialize(graph.degrees("isbn")), [F.desc("degree"), "isbn"], "component")
+    books = materialize(graph.parts.least(graph.parts.least(books.drop("degree"))))
+    users = materialize(graph.parts.least(books.withColumn("negated", -F.col("component"))))
+    # Only a user whose books lie in several groups ties any together.
+    between = materialize(users.where("component != -negated").selectExpr("user_id", "component as src"))
+    ties = materialize(join_lookup(graph.links, between, "user_id").select("src", "isbn").distinct())
+    edges = join_lookup(ties, books.withColumnRenamed("component", "dst"), "isbn")
+    return as_vertices(users.drop("negated"), books), edges
+
+
+def rating_islands(graph: RatingGraph) -> DataFrame:
     """Per vertex its component, named after its smallest user, and the component's size."""
-    # Tying every reader of a book to its first reader leaves a graph of users alone.
-    anchors = materialize(kept.groupBy("isbn").agg(F.min("user_id").alias("component")))
-    ties = join_lookup(kept, anchors, "isbn").selectExpr("user_id as src", "component as dst")
-    users = kept.select("user_id").distinct().withColumn("component", F.col("user_id"))
-    vertices = materialize(
-        _relabel(as_vertices(users, anchors), ["component"], connected_components(ties))
-    )
+    grouped, edges = _gather_around_hubs(graph)
+    vertices = materialize(_relabel(grouped, ["component"], connected_components(edges)))
     is_user = F.col("vertex_type") == "user"
     sizes = vertices.groupBy("component").agg(
         F.min(F.when(is_user, F.col("raw_id").try_cast("long"))).alias("component_id"),

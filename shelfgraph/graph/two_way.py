@@ -29,18 +29,10 @@ def _unit_ranks(graph: RatingGraph, side: str) -> DataFrame:
     return graph.degrees(side).withColumn("rank", F.lit(1.0))
 
 
-def _flows(graph: RatingGraph, ranks: DataFrame) -> DataFrame:
-    return graph.send(ranks.select(side_of(ranks), F.expr("rank / degree as unit")))
-
-
-def _next_rank(settings: RankSettings) -> Column:
-    return settings.step(F.sum(F.col("copies") * F.col("unit"))).alias("rank")
-
-
 def _across(graph: RatingGraph, ranks: DataFrame, settings: RankSettings) -> DataFrame:
     """The ``degree`` and next ``rank`` of the other side's vertices."""
-    flows = _flows(graph, ranks)
-    return flows.groupBy(side_of(flows)).agg(F.sum("copies").alias("degree"), _next_rank(settings))
+    sums = graph.parts.sums(ranks.selectExpr(side_of(ranks), "1 as degree", "rank / degree as rank"))
+    return sums.withColumns({"degree": F.col("degree").cast("long"), "rank": settings.step(F.col("rank"))})
 
 
 def user_ranks(graph: RatingGraph, settings: RankSettings = RankSettings()) -> DataFrame:
@@ -84,21 +76,10 @@ def _first_guess(graph: RatingGraph, settings: RankSettings) -> DataFrame:
     return graph.degrees("user_id").withColumns({"rank": rank, "previous": rank, "change": F.lit(0)})
 
 
-def _next_state(
-    users: DataFrame, flows: DataFrame, settings: RankSettings, acceleration: _Chebyshev, iteration: int
-) -> DataFrame:
-    """The users' next ``rank``, their ``previous`` one and the ``change`` that the ``flows`` ask for."""
+def _next_state(users: DataFrame, stepped: DataFrame, acceleration: _Chebyshev, iteration: int) -> DataFrame:
+    """The users' next ``rank``, their ``previous`` one and its ``change`` to the plainly ``stepped`` one."""
     own = users.selectExpr("user_id", "previous as earlier", "rank as previous")
-    heard = (
-        flows.unionByName(own, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.sum("copies").alias("degree"),
-            F.max("earlier").alias("earlier"),
-            F.max("previous").alias("previous"),
-            (_next_rank(settings) - F.max("previous")).alias("change"),
-        )
-    )
+    heard = stepped.join(own, "user_id", "full").withColumn("change", F.col("rank") - F.col("previous"))
     rank = acceleration.next_value(iteration, F.col("earlier"), F.col("previous"), F.col("change"))
     return heard.withColumn("rank", rank)
 
@@ -145,7 +126,7 @@ def converged_ranks(
     users = state.read()
     for iteration in count(state.version + 1):
         books = generations.save(_across(graph, users, settings))
-        state.replace(iteration, _next_state(users, _flows(graph, books), settings, acceleration, iteration))
+        state.replace(iteration, _next_state(users, _across(graph, books, settings), acceleration, iteration))
         users = state.read()
         if iteration < acceleration.iterations_for(tolerance):
             continue
@@ -162,16 +143,15 @@ def hubs_and_authorities(graph: RatingGraph, iterations: int = ITERATIONS) -> Da
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     generations = Generations(keep=2)
 
-    def gather(sent: DataFrame) -> DataFrame:
-        total = F.sum(F.col("copies") * F.col("score"))
-        return generations.save(sent.groupBy(side_of(sent)).agg(total.alias("score")))
+    def gather(scores: DataFrame) -> DataFrame:
+        return generations.save(graph.parts.sums(scores))
 
     def scaled(scores: DataFrame) -> DataFrame:
         return scores.withColumn("score", F.col("score") / scores.agg(F.max("score")).scalar())
 
-    books = gather(graph.links.select("isbn", "copies", F.lit(1.0).alias("score")))
-    users = gather(graph.send(books))
+    books = generations.save(graph.degrees("isbn").selectExpr("isbn", "double(degree) as score"))
+    users = gather(books)
     for done in range(1, iterations):
-        books = gather(graph.send(users if done % _UNSCALED_ITERATIONS else scaled(users)))
-        users = gather(graph.send(books))
+        books = gather(users if done % _UNSCALED_ITERATIONS else scaled(users))
+        users = gather(books)
     return as_vertices(scaled(users), scaled(books))

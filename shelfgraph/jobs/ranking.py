@@ -18,7 +18,7 @@ from shelfgraph.graph.pagerank import (
 )
 from shelfgraph.graph.rating_graph import as_vertices, edge_table, vertex_table
 from shelfgraph.graph.sequences import read_next_edges
-from shelfgraph.jobs.inputs import read_graph, read_kept
+from shelfgraph.jobs.inputs import read_graph_by_user, read_kept
 from shelfgraph.operators.catalogue import listed_isbns
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
@@ -175,7 +175,7 @@ def pagerank_two_way(
     Given the ``output_dir`` of a stopped run on the same ratings, it goes on from there.
     """
     state_dir = f"{output_folder(spark, output_dir)}/two_way_ranks"
-    with read_graph(spark, data_dir, min_ratings) as graph:
+    with read_graph_by_user(spark, data_dir, min_ratings) as graph:
         return two_way.converged_ranks(graph, state_dir, reset=reset, tolerance=tolerance)
 
 
@@ -183,7 +183,7 @@ def hubs_and_authorities(
     spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Score users as hubs and books as authorities, where one-way PageRank leaves users tied."""
-    with read_graph(spark, data_dir, min_ratings) as graph:
+    with read_graph_by_user(spark, data_dir, min_ratings) as graph:
         return two_way.hubs_and_authorities(graph, iterations)
 
 

@@ -18,7 +18,7 @@ from shelfgraph.functions.ties import relative_tie_key, tie_key
 from shelfgraph.graph import two_way
 from shelfgraph.graph.pagerank import OneWayRanks, RankSettings
 from shelfgraph.graph.personalised import personalised_ranks
-from shelfgraph.graph.rating_graph import RatingGraph
+from shelfgraph.graph.rating_graph import RatingGraph, links_by_user
 from shelfgraph.graph.reports import influence_ranking
 from shelfgraph.jobs.inputs import read_graph, read_kept, read_targets
 from shelfgraph.operators import single, variants
@@ -390,7 +390,7 @@ def recommend_for_influencers(
 ) -> DataFrame:
     """Find the most influential users by two-way PageRank and recommend books to them."""
     kept = read_kept(spark, data_dir, min_ratings)
-    with RatingGraph.of(kept) as graph:
+    with RatingGraph(links_by_user(kept)) as graph:
         ranks = two_way.user_ranks(graph)
     chosen = materialize(top_overall(ranks, [tie_key("rank").desc(), "user_id"], influencers))
     recommender = TargetedRecommender(kept, chosen, ALREADY_FILTERED, neighbours, min_support)

@@ -8,7 +8,7 @@ from shelfgraph.graph.components import rating_islands
 from shelfgraph.graph.core import dense_core
 from shelfgraph.graph.rating_graph import degrees, edge_table, vertex_table
 from shelfgraph.graph.reports import degree_histogram
-from shelfgraph.jobs.inputs import read_graph, read_kept
+from shelfgraph.jobs.inputs import read_graph_by_user, read_kept
 from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.scratch import materialize
 from shelfgraph.sources.dataset import read_table
@@ -55,12 +55,13 @@ def rating_graph_components(
     spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
     """Find the islands of the rating graph, between which no recommendation can travel."""
-    return rating_islands(read_kept(spark, data_dir, min_ratings))
+    with read_graph_by_user(spark, data_dir, min_ratings) as graph:
+        return rating_islands(graph)
 
 
 def reading_communities(
     spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Group users and books into communities by spreading labels through the rating graph."""
-    with read_graph(spark, data_dir, min_ratings) as graph:
+    with read_graph_by_user(spark, data_dir, min_ratings) as graph:
         return communities(graph, iterations)

@@ -4,13 +4,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfgraph.functions.nulls import present
+from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.operators.overlap import LINK, user_neighbours
 from shelfgraph.operators.support import popular_books, ratings_of, shelve
 from shelfgraph.plans.branches import side_by_side
-from shelfgraph.plans.joins import join_lookup
-from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.joins import join_for_reuse, join_lookup
+from shelfgraph.plans.scratch import Workspace, materialize
 from shelfgraph.sources import files
 from shelfgraph.sources.sinks import write_table
 
@@ -39,13 +40,16 @@ class ErasableTables:
         if (newest := self._generation(self._standby)) > self._generation(self._live):
             self._write(self._live, self._read(self._standby), newest)
         if self._generation(self._live) < 0:
-            self._write(self._live, self._derive(ratings, popular_books(ratings, self._min_ratings)), 0)
+            with Workspace(self._spark):
+                filtered = materialize(ratings_of(ratings, popular_books(ratings, self._min_ratings)))
+                self._write(self._live, Tables(ratings, filtered, self._search(filtered)), 0)
 
     def erase(self, users: DataFrame) -> DataFrame:
         """Remove the ``users``, and return the new list of everyone else whose neighbours changed.
 
         Only lists that held an erased user, or whose owner has a book that fell below the minimum,
-        are searched again. A user who is left without neighbours gets one row of nulls.
+        are searched again, and only among the readers of their owners' books. A user who is left
+        without neighbours gets one row of nulls.
         """
         old, erased = self._read(self._live), materialize(users.select("user_id").distinct())
         if join_lookup(old.ratings, erased, "user_id", "left_semi").isEmpty():
@@ -54,28 +58,36 @@ class ErasableTables:
         def remaining(rows: DataFrame) -> DataFrame:
             return join_lookup(rows, erased, "user_id", "left_anti")
 
-        ratings = materialize(remaining(old.ratings))
-        popular = materialize(popular_books(ratings, self._min_ratings))
-        lost_book = join_lookup(old.filtered_ratings, popular, "isbn", "left_anti").select("user_id")
+        gone = join_lookup(old.filtered_ratings, erased, "user_id", "left_semi")
+        losses = materialize(gone.groupBy("isbn").agg(F.count("rating").alias("lost")))
+        recounted = (
+            join_for_reuse(remaining(old.filtered_ratings), losses, "isbn", "left")
+            .withColumn("rating_count", F.col("rating_count") - or_zero("lost"))
+            .drop("lost")
+        )
+        is_popular = F.col("rating_count") >= self._min_ratings
+        filtered, lost_book = recounted.where(is_popular), recounted.where(~is_popular).select("user_id")
         lost_neighbour = (
             join_lookup(old.neighbours, erased.toDF(LINK[1]), LINK[1], "left_semi").select("user_id")
         )
         affected = materialize(remaining(lost_book.union(lost_neighbour).distinct()))
-        new = self._derive(ratings, popular, affected)
+        their_books = join_lookup(filtered, affected, "user_id", "left_semi").select("isbn").distinct()
+        within_reach = join_lookup(filtered, materialize(their_books), "isbn", "left_semi")
 
-        before, after = old.neighbours.join(affected, "user_id", "left_semi"), new.neighbours
+        before = old.neighbours.join(affected, "user_id", "left_semi")
+        after = materialize(self._search(within_reach, affected))
         one_sided = before.union(after).groupBy(*LINK).count().where("count = 1")
         changed = materialize(one_sided.select("user_id").distinct())
         untouched = remaining(old.neighbours).join(affected, "user_id", "left_anti")
         generation = self._generation(self._live) + 1
-        self._write(self._standby, new._replace(neighbours=untouched.union(after)), generation)
+        new = Tables(remaining(old.ratings), filtered, untouched.union(after))
+        self._write(self._standby, new, generation)
         self._write(self._live, self._read(self._standby), generation)
         return changed.join(after, "user_id", "left")
 
-    def _derive(self, ratings: DataFrame, popular: DataFrame, users: DataFrame | None = None) -> Tables:
-        filtered = materialize(ratings_of(ratings, popular))
-        shelves = materialize(shelve(filtered.where(present("user_id"))))
-        return Tables(ratings, filtered, materialize(user_neighbours(shelves, self._neighbours, users=users)))
+    def _search(self, filtered: DataFrame, users: DataFrame | None = None) -> DataFrame:
+        shelves = materialize(shelve(filtered.where(present("user_id"))).select("user_id", "isbn", "copies"))
+        return user_neighbours(shelves, self._neighbours, users=users)
 
     def _generation(self, folder: str) -> int:
         """The generation that all tables in ``folder`` have, or -1 if they don't make a whole copy."""
