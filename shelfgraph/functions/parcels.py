@@ -13,6 +13,13 @@ import pyarrow.compute as pc
 _PIECES_PER_PORTION = 8
 
 
+def _emptied(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The ``held`` batches as one; they are let go, so that the rows aren't in memory twice."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    return joined
+
+
 def gathered(
     batches: Iterator[pa.RecordBatch], entries: int, size_of: Callable[[pa.RecordBatch], int]
 ) -> Iterator[pa.RecordBatch]:
@@ -22,10 +29,10 @@ def gathered(
         held.append(batch)
         size += size_of(batch)
         if size >= entries:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+            yield _emptied(held)
+            size = 0
     if held:
-        yield pa.concat_batches(held)
+        yield _emptied(held)
 
 
 def _sizes(lists: pa.RecordBatch) -> np.ndarray:
