@@ -39,3 +39,13 @@ def test_gathered_batches_are_not_held_twice():
     portions = parcels.gathered(batches, 1_000_000, len)
     first = next(portions)
     assert len(first) == 1_000_000 and pa.total_allocated_bytes() - before < 1.5 * first.nbytes
+
+
+def test_short_lists_that_many_tasks_ask_for_are_packed_in_portions():
+    keys, tasks = np.arange(50_000), np.arange(40, dtype=np.int32)
+    asking = lists_of(np.tile(tasks, len(keys)), len(tasks))
+    lists = pa.record_batch({"key": keys, "col": lists_of(keys, 1), "tasks": asking})
+    packed = parcels.pack(iter([lists]), entries=100_000)
+    sent, peak = with_peak_bytes(lambda: sum(len(parcels.opened(one["parcel"][0])) for one in packed))
+    assert sent == len(keys) * len(tasks)
+    assert peak < 5 * sent
