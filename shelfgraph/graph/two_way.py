@@ -8,13 +8,15 @@ import math
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgraph.defaults import ITERATIONS, RESET
+from shelfgraph.functions.cells import Columns
 from shelfgraph.graph.pagerank import RankSettings
 from shelfgraph.graph.rating_graph import RatingGraph, as_vertices, side_of
-from shelfgraph.plans.scratch import Generations
+from shelfgraph.plans.scratch import Generations, materialize
 from shelfgraph.reporting import report
 from shelfgraph.sources.keyed_table import KeyedTable
 
@@ -25,23 +27,39 @@ _FINEST_TOLERANCE = 1e-10
 _UNSCALED_ITERATIONS = 8
 
 
-def _unit_ranks(graph: RatingGraph, side: str) -> DataFrame:
-    return graph.degrees(side).withColumn("rank", F.lit(1.0))
+def _shares(ranks: DataFrame) -> DataFrame:
+    return ranks.selectExpr(side_of(ranks), "1 as degree", "rank / degree as rank")
+
+
+def _stepped(sums: DataFrame, settings: RankSettings) -> DataFrame:
+    return sums.withColumns({"degree": F.col("degree").cast("long"), "rank": settings.step(F.col("rank"))})
 
 
 def _across(graph: RatingGraph, ranks: DataFrame, settings: RankSettings) -> DataFrame:
     """The ``degree`` and next ``rank`` of the other side's vertices."""
-    sums = graph.parts.sums(ranks.selectExpr(side_of(ranks), "1 as degree", "rank / degree as rank"))
-    return sums.withColumns({"degree": F.col("degree").cast("long"), "rank": settings.step(F.col("rank"))})
+    return _stepped(graph.parts.sums(_shares(ranks)), settings)
+
+
+def _there_and_back(graph: RatingGraph, ranks: DataFrame, settings: RankSettings) -> DataFrame:
+    """Two passes of :func:`_across` without a table in between."""
+    reset = settings.reset
+
+    def shares(sums: Columns) -> Columns:
+        rank = reset + (1 - reset) * sums["rank"]
+        return {"degree": np.ones_like(rank), "rank": rank / sums["degree"]}
+
+    return _stepped(graph.parts.round_trip(_shares(ranks), shares), settings)
 
 
 def user_ranks(graph: RatingGraph, settings: RankSettings = RankSettings()) -> DataFrame:
     """``user_id, rank`` after a fixed number of iterations with edges in both directions."""
-    generations = Generations()
-    ranks = generations.save(_unit_ranks(graph, "isbn" if settings.iterations % 2 else "user_id"))
-    for _ in range(settings.iterations):
+    generations, first_side = Generations(), "isbn" if settings.iterations % 2 else "user_id"
+    ranks = generations.save(graph.parts.degrees(first_side).withColumn("rank", F.lit(1.0)))
+    if first_side == "user_id":
         ranks = generations.save(_across(graph, ranks, settings))
-    return ranks.select("user_id", "rank")
+    for _ in range((settings.iterations - 1) // 2):
+        ranks = generations.save(_there_and_back(graph, ranks, settings))
+    return generations.save(_across(graph, ranks, settings).select("user_id", "rank"))
 
 
 @dataclass(frozen=True)
@@ -68,29 +86,29 @@ class _Chebyshev:
 
 
 def _first_guess(graph: RatingGraph, settings: RankSettings) -> DataFrame:
-    """The users' ranks if the books' total rank, which is known, were spread evenly over the edges."""
+    """The books' ranks if their total, which is known, were spread evenly over the edges."""
     sizes = F.approx_count_distinct("user_id"), F.approx_count_distinct("isbn"), F.sum("copies")
     users, books, edges = graph.links.agg(*sizes).first()
     book_total = (books + (1 - settings.reset) * users) / (2 - settings.reset)
-    rank = settings.step(F.col("degree") * (book_total / (edges or 1)))
-    return graph.degrees("user_id").withColumns({"rank": rank, "previous": rank, "change": F.lit(0)})
+    rank = F.col("degree") * (book_total / (edges or 1))
+    return graph.parts.degrees("isbn").withColumns({"rank": rank, "previous": rank, "change": F.lit(0)})
 
 
-def _next_state(users: DataFrame, stepped: DataFrame, acceleration: _Chebyshev, iteration: int) -> DataFrame:
-    """The users' next ``rank``, their ``previous`` one and its ``change`` to the plainly ``stepped`` one."""
-    own = users.selectExpr("user_id", "previous as earlier", "rank as previous")
-    heard = stepped.join(own, "user_id", "full").withColumn("change", F.col("rank") - F.col("previous"))
+def _next_state(books: DataFrame, stepped: DataFrame, acceleration: _Chebyshev, iteration: int) -> DataFrame:
+    """The books' next ``rank``, their ``previous`` one and its ``change`` to the plainly ``stepped`` one."""
+    own = books.selectExpr("isbn", "previous as earlier", "rank as previous")
+    heard = stepped.join(own, "isbn", "full").withColumn("change", F.col("rank") - F.col("previous"))
     rank = acceleration.next_value(iteration, F.col("earlier"), F.col("previous"), F.col("change"))
     return heard.withColumn("rank", rank)
 
 
-def _progress(users: DataFrame, contraction: float) -> tuple[float, float]:
+def _progress(books: DataFrame, contraction: float) -> tuple[float, float]:
     """The largest change, and the bound that it gives on the relative error of every vertex."""
     extremes = "max(abs(change))", "max(abs(change) / degree)", "min(previous / degree)"
-    found = users.selectExpr("count_if(change is null)", *extremes).first()
+    found = books.selectExpr("count_if(change is null)", *extremes).first()
     unranked, change, change_per_edge, rank_per_edge = found
     if unranked:
-        raise RuntimeError(f"The saved ranks do not belong to this graph: {unranked} users have none.")
+        raise RuntimeError(f"The saved ranks do not belong to this graph: {unranked} books have none.")
     if change is None:
         return 0.0, 0.0
     error_per_edge = change_per_edge / (1 - contraction)
@@ -102,7 +120,7 @@ def _fingerprint(graph: RatingGraph, reset: float) -> str:
     """A name for the problem, whatever the order and partitioning of its links, which are distinct."""
     hashes = F.xxhash64("user_id", "isbn", "copies")
     links, digest = graph.links.agg(F.count("*"), F.hex(F.bit_xor(hashes))).first()
-    return f"{links}_links_{digest}_reset_{reset}"
+    return f"books_of_{links}_links_{digest}_reset_{reset}"
 
 
 def converged_ranks(
@@ -110,31 +128,32 @@ def converged_ranks(
 ) -> DataFrame:
     """Every vertex's two-way ``pagerank``, within ``tolerance`` of its true rank.
 
-    An iteration carries the users' ranks to the books and back, with Chebyshev acceleration (Golub
+    An iteration carries the books' ranks to the users and back, with Chebyshev acceleration (Golub
     and Varga, 1961). The largest change per edge bounds the error per edge of every vertex, and the
     run ends when that bound meets the tolerance. Every iteration is saved in ``state_dir``, under a
     fingerprint of the links and the ``reset``, so a run goes on only from the ranks of the same problem.
     """
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"tolerance must be at least {_FINEST_TOLERANCE}, got {tolerance}")
-    settings, acceleration, generations = RankSettings(reset), _Chebyshev((1 - reset) ** 2), Generations()
-    schema = "user_id bigint, degree bigint, rank double, previous double, change double"
+    settings, acceleration = RankSettings(reset), _Chebyshev((1 - reset) ** 2)
+    schema = "isbn string, degree bigint, rank double, previous double, change double"
     state = KeyedTable(graph.links.sparkSession, f"{state_dir}/{_fingerprint(graph, reset)}", schema, keys=[])
     if state.version < 0:
         state.replace(0, _first_guess(graph, settings))
 
-    users = state.read()
+    books = state.read()
     for iteration in count(state.version + 1):
-        books = generations.save(_across(graph, users, settings))
-        state.replace(iteration, _next_state(users, _across(graph, books, settings), acceleration, iteration))
-        users = state.read()
+        stepped = _there_and_back(graph, books, settings)
+        state.replace(iteration, _next_state(books, stepped, acceleration, iteration))
+        books = state.read()
         if iteration < acceleration.iterations_for(tolerance):
             continue
-        last_change, error = _progress(users, acceleration.contraction)
+        last_change, error = _progress(books, acceleration.contraction)
         if error <= tolerance:
             report("two-way PageRank", iterations=iteration, last_change=last_change)
-            user_side = users.selectExpr("user_id", "previous + change as pagerank")
-            return as_vertices(user_side, books.withColumnRenamed("rank", "pagerank"))
+            books = books.selectExpr("isbn", "degree", "previous + change as rank")
+            users = materialize(_across(graph, books, settings).drop("degree"))
+            return as_vertices(users, books).withColumnRenamed("rank", "pagerank")
 
 
 def hubs_and_authorities(graph: RatingGraph, iterations: int = ITERATIONS) -> DataFrame:
