@@ -11,7 +11,7 @@ from shelfgraph.plans.scratch import materialize
 
 
 def propagate_labels(graph: RatingGraph, iterations: int = ITERATIONS) -> tuple[DataFrame, DataFrame]:
-    """The users' and the books' ``community``.
+    """Every vertex with the number of its ``label``, and the ``community`` that each number stands for.
 
     Every book starts as its own community. Users then take the most frequent label among their
     books, and books that among their users. Ties go to the label of the less read book, which
@@ -20,17 +20,16 @@ def propagate_labels(graph: RatingGraph, iterations: int = ITERATIONS) -> tuple[
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     # Labels travel as numbers, in the order in which they win ties.
-    readers = materialize(graph.links.groupBy("isbn").count())
-    origins = books = number_rows(readers, ["count", "isbn"], "label").drop("count")
+    readers = materialize(graph.parts.degrees("isbn").drop("degree"))
+    origins = books = number_rows(readers, ["links", "isbn"], "label").drop("links")
     for _ in range(iterations):
         users = graph.parts.commonest(books)
         books = graph.parts.commonest(users)
-    names = origins.withColumnRenamed("isbn", "community")
-    return tuple(materialize(join_lookup(side, names, "label").drop("label")) for side in (users, books))
+    return as_vertices(users, books), origins.withColumnRenamed("isbn", "community")
 
 
 def communities(graph: RatingGraph, iterations: int = ITERATIONS) -> DataFrame:
     """Per vertex its ``community`` and the number of users and books in that."""
-    members = as_vertices(*propagate_labels(graph, iterations))
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return join_lookup(members, sizes, "community").select(*VERTEX, "community", "community_size")
+    members, names = propagate_labels(graph, iterations)
+    sizes = members.groupBy("label").agg(F.count("*").alias("community_size")).join(names, "label")
+    return join_lookup(members, sizes, "label").select(*VERTEX, "community", "community_size")
