@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfgraph.defaults import ITERATIONS, RESET
 from shelfgraph.functions.nulls import or_zero, present
-from shelfgraph.plans.joins import SkewedRows, join_each, join_lookup
+from shelfgraph.plans.joins import SkewedRows, join_lookup
 from shelfgraph.plans.scratch import Generations, materialize
+from shelfgraph.plans.screens import without
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,11 @@ class RankSettings:
 
 def edges_between(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """The ``edges`` whose ``src`` and ``dst`` are both the ``id`` of one of the ``vertices``."""
-    ids = materialize(vertices.select("id").distinct())
-    return join_each(edges, {end: ids.toDF(end) for end in ("src", "dst")}, "left_semi")
+    edges = edges.where(present("src", "dst"))
+    ends = edges.selectExpr("explode(array(src, dst)) as id", "false as is_listed")
+    ids = ends.union(vertices.selectExpr("id", "true")).groupBy("id").agg(F.max("is_listed").alias("listed"))
+    strangers = materialize(ids.where("not listed").select("id"))
+    return without(without(edges, strangers.toDF("dst"), "dst"), strangers.toDF("src"), "src")
 
 
 def pagerank(

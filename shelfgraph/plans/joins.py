@@ -23,7 +23,7 @@ _BUCKETS_PER_SLICE = 8
 Keys = str | Sequence[str]
 
 
-def _as_list(on: Keys) -> list[str]:
+def as_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
@@ -40,7 +40,7 @@ class SkewedRows:
     ) -> None:
         self._rows = rows
         self._origin = rows if origin is None else origin
-        self._keys = _as_list(on)
+        self._keys = as_list(on)
         self._reuse = reuse
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -93,7 +93,7 @@ class SkewedRows:
         return salted.repartition(self._partitions, *layout).sortWithinPartitions(*layout).persist()
 
 
-def _sized(lookup: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+def sized(lookup: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """``lookup`` in a form whose size is known: as it is if surely small, else stored.
 
     Few ``rows`` first cut it down to their own keys, which spares shuffling the rest of it.
@@ -108,14 +108,14 @@ def _sized(lookup: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key."""
-    return SkewedRows(rows, on).join(_sized(lookup, rows, _as_list(on)), how)
+    return SkewedRows(rows, on).join(sized(lookup, rows, as_list(on)), how)
 
 
 def join_each(rows: DataFrame, lookups: Mapping[Keys, DataFrame], how: str = "inner") -> DataFrame:
     """Join ``rows`` to several lookups, each on its own keys, without running any join twice."""
     joined = rows
     for on, lookup in lookups.items():
-        joined = SkewedRows(joined, on, origin=rows).join(_sized(lookup, rows, _as_list(on)), how)
+        joined = SkewedRows(joined, on, origin=rows).join(sized(lookup, rows, as_list(on)), how)
     return joined
 
 

@@ -58,3 +58,12 @@ def traffic_of(shuffling_spark, tables):
 
 def test_communities_are_named_and_sized_in_one_join(traffic_of):
     assert traffic_of("reading_communities").joined < 1.5 * USERS
+
+
+def test_only_edges_that_may_have_an_unlisted_end_are_shuffled(shuffling_spark):
+    ends = "nullif(id % 201, 7) as src", "id % 203 as dst", "id as weight"
+    edges = materialize(shuffling_spark.range(RATINGS).selectExpr(*ends))
+    with counting() as traffic:
+        kept = rows_of(edges_between(edges, shuffling_spark.range(200)).select(*edges.columns))
+    assert_same_rows(kept, rows_of(edges.where("src < 200 and dst < 200")))
+    assert traffic.joined < RATINGS / 10
