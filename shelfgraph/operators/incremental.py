@@ -12,6 +12,7 @@ from shelfgraph.operators.targeted import RatingFinder
 from shelfgraph.plans.branches import side_by_side
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.screens import without
 from shelfgraph.sources import schemas
 from shelfgraph.sources.keyed_table import KeyedTable
 
@@ -73,8 +74,16 @@ class FilteredRatings:
     def load(self, ratings: DataFrame) -> None:
         """Store the state from before the feed as version 0, unless that has been done."""
         self._scores.load(ratings)
-        popular = self._scores.totals.read(as_of=0).where(F.col("rating_count") >= self._min_ratings)
-        self._rows.replace(0, self._scores.ratings.read(as_of=0, matching=popular.select("isbn")))
+        if self.version < 0:
+            self._rows.replace(0, self._first_rows())
+
+    def _first_rows(self) -> DataFrame:
+        rows, totals = self._scores.ratings.read(as_of=0), self._scores.totals.read(as_of=0)
+        is_popular = F.col("rating_count") >= self._min_ratings
+        rare, popular = (totals.where(condition).select("isbn") for condition in (~is_popular, is_popular))
+        # A book without any rating has no totals, so it is not among the rare ones.
+        unrated = join_lookup(rows.where("rating is null"), popular, "isbn", "left_semi")
+        return without(rows.where(present("isbn", "rating")), materialize(rare), "isbn").unionByName(unrated)
 
     def update(self, version: int, events: DataFrame) -> None:
         """Follow ``events``: a book that rises brings all its rows, one that falls loses them."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from shelfgraph.plans.joins import join_lookup
+from shelfgraph.plans.screens import join_few
 from shelfgraph.plans.sizing import estimated_bytes, scanned_bytes
 from shelfgraph.sources import files
 
@@ -135,7 +136,8 @@ class KeyedTable:
         key = F.struct(*self._keys).alias("_key")
         changes = self._scan([folder for folder in folders if commits[0].name not in folder], matching)
         newest = changes.groupBy(key).agg(F.max("_version").alias("_newest"))
-        rows = join_lookup(rows.select("*", key), newest, "_key", "left")
+        join = join_few if matching is None else join_lookup
+        rows = join(rows.select("*", key), newest, "_key", "left")
         return rows.where(F.col("_newest").isNull() | (F.col("_newest") == F.col("_version")))
 
     def _bucket(self, key: str, buckets: int) -> Column:
@@ -173,7 +175,7 @@ class KeyedTable:
         # Changes arrive roughly by date, so a lower bound lets the scan skip most older files.
         for day in (name for name, data_type in matching.dtypes if data_type == "date"):
             rows = rows.where(F.col(day) >= matching.agg(F.min(day)).scalar())
-        return join_lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        return join_few(rows, matching.distinct(), matching.columns, "left_semi")
 
     def _buckets_for(self, size: int) -> int:
         bits = (size // BYTES_PER_CELL).bit_length()

@@ -67,3 +67,7 @@ def test_only_edges_that_may_have_an_unlisted_end_are_shuffled(shuffling_spark):
         kept = rows_of(edges_between(edges, shuffling_spark.range(200)).select(*edges.columns))
     assert_same_rows(kept, rows_of(edges.where("src < 200 and dst < 200")))
     assert traffic.joined < RATINGS / 10
+
+
+def test_a_refresh_shuffles_the_stored_ratings_only_to_add_their_counts(traffic_of):
+    assert traffic_of("refresh_filtered_ratings").joined < 1.5 * RATINGS
