@@ -9,8 +9,9 @@ from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.functions.ratings import is_like, on_scale, score
 from shelfgraph.models.linear import LinearModel
 from shelfgraph.operators.evaluation import PAIR
-from shelfgraph.plans.joins import join_each, join_lookup
+from shelfgraph.plans.joins import join_each
 from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.totals import with_totals
 from shelfgraph.sources.sinks import write_table
 
 _TALLIES = ("reads", "likes", "scores", "points")
@@ -25,12 +26,21 @@ _FEATURES = [
 ]
 
 
-def _sums(prefix: str) -> list[Column]:
-    return [or_zero(F.sum(name)).alias(f"{prefix}{name}") for name in _TALLIES]
+def _tally_pairs(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy(*PAIR).agg(
+        F.count("*").alias("reads"),
+        F.count_if(is_like()).alias("likes"),
+        F.count(score()).alias("scores"),
+        F.sum("rating").alias("points"),
+    )
 
 
-def _describe(pairs: DataFrame, everyone: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
-    """Add the features to ``pairs``, leaving each pair's own tallies out of both records."""
+def _sums(prefix: str) -> dict[str, Column]:
+    return {f"{prefix}{name}": F.sum(name) for name in _TALLIES}
+
+
+def _describe(pairs: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Add the features to ``pairs`` that carry both records, leaving each pair's own tallies out of those."""
     overall, features = everyone.first(), {"book_rank": F.log1p(or_zero("inflow"))}
     for side in ("user", "book"):
         others = {name: or_zero(f"{side}_{name}") - F.col(name) for name in _TALLIES}
@@ -38,7 +48,7 @@ def _describe(pairs: DataFrame, everyone: DataFrame, users: DataFrame, books: Da
         for habit, (amount, unit) in _HABITS.items():
             usual = overall[amount] / max(overall[unit], 1)
             features[f"{side}_{habit}"] = (others[amount] - usual * others[unit]) / (others[unit] + _DAMPING)
-    return join_each(pairs, {"isbn": books, "user_id": users}, "left").withColumns(features)
+    return pairs.withColumns(features)
 
 
 @dataclass(frozen=True)
@@ -52,32 +62,23 @@ class LikeModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> "LikeModel":
-        pairs = materialize(
-            ratings.where(present(*PAIR) & on_scale())
-            .groupBy(*PAIR)
-            .agg(
-                F.count("*").alias("reads"),
-                F.count_if(is_like()).alias("likes"),
-                F.count(score()).alias("scores"),
-                F.sum("rating").alias("points"),
-            )
-        )
-        users = materialize(pairs.groupBy("user_id").agg(*_sums("user_")))
+        rated = ratings.where(present(*PAIR) & on_scale())
         # A book's PageRank rises with the shares of their attention that its readers give it.
-        books = materialize(
-            join_lookup(pairs, users.select("user_id", "user_reads"), "user_id")
-            .groupBy("isbn")
-            .agg(*_sums("book_"), F.expr("sum(reads / user_reads) as inflow"))
-        )
-        everyone = materialize(pairs.agg(*_sums("")))
+        of_user, of_book = _sums("user_"), _sums("book_") | {"inflow": F.expr("sum(reads / user_reads)")}
+        by_user = materialize(with_totals(rated, "user_id", of_user, merge=_tally_pairs))
+        by_book = materialize(with_totals(by_user.drop("user_id"), "isbn", of_book))
+        users = by_user.select("user_id", *of_user).distinct()
+        books = by_book.select("isbn", *of_book).dropDuplicates(["isbn"])
+        everyone = materialize(by_book.agg(*(or_zero(F.sum(name)).alias(name) for name in _TALLIES)))
         outcomes = F.expr("stack(2, true, likes, false, reads - likes) as (label, weight)")
-        examples = _describe(pairs, everyone, users, books).select(*_FEATURES, outcomes).where("weight > 0")
-        return cls(everyone, users, books, LinearModel.fit(examples, _FEATURES, logistic=True))
+        examples = _describe(by_book, everyone).select(*_FEATURES, outcomes).where("weight > 0")
+        return cls(everyone, users, books, LinearModel.fit(examples, _FEATURES, logistic=True, store=False))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """``like_probability`` for pairs outside the training data; the unknown count as average."""
         unrated = pairs.withColumns(dict.fromkeys(_TALLIES, F.lit(0)))
-        described = _describe(unrated, self.everyone, self.users, self.books)
+        with_records = join_each(unrated, {"isbn": self.books, "user_id": self.users}, "left")
+        described = _describe(with_records, self.everyone)
         return described.select(*pairs.columns, self.regression.predict().alias("like_probability"))
 
     def save(self, folder: str) -> None:

@@ -71,3 +71,7 @@ def test_only_edges_that_may_have_an_unlisted_end_are_shuffled(shuffling_spark):
 
 def test_a_refresh_shuffles_the_stored_ratings_only_to_add_their_counts(traffic_of):
     assert traffic_of("refresh_filtered_ratings").joined < 1.5 * RATINGS
+
+
+def test_the_like_model_joins_only_the_ratings_of_hot_keys(traffic_of):
+    assert traffic_of("like_probability_model").joined < RATINGS / 2
