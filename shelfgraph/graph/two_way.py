@@ -160,17 +160,13 @@ def hubs_and_authorities(graph: RatingGraph, iterations: int = ITERATIONS) -> Da
     """Kleinberg's ``score`` per vertex, scaled so that the best user and the best book have 1."""
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    generations = Generations(keep=2)
-
-    def gather(scores: DataFrame) -> DataFrame:
-        return generations.save(graph.parts.sums(scores))
+    generations = Generations()
 
     def scaled(scores: DataFrame) -> DataFrame:
         return scores.withColumn("score", F.col("score") / scores.agg(F.max("score")).scalar())
 
-    books = generations.save(graph.degrees("isbn").selectExpr("isbn", "double(degree) as score"))
-    users = gather(books)
+    books = generations.save(graph.parts.degrees("isbn").selectExpr("isbn", "double(degree) as score"))
     for done in range(1, iterations):
-        books = gather(users if done % _UNSCALED_ITERATIONS else scaled(users))
-        users = gather(books)
-    return as_vertices(scaled(users), scaled(books))
+        sent = books if done % _UNSCALED_ITERATIONS else scaled(books)
+        books = generations.save(graph.parts.round_trip(sent, lambda sums: sums))
+    return as_vertices(scaled(materialize(graph.parts.sums(books))), scaled(books))

@@ -75,3 +75,7 @@ def test_a_refresh_shuffles_the_stored_ratings_only_to_add_their_counts(traffic_
 
 def test_the_like_model_joins_only_the_ratings_of_hot_keys(traffic_of):
     assert traffic_of("like_probability_model").joined < RATINGS / 2
+
+
+def test_hub_scores_pass_through_the_users_without_becoming_rows(traffic_of):
+    assert traffic_of("hubs_and_authorities").tables_per_user == 1
