@@ -8,37 +8,55 @@ very same set are searched for once, as one.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.ordering import number_within
 from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.screens import join_few, without
+from shelfgraph.plans.totals import with_totals
 
 # A book is crowded among sets of similar size if it is early in more than this many, and in more
 # than they have books, so that pairing it with each of those is the smaller work.
 CROWD = 32
 
+# A set with more books than this is put in order by several tasks.
+BOOKS_PER_TASK = 100_000
+
 
 def _at_least(count: Column, share: Fraction, total: Column) -> Column:
     """``count >= share * total``, in whole numbers."""
     return count * share.denominator >= total * share.numerator
 
 
-def _group_equal_sets(shelves: DataFrame, min_books: int) -> DataFrame:
+def _described_sets(reads: DataFrame, min_books: int) -> DataFrame:
+    """The distinct ``user_id, isbn`` of the users with ``min_books``, and each set's ``size`` and digests."""
+    digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "isbn")) for seed in (1, 2)}
+    totals = {"size": F.count("*"), **digests}
+    described = with_totals(reads.select("user_id", "isbn"), "user_id", totals, lambda rows: rows.distinct())
+    return materialize(described.where(F.col("size") >= min_books))
+
+
+def _group_equal_sets(described: DataFrame) -> DataFrame:
     """``user_id, size, set_id``, where users with equal sets share the smallest of their ids."""
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "isbn")).alias(f"digest_{seed}") for seed in (1, 2)]
-    users = shelves.groupBy("user_id").agg(F.count("*").alias("size"), *digests)
-    users = materialize(users.where(F.col("size") >= min_books))
+    users = materialize(described.drop("isbn").distinct())
     identity = users.columns[1:]
-    firsts = users.groupBy(*identity).agg(F.min("user_id").alias("set_id"))
-    return materialize(join_lookup(users, firsts, identity).select("user_id", "size", "set_id"))
+    firsts = users.groupBy(*identity).agg(F.min("user_id").alias("set_id"), F.count("*").alias("users"))
+    joined = join_lookup(users, firsts.where("users > 1"), identity, "left")
+    return materialize(joined.select("user_id", "size", F.coalesce("set_id", "user_id").alias("set_id")))
 
 
 def _with_rest(entries: DataFrame) -> DataFrame:
     """Add ``rest``: the book's place in its set, counted from the most widely read."""
-    entries = join_lookup(entries, entries.groupBy("isbn").agg(F.count("*").alias("readers")), "isbn")
-    return number_within(entries, ["set_id"], [F.desc("readers"), "isbn"], "rest").drop("readers")
+    counted, order = with_totals(entries, "isbn", {"readers": F.count("*")}), [F.desc("readers"), "isbn"]
+    rest = F.row_number().over(Window.partitionBy("set_id").orderBy(*order)).cast("long")
+    is_huge = F.col("size") > BOOKS_PER_TASK
+    numbered = counted.where(~is_huge).withColumn("rest", rest)
+    if not entries.where(is_huge).isEmpty():
+        huge = number_within(materialize(counted.where(is_huge)), ["set_id"], order, "rest")
+        numbered = numbered.unionByName(huge)
+    return numbered.drop("readers")
 
 
 def _size_class(size: Column) -> Column:
@@ -103,9 +121,11 @@ def _similar_sets(entries: DataFrame, min_books: int, threshold: Fraction) -> Da
         .where((F.col("books_met") >= 2) | _at_least(F.lit(1), needed, F.col("sizes")))
         .drop("books_met")
     )
-    of_small = join_lookup(entries.selectExpr("set_id as small", "isbn"), candidates, "small")
+    of_small = join_few(entries.selectExpr("set_id as small", "isbn"), candidates, "small")
+    larger = candidates.select("large").distinct()
+    of_large = join_few(entries.selectExpr("set_id as large", "isbn"), larger, "large", "left_semi")
     return (
-        of_small.join(entries.selectExpr("set_id as large", "isbn"), ["large", "isbn"], "left_semi")
+        of_small.join(of_large, ["large", "isbn"], "left_semi")
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("common_books"))
         .where(_at_least(F.col("common_books"), needed, F.col("sizes")))
@@ -113,13 +133,14 @@ def _similar_sets(entries: DataFrame, min_books: int, threshold: Fraction) -> Da
     )
 
 
-def near_copies(shelves: DataFrame, min_books: int, min_jaccard: float) -> DataFrame:
-    """``user_a, user_b, common_books, jaccard`` for users with ``min_books`` stored shelves or more."""
+def near_copies(reads: DataFrame, min_books: int, min_jaccard: float) -> DataFrame:
+    """``user_a, user_b, common_books, jaccard`` for users with ``min_books`` in the stored ``reads``."""
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, got {min_jaccard}")
-    members = _group_equal_sets(shelves, min_books)
-    sets = members.where("user_id = set_id")
-    entries = materialize(join_lookup(shelves, sets, "user_id").select("set_id", "size", "isbn"))
+    described = _described_sets(reads, min_books)
+    members = _group_equal_sets(described)
+    repeating = materialize(members.where("user_id != set_id").select("user_id"))
+    entries = without(described, repeating, "user_id").selectExpr("user_id as set_id", "size", "isbn")
     equal = members.where("user_id != set_id").selectExpr("set_id", "set_id", "size", "1D").distinct()
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     matches = materialize(_similar_sets(entries, min_books, threshold).union(equal))

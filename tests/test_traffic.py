@@ -79,3 +79,14 @@ def test_the_like_model_joins_only_the_ratings_of_hot_keys(traffic_of):
 
 def test_hub_scores_pass_through_the_users_without_becoming_rows(traffic_of):
     assert traffic_of("hubs_and_authorities").tables_per_user == 1
+
+
+def test_only_huge_sets_are_put_in_order_by_a_join(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BOOKS_PER_TASK", 10)
+    usual = shuffling_spark.range(2, 4002).selectExpr("id div 2 as set_id", "2 as size", "id as isbn")
+    entries = materialize(usual.union(shuffling_spark.range(20).selectExpr("0", "20", "id")))
+    with counting() as traffic:
+        places = rows_of(near_copies._with_rest(entries).select("set_id", "isbn", "rest"))
+    of_huge_set = [(0, isbn, rest) for rest, isbn in enumerate([*range(2, 20), 0, 1], start=1)]
+    assert_same_rows(places, of_huge_set + [(isbn // 2, isbn, isbn % 2 + 1) for isbn in range(2, 4002)])
+    assert traffic.joined == len(of_huge_set)
