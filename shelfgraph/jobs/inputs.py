@@ -30,8 +30,7 @@ def read_graph(spark: SparkSession, data_dir: str, min_ratings: int) -> RatingGr
 
 def read_graph_by_user(spark: SparkSession, data_dir: str, min_ratings: int) -> RatingGraph:
     """The same graph with each user's links together, for jobs that pass numbers through its ``parts``."""
-    kept = kept_ratings(read_table(spark, data_dir, "ratings"), min_ratings, reuse=False)
-    return RatingGraph(links_by_user(kept))
+    return RatingGraph(links_by_user(read_kept(spark, data_dir, min_ratings)))
 
 
 def read_targets(spark: SparkSession, data_dir: str, user_ids: Sequence[str] | None) -> DataFrame:

@@ -13,6 +13,8 @@ from shelfgraph.defaults import MIN_RATINGS
 from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.plans.joins import join_for_reuse, join_lookup
 from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.screens import without
+from shelfgraph.plans.sizing import fits_broadcast
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -37,16 +39,21 @@ def ratings_of(ratings: DataFrame, popular: DataFrame) -> DataFrame:
     return counted.select("isbn", "user_id", "rating", "rating_count")
 
 
-def keep_attributed(ratings: DataFrame, popular: DataFrame, *, reuse: bool = True) -> DataFrame:
-    """The rows of the stored ``popular`` books that name a user; with ``reuse``, cheap to read many times."""
-    join = join_for_reuse if reuse else join_lookup
-    return join(ratings.where(present("user_id")), popular.select("isbn"), "isbn", "left_semi")
+def keep_attributed(ratings: DataFrame, popular: DataFrame) -> DataFrame:
+    """The rows of the stored ``popular`` books that name a user, cheap to read many times."""
+    return join_for_reuse(ratings.where(present("user_id")), popular.select("isbn"), "isbn", "left_semi")
 
 
-def kept_ratings(ratings: DataFrame, min_ratings: int = MIN_RATINGS, *, reuse: bool = True) -> DataFrame:
-    """The "kept" rows on which all ranking and recommending works."""
-    popular = materialize(popular_books(ratings, min_ratings).select("isbn"))
-    return keep_attributed(ratings, popular, reuse=reuse)
+def kept_ratings(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """The "kept" rows on which all ranking and recommending works.
+
+    Rare books hold few of the rows, so of a catalogue too large to broadcast only theirs are shuffled.
+    """
+    books = materialize(rating_counts(ratings).select("isbn", _is_popular(min_ratings).alias("is_popular")))
+    if fits_broadcast(books):
+        return keep_attributed(ratings, books.where("is_popular"))
+    rare = materialize(books.where("not is_popular").select("isbn"))
+    return without(ratings.where(present("user_id", "isbn")), rare, "isbn")
 
 
 def shelve(rows: DataFrame, *more: Column) -> DataFrame:

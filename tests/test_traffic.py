@@ -90,3 +90,10 @@ def test_only_huge_sets_are_put_in_order_by_a_join(shuffling_spark, monkeypatch)
     of_huge_set = [(0, isbn, rest) for rest, isbn in enumerate([*range(2, 20), 0, 1], start=1)]
     assert_same_rows(places, of_huge_set + [(isbn // 2, isbn, isbn % 2 + 1) for isbn in range(2, 4002)])
     assert traffic.joined == len(of_huge_set)
+
+
+def test_only_the_ratings_of_rare_books_are_shuffled_to_filter_them(shuffling_spark, tables):
+    with counting() as traffic:
+        kept = rows_of(read_kept(shuffling_spark, tables, 5).select("user_id", "isbn", "rating"))
+    assert_same_rows(kept, fetch(tables, f"WITH {KEPT} SELECT user_id, isbn, rating FROM kept"))
+    assert traffic.joined < RATINGS / 10
