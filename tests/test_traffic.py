@@ -97,3 +97,12 @@ def test_only_the_ratings_of_rare_books_are_shuffled_to_filter_them(shuffling_sp
         kept = rows_of(read_kept(shuffling_spark, tables, 5).select("user_id", "isbn", "rating"))
     assert_same_rows(kept, fetch(tables, f"WITH {KEPT} SELECT user_id, isbn, rating FROM kept"))
     assert traffic.joined < RATINGS / 10
+
+
+@pytest.mark.parametrize("iterations", [4, 5])
+def test_influence_passes_through_the_users_without_becoming_rows(spark, odd_data, iterations):
+    with read_graph_by_user(spark, odd_data, 5) as graph, counting() as traffic:
+        ranks = two_way.user_ranks(graph, RankSettings(iterations=iterations))
+    expected = iterated_ranks(both_ways(kept_edges(odd_data)), 0.15, iterations)
+    assert_same_rows(ranks, [(int(name), rank) for (kind, name), rank in expected.items() if kind == "user"])
+    assert traffic.tables_per_user == 2 - iterations % 2
