@@ -13,6 +13,7 @@ from shelfgraph.graph.rating_graph import VERTEX, RatingGraph, as_vertices
 from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.ordering import number_rows
 from shelfgraph.plans.scratch import Generations, materialize
+from shelfgraph.plans.screens import join_few
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _gather_around_hubs(graph: RatingGraph) -> tuple[DataFrame, DataFrame]:
     """Every vertex with a widely read book nearby as its ``component``, and the edges between those."""
-    books = number_rows(materialize(graph.degrees("isbn")), [F.desc("degree"), "isbn"], "component")
-    books = materialize(graph.parts.least(graph.parts.least(books.drop("degree"))))
+    books = number_rows(materialize(graph.parts.degrees("isbn")), [F.desc("degree"), "isbn"], "component")
+    books = materialize(graph.parts.least(graph.parts.least(books.select("isbn", "component"))))
     users = materialize(graph.parts.least(books.withColumn("negated", -F.col("component"))))
     # Only a user whose books lie in several groups ties any together.
     between = materialize(users.where("component != -negated").selectExpr("user_id", "component as src"))
-    ties = materialize(join_lookup(graph.links, between, "user_id").select("src", "isbn").distinct())
+    ties = materialize(join_few(graph.links, between, "user_id").select("src", "isbn").distinct())
     edges = join_lookup(ties, books.withColumnRenamed("component", "dst"), "isbn")
     return as_vertices(users.drop("negated"), books), edges
 

@@ -106,3 +106,7 @@ def test_influence_passes_through_the_users_without_becoming_rows(spark, odd_dat
     expected = iterated_ranks(both_ways(kept_edges(odd_data)), 0.15, iterations)
     assert_same_rows(ranks, [(int(name), rank) for (kind, name), rank in expected.items() if kind == "user"])
     assert traffic.tables_per_user == 2 - iterations % 2
+
+
+def test_islands_join_only_the_links_between_groups(traffic_of):
+    assert traffic_of("rating_graph_components").joined < 0.8 * RATINGS
