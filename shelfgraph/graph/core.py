@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from shelfgraph.functions.nulls import present
 from shelfgraph.graph.components import connected_components
-from shelfgraph.graph.rating_graph import RatingGraph, links_by_user
+from shelfgraph.graph.rating_graph import links_by_user
 from shelfgraph.plans.joins import join_each, join_lookup
 from shelfgraph.plans.scratch import Generations, materialize
-from shelfgraph.plans.sizing import fits_broadcast
+from shelfgraph.plans.screens import join_few
 
 PLAIN_PASSES = 10
 LINKS_PER_GROUP = 200_000
@@ -39,24 +39,15 @@ def _with_degrees(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     return join_each(pairs, sides).select(*_PAIR, *_DEGREE_OF.values())
 
 
-def _losses(graph: RatingGraph, fallen: DataFrame) -> DataFrame:
-    """The changes of ``degree`` on the other side when the stored vertices of one side have ``fallen``."""
-    if fits_broadcast(fallen):
-        cut = graph.links.join(F.broadcast(fallen), fallen.columns, "left_semi")
-        return cut.drop("copies", *fallen.columns).withColumn("degree", F.lit(-1))
-    sums = graph.parts.sums(fallen.withColumn("degree", F.lit(-1)))
-    return sums.where("degree < 0").withColumn("degree", F.col("degree").cast("long"))
-
-
-def _after_fall(standing: DataFrame, fallen: DataFrame, graph: RatingGraph) -> DataFrame:
+def _after_fall(standing: DataFrame, fallen: DataFrame, pairs: DataFrame) -> DataFrame:
     """The vertices that still have links once the ``fallen`` are gone, with their new ``degree``.
 
     A vertex that fell now or earlier ends up at zero or below.
     """
     changes = standing.unionByName(fallen.withColumn("degree", -F.col("degree")))
     for side in _PAIR:
-        losses = _losses(graph, materialize(fallen.where(present(side)).select(side)))
-        changes = changes.unionByName(losses, allowMissingColumns=True)
+        cut = join_few(pairs, fallen.where(present(side)).select(side), side, "left_semi")
+        changes = changes.unionByName(cut.withColumns({side: F.lit(None), "degree": F.lit(-1)}))
     return changes.groupBy(*_PAIR).agg(F.sum("degree").alias("degree")).where("degree > 0")
 
 
@@ -108,12 +99,13 @@ def dense_core(ratings: DataFrame, minimum: int) -> DataFrame:
     pairs, generations = links_by_user(ratings.where(present(*_PAIR))).select(*_PAIR), Generations()
     degrees = pairs.groupingSets([[side] for side in _PAIR], *_PAIR).agg(F.count("*").alias("degree"))
     standing = generations.save(degrees)
-    with RatingGraph(pairs.withColumn("copies", F.lit(1))) as graph:
-        for passes in count():
-            fallen = standing.where(F.col("degree") < minimum)
-            if fallen.isEmpty():
-                return _with_degrees(pairs, standing)
-            if passes >= PLAIN_PASSES:
-                fragile = _with_degrees(pairs, standing.where(F.col("degree") < 2 * minimum))
-                fallen = materialize(fallen.unionByName(_follow_chains(fragile, minimum)).distinct())
-            standing = generations.save(_after_fall(standing, fallen, graph))
+    for passes in count():
+        fallen = standing.where(F.col("degree") < minimum)
+        if fallen.isEmpty():
+            return _with_degrees(pairs, standing)
+        if passes >= PLAIN_PASSES:
+            weak = standing.where(F.col("degree") < 2 * minimum)
+            of_weak_books = join_few(pairs, weak.where(present("isbn")).select("isbn"), "isbn", "left_semi")
+            fragile = _with_degrees(materialize(of_weak_books), weak)
+            fallen = materialize(fallen.unionByName(_follow_chains(fragile, minimum)).distinct())
+        standing = generations.save(_after_fall(standing, fallen, pairs))

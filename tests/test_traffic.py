@@ -110,3 +110,7 @@ def test_influence_passes_through_the_users_without_becoming_rows(spark, odd_dat
 
 def test_islands_join_only_the_links_between_groups(traffic_of):
     assert traffic_of("rating_graph_components").joined < 0.8 * RATINGS
+
+
+def test_the_core_shuffles_only_the_links_of_fallen_vertices_in_a_pass(traffic_of):
+    assert traffic_of("dense_rating_core").joined < 3 * RATINGS
