@@ -10,8 +10,9 @@ from shelfgraph.functions.nulls import or_zero, present
 from shelfgraph.operators.overlap import LINK, user_neighbours
 from shelfgraph.operators.support import popular_books, ratings_of, shelve
 from shelfgraph.plans.branches import side_by_side
-from shelfgraph.plans.joins import join_for_reuse, join_lookup
+from shelfgraph.plans.joins import join_for_reuse
 from shelfgraph.plans.scratch import Workspace, materialize
+from shelfgraph.plans.screens import join_few, without
 from shelfgraph.sources import files
 from shelfgraph.sources.sinks import write_table
 
@@ -52,13 +53,13 @@ class ErasableTables:
         without neighbours gets one row of nulls.
         """
         old, erased = self._read(self._live), materialize(users.select("user_id").distinct())
-        if join_lookup(old.ratings, erased, "user_id", "left_semi").isEmpty():
+        if join_few(old.ratings, erased, "user_id", "left_semi").isEmpty():
             return old.neighbours.limit(0)
 
         def remaining(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, erased, "user_id", "left_anti")
+            return without(rows, erased, "user_id")
 
-        gone = join_lookup(old.filtered_ratings, erased, "user_id", "left_semi")
+        gone = join_few(old.filtered_ratings, erased, "user_id", "left_semi")
         losses = materialize(gone.groupBy("isbn").agg(F.count("rating").alias("lost")))
         recounted = (
             join_for_reuse(remaining(old.filtered_ratings), losses, "isbn", "left")
@@ -67,18 +68,23 @@ class ErasableTables:
         )
         is_popular = F.col("rating_count") >= self._min_ratings
         filtered, lost_book = recounted.where(is_popular), recounted.where(~is_popular).select("user_id")
-        lost_neighbour = (
-            join_lookup(old.neighbours, erased.toDF(LINK[1]), LINK[1], "left_semi").select("user_id")
+        to_erased = join_few(old.neighbours, erased.toDF(LINK[1]), LINK[1], "left_semi")
+        lost_neighbour, lost_book = (
+            materialize(users.select("user_id").distinct().join(erased, "user_id", "left_anti"))
+            for users in (to_erased, lost_book)
         )
-        affected = materialize(remaining(lost_book.union(lost_neighbour).distinct()))
-        their_books = join_lookup(filtered, affected, "user_id", "left_semi").select("isbn").distinct()
-        within_reach = join_lookup(filtered, materialize(their_books), "isbn", "left_semi")
+        # A list that held an erased user has surely changed, so only the others need comparing.
+        in_doubt = materialize(lost_book.join(lost_neighbour, "user_id", "left_anti"))
+        affected = lost_neighbour.union(in_doubt)
+        their_books = join_few(filtered, affected, "user_id", "left_semi").select("isbn").distinct()
+        within_reach = join_few(filtered, their_books, "isbn", "left_semi")
 
-        before = old.neighbours.join(affected, "user_id", "left_semi")
+        before = join_few(old.neighbours, in_doubt, "user_id", "left_semi")
         after = materialize(self._search(within_reach, affected))
-        one_sided = before.union(after).groupBy(*LINK).count().where("count = 1")
-        changed = materialize(one_sided.select("user_id").distinct())
-        untouched = remaining(old.neighbours).join(affected, "user_id", "left_anti")
+        compared = before.union(join_few(after, in_doubt, "user_id", "left_semi"))
+        one_sided = compared.groupBy(*LINK).count().where("count = 1")
+        changed = materialize(one_sided.select("user_id").distinct()).union(lost_neighbour)
+        untouched = without(old.neighbours, affected.union(erased), "user_id")
         generation = self._generation(self._live) + 1
         new = Tables(remaining(old.ratings), filtered, untouched.union(after))
         self._write(self._standby, new, generation)
