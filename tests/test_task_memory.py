@@ -49,3 +49,16 @@ def test_short_lists_that_many_tasks_ask_for_are_packed_in_portions():
     sent, peak = with_peak_bytes(lambda: sum(len(parcels.opened(one["parcel"][0])) for one in packed))
     assert sent == len(keys) * len(tasks)
     assert peak < 5 * sent
+
+
+def test_a_task_holds_small_numbers_in_small_types_and_scores_them_in_full_width():
+    entries = np.arange(100_000)
+    numbers = {"col": entries, "value": entries % 11, "support": entries % 2, "col_size": entries % 128}
+    lists = pa.record_batch({"key": range(100)} | {name: lists_of(numbers[name], 1000) for name in numbers})
+    sent = parcels.pack(iter([lists.append_column("tasks", pa.array([[0]] * 100))]), entries=20_000)
+    left = pa.table({"task": np.int32([0]), "key": [99], "row": [-1], "weight": [1.0]})
+    task = parcels.unpack(pa.concat_tables([left, pa.Table.from_batches(sent)], promote_options="permissive"))
+    selection = cells.Selection(lambda found: (found["col_size"], found["col_size"] ** 3), 1, 1, True, 9)
+    best = cells.best_cells(task, selection).select(["col", "support"])
+    assert best.to_pylist() == [{"col": 99_071, "support": 127**3}]
+    assert task.nbytes < lists.nbytes / 4
