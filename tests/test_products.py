@@ -110,3 +110,21 @@ def test_lists_that_every_task_needs_arrive_whole_in_a_quarter_of_their_size():
     for parcel in sent:
         assert parcel.nbytes < lists.nbytes / 4
         assert parcels.unpack(pa.table(parcel)).drop_columns("task").to_pydict() == lists.to_pydict()
+
+
+def sent_to_one_task(cols: list[list[int]], entries: int) -> pa.Table:
+    lists = {"key": range(len(cols)), "col": pa.array(cols, pa.list_(pa.int64())), "tasks": [[0]] * len(cols)}
+    return pa.Table.from_batches(parcels.pack([pa.record_batch(lists)], entries))
+
+
+def test_sorted_lists_travel_in_fewer_bits_than_their_ids_have():
+    cols = np.sort(np.random.default_rng(0).integers(2**26, size=(500, 200))).tolist()
+    sent = sent_to_one_task(cols, 10**6)
+    assert parcels.unpack(sent)["col"].to_pylist() == cols
+    assert 8 * sent.nbytes < 25 * 500 * 200
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.sampled_from([-129, 127, 128])), min_size=1))
+def test_ids_of_any_size_and_order_arrive_unchanged(cols):
+    assert parcels.unpack(sent_to_one_task(cols, 8))["col"].to_pylist() == cols
