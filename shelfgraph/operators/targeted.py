@@ -4,7 +4,8 @@ The stages: a target's history, the users who share most of it, what those neigh
 the best of that which the target hasn't read. A target's rows never depend on the other targets.
 
 The ratings are never shuffled as a whole. Every stage scans them for the rows of a few users or
-books, and only the books that turn up are put through the popularity filter.
+books, with a Bloom filter if those are too many to broadcast, and only the books that turn up are put
+through the popularity filter.
 """
 
 from collections.abc import Callable, Iterable
@@ -25,6 +26,7 @@ from shelfgraph.operators.support import popular_books, shelve
 from shelfgraph.plans.joins import join_lookup
 from shelfgraph.plans.ordering import top_per_group
 from shelfgraph.plans.scratch import materialize
+from shelfgraph.plans.screens import join_few
 
 TARGET = "target_user_id"
 NEIGHBOUR = "similar_user_id"
@@ -37,7 +39,7 @@ RatingFinder = Callable[[DataFrame], DataFrame]
 
 
 def _find_in(ratings: DataFrame, ids: DataFrame) -> DataFrame:
-    return join_lookup(ratings, ids.distinct(), ids.columns, "left_semi")
+    return join_few(ratings, ids.distinct(), ids.columns, "left_semi")
 
 
 def targets_from_text(spark: SparkSession, user_ids: Iterable[str]) -> DataFrame:

@@ -114,3 +114,7 @@ def test_islands_join_only_the_links_between_groups(traffic_of):
 
 def test_the_core_shuffles_only_the_links_of_fallen_vertices_in_a_pass(traffic_of):
     assert traffic_of("dense_rating_core").joined < 3 * RATINGS
+
+
+def test_only_the_ratings_near_the_influencers_are_shuffled_to_find_them_books(traffic_of):
+    assert traffic_of("recommend_for_influencers").joined < 2 * RATINGS
